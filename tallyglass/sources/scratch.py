@@ -1,0 +1,41 @@
+"""Working space in the shared folder that the cluster names in `spark.checkpoint.dir`.
+
+What is written there survives the loss of an executor. Returned DataFrames read from it lazily,
+so it is left in place, to be expired by the folder's retention policy.
+"""
+
+import re
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SHARED_FOLDER = "spark.checkpoint.dir"
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master")) is not None
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, unused location that every executor can reach."""
+    shared = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not runs_in_one_process(spark):
+            raise ValueError(f"set {_SHARED_FOLDER} to a folder that all executors share")
+        shared = tempfile.mkdtemp(prefix="tallyglass-")
+        spark.sparkContext.setCheckpointDir(shared)
+    return f"{shared.rstrip('/')}/tallyglass/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage.
+
+    A written table is used, not `checkpoint()`, because readers can prune its columns and the
+    optimizer sees its true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -1,10 +1,14 @@
 """Sort orders that state where nulls go, and top-k selection in such an order."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallyglass.functions.times import wall_time
 
 
 @dataclass(frozen=True)
@@ -21,9 +25,25 @@ class SortKey:
             return (F.desc_nulls_first if self.nulls_first else F.desc_nulls_last)(self.name)
         return (F.asc_nulls_first if self.nulls_first else F.asc_nulls_last)(self.name)
 
+    def comparable(self, value: Column, kind: T.DataType) -> list[Column]:
+        """Fields for a struct that compares, with plain `<`, the way this key sorts."""
+        fields = [value.isNotNull() if self.nulls_first else value.isNull()]
+        if isinstance(kind, T.TimestampType):
+            value = F.unix_micros(value)
+        elif isinstance(kind, T.TimestampNTZType):
+            value = value - wall_time(datetime(1970, 1, 1))
+        elif self.descending and not isinstance(kind, T.NumericType):
+            raise TypeError(f"cannot reverse {self.name}, which is {kind.simpleString()}")
+        if not self.descending:
+            return [*fields, value]
+        if isinstance(kind, T.IntegralType):
+            return [*fields, F.bitwise_not(value)]
+        if isinstance(kind, T.DoubleType | T.FloatType):
+            fields.append(~F.isnan(value))
+        return [*fields, -value]
+
 
 Order = Sequence[SortKey]
-Fields = Callable[[str], Column]
 
 
 def asc(name: str, *, nulls_first: bool = False) -> SortKey:
@@ -41,18 +61,6 @@ def sort_columns(order: Order) -> list[Column]:
     return [key.column() for key in order]
 
 
-def compare(left: Fields, right: Fields, order: Order) -> Column:
-    """-1, 0 or 1 as the left record sorts before, with or after the right one."""
-    result = F.lit(0)
-    for key in reversed(order):
-        mine, other = left(key.name), right(key.name)
-        by_value = mine > other if key.descending else mine < other
-        by_null = mine.isNull() if key.nulls_first else other.isNull()
-        first = F.coalesce(by_value, by_null)
-        result = F.when(mine.eqNullSafe(other), result).when(first, -1).otherwise(1)
-    return result
-
-
 def top_k(rows: DataFrame, order: Order, k: int, *, per: Sequence[str] = ()) -> DataFrame:
     """The first `k` rows, overall or of each group, with their `rank` from 1.
 
@@ -64,9 +72,3 @@ def top_k(rows: DataFrame, order: Order, k: int, *, per: Sequence[str] = ()) ->
         rows = rows.orderBy(*columns).limit(k)
     rank = F.row_number().over(Window.partitionBy(*per).orderBy(*columns))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
-
-
-def top_entries(entries: Column, order: Order, k: int) -> Column:
-    """The first `k` structs of a list, each with its `rank` from 1. This needs no shuffle."""
-    in_order = F.array_sort(entries, lambda a, b: compare(a.getField, b.getField, order))
-    return F.transform(F.slice(in_order, 1, k), lambda entry, at: entry.withField("rank", at + 1))

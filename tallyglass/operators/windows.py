@@ -12,6 +12,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,42 +20,40 @@ from pyspark.sql import functions as F
 from tallyglass.functions import ColumnOrName
 from tallyglass.functions.constants import constant
 from tallyglass.functions.numbers import or_zero
-from tallyglass.operators.sorting import Order, asc, compare, sort_columns
+from tallyglass.operators.sorting import Order, asc, sort_columns
 
 # The sample, and with it the cut points and the broadcast summary, never outgrows this.
 MAX_SAMPLE_ROWS = 20_000
 _SAMPLE_ROWS_PER_TASK = 16
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-}
-_GROUP = "_group"
+_SAMPLE_ROWS_PER_SLICE = 3
+
+_PLACE = "_place"
 _SLICE = "_slice"
+_RUN = "_run"
 
 
 class Frames:
     """The window frames of one partitioning and order."""
 
-    def __init__(self, partition: Sequence[str], order: Order, ties: Order):
+    def __init__(self, partition: Sequence[str], order: Order):
         window = Window.partitionBy(*partition)
         self.ordered = window.orderBy(*sort_columns(order))
         self.before = self.ordered.rowsBetween(Window.unboundedPreceding, -1)
         self.so_far = self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         self.whole = self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        self.so_far_with_ties = window.orderBy(*sort_columns(ties))
+        self.so_far_with_ties = window.orderBy(order[0].column())
 
 
 @dataclass(frozen=True)
 class Measure:
     """A window function in three steps.
 
-    `summarize` reduces a slice to one value. `carry` works out, over the summaries of a group,
+    `summary` reduces a slice to one value. `carry` works out, over the summaries of a group,
     what each slice needs from the others. `finish` combines that with the slice's own rows; in a
     group that was not cut, the carried value is null.
     """
 
-    summarize: Callable[[Order], Column]
+    summary: Column
     carry: Callable[[Column, Frames], Column]
     finish: Callable[[Column, Frames], Column]
 
@@ -62,7 +61,7 @@ class Measure:
 def position() -> Measure:
     """The row's number, from 1."""
     return Measure(
-        lambda _: F.count("*"),
+        F.count("*"),
         lambda size, slices: F.sum(size).over(slices.before),
         lambda before, rows: or_zero(before) + F.row_number().over(rows.ordered).cast("bigint"),
     )
@@ -71,7 +70,7 @@ def position() -> Measure:
 def position_from_end() -> Measure:
     """The row's number in the reverse order, from 1."""
     return Measure(
-        lambda _: F.count("*"),
+        F.count("*"),
         lambda size, slices: F.sum(size).over(slices.whole) - F.sum(size).over(slices.so_far),
         lambda after, rows: (
             or_zero(after) + F.count("*").over(rows.whole) - F.row_number().over(rows.ordered) + 1
@@ -86,15 +85,13 @@ def running_sum(value: ColumnOrName) -> Measure:
         own = F.sum(value).over(rows.so_far)
         return F.coalesce(before + own, before, own)
 
-    return Measure(
-        lambda _: F.sum(value), lambda total, slices: F.sum(total).over(slices.before), finish
-    )
+    return Measure(F.sum(value), lambda total, slices: F.sum(total).over(slices.before), finish)
 
 
 def running_sum_with_ties(value: ColumnOrName) -> Measure:
     """The sum through the last row that ties with this one on the first sort key, or 0."""
     return Measure(
-        lambda _: or_zero(F.sum(value)),
+        or_zero(F.sum(value)),
         lambda total, slices: F.sum(total).over(slices.so_far_with_ties) - total,
         lambda others, rows: or_zero(others) + or_zero(F.sum(value).over(rows.so_far_with_ties)),
     )
@@ -103,25 +100,20 @@ def running_sum_with_ties(value: ColumnOrName) -> Measure:
 def group_sum(value: ColumnOrName) -> Measure:
     """The sum over the row's whole group."""
     return Measure(
-        lambda _: F.sum(value),
+        F.sum(value),
         lambda total, slices: F.sum(total).over(slices.whole),
         lambda total, rows: F.coalesce(total, F.sum(value).over(rows.whole)),
     )
 
 
 def previous(value: ColumnOrName) -> Measure:
-    """The value in the row before; null in the first. The order must be ascending and unique."""
-
-    def last_value(order: Order) -> Column:
-        if any(key.descending for key in order):
-            raise ValueError("previous() needs an ascending order")
-        place = [F.struct(F.isnull(key.name) != key.nulls_first, key.name) for key in order]
-        return F.max_by(value, F.struct(*place))
+    """The value in the row before; null in the first."""
 
     def finish(carried: Column, rows: Frames) -> Column:
         is_first = F.row_number().over(rows.ordered) == 1
         return F.when(is_first, carried).otherwise(F.lag(value).over(rows.ordered))
 
+    last_value = F.max_by(value, _PLACE)
     return Measure(last_value, lambda last, slices: F.lag(last).over(slices.ordered), finish)
 
 
@@ -133,36 +125,37 @@ def over_order(
     per: Sequence[str] = (),
     spread_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add a column for each measure, taken in `order` within each group or over all rows.
+    """Add a column for each measure, taken in a unique `order` per group or over all rows.
 
     This runs one small job to draw the sample. Where `rows` is costly to compute, pass something
     cheaper with about the same group and sort columns as `spread_like`.
     """
-    slice_number = _plan_slices(rows if spread_like is None else spread_like, per, order)
-    if slice_number is None:
-        frames = Frames(per, order, order[:1])
+    cuts = _choose_cuts(rows if spread_like is None else spread_like, per, order)
+    if not cuts:
+        frames = Frames(per, order)
         return rows.withColumns({n: m.finish(F.lit(None), frames) for n, m in measures.items()})
 
-    sliced = rows.withColumn(_SLICE, slice_number)
-    leading = order[0].name
+    group = _group_hash(per)
+    is_hot = group.isin(*{cut["run"]["group"] for cut in cuts})
+    placed = rows.withColumn(_PLACE, F.when(is_hot, _place(rows, group, order)))
+    sliced = _with_slice(placed, cuts)
     summaries = (
-        sliced.where(F.isnotnull(_SLICE))
-        .groupBy(*per, _SLICE)
-        .agg(
-            F.min(leading).alias(leading),
-            *(measure.summarize(order).alias(name) for name, measure in measures.items()),
-        )
+        sliced.where(is_hot)
+        .groupBy(*per, _SLICE, _RUN)
+        .agg(*(measure.summary.alias(name) for name, measure in measures.items()))
     )
-    slices = Frames(per, [asc(_SLICE)], order[:1])
+    slices = Frames(per, [asc(_RUN), asc(_SLICE)])
+    slice_key = [*per, _SLICE]
     carries = summaries.select(
-        F.struct(*per, _SLICE).alias("_of"),
+        F.struct(*slice_key).alias("_of"),
         F.struct(*(m.carry(F.col(n), slices).alias(n) for n, m in measures.items())).alias("_in"),
     )
-    frames = Frames([*per, _SLICE], order, order[:1])
+    own_slice = [F.col(name).eqNullSafe(F.col("_of")[name]) for name in slice_key]
+    frames = Frames(slice_key, order)
     return (
-        sliced.join(F.broadcast(carries), F.struct(*per, _SLICE) == F.col("_of"), "left")
+        sliced.join(F.broadcast(carries), own_slice, "left")
         .withColumns({n: m.finish(F.col("_in")[n], frames) for n, m in measures.items()})
-        .drop(_SLICE, "_of", "_in")
+        .select(*rows.columns, *measures)
     )
 
 
@@ -178,48 +171,56 @@ def planning_sample(rows: DataFrame) -> DataFrame:
     )
 
 
-def _plan_slices(rows: DataFrame, per: Sequence[str], order: Order) -> Column | None:
-    """An expression for a row's slice, null outside hot groups; None if no group is hot."""
-    group = F.xxhash64(*per) if per else F.lit(0)
-    sample = planning_sample(rows.select(group.alias(_GROUP), *(key.name for key in order)))
-    in_order = sample.orderBy(_GROUP, *sort_columns(order)).limit(MAX_SAMPLE_ROWS)
-    as_json = in_order.select(F.to_json(F.struct("*"), _EXACT_TIMES))
-    drawn = [json.loads(text) for (text,) in as_json.collect()]
-
-    hits = Counter(row[_GROUP] for row in drawn)
-    hot = {key for key, count in hits.items() if not per or count > _SAMPLE_ROWS_PER_TASK // 2}
-    if not hot:
-        return None
-    cuts = [row for row in drawn if row[_GROUP] in hot]
-    cut_list = constant(cuts, f"array<{sample.schema.simpleString()}>")
-    return F.when(group.isin(*hot), _slice_number(cut_list, len(cuts), group, order))
-
+def _group_hash(per: Sequence[str]) -> Column:
+    return F.xxhash64(*per) if per else F.lit(0)
 
-def _slice_number(cuts: Column, count: int, group: Column, order: Order) -> Column:
-    """Place a row among the sorted cut points by binary search.
 
-    Rows that tie on the first sort key with the cut point below or above get slices of their own.
-    So a slice either holds whole runs of ties or lies inside one.
-    """
-    full_order = [asc(_GROUP), *order]
+def _place(rows: DataFrame, group: Column, order: Order) -> Column:
+    """A struct that sorts rows by group and `order`. Its `run` is the group and first sort key."""
+    first, *others = (
+        key.comparable(F.col(key.name), rows.schema[key.name].dataType) for key in order
+    )
+    return F.struct(F.struct(group.alias("group"), *first).alias("run"), *chain(*others))
 
-    def row(name: str) -> Column:
-        return group if name == _GROUP else F.col(name)
 
-    def compares(index: Column, keys: Order, outcome: int) -> Column:
-        return F.exists(
-            F.array(F.get(cuts, index)),
-            lambda cut: cut.isNotNull() & (compare(cut.getField, row, keys) == outcome),
-        )
+def _choose_cuts(rows: DataFrame, per: Sequence[str], order: Order) -> list[dict]:
+    """The places, in ascending order, at which to cut the groups that are hot."""
+    keys = rows.select(_group_hash(per).alias("_group"), *(key.name for key in order))
+    places = planning_sample(keys).select(_place(keys, F.col("_group"), order).alias(_PLACE))
+    as_json = places.orderBy(_PLACE).limit(MAX_SAMPLE_ROWS).select(F.to_json(_PLACE))
+    drawn = [json.loads(text) for (text,) in as_json.collect()]
+    hits = Counter(place["run"]["group"] for place in drawn)
+    half_a_task = _SAMPLE_ROWS_PER_TASK // 2
+    in_hot_groups = [p for p in drawn if not per or hits[p["run"]["group"]] > half_a_task]
+    return in_hot_groups[::_SAMPLE_ROWS_PER_SLICE]
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(compares(passed + stride - 1, full_order, -1), passed + stride).otherwise(
-            passed
-        )
 
-    def set_ties_apart(passed: Column) -> Column:
-        ties_below, ties_above = (compares(at, full_order[:2], 0) for at in (passed - 1, passed))
-        return passed * 3 + F.when(ties_below, 0).when(ties_above, 2).otherwise(1)
+def _with_slice(placed: DataFrame, cuts: list[dict]) -> DataFrame:
+    """Find each row's slice by a binary search, unrolled so that Spark can compile it.
 
-    strides = F.lit([1 << power for power in reversed(range(count.bit_length()))])
-    return F.aggregate(strides, F.lit(0), advance, set_ties_apart)
+    Rows that tie on the first sort key with the cut below or above get slices of their own. So a
+    slice either holds whole runs of ties or lies inside one run, and the slices inside one run
+    share a run number.
+    """
+    runs = [cut["run"] for cut in cuts]
+    run_starts = accumulate(range(len(runs)), lambda at, new: at if runs[at] == runs[new] else new)
+    cut_list = constant(
+        [{"place": cut, "run_start": start} for cut, start in zip(cuts, run_starts)],
+        f"array<struct<place: {placed.schema[_PLACE].dataType.simpleString()}, run_start: int>>",
+    )
+    place, passed = F.col(_PLACE), F.col("_passed")
+    searched = placed.withColumn("_passed", F.lit(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        further = passed + (1 << power)
+        is_behind = F.get(cut_list, further - 1)["place"] < place
+        searched = searched.withColumn("_passed", F.when(is_behind, further).otherwise(passed))
+
+    below, above = F.get(cut_list, passed - 1), F.get(cut_list, passed)
+    ties_below, ties_above = (cut["place"]["run"] == place["run"] for cut in (below, above))
+    tied_run = F.when(ties_below, below["run_start"]).when(ties_above, above["run_start"])
+    return searched.withColumns(
+        {
+            _SLICE: passed * 3 + F.when(ties_below, 0).when(ties_above, 2).otherwise(1),
+            _RUN: F.coalesce(tied_run * 2 + 1, passed * 2),
+        }
+    )

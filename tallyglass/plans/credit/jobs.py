@@ -4,6 +4,7 @@ Each reads the exports in the folder `source` and writes to the store at `target
 scratch folder. A table that the store does not hold yet starts from its export.
 """
 
+from dataclasses import replace
 from datetime import datetime
 from uuid import uuid4
 
@@ -19,10 +20,10 @@ from tallyglass.plans.credit.services import ANALYSES, CUSTOMERS, INTAKE_LOG, PR
 from tallyglass.plans.credit.terms import has_status
 from tallyglass.plans.requests import read_requests
 from tallyglass.sources import jdbc
-from tallyglass.sources.exports import read_checked, read_table
+from tallyglass.sources.exports import read_checked
 from tallyglass.sources.schemas import TABLES
 from tallyglass.sources.store import Store
-from tallyglass.sources.tables import store_over_exports
+from tallyglass.sources.tables import read_tables, store_over_exports
 
 
 def credit_database_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -203,14 +204,14 @@ def database_round_trip(
     spark: SparkSession,
     source: str,
     *,
-    database: jdbc.Database | None = None,
+    database: jdbc.Database = jdbc.Database(),
     table: str = PROPOSALS,
 ) -> DataFrame:
     """Load the proposals into a relational database and read them back with several readers.
 
-    Without a `database`, one embedded in the session's own process is used, in local mode only.
+    Without a URL, a database embedded in the session's own process is used, in local mode only.
     """
-    database = database or jdbc.embedded_database(spark)
+    database = replace(database, url=database.url or jdbc.embedded_url(spark))
     jdbc.load(read_checked(spark, source, PROPOSALS), database, table, TABLES[PROPOSALS])
     return jdbc.extract(spark, database, table, "proposal_id")
 
@@ -245,4 +246,4 @@ def approval_model(
 
 
 def _size(spark: SparkSession, source: str, table: str, given: int | None) -> int:
-    return read_table(spark, source, table).count() if given is None else given
+    return read_tables(spark, source, table)[0].count() if given is None else given

@@ -165,3 +165,12 @@ _CHECKED_POINTS = f"""(
 METRIC_ALERTS = f"""
 SELECT instance, metric, labels, ts, rule, threshold, value FROM {_CHECKED_POINTS} WHERE broken
 """
+
+ALERT_EPISODES = f"""
+SELECT instance, metric, labels, rule, min(ts) AS started_at, resolved_at, count(*) AS breaches,
+       sign * max(sign * value) AS worst_value
+FROM (SELECT *, min(if(broken, NULL, ts)) OVER (PARTITION BY {_SERIES}, rule ORDER BY ts DESC)
+                    AS resolved_at
+      FROM {_CHECKED_POINTS})
+WHERE broken GROUP BY {_SERIES}, rule, sign, resolved_at
+"""

@@ -1,7 +1,8 @@
 """Entry points that fill the metric table and the dashboard in the store at `target`.
 
-Each `collect_` job returns its metric rows and adds them to the table `metric_points`, as the full
-export does. Collecting a snapshot again adds nothing.
+Each `collect_` job returns its metric rows and adds them to the table `metric_samples`, as the full
+export does. Collecting a snapshot again adds nothing. The store can then be the `source` of the
+dashboard and of every metric report.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -19,12 +20,11 @@ from tallyglass.plans.metrics.dashboard import Dashboard
 from tallyglass.plans.metrics.panels import DASHBOARD, Panel
 from tallyglass.plans.metrics.reports import LAST_HOUR, SAMPLES
 from tallyglass.plans.telemetry.reports import SERVERS, SESSIONS, STATEMENTS, TABLES
-from tallyglass.sources.exports import read_checked
 from tallyglass.sources.layouts import LAYOUTS
 from tallyglass.sources.scratch import materialize
 from tallyglass.sources.store import Store
+from tallyglass.sources.tables import read_tables
 
-POINTS = "metric_points"
 _POINT = (*SERIES, "ts")
 
 Collector = Callable[..., DataFrame]
@@ -82,10 +82,8 @@ def collector_export(
     labels: Mapping[str, str] = STATIC_LABELS,
 ) -> DataFrame:
     """Merge the scraped samples and all five collectors into the metric table, and summarize it."""
-    tables = {
-        name: read_checked(spark, source, name)
-        for name in (SAMPLES, STATEMENTS, SESSIONS, SERVERS, TABLES)
-    }
+    names = (SAMPLES, STATEMENTS, SESSIONS, SERVERS, TABLES)
+    tables = dict(zip(names, read_tables(spark, source, *names, checked=True)))
     collected = (
         collectors.as_samples(collect(*map(tables.get, inputs)))
         for collect, inputs in _INPUTS.items()
@@ -93,7 +91,7 @@ def collector_export(
     store = Store(spark, target)
     _store_points(store, collectors.merge([tables[SAMPLES], *collected], labels))
     return (
-        store.read(POINTS)
+        store.read(SAMPLES)
         .groupBy("instance", "metric")
         .agg(
             F.count_distinct(label_set("labels")).alias("series_count"),
@@ -116,7 +114,8 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Evaluate every panel, store `panel_points` and `panel_legends`, and return the legends."""
     dashboard = Dashboard(sections)
-    values = materialize(dashboard.series_values(read_checked(spark, source, SAMPLES), period))
+    (samples,) = read_tables(spark, source, SAMPLES, checked=True)
+    values = materialize(dashboard.series_values(samples, period))
     with Store(spark, target).change() as change:
         points = change.replace("panel_points", dashboard.points(values, per_server=per_server))
         return change.replace("panel_legends", dashboard.legends(points.result())).result()
@@ -130,24 +129,24 @@ def _collect(
     *,
     labels: Mapping[str, str] = STATIC_LABELS,
 ) -> DataFrame:
-    rows = materialize(collect(*(read_checked(spark, source, name) for name in _INPUTS[collect])))
+    rows = materialize(collect(*read_tables(spark, source, *_INPUTS[collect], checked=True)))
     _store_points(Store(spark, target), collectors.merge([collectors.as_samples(rows)], labels))
     return rows
 
 
 def _store_points(store: Store, points: DataFrame) -> None:
     """Add the points that are new, and those that beat the value stored for their time."""
-    cluster = LAYOUTS[POINTS].cluster
-    if POINTS not in store.tables:
-        store.publish(POINTS, cluster(points))
+    cluster = LAYOUTS[SAMPLES].cluster
+    if SAMPLES not in store.tables:
+        store.publish(SAMPLES, cluster(points))
         return
     points = materialize(points)
-    stored = store.read(POINTS).where(within_range_of(points, "ts"))
+    stored = store.read(SAMPLES).where(within_range_of(points, "ts"))
     beats = same_key("new", "stored", _POINT, points.schema) & (
         F.col("new.value") > F.col("stored.value")
     )
     greater = points.alias("new").join(stored.alias("stored"), beats, "semi")
     with store.change() as change:
-        change.append(POINTS, cluster(absent_from(points, stored, _POINT)))
+        change.append(SAMPLES, cluster(absent_from(points, stored, _POINT)))
         if not greater.isEmpty():
-            change.upsert(POINTS, greater, _POINT)
+            change.upsert(SAMPLES, greater, _POINT)

@@ -1,4 +1,4 @@
-"""Single questions about the fleet's series: totals, rankings, legends, colours and alerts."""
+"""Single questions about the fleet's series: totals, rankings, legends and colours."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -14,13 +14,12 @@ from tallyglass.operators.series import (
     TimeRange,
     align,
     latest_point,
-    one_per_time,
     rates,
     select_series,
     with_label_text,
 )
 from tallyglass.operators.sorting import asc, desc, top_k
-from tallyglass.plans.metrics.thresholds import ALERT_RULES, GAUGES, AlertRule, Scale
+from tallyglass.plans.metrics.thresholds import GAUGES, Scale
 
 QUERY_TIME = "sqlserver_query_avg_elapsed_time_us"
 WAIT_TIME = "sqlserver_os_wait_duration_seconds_total"
@@ -147,24 +146,5 @@ def colour_by(column: str, scales: Mapping[str | int, Scale]) -> Column:
     return F.coalesce(*on_scales, F.lit(None).cast("string")).alias("colour")
 
 
-def checked_points(samples: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
-    """Each point that a rule watches, with the `rule`, its `threshold` and whether it is `broken`."""
-    watched = constant_table(
-        samples.sparkSession,
-        rules,
-        "rule string, metric string, threshold double, low_is_bad boolean",
-    )
-    value, threshold = F.col("value"), F.col("threshold")
-    broken = F.when(F.col("low_is_bad"), value < threshold).otherwise(value > threshold)
-    points = one_per_time(select_series(samples, {rule.metric for rule in rules}))
-    return points.join(F.broadcast(watched), "metric").withColumn("broken", broken)
-
-
-def alerts(samples: DataFrame, *, rules: Sequence[AlertRule] = ALERT_RULES) -> DataFrame:
-    """Every point that breaks a rule. A value equal to the threshold breaks nothing."""
-    breaches = with_label_text(checked_points(samples, rules).where("broken"))
-    return breaches.select(*SERIES, "ts", "rule", "threshold", "value")
-
-
 def _largest(series: DataFrame, figure: str, k: int) -> DataFrame:
     return top_k(series, [desc(figure), asc("instance"), asc("labels")], k, per=["step_ts"])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.clock import EXPORT_TIME
 from tallyglass.operators.series import TimeRange, align, rates, select_series, with_label_text
-from tallyglass.plans.metrics import monitoring
+from tallyglass.plans.metrics import alerts, monitoring
 from tallyglass.plans.metrics.thresholds import ALERT_RULES, GAUGES, AlertRule, Scale
 from tallyglass.sources.tables import read_tables
 
@@ -81,4 +81,11 @@ def metric_alerts(
     spark: SparkSession, source: str, *, rules: Sequence[AlertRule] = ALERT_RULES
 ) -> DataFrame:
     """Every sample that breaks a rule on cache hits, page life, lock waits or query time."""
-    return monitoring.alerts(*read_tables(spark, source, SAMPLES), rules=rules)
+    return alerts.breaches(*read_tables(spark, source, SAMPLES), rules=rules)
+
+
+def alert_episodes(
+    spark: SparkSession, source: str, *, rules: Sequence[AlertRule] = ALERT_RULES
+) -> DataFrame:
+    """Breaches that follow each other as one incident each: start, end and worst value."""
+    return alerts.episodes(*read_tables(spark, source, SAMPLES), rules=rules)

@@ -1,36 +1,56 @@
-"""The order book's exports, which come in the TPC-H layout, under the names the reports use."""
+"""Finding the orders, their lines and the products in a source."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.sources.exports import read_table
-
-
-def read_orders(spark: SparkSession, source: str) -> DataFrame:
-    """One row per order."""
-    return read_table(spark, source, "orders").select(
-        F.col("o_orderkey").alias("order_id"),
-        F.col("o_custkey").alias("customer_id"),
-        F.col("o_totalprice").alias("amount"),
-        F.col("o_orderstatus").alias("status"),
-        F.col("o_orderdate").alias("created_at"),
-    )
-
-
-def read_items(spark: SparkSession, source: str) -> DataFrame:
-    """One row per order line. Lines have no key, so `item_id` comes from their place on disk."""
-    return read_table(spark, source, "lineitem").select(
-        F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("item_id"),
-        F.col("l_orderkey").alias("order_id"),
-        F.col("l_linenumber").alias("line_number"),
-        F.col("l_partkey").alias("product_id"),
-        F.col("l_quantity").alias("quantity"),
-        F.col("l_extendedprice").alias("price"),
-    )
-
-
-def read_products(spark: SparkSession, source: str) -> DataFrame:
-    """One row per product that can be ordered, with its stock."""
-    return read_table(spark, source, "part").select(
-        F.col("p_partkey").alias("product_id"), F.col("p_size").alias("stock")
-    )
+from tallyglass.sources.store import Store
+
+
+class OrderBook(NamedTuple):
+    """The order tables of a store, or exports in the TPC-H layout under the same column names."""
+
+    spark: SparkSession
+    source: str
+
+    def orders(self) -> DataFrame:
+        """One row per order."""
+        return self._read(
+            "sales_orders",
+            "orders",
+            order_id="o_orderkey",
+            customer_id="o_custkey",
+            amount="o_totalprice",
+            status="o_orderstatus",
+            created_at="o_orderdate",
+        )
+
+    def items(self) -> DataFrame:
+        """One row per order line. Exported lines have no key, so their place on disk gives one."""
+        items = self._read(
+            "order_items",
+            "lineitem",
+            item_id="xxhash64(_metadata.file_path) ^ _metadata.row_index",
+            order_id="l_orderkey",
+            line_number="l_linenumber",
+            product_id="l_partkey",
+            quantity="l_quantity",
+            price="l_extendedprice",
+        )
+        if "line_number" in items.columns:
+            return items
+        return items.withColumn("line_number", F.col("item_id"))
+
+    def products(self) -> DataFrame:
+        """One row per product that can be ordered, with its stock."""
+        products = self._read("inventory", "part", product_id="p_partkey", stock="p_size")
+        return products.select("product_id", "stock")
+
+    def _read(self, stored: str, exported: str, **columns: str) -> DataFrame:
+        store = Store(self.spark, self.source)
+        if stored in store.tables:
+            return store.read(stored)
+        renamed = [F.expr(origin).alias(name) for name, origin in columns.items()]
+        return read_table(self.spark, self.source, exported).select(renamed)

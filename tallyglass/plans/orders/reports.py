@@ -9,32 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.clock import ORDER_BOOK_TIME
 from tallyglass.plans.orders import sales, stock
-from tallyglass.plans.orders.order_book import read_items, read_orders, read_products
+from tallyglass.plans.orders.order_book import OrderBook
 from tallyglass.sources.tables import read_tables
 
 
 def customer_orders(spark: SparkSession, source: str) -> DataFrame:
     """Every customer's orders, newest first, with line counts and values."""
-    return sales.customer_orders(read_orders(spark, source), read_items(spark, source))
+    book = OrderBook(spark, source)
+    return sales.customer_orders(book.orders(), book.items())
 
 
 def customer_running_value(spark: SparkSession, source: str, **options) -> DataFrame:
     """The hundred highest points of customers' running order value, line by line."""
-    tables = (read(spark, source) for read in (read_orders, read_items, read_products))
-    return sales.running_value(*tables, **options)
+    book = OrderBook(spark, source)
+    return sales.running_value(book.orders(), book.items(), book.products(), **options)
 
 
 def order_scan_totals(spark: SparkSession, source: str, **options) -> DataFrame:
     """The total value of all order lines, and the orders and lines above a threshold."""
-    return sales.scan_totals(read_orders(spark, source), read_items(spark, source), **options)
+    book = OrderBook(spark, source)
+    return sales.scan_totals(book.orders(), book.items(), **options)
 
 
 def revenue_by_status(
     spark: SparkSession, source: str, *, as_of: datetime = ORDER_BOOK_TIME, **options
 ) -> DataFrame:
     """The last year's order lines totalled by order status."""
-    tables = read_orders(spark, source), read_items(spark, source)
-    return sales.revenue_by_status(*tables, as_of=as_of, **options)
+    book = OrderBook(spark, source)
+    return sales.revenue_by_status(book.orders(), book.items(), as_of=as_of, **options)
 
 
 def low_stock(spark: SparkSession, source: str, **options) -> DataFrame:

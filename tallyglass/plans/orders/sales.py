@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tallyglass.functions.numbers import or_zero
-from tallyglass.functions.times import DAY, wall_time
+from tallyglass.functions.times import DAY, instant, wall_time
 from tallyglass.operators.sorting import asc, desc, top_k
 from tallyglass.operators.windows import over_order, planning_sample, position, running_sum
 
@@ -92,8 +93,10 @@ def revenue_by_status(
     orders: DataFrame, items: DataFrame, *, as_of: datetime, days: int = 365
 ) -> DataFrame:
     """The number and value of the lines of recent orders, by order status."""
+    has_zone = orders.schema["created_at"].dataType == TimestampType()
+    since = (instant if has_zone else wall_time)(as_of - days * DAY)
     return (
-        orders.where(F.col("created_at") > wall_time(as_of - days * DAY))
+        orders.where(F.col("created_at") > since)
         .join(_order_totals(items), "order_id")
         .groupBy("status")
         .agg(F.sum("item_count").alias("line_count"), F.sum("total_value").alias("total_value"))

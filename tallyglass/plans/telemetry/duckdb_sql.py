@@ -221,6 +221,14 @@ FROM waiters LEFT JOIN walks USING ({SNAPSHOT}, session_id)
 QUALIFY row_number() OVER (PARTITION BY {SNAPSHOT}, session_id ORDER BY depth, root) = 1
 """
 
+HEAD_BLOCKERS = f"""
+SELECT heads.*, login_name, program_name, status, query_text
+FROM (SELECT {SNAPSHOT}, root_session_id AS session_id, count(*) AS sessions_blocked,
+             max(depth) AS longest_chain
+      FROM ({BLOCKING_CHAINS}) WHERE root_session_id IS NOT NULL GROUP BY ALL) heads
+LEFT JOIN {_rows("session_stats")} USING ({SNAPSHOT}, session_id)
+"""
+
 DEADLOCK_CYCLES = f"""
 WITH RECURSIVE edges AS ({_WAIT_EDGES}),
 reach({SNAPSHOT}, origin, reached) AS (
@@ -384,6 +392,27 @@ FROM {_SUGGESTIONS} s LEFT JOIN {_DATABASES} USING ({_IN_DATABASE})
 WHERE s.avg_user_impact > 0 QUALIFY rank <= 10
 """
 
+_LATEST_TABLES = f"""(
+    FROM {_MS_TABLES}
+    QUALIFY snapshot_ts = max(snapshot_ts) OVER (PARTITION BY instance, {_TABLE}))"""
+
+INDEX_RECOMMENDATIONS = f"""
+WITH defined AS (
+    SELECT *, replace(table_name, ']', ']]') AS quoted,
+           '(' || nullif(concat_ws(', ', nullif(equality_columns, ''),
+                                   nullif(inequality_columns, '')), '') || ')'
+               || coalesce(' INCLUDE (' || nullif(included_columns, '') || ')', '') AS definition
+    FROM {_entries(_LATEST_TABLES, "missing_indexes", _NAMED_TABLE)})
+SELECT schema_name, table_name,
+       'CREATE NONCLUSTERED INDEX [IX_' || quoted || '_' || left(md5(definition), 8) || '] ON ['
+           || replace(schema_name, ']', ']]') || '].[' || quoted || '] ' || definition AS statement,
+       count(DISTINCT instance) AS servers,
+       sum(avg_total_user_cost * avg_user_impact * (user_seeks::HUGEINT + user_scans))
+           AS improvement,
+       max(avg_user_impact) AS max_impact_pct
+FROM defined WHERE statement IS NOT NULL GROUP BY ALL
+"""
+
 POSTGRES_DIAGNOSTICS_RUN = _row_counts(
     top_statements=TOP_STATEMENTS,
     table_scan_health=TABLE_SCAN_HEALTH,

@@ -109,6 +109,32 @@ def missing_index_impact(tables: DataFrame, servers: DataFrame, *, k: int = 10)
     )
 
 
+def recommendations(tables: DataFrame) -> DataFrame:
+    """One CREATE INDEX statement for each index that any server of the fleet still asks for.
+
+    Suggestions are cumulative, so only each table's latest snapshot counts. Servers that share a
+    schema ask for the same index, and their gains add up.
+    """
+    table = F.struct("snapshot_ts", "engine", "schema_name", "table_name", "missing_indexes")
+    latest = (
+        sqlserver(tables)
+        .groupBy("instance", *TABLE)
+        .agg(F.max_by(table, "snapshot_ts").alias("latest"))
+        .select("instance", *TABLE, "latest.*")
+    )
+    return (
+        suggestions(latest)
+        .withColumn("statement", _create_index())
+        .where(F.isnotnull("statement"))
+        .groupBy("schema_name", "table_name", "statement")
+        .agg(
+            F.count_distinct("instance").alias("servers"),
+            F.sum(expected_gain()).alias("improvement"),
+            F.max("avg_user_impact").alias("max_impact_pct"),
+        )
+    )
+
+
 def suggestions(tables: DataFrame) -> DataFrame:
     """One row for each index that SQL Server suggests, with its table."""
     names = ("schema_name", "table_name")
@@ -121,6 +147,30 @@ def expected_gain() -> Column:
     return F.col("avg_total_user_cost") * F.col("avg_user_impact") * uses
 
 
+def _create_index() -> Column:
+    """A suggestion as T-SQL; null without a table name or key columns.
+
+    The name ends in a hash of the definition, so it is short, and differs where the columns do.
+    """
+
+    def listed(name: str) -> Column:
+        return F.when(F.col(name) != "", F.col(name))
+
+    keys = F.concat_ws(", ", listed("equality_columns"), listed("inequality_columns"))
+    included = F.concat(F.lit("INCLUDE ("), listed("included_columns"), F.lit(")"))
+    definition = F.concat_ws(" ", F.concat(F.lit("("), keys, F.lit(")")), included)
+    schema, table = (_replace(F.col(name), "]", "]]") for name in ("schema_name", "table_name"))
+    statement = F.format_string(
+        "CREATE NONCLUSTERED INDEX [IX_%s_%s] ON [%s].[%s] %s",
+        table,
+        F.substring(F.md5(definition), 1, 8),
+        schema,
+        table,
+        definition,
+    )
+    return F.when((keys != "") & schema.isNotNull() & table.isNotNull(), statement)
+
+
 def _index_columns() -> list[Column | str]:
     return [*SNAPSHOT, *_INDEX, "table_name", F.col("name").alias("index_name"), "type_desc"]
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyglass.operators.joins import union_all
 from tallyglass.plans.telemetry import reports
 from tallyglass.plans.telemetry.snapshots import SNAPSHOT
-from tallyglass.sources.exports import read_checked
 from tallyglass.sources.store import Store
+from tallyglass.sources.tables import read_tables
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -62,8 +62,7 @@ def _run(
     suite: Sequence[Report],
 ) -> DataFrame:
     """Replace all reports in one change, so that readers never see a mix of two runs."""
-    for name in inputs:
-        read_checked(spark, source, name)
+    read_tables(spark, source, *inputs, checked=True)
     with Store(spark, target).change() as change:
         written = {
             report.__name__: change.replace(report.__name__, report(spark, source))

@@ -87,6 +87,23 @@ def blocking_chains(sessions: DataFrame, *, in_task: int = MAX_EDGES_IN_TASK) ->
     )
 
 
+def head_blockers(sessions: DataFrame, *, in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
+    """Each session at the head of a chain: who it is, and how many sessions it holds up.
+
+    This is the session to look at, or to end, in a blocking incident. A waiter counts for its
+    nearest head only. A head that has no row in the snapshot is listed with nulls.
+    """
+    held_up = (
+        blocking_chains(sessions, in_task=in_task)
+        .where(F.isnotnull("root_session_id"))
+        .groupBy(*SNAPSHOT, F.col("root_session_id").alias("session_id"))
+        .agg(F.count("*").alias("sessions_blocked"), F.max("depth").alias("longest_chain"))
+    )
+    key = [*SNAPSHOT, "session_id"]
+    who = sessions.select(*key, "login_name", "program_name", "status", "query_text")
+    return held_up.join(who.distinct(), key, "left")
+
+
 def deadlock_cycles(sessions: DataFrame, *, in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
     """Each set of sessions that all wait on each other, and how many others are stuck behind it.
 

@@ -90,6 +90,11 @@ def blocking_chains(spark: SparkSession, source: str, **options) -> DataFrame:
     return locks.blocking_chains(*read_tables(spark, source, SESSIONS), **options)
 
 
+def head_blockers(spark: SparkSession, source: str, **options) -> DataFrame:
+    """The sessions at the head of blocking chains, and how many others each holds up."""
+    return locks.head_blockers(*read_tables(spark, source, SESSIONS), **options)
+
+
 def deadlock_cycles(spark: SparkSession, source: str, **options) -> DataFrame:
     """Every deadlock, with its members and the number of sessions stuck behind it."""
     return locks.deadlock_cycles(*read_tables(spark, source, SESSIONS), **options)
@@ -130,9 +135,9 @@ def wait_metrics(spark: SparkSession, source: str, **options) -> DataFrame:
     return waits.wait_metrics(*read_tables(spark, source, SERVERS), **options)
 
 
-def table_scan_health(spark: SparkSession, source: str) -> DataFrame:
+def table_scan_health(spark: SparkSession, source: str, **options) -> DataFrame:
     """How each PostgreSQL table is scanned and how many dead rows it carries."""
-    return tables.scan_health(*read_tables(spark, source, TABLES))
+    return tables.scan_health(*read_tables(spark, source, TABLES), **options)
 
 
 def table_cache_hit(spark: SparkSession, source: str) -> DataFrame:
@@ -173,3 +178,8 @@ def missing_index_advice(spark: SparkSession, source: str) -> DataFrame:
 def missing_index_impact(spark: SparkSession, source: str, **options) -> DataFrame:
     """The ten suggested indexes of each server that promise the largest saving."""
     return indexes.missing_index_impact(*read_tables(spark, source, TABLES, SERVERS), **options)
+
+
+def index_recommendations(spark: SparkSession, source: str) -> DataFrame:
+    """The indexes that the fleet currently asks for, as statements that are ready to run."""
+    return indexes.recommendations(*read_tables(spark, source, TABLES))

@@ -7,7 +7,7 @@ from tallyglass.functions.numbers import or_zero, ratio, rounded_percent, widen
 from tallyglass.functions.text import format_bytes
 from tallyglass.operators.sorting import asc, desc
 from tallyglass.operators.windows import group_sum, over_order, running_sum
-from tallyglass.plans.telemetry.snapshots import SNAPSHOT, postgres, rank_all
+from tallyglass.plans.telemetry.snapshots import SNAPSHOT, postgres, rank_all, top_per_snapshot
 
 TABLE = ("database_id", "object_id")
 _BY_TABLE = tuple(map(asc, TABLE))
@@ -18,10 +18,11 @@ def full_name() -> Column:
     return F.concat("schema_name", F.lit("."), "table_name").alias("full_name")
 
 
-def scan_health(tables: DataFrame) -> DataFrame:
+def scan_health(tables: DataFrame, *, most_scanned: int | None = None) -> DataFrame:
     """Each table's scans, dead rows and upkeep, by the rows read sequentially.
 
-    Dead rows are a percentage of the live ones, so it can exceed 100.
+    Dead rows are a percentage of the live ones, so it can exceed 100. With `most_scanned`, only
+    that many of the tables that had a sequential scan are listed.
     """
     dead_percent = rounded_percent("n_dead_tup", "n_live_tup").cast("decimal(24,2)")
     figures = postgres(tables).select(
@@ -39,7 +40,10 @@ def scan_health(tables: DataFrame) -> DataFrame:
         "last_autovacuum",
         "last_analyze",
     )
-    return rank_all(figures, TABLE, [desc("seq_tup_read", nulls_first=True), *_BY_TABLE])
+    order = [desc("seq_tup_read", nulls_first=True), *_BY_TABLE]
+    if most_scanned is None:
+        return rank_all(figures, TABLE, order)
+    return top_per_snapshot(figures.where(F.col("seq_scan") > 0), order, most_scanned)
 
 
 def cache_hit(tables: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.numbers import or_zero, ratio, truncated_ratio
-from tallyglass.operators.sorting import asc, desc, top_entries
 from tallyglass.plans.telemetry.snapshots import SNAPSHOT
 
 # The starts of the wait types that the diagnostic report takes for background activity.
@@ -112,6 +111,17 @@ def _without(servers: DataFrame, idle: Sequence[str]) -> DataFrame:
 
 
 def _longest(taken: DataFrame, k: int) -> DataFrame:
-    longest = top_entries(F.col("waits"), [desc("wait_time_ms"), asc("wait_type")], k)
-    once = taken.withColumn("waits", longest).distinct()
-    return once.select("*", F.inline("waits")).drop("waits")
+    """One row, with its `rank`, for each of the first `k` waits by time, nulls last, and type."""
+
+    def sortable(wait: Column) -> Column:
+        time = wait["wait_time_ms"]
+        return F.struct(time.isNull(), F.bitwise_not(time), wait["wait_type"], wait.alias("wait"))
+
+    longest = F.slice(F.sort_array(F.transform("waits", sortable)), 1, k)["wait"]
+    return (
+        taken.withColumn("waits", longest)
+        .distinct()
+        .select("*", F.posexplode("waits").alias("place", "wait"))
+        .select("*", "wait.*", (F.col("place") + 1).alias("rank"))
+        .drop("waits", "wait", "place")
+    )

@@ -87,3 +87,40 @@ SELECT if(instance IS NULL, 'fleet', 'server') AS scope, instance, len(sorted) A
 FROM (SELECT instance, list(duration_ms ORDER BY duration_ms) AS sorted FROM {_SAMPLES}
       WHERE duration_ms IS NOT NULL GROUP BY ROLLUP (instance) HAVING count(*) > 0)
 """
+
+WAIT_TIMELINE = f"""
+SELECT *, 1e2 * wait_ms / sum(wait_ms) OVER (PARTITION BY instance, period_start) AS share_pct
+FROM (SELECT instance, {_HOUR} AS period_start, wait_type, count(*) AS samples,
+             sum(wait_ms)::BIGINT AS wait_ms
+      FROM {_SAMPLES} WHERE wait_type IS NOT NULL AND wait_ms > 0 GROUP BY ALL)
+"""
+
+SERVICE_THROUGHPUT = f"""
+SELECT {_HOUR} AS period_start, service, count(*) AS calls, count(*) / 60 AS calls_per_minute,
+       avg(duration_ms) AS avg_ms, sum(duration_ms)::BIGINT AS total_ms,
+       sum(if(wait_type IS NOT NULL AND wait_ms > 0, wait_ms, 0))::BIGINT AS wait_ms
+FROM {_SAMPLES} JOIN ({QUERY_TAGS}) USING (sample_id) GROUP BY ALL
+"""
+
+FLEET_OVERVIEW = f"""
+WITH traffic AS (
+    SELECT instance, count(*) AS calls, avg(duration_ms) AS avg_ms,
+           count(*) / nullif((epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6, 0) AS calls_per_second
+    FROM {_SAMPLES} GROUP BY ALL),
+main_waits AS (
+    SELECT instance, first(wait_type ORDER BY waited DESC, wait_type) AS main_wait,
+           1e2 * max(waited) / sum(waited) AS main_wait_pct
+    FROM (SELECT instance, wait_type, sum(wait_ms) AS waited FROM ({WAIT_TIMELINE}) GROUP BY ALL)
+    GROUP BY ALL),
+sessions AS (
+    SELECT instance, count(*) OVER (PARTITION BY instance, snapshot_ts) AS connections,
+           [t FOR t IN waiting_tasks IF nullif(t.blocking_session_id, session_id) > 0] AS blocks
+    FROM (SELECT DISTINCT * FROM session_stats)),
+loads AS (
+    SELECT instance, min(connections) AS min_connections, max(connections) AS max_connections,
+           100 * count(*) FILTER (len(blocks) > 0) / count(*) AS blocked_pct
+    FROM sessions GROUP BY ALL)
+SELECT instance, coalesce(calls, 0) AS calls, calls_per_second, avg_ms, min_connections,
+       max_connections, blocked_pct, main_wait, main_wait_pct
+FROM traffic FULL JOIN loads USING (instance) LEFT JOIN main_waits USING (instance)
+"""

@@ -5,7 +5,8 @@ Further keyword options go to the function that builds the report, which documen
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyglass.plans.tracing import traces, workload
+from tallyglass.plans.telemetry.reports import SESSIONS
+from tallyglass.plans.tracing import overview, traces, workload
 from tallyglass.sources.tables import read_tables
 
 SAMPLES = "query_samples"
@@ -45,3 +46,18 @@ def slow_query_log(spark: SparkSession, source: str, **options) -> DataFrame:
 def latency_percentile_estimate(spark: SparkSession, source: str) -> DataFrame:
     """The estimated 95th-percentile latency of every server and of the whole fleet."""
     return workload.latency_percentiles(*read_tables(spark, source, SAMPLES))
+
+
+def fleet_overview(spark: SparkSession, source: str) -> DataFrame:
+    """One line per server: throughput, mean latency, connections, blocking and its main wait."""
+    return overview.fleet_overview(*read_tables(spark, source, SAMPLES, SESSIONS))
+
+
+def service_throughput(spark: SparkSession, source: str, **options) -> DataFrame:
+    """The database calls and time of each calling service, hour by hour."""
+    return overview.service_throughput(*read_tables(spark, source, SAMPLES), **options)
+
+
+def wait_timeline(spark: SparkSession, source: str, **options) -> DataFrame:
+    """What each server spends its waiting on, hour by hour."""
+    return overview.wait_timeline(*read_tables(spark, source, SAMPLES), **options)

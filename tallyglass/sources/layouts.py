@@ -42,5 +42,5 @@ LAYOUTS = {
     "credit_proposals": Layout(
         "status", "|".join(PROPOSAL_STATUSES), ("created_at", "proposal_id")
     ),
-    "metric_points": Layout("metric", r"[A-Za-z]\w{0,200}", ("ts", "instance")),
+    "metric_samples": Layout("metric", r"[A-Za-z]\w{0,200}", ("ts", "instance")),
 }

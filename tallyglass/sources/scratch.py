@@ -24,8 +24,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not runs_in_one_process(spark):
             raise ValueError(f"set {_SHARED_FOLDER} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="tallyglass-")
-        spark.sparkContext.setCheckpointDir(shared)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyglass-"))
+        shared = spark.sparkContext.getCheckpointDir()
     return f"{shared.rstrip('/')}/tallyglass/{purpose}-{uuid4().hex}"
 
 

@@ -33,6 +33,7 @@ from tallyglass.sources.scratch import scratch_folder
 
 _PART = "part"
 _CONCURRENT_WRITES = 8
+_PARTS_PER_MERGE = 16
 
 
 class Store:
@@ -71,7 +72,8 @@ class Store:
     def read(self, name: str, *, like: DataFrame | None = None) -> DataFrame:
         """A table's rows. One that does not exist yet is empty, with the columns of `like`."""
         if name in self._manifest["tables"]:
-            return self._current_rows(name, self._manifest["tables"][name])
+            table = self._manifest["tables"][name]
+            return _current_rows(self, name, table, table["parts"])
         if name in self.opening:
             return self.opening[name]
         if like is None:
@@ -95,6 +97,23 @@ class Store:
         with self.change() as change:
             return change.replace(name, rows).result()
 
+    def compact(self, name: str, *, last: int | None = None) -> None:
+        """Rewrite a table's parts, or its `last` few, as one part in the table's layout."""
+        with self.change() as change:
+            change.merge_parts(name, last)
+
+    def merge_small_parts(self, *, at: int = _PARTS_PER_MERGE) -> None:
+        """Compact each table's latest parts once `at` of them hold equally many writes.
+
+        Called after every change, this keeps the number of parts, and the number of times that a
+        row is rewritten, logarithmic in the number of changes.
+        """
+        for name in self.tables:
+            writes = [part["writes"] for part in self._manifest["tables"][name]["parts"][-at:]]
+            if writes == writes[:1] * at:
+                self.compact(name, last=at)
+                self.merge_small_parts(at=at)
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version}.json"
 
@@ -107,17 +126,6 @@ class Store:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=missing)
 
-    def _current_rows(self, name: str, table: dict) -> DataFrame:
-        schema = StructType.fromJson(table["schema"])
-        rows = _scan(self, name, schema, table["parts"])
-        if table["upserts"]:
-            later = _scan(self, name, schema, table["upserts"])
-            replaced = same_key("stored", "later", table["key"], schema) & (
-                F.col(f"stored.{_PART}") < F.col(f"later.{_PART}")
-            )
-            rows = rows.alias("stored").join(later.alias("later"), replaced, "left_anti")
-        return rows.select(*schema.names)
-
 
 class Change:
     """Writes that will be published together.
@@ -135,7 +143,7 @@ class Change:
     def replace(self, name: str, rows: DataFrame) -> Future[DataFrame]:
         """Make these rows the whole table."""
         schema = rows.schema.toNullable().jsonValue()
-        self._manifest["tables"][name] = {"schema": schema, "parts": [], "upserts": []}
+        self._manifest["tables"][name] = {"schema": schema, "key": None, "parts": []}
         return self._write(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> Future[DataFrame]:
@@ -153,11 +161,21 @@ class Change:
         """
         if not self._open(name):
             return self.replace(name, rows)
-        written = self._write(name, rows)
+        self._manifest["tables"][name]["key"] = list(key)
+        return self._write(name, rows, supersedes=True)
+
+    def merge_parts(self, name: str, last: int | None) -> Future[DataFrame]:
+        """Put one part with the same rows in place of a table's `last` parts, or of all."""
         table = self._manifest["tables"][name]
-        table["key"] = list(key)
-        table["upserts"].append(table["parts"][-1])
-        return written
+        first = -last if last else 0
+        table["parts"], merged = table["parts"][:first], table["parts"][first:]
+        rows = _current_rows(self.store, name, table, merged)
+        return self._write(
+            name,
+            LAYOUTS[name].cluster(rows) if name in LAYOUTS else rows,
+            supersedes=bool(table["parts"]) and any(part["supersedes"] for part in merged),
+            writes=sum(part["writes"] for part in merged),
+        )
 
     def mark(self, name: str, position: int) -> None:
         """Record how far an input has been applied."""
@@ -174,12 +192,15 @@ class Change:
             self.replace(name, self.store.opening[name])
         return name in self._manifest["tables"]
 
-    def _write(self, name: str, rows: DataFrame) -> Future[DataFrame]:
+    def _write(
+        self, name: str, rows: DataFrame, *, supersedes: bool = False, writes: int = 1
+    ) -> Future[DataFrame]:
         table = self._manifest["tables"][name]
         schema = StructType.fromJson(table["schema"])
         if sorted(rows.dtypes) != sorted((f.name, f.dataType.simpleString()) for f in schema):
             raise TypeError(f"{name} is {schema.simpleString()}, not {rows.schema.simpleString()}")
-        part = f"{len(table['parts']):08d}-{uuid4().hex}"
+        folder = f"{len(table['parts']):08d}-{uuid4().hex}"
+        part = {"folder": folder, "supersedes": supersedes, "writes": writes}
         table["parts"].append(part)
 
         @inheritable_thread_target(self.store.spark)
@@ -194,11 +215,24 @@ class Change:
         return self._writes[-1]
 
 
-def _part_path(store: Store, name: str, part: str) -> str:
-    return f"{store.root}/{name}/{_PART}={part}"
+def _part_path(store: Store, name: str, part: dict) -> str:
+    return f"{store.root}/{name}/{_PART}={part['folder']}"
+
+
+def _current_rows(store: Store, name: str, table: dict, parts: Sequence[dict]) -> DataFrame:
+    """The rows of some parts, less those that a later one of them supersedes."""
+    schema = StructType.fromJson(table["schema"])
+    rows = _scan(store, name, schema, parts)
+    upserts = [part for part in parts[1:] if part["supersedes"]]
+    if upserts:
+        later = _scan(store, name, schema, upserts).alias("later")
+        is_older = F.col(f"stored.{_PART}") < F.col(f"later.{_PART}")
+        superseded = same_key("stored", "later", table["key"], schema) & is_older
+        rows = rows.alias("stored").join(later, superseded, "anti")
+    return rows.select(*schema.names)
 
 
-def _scan(store: Store, name: str, schema: StructType, parts: Sequence[str]) -> DataFrame:
+def _scan(store: Store, name: str, schema: StructType, parts: Sequence[dict]) -> DataFrame:
     """The rows of some parts, each with the name of its part."""
     layout = LAYOUTS.get(name)
     on_disk = StructType(list(schema)).add(_PART, "string")

@@ -1,24 +1,43 @@
-"""How jobs find their tables."""
+"""How jobs find their tables. A source is a folder of exports or the root of a store."""
+
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyglass.sources.exports import read_checked, read_table
+from tallyglass.sources.exports import export_path, read_checked, read_table
+from tallyglass.sources.files import Files
+from tallyglass.sources.schemas import TABLES
 from tallyglass.sources.store import Store
 
 
-def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
-    """The named tables of `source`, which is a folder of exports or a store."""
+def read_tables(
+    spark: SparkSession, source: str, *names: str, checked: bool = False
+) -> list[DataFrame]:
+    """The named tables of a source. If `checked`, an export that breaks its schema is an error."""
     store = Store(spark, source)
+    read_export = read_checked if checked else read_table
     return [
-        store.read(name) if name in store.tables else read_table(spark, source, name)
+        store.read(name) if name in store.tables else read_export(spark, source, name)
         for name in names
     ]
 
 
 def store_over_exports(spark: SparkSession, source: str, target: str | None, *names: str) -> Store:
-    """The store at `target`, where the named tables that it lacks start from their exports."""
+    """The store at `target`, where the named tables that it lacks start from those of `source`."""
     store = Store(spark, target)
-    for name in names:
-        if name not in store.tables:
-            store.opening[name] = read_checked(spark, source, name)
+    missing = [name for name in names if name not in store.tables]
+    store.opening.update(zip(missing, read_tables(spark, source, *missing, checked=True)))
     return store
+
+
+def run_sql(
+    spark: SparkSession, source: str, statement: str, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Run Spark SQL with a view for each table of the source, binding each `:name` in it."""
+    files = Files(spark, source)
+    exported = [name for name in TABLES if files.exists(export_path(source, name))]
+    names = sorted({*exported, *Store(spark, source).tables})
+    for name, table in zip(names, read_tables(spark, source, *names)):
+        table.createOrReplaceTempView(name)
+    return spark.sql(statement, dict(parameters or {}))

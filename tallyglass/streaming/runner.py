@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.functions.times import interval_text
 from tallyglass.sources.exports import stream_table
+from tallyglass.sources.files import Files
 from tallyglass.sources.store import Change, Store
 
 
@@ -56,6 +57,9 @@ def run_into(
     The batch's number is published together with its writes. Spark repeats the last batch after a
     stop, and that number tells whether its writes are already there.
     """
+    checkpoint = f"{store.root}/_checkpoints/{name}"
+    if store.mark(name) is not None and not Files(store.spark, checkpoint).exists(checkpoint):
+        raise RuntimeError(f"{store.root} has batches of {name}, but their checkpoint is gone")
 
     def publish(batch: DataFrame, number: int) -> None:
         published = store.mark(name)
@@ -68,17 +72,14 @@ def run_into(
         with store.change() as change:
             apply(change, batch)
             change.mark(name, number)
+        store.merge_small_parts()
 
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
-        .foreachBatch(publish)
-    )
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if pace.every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(pace.every))
-    writer.start().awaitTermination()
+    writer.foreachBatch(publish).start().awaitTermination()
 
 
 def keep_current(

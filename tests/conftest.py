@@ -1,9 +1,13 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tallyglass.session import build_session
+from tallyglass.sources.files import Files
+from tests.awkward_tables import awkward_tables
+from tests.building import export
 
 
 @pytest.fixture(scope="session")
@@ -23,3 +27,55 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_rows(spark):
+    return awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward(awkward_rows, tmp_path_factory) -> str:
+    return export(tmp_path_factory.mktemp("awkward"), **awkward_rows)
+
+
+@pytest.fixture
+def target(tmp_path) -> str:
+    return str(tmp_path / "store")
+
+
+@pytest.fixture
+def configure(spark):
+    """Change settings of the session for the rest of one test."""
+    earlier = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stopped(monkeypatch):
+    """Expect the block to fail as if its process died just before, or after, it published."""
+
+    @contextmanager
+    def stop(*, version: int, published: bool = False):
+        create_text = Files.create_text
+
+        def failing(files, path, text):
+            is_due = path.endswith(f"/{version}.json")
+            if published or not is_due:
+                create_text(files, path, text)
+            if is_due:
+                raise RuntimeError("stopped for the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Files, "create_text", failing)
+            yield
+
+    return stop

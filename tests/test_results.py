@@ -3,12 +3,42 @@
 import pytest
 
 from tallyglass.catalog import JOBS
+from tests.building import export
 from tests.comparison import SQL, assert_same, run_sql
 
 
+@pytest.fixture(scope="module")
+def empty(awkward_rows, tmp_path_factory) -> str:
+    tables = {name: rows.slice(0, 0) for name, rows in awkward_rows.items()}
+    return export(tmp_path_factory.mktemp("empty"), **tables)
+
+
+def test_jobs_without_sql_are_those_with_tests_of_their_own():
+    assert JOBS.keys() - SQL.keys() == {
+        "approval_model",
+        "dashboard_refresh",
+        "distinct_applicants_estimate",
+        "latency_percentile_estimate",
+    }
+
+
 @pytest.mark.parametrize("name", SQL)
 def test_on_the_exports(spark, data_dir, name):
-    source = data_dir / "sf0.01"
+    source = str(data_dir / "sf0.01")
     expected = run_sql(SQL[name], source)
     assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, str(source)).toArrow(), expected)
+    assert_same(JOBS[name](spark, source).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_awkward_tables(spark, awkward, name):
+    expected = run_sql(SQL[name], awkward)
+    assert expected.num_rows > 0
+    assert_same(JOBS[name](spark, awkward).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, empty, name):
+    result = JOBS[name](spark, empty).toArrow()
+    if name in SQL:
+        assert_same(result, run_sql(SQL[name], empty))

@@ -5,7 +5,7 @@ sorted by name, which can be grouped, joined and compared. Its text form is for
 values may hold commas and `=`, so two different sets can read the same.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,14 +26,25 @@ def label_text(entries: ColumnOrName) -> Column:
 
 def labels_from_columns(names: Sequence[str]) -> Column:
     """A label map of those of the named columns that are not null."""
-    entries = [F.when(F.isnotnull(name), F.struct(F.lit(name), F.concat(name))) for name in names]
-    return F.map_from_entries(F.array_compact(F.array(*entries)))
+    entries = [
+        F.when(F.isnotnull(name), F.array(_entry(name, F.col(name)))).otherwise(F.array())
+        for name in names
+    ]
+    return F.map_from_entries(F.concat(*entries))
 
 
-def with_labels(labels: ColumnOrName, added: Mapping[str, Column]) -> Column:
-    """A label map with more labels, which replace those of the same names."""
-    kept = F.map_filter(labels, lambda name, _: ~name.isin(*added))
-    return F.map_concat(kept, F.map_from_arrays(F.lit(list(added)), F.array(*added.values())))
+def label_set_without(labels: ColumnOrName, names: Iterable[str]) -> Column:
+    """The sorted entries of a label map, less those with the given names."""
+    entries = label_set(labels)
+    for name in names:
+        entries = F.array_remove(entries, _entry(name, F.try_element_at(labels, F.lit(name))))
+    return entries
+
+
+def with_labels(entries: ColumnOrName, added: Mapping[str, Column]) -> Column:
+    """A label map of some entries and further labels, whose names must be new."""
+    more = F.array(*(_entry(name, value) for name, value in added.items()))
+    return F.map_from_entries(F.concat(entries, more))
 
 
 def fill_legend(template: ColumnOrName, entries: ColumnOrName) -> Column:
@@ -44,3 +55,7 @@ def fill_legend(template: ColumnOrName, entries: ColumnOrName) -> Column:
         lambda piece, at: F.when(at % 2 == 0, piece).otherwise(F.try_element_at(labels, piece)),
     )
     return F.array_join(pieces, "")
+
+
+def _entry(name: str, value: Column) -> Column:
+    return F.struct(F.lit(name).alias("key"), value.alias("value"))

@@ -3,6 +3,8 @@
 The patterns use possessive quantifiers, so they take linear time and no stack on long statements.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,7 +12,6 @@ from tallyglass.functions import ColumnOrName, to_column
 
 _LEADING_COMMENT = r"(?s)\A\s*+/\*(.*?)\*/"
 _TAG = r"(?<![^\s,'])([^\s,=']++)='([^']*+)'"
-_OUTER_SPACE = r"\A\s++|(?<!\s)\s++\z"
 _QUOTED_STRING = r"(?:'[^']*+')++"
 _NUMBER = r"(?<![A-Za-z0-9_$@])[0-9]++(?:\.[0-9]++)?"
 
@@ -32,7 +33,7 @@ def tag_value(tags: ColumnOrName, name: str) -> Column:
 
 def bare_statement(sql: ColumnOrName) -> Column:
     """The statement without its leading comment and outer white space."""
-    return F.regexp_replace(_without_comment(sql), _OUTER_SPACE, "")
+    return F.btrim(_without_comment(sql), F.lit(string.whitespace))
 
 
 def masked_statement(sql: ColumnOrName) -> Column:

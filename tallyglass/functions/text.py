@@ -46,13 +46,17 @@ def utf16_slice(text: ColumnOrName, first_byte: ColumnOrName, last_byte: ColumnO
     Null, reversed or other negative offsets give null. A character cut in half is kept whole.
     """
     first_byte, last_byte = to_column(first_byte), to_column(last_byte)
-    # With every wide character written twice, code points line up with UTF-16 units.
-    units = F.regexp_replace(text, _WIDE_CHARACTER, "$1$1")
     first, last = F.shiftright(first_byte, 1), F.shiftright(last_byte, 1)
-    cut = F.when(last_byte == -1, F.substr(units, first + 1)).when(
-        last_byte >= first_byte, F.substr(units, first + 1, last - first + 1)
+    count = F.when(last_byte == -1, F.octet_length(text)).when(
+        last_byte >= first_byte, last - first + 1
+    )
+    # With every wide character written twice, code points line up with UTF-16 units.
+    units = F.substr(F.regexp_replace(text, _WIDE_CHARACTER, "$1$1"), first + 1, count)
+    is_ascii = F.length(text) == F.octet_length(text)
+    cut = F.when(is_ascii, F.substr(text, first + 1, count)).otherwise(
+        F.regexp_replace(units, _WIDE_CHARACTER + r"\1", "$1")
     )
-    return F.when(first_byte >= 0, F.regexp_replace(cut, _WIDE_CHARACTER + r"\1", "$1"))
+    return F.when(first_byte >= 0, cut)
 
 
 def contains_any(text: ColumnOrName, *words: str) -> Column:

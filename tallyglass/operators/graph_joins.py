@@ -72,14 +72,12 @@ def _members_of_cycles(edges: DataFrame, group: Group) -> DataFrame:
     An edge whose ends differ in either lies in no component. Both kinds leave the graph, and what
     remains falls into pieces that are searched again.
     """
-    members = edges.select(*group, F.col("source").alias("node"), "target").limit(0)
-    members = members.withColumnRenamed("target", "component")
+    members = _ends(edges, group, "source").withColumn("component", F.col("node")).limit(0)
     while not (edges := materialize(_trim(edges, group))).isEmpty():
         marks = _least_both_ways(edges, group)
-        inner = edges.join(marks.withColumnRenamed("node", "source"), [*group, "source"]).join(
-            marks.withColumnRenamed("node", "target"), [*group, "target", "ahead", "behind"]
-        )
-        inner = materialize(inner)
+        sources, targets = (marks.withColumnRenamed("node", end) for end in ("source", "target"))
+        marked = edges.join(sources, [*group, "source"])
+        inner = materialize(marked.join(targets, [*group, "target", "ahead", "behind"]))
         settled = F.col("ahead") == F.col("behind")
         members = members.union(inner.where(settled).select(*group, "source", "ahead"))
         edges = inner.where(~settled).select(*group, "source", "target")
@@ -102,7 +100,9 @@ def _least_both_ways(edges: DataFrame, group: Group) -> DataFrame:
     long chain in few steps whatever the order of the ids.
     """
     turned = edges.withColumns({"source": F.col("target"), "target": F.col("source")})
-    both = edges.withColumn("forward", F.lit(True)).union(turned.withColumn("forward", F.lit(False)))
+    both = edges.withColumn("forward", F.lit(True)).unionByName(
+        turned.withColumn("forward", F.lit(False))
+    )
     way = [*group, "forward"]
 
     def offers(state: DataFrame) -> DataFrame:

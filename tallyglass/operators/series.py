@@ -50,13 +50,18 @@ class TimeRange:
         return F.col(time).between(instant(self.start - lead), instant(self.end))
 
 
+def has_value() -> Column:
+    """Whether a sample counts at all."""
+    return F.isnotnull("value") & ~F.isnan("value")
+
+
 def select_series(
     samples: DataFrame,
     metrics: Collection[str] | None = None,
     match: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The usable samples of the chosen series, as *points*: their labels become a sorted list."""
-    chosen = F.isnotnull("value") & ~F.isnan("value")
+    chosen = has_value()
     if metrics is not None:
         chosen &= F.col("metric").isin(*metrics)
     for name, value in (match or {}).items():

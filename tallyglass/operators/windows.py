@@ -12,7 +12,8 @@ import json
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,9 +28,9 @@ MAX_SAMPLE_ROWS = 20_000
 _SAMPLE_ROWS_PER_TASK = 16
 _SAMPLE_ROWS_PER_SLICE = 3
 
+_GROUP = "_group"
 _PLACE = "_place"
 _SLICE = "_slice"
-_RUN = "_run"
 
 
 class Frames:
@@ -135,17 +136,21 @@ def over_order(
         frames = Frames(per, order)
         return rows.withColumns({n: m.finish(F.lit(None), frames) for n, m in measures.items()})
 
-    group = _group_hash(per)
-    is_hot = group.isin(*{cut["run"]["group"] for cut in cuts})
-    placed = rows.withColumn(_PLACE, F.when(is_hot, _place(rows, group, order)))
-    sliced = _with_slice(placed, cuts)
+    hot_groups = sorted({cut["run"][_GROUP] for cut in cuts})
+    is_hot = F.expr(f"{_GROUP} IN ({', '.join(map(str, hot_groups))})")
+    grouped = rows.withColumn(_GROUP, _group_hash(per))
+    sliced = _with_slice(grouped.withColumn(_PLACE, F.when(is_hot, _place(rows, order))), cuts)
+    slice_key = [*per, _SLICE]
+    leading = order[0]
     summaries = (
         sliced.where(is_hot)
-        .groupBy(*per, _SLICE, _RUN)
-        .agg(*(measure.summary.alias(name) for name, measure in measures.items()))
+        .groupBy(*slice_key)
+        .agg(
+            F.min(leading.name).alias(leading.name),
+            *(measure.summary.alias(name) for name, measure in measures.items()),
+        )
     )
-    slices = Frames(per, [asc(_RUN), asc(_SLICE)])
-    slice_key = [*per, _SLICE]
+    slices = Frames(per, [leading, asc(_SLICE)])
     carries = summaries.select(
         F.struct(*slice_key).alias("_of"),
         F.struct(*(m.carry(F.col(n), slices).alias(n) for n, m in measures.items())).alias("_in"),
@@ -175,52 +180,51 @@ def _group_hash(per: Sequence[str]) -> Column:
     return F.xxhash64(*per) if per else F.lit(0)
 
 
-def _place(rows: DataFrame, group: Column, order: Order) -> Column:
-    """A struct that sorts rows by group and `order`. Its `run` is the group and first sort key."""
+def _place(rows: DataFrame, order: Order) -> Column:
+    """A struct that sorts rows by group and `order`.
+
+    Its `run` is the group and the first sort key. Rows have `edge` 0, so that a cut with -1 or 1
+    lies just before or after a whole run of ties.
+    """
     first, *others = (
         key.comparable(F.col(key.name), rows.schema[key.name].dataType) for key in order
     )
-    return F.struct(F.struct(group.alias("group"), *first).alias("run"), *chain(*others))
+    return F.struct(F.struct(_GROUP, *first).alias("run"), F.lit(0).alias("edge"), *chain(*others))
 
 
 def _choose_cuts(rows: DataFrame, per: Sequence[str], order: Order) -> list[dict]:
-    """The places, in ascending order, at which to cut the groups that are hot."""
-    keys = rows.select(_group_hash(per).alias("_group"), *(key.name for key in order))
-    places = planning_sample(keys).select(_place(keys, F.col("_group"), order).alias(_PLACE))
+    """The places, in ascending order, at which to cut the groups that are hot.
+
+    A slice either holds whole runs of ties or lies inside one run.
+    """
+    keys = rows.select(_group_hash(per).alias(_GROUP), *(key.name for key in order))
+    places = planning_sample(keys).select(_place(keys, order).alias(_PLACE))
     as_json = places.orderBy(_PLACE).limit(MAX_SAMPLE_ROWS).select(F.to_json(_PLACE))
     drawn = [json.loads(text) for (text,) in as_json.collect()]
-    hits = Counter(place["run"]["group"] for place in drawn)
+
+    hits = Counter(place["run"][_GROUP] for place in drawn)
     half_a_task = _SAMPLE_ROWS_PER_TASK // 2
-    in_hot_groups = [p for p in drawn if not per or hits[p["run"]["group"]] > half_a_task]
-    return in_hot_groups[::_SAMPLE_ROWS_PER_SLICE]
+    hot = [place for place in drawn if not per or hits[place["run"][_GROUP]] > half_a_task]
+    cuts = []
+    for run, (_, *inside) in groupby(hot[::_SAMPLE_ROWS_PER_SLICE], itemgetter("run")):
+        cuts.append({"run": run, "edge": -1})
+        if inside:
+            cuts += [*inside, {"run": run, "edge": 1}]
+    return cuts
 
 
 def _with_slice(placed: DataFrame, cuts: list[dict]) -> DataFrame:
-    """Find each row's slice by a binary search, unrolled so that Spark can compile it.
+    """Add the number of cuts before each row's place.
 
-    Rows that tie on the first sort key with the cut below or above get slices of their own. So a
-    slice either holds whole runs of ties or lies inside one run, and the slices inside one run
-    share a run number.
+    The cuts form a binary search tree with one projection for each level, which Spark compiles.
     """
-    runs = [cut["run"] for cut in cuts]
-    run_starts = accumulate(range(len(runs)), lambda at, new: at if runs[at] == runs[new] else new)
-    cut_list = constant(
-        [{"place": cut, "run_start": start} for cut, start in zip(cuts, run_starts)],
-        f"array<struct<place: {placed.schema[_PLACE].dataType.simpleString()}, run_start: int>>",
-    )
-    place, passed = F.col(_PLACE), F.col("_passed")
-    searched = placed.withColumn("_passed", F.lit(0))
-    for power in reversed(range(len(cuts).bit_length())):
-        further = passed + (1 << power)
-        is_behind = F.get(cut_list, further - 1)["place"] < place
-        searched = searched.withColumn("_passed", F.when(is_behind, further).otherwise(passed))
-
-    below, above = F.get(cut_list, passed - 1), F.get(cut_list, passed)
-    ties_below, ties_above = (cut["place"]["run"] == place["run"] for cut in (below, above))
-    tied_run = F.when(ties_below, below["run_start"]).when(ties_above, above["run_start"])
-    return searched.withColumns(
-        {
-            _SLICE: passed * 3 + F.when(ties_below, 0).when(ties_above, 2).otherwise(1),
-            _RUN: F.coalesce(tied_run * 2 + 1, passed * 2),
-        }
-    )
+    level_type = f"array<{placed.schema[_PLACE].dataType.simpleString()}>"
+    node = F.col("_node")
+    searched = placed.withColumn("_node", F.lit(0))
+    for height in reversed(range(len(cuts).bit_length())):
+        level = constant(cuts[2**height - 1 :: 2 ** (height + 1)], level_type)
+        turn = F.when(F.get(level, node) < F.col(_PLACE), 1).otherwise(0)
+        searched = searched.withColumn("_node", node * 2 + turn)
+    # The optimizer expands a join key through plain projections, here in exponential time. A
+    # generator is where it stops.
+    return searched.withColumn(_SLICE, F.explode(F.array(node)))

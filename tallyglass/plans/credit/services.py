@@ -120,6 +120,6 @@ def merge_updates(change: Change, requests: DataFrame) -> DataFrame:
 
 
 def _split_by_parent(rows: DataFrame, parents: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    known = parents.select(key)
-    accepted, refused = (rows.join(known, key, how).select(rows.columns) for how in ("semi", "anti"))
+    accepted = rows.join(parents, key, "semi").select(rows.columns)
+    refused = rows.join(parents, key, "anti").select(rows.columns)
     return accepted, refused.withColumn("reason", F.lit(f"unknown {key}"))

@@ -5,9 +5,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.labels import labels_from_columns, with_labels
+from tallyglass.functions.labels import label_set_without, labels_from_columns, with_labels
 from tallyglass.operators.joins import union_all
-from tallyglass.operators.series import one_per_time, select_series
+from tallyglass.operators.series import has_value, one_per_time
 from tallyglass.plans.telemetry.indexes import missing_index_impact
 from tallyglass.plans.telemetry.servers import buffer_pool_usage
 from tallyglass.plans.telemetry.sessions import session_totals, sessions_by_status
@@ -48,8 +48,13 @@ def wait_rows(servers: DataFrame) -> DataFrame:
 
 def buffer_rows(servers: DataFrame) -> DataFrame:
     """The buffer pool memory of each database in each snapshot."""
-    usage = buffer_pool_usage(servers)
-    return _as_metrics(usage, "buffer_pool", ["usage_kb"], keys=["database_id"], details=["db_name"])
+    return _as_metrics(
+        buffer_pool_usage(servers),
+        "buffer_pool",
+        ["usage_kb"],
+        keys=["database_id"],
+        details=["db_name"],
+    )
 
 
 def index_rows(tables: DataFrame, servers: DataFrame) -> DataFrame:
@@ -86,10 +91,12 @@ def merge(sources: Iterable[DataFrame], static_labels: Mapping[str, str]) -> Dat
     samples = union_all(sources).withColumns(
         {
             "metric": F.replace("metric", F.lit("."), F.lit("_")),
-            "labels": with_labels("labels", added),
+            "labels": label_set_without("labels", added),
         }
     )
-    return one_per_time(select_series(samples)).withColumn("labels", F.map_from_entries("labels"))
+    # The added labels tell no series apart, so they stay out of the shuffle.
+    points = one_per_time(samples.where(has_value()))
+    return points.withColumn("labels", with_labels("labels", added))
 
 
 def _as_metrics(

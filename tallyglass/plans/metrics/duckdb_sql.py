@@ -33,6 +33,7 @@ def _metric_rows(report: str, family: str, *figures: str) -> str:
 
 _QUERY_FIGURES = ("avg_elapsed_time_us", "avg_cpu_time_us", "avg_logical_reads", "execution_count")
 _WAIT_FIGURES = ("wait_time_ms", "waiting_tasks_count", "avg_wait_ms")
+_INDEX_FIGURES = ("avg_user_impact", "user_seeks")
 
 COLLECT_QUERY_METRICS = f"""
 SELECT {SNAPSHOT}, query_id, metric, db_name, query_text, value
@@ -59,7 +60,7 @@ FROM {_metric_rows(telemetry.BUFFER_POOL_USAGE, "buffer_pool", "usage_kb")}
 
 COLLECT_INDEX_METRICS = f"""
 SELECT {SNAPSHOT}, rank, metric, index_handle, db_name, table_name, value
-FROM {_metric_rows(telemetry.MISSING_INDEX_IMPACT, "index.missing", "avg_user_impact", "user_seeks")}
+FROM {_metric_rows(telemetry.MISSING_INDEX_IMPACT, "index.missing", *_INDEX_FIGURES)}
 """
 
 COLLECTOR_EXPORT = f"""
@@ -115,7 +116,8 @@ FROM {_ALIGNED} WHERE metric = 'sqlserver_query_avg_elapsed_time_us' QUALIFY ran
 """
 
 TOPK_RATES = f"""
-SELECT step_ts, {rank_by("round(rate, 6) DESC, instance, labels", "step_ts")}, instance, labels, rate
+SELECT step_ts, {rank_by("round(rate, 6) DESC, instance, labels", "step_ts")},
+       instance, labels, rate
 FROM ({COUNTER_RATE})
 WHERE metric = 'sqlserver_os_wait_duration_seconds_total' AND step_ts {_LAST_HOUR}
 QUALIFY rank <= 10

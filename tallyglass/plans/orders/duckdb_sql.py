@@ -39,7 +39,8 @@ FROM orders
 
 CUSTOMER_RUNNING_VALUE = """
 WITH lines AS (
-    SELECT *, l_extendedprice::VARCHAR::DECIMAL(19, 2) * l_quantity::VARCHAR::DECIMAL(19, 2) AS value
+    SELECT *,
+           l_extendedprice::VARCHAR::DECIMAL(19, 2) * l_quantity::VARCHAR::DECIMAL(19, 2) AS value
     FROM lineitem JOIN orders ON o_orderkey = l_orderkey JOIN part ON p_partkey = l_partkey
     WHERE o_totalprice > 50),
 running AS (

@@ -207,7 +207,8 @@ WHERE resource_address = lock_owner_address AND blocking_session_id IS NOT NULL
 
 BLOCKING_CHAINS = f"""
 WITH RECURSIVE edges AS ({_WAIT_EDGES}),
-waiters AS (SELECT {SNAPSHOT}, session_id, count(*)::INT AS direct_blockers FROM edges GROUP BY ALL),
+waiters AS (
+    SELECT {SNAPSHOT}, session_id, count(*)::INT AS direct_blockers FROM edges GROUP BY ALL),
 sizes AS (SELECT {SNAPSHOT}, count(*) AS longest FROM waiters GROUP BY ALL),
 walks({SNAPSHOT}, session_id, root, depth) AS (
     SELECT {SNAPSHOT}, session_id, blocker, 1 FROM edges

@@ -113,7 +113,7 @@ def session_totals(sessions: DataFrame) -> DataFrame:
     return (
         sqlserver(sessions)
         .select(*SNAPSHOT, "session_id", *counted)
-        .distinct()
+        .dropDuplicates([*SNAPSHOT, "session_id"])
         .groupBy(*SNAPSHOT)
         .agg(*(F.sum(name).alias(name) for name in shares))
     )

@@ -15,7 +15,7 @@ from tallyglass.functions.numbers import (
 )
 from tallyglass.functions.text import contains_any, preview, utf16_slice
 from tallyglass.functions.times import HOUR, MINUTE, micros, micros_between, shifted
-from tallyglass.operators.sorting import asc, desc
+from tallyglass.operators.sorting import asc, desc, top_k
 from tallyglass.operators.windows import over_order, position, previous
 from tallyglass.plans.telemetry.snapshots import (
     SNAPSHOT,
@@ -64,19 +64,19 @@ def slowest_by_total(
     statements: DataFrame, *, k: int = 10, recent_k: int = 3, recent: timedelta = HOUR
 ) -> DataFrame:
     """The SQL Server statements with the most elapsed time: of all, and of those run recently."""
+    overall = F.col("scope") == "all"
+    ran_lately = F.col("last_execution_time") > shifted("snapshot_ts", -recent)
+    scopes = F.when(ran_lately, F.lit(["all", "last_hour"])).otherwise(F.lit(["all"]))
+    candidates = _timed_statements(statements).distinct().withColumn("scope", F.explode(scopes))
     order = [desc("total_elapsed_time"), asc("query_id")]
-    candidates = _timed_statements(statements)
-    lately = candidates.where(F.col("last_execution_time") > shifted("snapshot_ts", -recent))
-    overall = top_per_snapshot(candidates, order, k).withColumn("scope", F.lit("all"))
-    last_hour = top_per_snapshot(lately, order, recent_k).withColumns(
-        {"scope": F.lit("last_hour"), "query_text": preview("query_text", 100)}
-    )
-    return overall.unionByName(last_hour).select(
+    ranked = top_k(candidates, order, max(k, recent_k), per=[*SNAPSHOT, "scope"])
+    text = F.when(overall, F.col("query_text")).otherwise(preview("query_text", 100))
+    return ranked.where(F.col("rank") <= F.when(overall, k).otherwise(recent_k)).select(
         *SNAPSHOT,
         "scope",
         "rank",
         "query_id",
-        "query_text",
+        text.alias("query_text"),
         "execution_count",
         _in_units("total_elapsed_time", 1_000_000).alias("total_sec"),
         *_mean_and_max_ms(),

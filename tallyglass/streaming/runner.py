@@ -1,16 +1,29 @@
 """Running a stream into a store, so that each micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.functions.times import interval_text
 from tallyglass.sources.exports import stream_table
 from tallyglass.sources.files import Files
+from tallyglass.sources.scratch import runs_in_one_process
 from tallyglass.sources.store import Change, Store
 
+# State can outgrow the heap, so it is kept in RocksDB unless the session has chosen otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -79,7 +92,9 @@ def run_into(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(pace.every))
-    writer.foreachBatch(publish).start().awaitTermination()
+    with _STARTING, _state_settings(store.spark):
+        query = writer.foreachBatch(publish).start()
+    query.awaitTermination()
 
 
 def keep_current(
@@ -92,3 +107,24 @@ def keep_current(
 
     run_into(store, table, aggregates, upsert, pace, mode="update")
     return store.read(table, like=aggregates)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the settings that a stream copies when it starts."""
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+    if runs_in_one_process(spark):
+        # Spark never merges state partitions, and on one machine more than one a core is waste.
+        cores = spark.sparkContext.defaultParallelism
+        settings[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), cores)
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -192,7 +192,9 @@ class _Maker(random.Random):
             "orders": orders,
             "lineitem": self.with_copies(lines),
             "part": [(number, self.maybe(1, 7)) for number in range(20)],
-            "inventory": [(n, self.choice((-1, 0, 99, 100)), self.choice(TIMES)) for n in range(35)],
+            "inventory": [
+                (number, self.choice((-1, 0, 99, 100)), self.choice(TIMES)) for number in range(35)
+            ],
         }
 
     def snapshots(self) -> dict:
@@ -237,14 +239,16 @@ class _Maker(random.Random):
 
     def session(self, number: int, size: int) -> dict:
         def task(_: int) -> tuple | None:
-            blocker = self.maybe(number, number + 1, number + 1, self.randint(-1, size + 3))
+            blocker = self.maybe(number - 1, number, number + 1, self.randint(-1, size + 3))
             return self.maybe((self.maybe("x", f"x{self.key(0, 60)}"), blocker, self.maybe(*WAITS)))
 
         def lock(_: int) -> tuple | None:
             status = self.maybe("GRANT", "WAIT", "grant")
             return self.maybe((self.maybe(f"x{self.key(0, 60)}"), "KEY", None, "X", status))
 
-        request = self.counters("cpu_time", "total_elapsed_time", "wait_time", "blocking_session_id")
+        request = self.counters(
+            "cpu_time", "total_elapsed_time", "wait_time", "blocking_session_id"
+        )
         return {
             "session_id": number,
             "is_observer": self.random() < 0.1,

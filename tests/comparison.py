@@ -53,11 +53,11 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:
-    doubles = {field.name for field in table.schema if pa.types.is_floating(field.type)}
+    doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]
     exact = [name for name in table.column_names if name not in doubles]
 
     def place(row: dict) -> tuple:
-        rough = [None if row[name] is None else f"{row[name] + 0.0:.6g}" for name in sorted(doubles)]
+        rough = [None if row[name] is None else f"{row[name] + 0.0:.6g}" for name in doubles]
         return [(row[name] is None, str(row[name])) for name in exact], str(rough)
 
     return sorted(table.to_pylist(), key=place)

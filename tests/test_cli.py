@@ -7,6 +7,7 @@ import pytest
 from tallyglass import cli
 from tallyglass.catalog import JOBS
 from tallyglass.functions.times import MINUTE
+from tallyglass.operators.series import TimeRange
 from tallyglass.sources.store import Store
 from tallyglass.sources.tables import run_sql
 from tests import comparison
@@ -43,7 +44,7 @@ def test_every_job_is_listed_with_what_it_does(capsys):
 def test_settings_become_typed_options():
     given = ["period.end=2024-01-30T12:00", "period.step=2m", "metric=up", 'match={"a": "1"}']
     options = cli.job_options(JOBS["aligned_series"], list(map(cli.parse_setting, given)))
-    assert (options["period"].end, options["period"].step) == (datetime(2024, 1, 30, 12), 2 * MINUTE)
+    assert options["period"] == TimeRange(datetime(2024, 1, 30, 12), step=2 * MINUTE)
     assert (options["metric"], options["match"]) == ("up", {"a": "1"})
 
 

@@ -125,7 +125,7 @@ def test_registration_inserts_the_earliest_valid_request_for_a_tax_id(spark, tmp
     assert values(store.read("refused_customer_requests"), "request_id") == [(3,)]
 
 
-def test_intake_continues_its_ids_and_audit_trail_when_more_requests_arrive(spark, tmp_path, target):
+def test_intake_continues_its_ids_and_audit_trail_with_later_requests(spark, tmp_path, target):
     def asking(number: int, minutes_ago: int, amount: str = "5") -> dict:
         return request(number, "proposal.create", minutes_ago, customer_id=1, amount=amount)
 

@@ -64,8 +64,8 @@ def test_the_latency_percentile_is_within_half_a_percent_of_the_ranks(spark, sou
 
 
 def test_the_latency_percentile_stays_accurate_over_many_partitions(spark):
-    samples = spark.range(1, 1_000_001, numPartitions=50).select(
-        F.col("id").alias("sample_id"), F.lit("a").alias("instance"), F.col("id").alias("duration_ms")
+    samples = spark.range(1, 1_000_001, numPartitions=50).withColumns(
+        {"sample_id": F.col("id"), "instance": F.lit("a"), "duration_ms": F.col("id")}
     )
     estimates = values(workload.latency_percentiles(samples), "p95_ms")
     assert all(945_000 <= estimate <= 955_000 for (estimate,) in estimates)
@@ -74,7 +74,8 @@ def test_the_latency_percentile_stays_accurate_over_many_partitions(spark):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_model_matches_the_credit_score_on_held_out_decisions(spark, data_dir, target, scale):
     source = str(data_dir / scale)
-    scored = by_key(jobs.approval_model(spark, source, target), "proposal_id", "label", "probability")
+    predictions = jobs.approval_model(spark, source, target)
+    scored = by_key(predictions, "proposal_id", "label", "probability")
     expected = run_sql(
         """SELECT proposal_id, coalesce(credit_score, 500) AS score,
                   CASE WHEN status IN ('APPROVED', 'DISBURSED') THEN 1

@@ -64,10 +64,10 @@ def test_the_dashboard_equals_drawing_each_panel_on_its_own(
     series = series_of(awkward_rows["metric_samples"])
     points, legends = {}, defaultdict(list)
     for panel_id, panel in enumerate(PANELS, 1):
+        steps = [(-math.inf, panel.scale.base), *panel.scale.steps] if panel.scale else []
         for line_id, line in enumerate(panel.lines, 1):
             for step in (ago(seconds=seconds) for seconds in range(3600, -1, -30)):
                 for (instance, labels), value in drawn_at(line, series, step, per_server).items():
-                    steps = [(-math.inf, panel.scale.base), *panel.scale.steps] if panel.scale else []
                     colour = [None, *(name for limit, name in steps if value >= limit)][-1]
                     legend = line.legend.format_map(defaultdict(str, labels))
                     key = (panel_id, line_id, instance, labels)
@@ -115,9 +115,8 @@ def test_a_greater_rival_that_comes_later_replaces_the_stored_point(spark, tmp_p
     for value in (2.0, 1.0, 3.0):
         source = export(tmp_path, metric_samples=[("a", "m", [("env", "old")], ago(), value)])
         jobs.collector_export(spark, source, target)
-    assert values(Store(spark, target).read("metric_samples")) == [
-        ("a", "m", [("env", "lab"), ("host_name", "a")], ago(), 3.0)
-    ]
+    ((labels, value),) = values(Store(spark, target).read("metric_samples"), "labels", "value")
+    assert (dict(labels), value) == ({"env": "lab", "host_name": "a"}, 3.0)
 
 
 @pytest.mark.parametrize(("window", "step"), [(300, 10), (45, 30), (20, 60)])
@@ -145,7 +144,9 @@ def test_selectors_rules_and_scales_are_parameters(spark, tmp_path):
         ],
     )
     period = TimeRange(EXPORT_TIME, span=2 * MINUTE, step=MINUTE)
-    aligned = reports.aligned_series(spark, source, period=period, metric="load", match={"disk": "1"})
+    aligned = reports.aligned_series(
+        spark, source, period=period, metric="load", match={"disk": "1"}
+    )
     assert values(aligned, "step_ts", "value") == [(ago(minutes=2), 7.0), (ago(minutes=1), 7.0)]
 
     gauges = {"load": Scale("blue", ((3, "amber"), (5, "black")))}

@@ -47,3 +47,16 @@ def test_seeded_tables_replace_earlier_ones_and_can_be_reported_on(spark, target
     revenue = values(reports.revenue_by_status(spark, target, as_of=EXPORT_TIME), "total_value")
     assert sum(value for (value,) in revenue) == sum(price * quantity for price, quantity in lines)
     assert reports.customer_running_value(spark, target, amount_above=None, k=1000).count() == 1000
+
+
+def test_running_values_are_right_when_the_largest_orders_are_refunds_or_unknown(spark, tmp_path):
+    # (customer, product, price): customers 1 and 2 look largest, but their lines add nothing.
+    lines = [(1, 1, -900), (2, 99, 800), (3, 1, 5), (3, 1, 2), (None, 1, 6.004), (5, 1, 1)]
+    source = export(
+        tmp_path,
+        orders=[(number, customer, "O", 60.0) for number, (customer, *_) in enumerate(lines)],
+        lineitem=[(n, product, 1, 1.0, price) for n, (_, product, price) in enumerate(lines)],
+        part=[(1, 10)],
+    )
+    highest = reports.customer_running_value(spark, source, k=2)
+    assert by_key(highest, "rank", "customer_id", "running_total") == {1: (3, 7), 2: (None, 6)}

@@ -77,7 +77,8 @@ def test_joins_on_a_hot_customer_are_split(spark, configure, plan_of, report):
     )
     known = seeds.customers(spark, 1000, as_of=EXPORT_TIME)
     hot = F.when(F.col("proposal_id") % 7 > 0, 1).otherwise(F.col("customer_id"))
-    proposals = seeds.proposals(spark, 100_000, 1000, as_of=EXPORT_TIME).withColumn("customer_id", hot)
+    proposals = seeds.proposals(spark, 100_000, 1000, as_of=EXPORT_TIME)
+    proposals = proposals.withColumn("customer_id", hot)
     lookups = proposals.select(
         F.col("proposal_id").alias("request_id"),
         F.col("created_at").alias("requested_at"),

@@ -1,5 +1,7 @@
 """Every job that has a statement in SQL returns exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyglass.catalog import JOBS
@@ -8,9 +10,23 @@ from tests.comparison import SQL, assert_same, run_sql
 
 
 @pytest.fixture(scope="module")
-def empty(awkward_rows, tmp_path_factory) -> str:
-    tables = {name: rows.slice(0, 0) for name, rows in awkward_rows.items()}
-    return export(tmp_path_factory.mktemp("empty"), **tables)
+def sources(data_dir, awkward, awkward_rows, tmp_path_factory) -> dict[str, str]:
+    no_rows = {name: rows.slice(0, 0) for name, rows in awkward_rows.items()}
+    empty = export(tmp_path_factory.mktemp("empty"), **no_rows)
+    return {"exports": str(data_dir / "sf0.01"), "awkward": awkward, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, sources):
+    """The selected cases, run side by side, since a small job leaves most cores idle."""
+
+    def run(name: str, tables: str):
+        return JOBS[name](spark, sources[tables]).toArrow()
+
+    cases = [item for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {case.nodeid: pool.submit(run, **case.callspec.params) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 def test_jobs_without_sql_are_those_with_tests_of_their_own():
@@ -22,23 +38,15 @@ def test_jobs_without_sql_are_those_with_tests_of_their_own():
     }
 
 
+@pytest.mark.parametrize("tables", ["exports", "awkward", "empty"])
 @pytest.mark.parametrize("name", SQL)
-def test_on_the_exports(spark, data_dir, name):
-    source = str(data_dir / "sf0.01")
-    expected = run_sql(SQL[name], source)
-    assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, source).toArrow(), expected)
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_on_awkward_tables(spark, awkward, name):
-    expected = run_sql(SQL[name], awkward)
-    assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, awkward).toArrow(), expected)
+def test_the_result_equals_its_sql(request, results, sources, name, tables):
+    expected = run_sql(SQL[name], sources[tables])
+    assert tables == "empty" or expected.num_rows > 0
+    assert_same(results[request.node.nodeid].result(), expected)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty, name):
-    result = JOBS[name](spark, empty).toArrow()
-    if name in SQL:
-        assert_same(result, run_sql(SQL[name], empty))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - SQL.keys()))
+def test_the_other_jobs_find_nothing_in_empty_tables(spark, sources, name):
+    result = JOBS[name](spark, sources["empty"])
+    assert (result.where("points > 0") if name == "dashboard_refresh" else result).isEmpty()

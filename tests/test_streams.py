@@ -53,8 +53,8 @@ def test_late_rows_repeats_and_stops_do_not_change_the_result(
         assert result["proposal_id"].sort() == expected["proposal_id"].sort()
         result, expected = result.drop(["proposal_id"]), expected.drop(["proposal_id"])
     if name == "stream_decisions":
-        analyses = by_key(Store(spark, target).read("credit_analysis"), "proposal_id", "analysis_id")
-        assert sorted(analyses.values()) == list(range(1, expected.num_rows + 1))
+        ids = by_key(Store(spark, target).read("credit_analysis"), "proposal_id", "analysis_id")
+        assert sorted(ids.values()) == list(range(1, expected.num_rows + 1))
     assert_same(result, expected)
 
 

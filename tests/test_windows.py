@@ -3,6 +3,7 @@
 import random
 from datetime import datetime
 from decimal import Decimal
+from time import monotonic
 
 import pytest
 from pyspark.sql import Window
@@ -58,14 +59,15 @@ def test_every_measure_equals_the_plain_window(spark, kind, per, descending, nul
         "total": (windows.group_sum("value"), F.sum("value").over(group)),
         "previous": (windows.previous("value"), F.lag("value").over(ordered)),
     }
-    sliced = windows.over_order(rows, {name: own for name, (own, _) in pairs.items()}, order, per=per)
+    measures = {name: measure for name, (measure, _) in pairs.items()}
+    sliced = windows.over_order(rows, measures, order, per=per)
     plain = rows.withColumns({name: column for name, (_, column) in pairs.items()})
     assert_same(sliced.toArrow(), plain.toArrow())
 
 
 def test_cut_points_from_unlike_rows_give_the_same_result(spark):
     rows = skewed_rows(spark, "bigint")
-    unlike = spark.range(500).select("id", F.lit("hot").alias("grp"), (F.col("id") % 7).alias("key"))
+    unlike = spark.range(500).withColumns({"grp": F.lit("hot"), "key": F.col("id") % 7})
     measures = {"n": windows.position(), "total": windows.running_sum_with_ties("value")}
     own, borrowed = (
         windows.over_order(rows, measures, [asc("key"), asc("id")], per=["grp"], spread_like=like)
@@ -89,6 +91,16 @@ def test_a_hot_group_of_tied_rows_is_spread_over_tasks(spark, configure, per):
     assert max(tasks.toArrow()["rows"].to_pylist()) < 6000
 
 
+def test_numbering_is_planned_promptly_for_thousands_of_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "4000"})
+    spark.range(50_000).write.parquet(str(tmp_path / "ids"))
+    rows = spark.read.parquet(str(tmp_path / "ids"))
+    started = monotonic()
+    numbered = windows.over_order(rows, {"n": windows.position()}, [desc("id")])
+    assert numbered.where(F.col("id") + F.col("n") == 50_000).count() == 50_000
+    assert monotonic() - started < 90
+
+
 def test_top_k_keeps_the_stated_null_order(spark):
     rows = frame(spark, "id int, key int", [(1, 5), (2, None), (3, 5), (4, 1)])
     assert values(top_k(rows, [desc("key"), desc("id")], 2), "rank", "id") == [(1, 3), (2, 1)]

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.functions.times import interval_text
@@ -51,11 +52,27 @@ class Pace:
 
     def once_each(self, stream: DataFrame, key: Sequence[str], time: str) -> DataFrame:
         """The stream without rows that were sent again."""
+        stream = thin_out_copies(stream)
         if self.lateness is None:
             return stream.dropDuplicates(list(key))
         return self.watermarked(stream, time).dropDuplicatesWithinWatermark(list(key))
 
 
+def thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies of a row that are read close together.
+
+    A stream's `dropDuplicates` does not combine before it shuffles, so without this all copies of
+    a row would travel to one task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema)
+
+
 def run_into(
     store: Store,
     name: str,

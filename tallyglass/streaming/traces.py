@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyglass.plans.tracing.reports import SAMPLES, SPANS
 from tallyglass.plans.tracing.traces import SPAN, with_tags
 from tallyglass.sources.store import Change, Store
-from tallyglass.streaming.runner import Pace, run_into
+from tallyglass.streaming.runner import Pace, run_into, thin_out_copies
 
 MATCHES = "trace_matches"
 
@@ -41,10 +41,16 @@ def match_spans(samples: DataFrame, spans: DataFrame) -> DataFrame:
     executions = (
         with_tags(samples)
         .select("sample_id", *SPAN, "instance", "wait_type", F.col("duration_ms").alias("db_ms"))
+        .transform(thin_out_copies)
+        .dropna(subset=list(SPAN))
         .dropDuplicates(["sample_id"])
         .withColumn("lane", F.pmod(F.xxhash64("sample_id"), _LANES))
     )
-    timed = spans.select(*SPAN, F.col("duration_ms").alias("span_ms")).dropDuplicates(list(SPAN))
+    timed = (
+        spans.select(*SPAN, F.col("duration_ms").alias("span_ms"))
+        .transform(thin_out_copies)
+        .dropDuplicates(list(SPAN))
+    )
     in_lanes = executions.select(lane).dropDuplicates().join(timed, list(SPAN))
     return executions.join(in_lanes, lane).select(
         "sample_id",

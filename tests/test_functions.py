@@ -94,7 +94,7 @@ def test_clock_fields_are_in_utc(check):
 
 
 def test_only_one_standard_value_is_json(check):
-    valid = ["null", " 1 ", '"a"', '{"a": 1, "a": 2}', "[" * 1500 + "]" * 1500]
+    valid = ["null", " 1 ", '"a"', '{"a": 1, "a": 2}', "[" * 1500 + "]" * 1500, '"it\'s"']
     invalid = ["", "1 2", "1,2", "1]", "1}", '1,"a":2', "{'a': 1}", "NaN", "[1,]", "01", '"a\tb"']
     cases = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
     check(json_text.is_json, "text string", cases)

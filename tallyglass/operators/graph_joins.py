@@ -18,6 +18,28 @@ from tallyglass.sources.scratch import materialize
 Group = Sequence[str]
 
 
+def with_piece(edges: DataFrame, group: Group) -> DataFrame:
+    """Each edge with the connected `piece` that it lies in, which is named after one of its nodes.
+
+    A node that sees a lesser label next door also tells the node that it is labelled with, so that
+    all nodes with that label follow at once.
+    """
+    both = edges.unionByName(_turned(edges))
+
+    def offers(state: DataFrame) -> DataFrame:
+        jumps = _edges_to_labels(state, group)
+        return (
+            both.unionByName(jumps)
+            .join(state.withColumnRenamed("node", "target"), [*group, "target"])
+            .join(jumps.withColumnRenamed("target", "label"), [*group, "source"])
+            .select(*group, F.explode(F.array("source", "label")).alias("node"), "best")
+        )
+
+    labels = _minimize(_own_labels(edges, group), group, offers)
+    pieces = _edges_to_labels(labels, group).withColumnRenamed("target", "piece")
+    return materialize(edges.join(pieces, [*group, "source"]))
+
+
 def nearest_sinks(edges: DataFrame, group: Group) -> DataFrame:
     """See `graphs.nearest_sinks`. The edges must be distinct."""
     runs, bridges = _bridge_runs(edges, group)
@@ -94,34 +116,37 @@ def _trim(edges: DataFrame, group: Group) -> DataFrame:
 
 
 def _least_both_ways(edges: DataFrame, group: Group) -> DataFrame:
-    """For each `node`, the least node that it reaches (`ahead`) and that reaches it (`behind`).
+    """For each `node`, the least node that it reaches (`ahead`) and that reaches it (`behind`)."""
+    both = edges.withColumn("forward", F.lit(True)).unionByName(
+        _turned(edges).withColumn("forward", F.lit(False))
+    )
+    marks = (
+        _least_reached(both, [*group, "forward"])
+        .groupBy(*group, "node")
+        .agg(
+            F.max(F.when(F.col("forward"), F.col("least"))).alias("ahead"),
+            F.max(F.when(~F.col("forward"), F.col("least"))).alias("behind"),
+        )
+    )
+    return materialize(marks)
+
+
+def _least_reached(edges: DataFrame, group: Group) -> DataFrame:
+    """For each `node`, the `least` of itself and the nodes that it reaches.
 
     Nodes compare by a hash, and each also takes the label of its label, so that a label crosses a
     long chain in few steps whatever the order of the ids.
     """
-    turned = edges.withColumns({"source": F.col("target"), "target": F.col("source")})
-    both = edges.withColumn("forward", F.lit(True)).unionByName(
-        turned.withColumn("forward", F.lit(False))
-    )
-    way = [*group, "forward"]
 
     def offers(state: DataFrame) -> DataFrame:
-        jumps = state.select(
-            *way, F.col("node").alias("source"), F.col("best.node").alias("target")
-        )
         return (
-            both.unionByName(jumps)
-            .join(state.withColumnRenamed("node", "target"), [*way, "target"])
-            .select(*way, F.col("source").alias("node"), "best")
+            edges.unionByName(_edges_to_labels(state, group))
+            .join(state.withColumnRenamed("node", "target"), [*group, "target"])
+            .select(*group, F.col("source").alias("node"), "best")
         )
 
-    nodes = both.select(*way, F.explode(F.array("source", "target")).alias("node")).distinct()
-    least = _minimize(nodes.withColumn("best", F.struct(F.xxhash64("node"), "node")), way, offers)
-    marks = least.groupBy(*group, "node").agg(
-        F.max(F.when(F.col("forward"), F.col("best.node"))).alias("ahead"),
-        F.max(F.when(~F.col("forward"), F.col("best.node"))).alias("behind"),
-    )
-    return materialize(marks)
+    least = _minimize(_own_labels(edges, group), group, offers)
+    return least.select(*group, "node", F.col("best.node").alias("least"))
 
 
 def _count_upstream(edges: DataFrame, members: DataFrame, group: Group) -> DataFrame:
@@ -201,3 +226,16 @@ def _minimize(
 
 def _ends(rows: DataFrame, group: Group, column: str) -> DataFrame:
     return rows.select(*group, F.col(column).alias("node")).distinct()
+
+
+def _turned(edges: DataFrame) -> DataFrame:
+    return edges.withColumns({"source": F.col("target"), "target": F.col("source")})
+
+
+def _own_labels(edges: DataFrame, group: Group) -> DataFrame:
+    nodes = edges.select(*group, F.explode(F.array("source", "target")).alias("node")).distinct()
+    return nodes.withColumn("best", F.struct(F.xxhash64("node"), "node"))
+
+
+def _edges_to_labels(labels: DataFrame, group: Group) -> DataFrame:
+    return labels.select(*group, F.col("node").alias("source"), F.col("best.node").alias("target"))

@@ -2,7 +2,8 @@
 
 An edge has the group columns, `source` and `target`. Copies count once, and no node may have an
 edge to itself. The edges of each graph are counted first. Graphs within `MAX_EDGES_IN_TASK` take
-one shuffle and a search inside the task; larger ones get the same answers from `graph_joins`.
+one shuffle and a search inside the task. A larger one is split into its connected pieces, and a
+piece that is still too large gets the same answers from `graph_joins`.
 """
 
 from collections.abc import Callable, Sequence
@@ -36,11 +37,9 @@ def nearest_sinks(
     A sink is a node with no edges of its own. Ties go to the smallest. Both values are null if no
     sink can be reached.
     """
-    small, large = split_by_group_size(edges, group, in_task)
+    small, large = _split_into_pieces(edges, group, in_task)
     found = _search_in_tasks(small, group, graph_search.nearest_sinks, _NEAREST_SINK)
-    if large is None:
-        return found
-    return found.unionByName(graph_joins.nearest_sinks(materialize(large.distinct()), group))
+    return found if large is None else found.unionByName(graph_joins.nearest_sinks(large, group))
 
 
 def cyclic_components(
@@ -50,11 +49,24 @@ def cyclic_components(
 
     `members` lists them in ascending order, and `upstream` counts the other nodes that reach them.
     """
-    small, large = split_by_group_size(edges, group, in_task)
+    small, large = _split_into_pieces(edges, group, in_task)
     found = _search_in_tasks(small, group, graph_search.cyclic_components, _COMPONENT)
     if large is None:
         return found
-    return found.unionByName(graph_joins.cyclic_components(materialize(large.distinct()), group))
+    return found.unionByName(graph_joins.cyclic_components(large, group))
+
+
+def _split_into_pieces(
+    edges: DataFrame, group: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The edges that lie in a `piece` within the limit, and the distinct other ones, if any."""
+    small, large = split_by_group_size(edges, group, limit)
+    whole = small.withColumn("piece", F.lit(0))
+    if large is None:
+        return whole, None
+    pieces = graph_joins.with_piece(materialize(large.distinct()), group)
+    small, large = split_by_group_size(pieces, [*group, "piece"], limit)
+    return whole.unionByName(small), None if large is None else materialize(large.drop("piece"))
 
 
 def _search_in_tasks(
@@ -67,7 +79,8 @@ def _search_in_tasks(
         graphs = (zip(tails.as_py(), heads.as_py()) for tails, heads in zip(sources, targets))
         return pa.array(map(search, graphs), findings, size=len(sources))
 
-    graphs = edges.groupBy(*group).agg(F.collect_set(F.struct("source", "target")).alias("edges"))
+    edge_list = F.collect_set(F.struct("source", "target"))
+    graphs = edges.groupBy(*group, "piece").agg(edge_list.alias("edges"))
     searched = graphs.select(*group, search_each("edges.source", "edges.target").alias("found"))
     # Unlike `inline`, the outer form adds no filter that would run the search a second time.
     return searched.select(*group, F.inline_outer("found")).dropna(subset=finding.names[0])

@@ -160,7 +160,7 @@ def over_order(
     return (
         sliced.join(F.broadcast(carries), own_slice, "left")
         .withColumns({n: m.finish(F.col("_in")[n], frames) for n, m in measures.items()})
-        .select(*rows.columns, *measures)
+        .drop(_GROUP, _PLACE, _SLICE, "_of", "_in")
     )
 
 
@@ -227,4 +227,4 @@ def _with_slice(placed: DataFrame, cuts: list[dict]) -> DataFrame:
         searched = searched.withColumn("_node", node * 2 + turn)
     # The optimizer expands a join key through plain projections, here in exponential time. A
     # generator is where it stops.
-    return searched.withColumn(_SLICE, F.explode(F.array(node)))
+    return searched.withColumn(_SLICE, F.explode(F.array(node))).drop("_node")

@@ -100,7 +100,7 @@ WITH checked AS (
            coalesce(length(cpf) <= 11 AND length(full_name) <= 200
                     AND coalesce(length(email), 0) <= 100, false) AS valid
     FROM {requests_for("customer.create")}),
-judged AS (
+outcomes AS (
     SELECT *, CASE WHEN NOT valid THEN 'invalid'
                    WHEN cpf IN (SELECT cpf FROM credit_customers) THEN 'exists'
                    WHEN row_number() OVER (PARTITION BY cpf, valid
@@ -112,15 +112,15 @@ afterwards AS (
     UNION ALL
     SELECT cpf, (SELECT coalesce(max(customer_id), 0) FROM credit_customers)
                 + row_number() OVER (ORDER BY requested_at, request_id)
-    FROM judged WHERE outcome = 'inserted')
+    FROM outcomes WHERE outcome = 'inserted')
 SELECT request_id, cpf, outcome,
-       if(valid, (SELECT min(customer_id) FROM afterwards a WHERE a.cpf = judged.cpf), NULL)
+       if(valid, (SELECT min(customer_id) FROM afterwards a WHERE a.cpf = outcomes.cpf), NULL)
            AS customer_id
-FROM judged
+FROM outcomes
 """
 
 PROPOSAL_INTAKE = f"""
-WITH judged AS (
+WITH outcomes AS (
     SELECT *, {_AMOUNT} AS requested_amount,
            CASE WHEN requested_amount IS NULL THEN 'bad_amount'
                 WHEN length(proposal_type) > 50 THEN 'bad_type'
@@ -134,7 +134,7 @@ SELECT request_id, outcome,
        END AS proposal_id,
        customer_id, requested_amount, installment_count, proposal_type,
        if(outcome = 'created', 'PENDING', NULL) AS status, requested_at AS created_at
-FROM judged
+FROM outcomes
 """
 
 PROPOSAL_DECISIONS = _decisions("credit_proposals")

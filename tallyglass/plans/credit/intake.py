@@ -11,6 +11,7 @@ from tallyglass.operators.sorting import asc
 from tallyglass.plans.requests import REQUEST_ORDER
 
 _IN_REQUEST_ORDER = tuple(map(asc, REQUEST_ORDER))
+_OPTIONAL_TERMS = ("interest_rate", "service_id", "risk_score")
 _AUDITED_ENTITY = "PROPOSAL"
 _AUDITED_ACTION = "CREATE"
 
@@ -76,7 +77,10 @@ def intake_outcomes(
     *,
     spread_like: DataFrame | None = None,
 ) -> DataFrame:
-    """What becomes of each distinct `proposal.create` request, with an id for those `created`."""
+    """What becomes of each distinct `proposal.create` request, with an id for those `created`.
+
+    If the requests have an interest rate, a catalog product or a risk score, those are kept.
+    """
     known = customers.select("customer_id", F.lit(True).alias("known"))
     outcome = (
         F.when(F.isnull("requested_amount"), "bad_amount")
@@ -108,6 +112,7 @@ def intake_outcomes(
         F.when(created, "PENDING").alias("status"),
         F.col("requested_at").alias("created_at"),
         F.col("amount").alias("amount_as_typed"),
+        *(name for name in _OPTIONAL_TERMS if name in requests.columns),
     )
 
 

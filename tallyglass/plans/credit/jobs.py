@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyglass.clock import EXPORT_TIME
 from tallyglass.functions.times import DAY, instant
 from tallyglass.operators.joins import union_all
+from tallyglass.operators.mutations import absent_from
 from tallyglass.plans.credit import decisions, model, portfolio, seeds, services
 from tallyglass.plans.credit.services import ANALYSES, CUSTOMERS, INTAKE_LOG, PROPOSALS
 from tallyglass.plans.credit.terms import has_status
@@ -50,11 +51,12 @@ def seed_customers(
     count: int | None = None,
     as_of: datetime = EXPORT_TIME,
 ) -> DataFrame:
-    """Add stand-in customers, by default as many as the export has, skipping stored tax ids."""
+    """Add stand-in customers, by default as many as the export has, unless they are stored."""
     rows = seeds.customers(spark, _size(spark, source, CUSTOMERS, count), as_of=as_of)
     store = Store(spark, target)
+    with_free_id = absent_from(rows, store.read(CUSTOMERS, like=rows), ["customer_id"])
     with store.change() as change:
-        change.append_new(CUSTOMERS, rows, ["cpf"])
+        change.append_new(CUSTOMERS, with_free_id, ["cpf"])
     return store.read(CUSTOMERS)
 
 
@@ -76,7 +78,9 @@ def seed_proposals(
         as_of=as_of,
         engine=engine,
     )
-    stored = Store(spark, target).publish(PROPOSALS, rows)
+    with Store(spark, target).change() as change:
+        change.drop(*services.PROPOSAL_HISTORY)
+        stored = change.replace(PROPOSALS, rows).result()
     return stored.drop("updated_at", "analyzed_at", "analyzed_by", "service_id", "risk_score")
 
 

@@ -25,11 +25,17 @@ ANALYSES = "credit_analysis"
 AUDIT_LOG = "audit_log"
 INTAKE_LOG = "proposal_requests"
 UPDATE_LOG = "proposal_updates"
+REFUSED_REQUESTS = "refused_proposal_requests"
+REFUSED_UPDATES = "refused_proposal_updates"
 STATISTICS = "table_statistics"
 
+# What the services have done to the proposals. It is void once those are replaced.
+PROPOSAL_HISTORY = (AUDIT_LOG, INTAKE_LOG, UPDATE_LOG, REFUSED_REQUESTS, REFUSED_UPDATES)
+
 
 def load(change: Change, customers: DataFrame, proposals: DataFrame, analyses: DataFrame) -> None:
     """Replace the three tables, refusing rows whose parent was not loaded, and profile them."""
+    change.drop(*PROPOSAL_HISTORY)
     loaded = {CUSTOMERS: change.replace(CUSTOMERS, customers)}
 
     accepted, refused = _split_by_parent(proposals, customers, "customer_id")
@@ -73,7 +79,7 @@ def take_in_proposals(change: Change, requests: DataFrame) -> None:
     audit_log = store.read(AUDIT_LOG, like=as_table_rows(created, AUDIT_LOG))
     change.append(PROPOSALS, intake.proposal_rows(created))
     change.append(AUDIT_LOG, intake.audit_rows(created, audit_log))
-    change.append("refused_proposal_requests", outcomes.where(F.col("outcome") != "created"))
+    change.append(REFUSED_REQUESTS, outcomes.where(F.col("outcome") != "created"))
 
 
 def decide_queue(change: Change, *, as_of: datetime, **options) -> DataFrame:
@@ -112,7 +118,7 @@ def merge_updates(change: Change, requests: DataFrame) -> DataFrame:
     """Apply the update requests not seen before, and return the net change of each proposal."""
     proposals = change.store.read(PROPOSALS)
     checked = log_updates(change, requests, proposals, UPDATE_LOG)
-    change.append("refused_proposal_updates", checked.where(F.isnotnull("reason")))
+    change.append(REFUSED_UPDATES, checked.where(F.isnotnull("reason")))
     net = materialize(updates.net_changes(checked).drop("stored_status"))
     new_rows = updated_rows(proposals, net.drop("applied"), "proposal_id")
     change.upsert(PROPOSALS, new_rows, ["proposal_id"])

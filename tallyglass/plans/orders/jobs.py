@@ -31,6 +31,7 @@ def seed_order_tables(
     if products is None:
         products = read_table(spark, source, INVENTORY).count()
     with Store(spark, target).change() as change:
+        change.drop(MOVEMENT_LOG)
         items = change.replace("order_items", seeds.items(spark, products, seed=seed))
         orders = change.replace(
             "sales_orders", seeds.orders(spark, products, seed=seed, as_of=as_of)

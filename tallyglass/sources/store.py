@@ -177,6 +177,11 @@ class Change:
             writes=sum(part["writes"] for part in merged),
         )
 
+    def drop(self, *names: str) -> None:
+        """Leave tables out of the new version, if they exist. Their files stay."""
+        for name in names:
+            self._manifest["tables"].pop(name, None)
+
     def mark(self, name: str, position: int) -> None:
         """Record how far an input has been applied."""
         self._manifest["marks"][name] = position

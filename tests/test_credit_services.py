@@ -6,11 +6,13 @@ Names and tax ids are made up for the tests.
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyglass.clock import EXPORT_TIME
-from tallyglass.plans.credit import jobs, reports
+from tallyglass.plans.credit import jobs, reports, services
 from tallyglass.sources.store import Store
-from tests.building import ago, by_key, export, values
+from tallyglass.sources.tables import store_over_exports
+from tests.building import ago, by_key, export, frame, values
 from tests.comparison import assert_same
 
 
@@ -145,6 +147,29 @@ def test_intake_continues_its_ids_and_audit_trail_with_later_requests(spark, tmp
     assert values(refused, "request_id", "outcome", "amount_as_typed") == [(3, "bad_amount", "n/a")]
 
 
+def test_intake_keeps_the_further_terms_of_a_richer_feed(spark, tmp_path, target):
+    source = export(tmp_path, credit_customers=[customer(1)], credit_proposals=[])
+    asked = frame(spark, "service_requests", [request(1, "", customer_id=1, amount="5")])
+    store = store_over_exports(spark, source, target, "credit_customers", "credit_proposals")
+    with store.change() as change:
+        services.take_in_proposals(change, asked.withColumn("interest_rate", F.lit(2.5)))
+    assert values(store.read("credit_proposals"), "proposal_id", "interest_rate") == [(1, 2.5)]
+
+
+def test_after_a_new_load_requests_are_taken_in_again(spark, tmp_path, target):
+    source = export(
+        tmp_path,
+        credit_customers=[customer(1)],
+        credit_proposals=[],
+        credit_analysis=[],
+        service_requests=[request(1, "proposal.create", customer_id=1, amount="5")],
+    )
+    for job in (jobs.proposal_intake, jobs.credit_database_load, jobs.proposal_intake):
+        job(spark, source, target)
+    store = Store(spark, target)
+    assert store.read("credit_proposals").count() == store.read("audit_log").count() == 1
+
+
 def test_decisions_at_each_boundary_of_the_credit_score(spark, tmp_path, target):
     scores = (399, 400, 500, 501, 599, 600, 700, 701)
     source = export(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.numbers import or_zero
 from tallyglass.operators.joins import union_all
-from tallyglass.sources.schemas import TABLES, Table
+from tallyglass.schemas import TABLES, Table
 
 
 def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:

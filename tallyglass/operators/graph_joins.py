@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.numbers import or_zero
 from tallyglass.operators.hierarchy import climb_by_joins
-from tallyglass.sources.scratch import materialize
+from tallyglass.scratch import materialize
 
 Group = Sequence[str]
 

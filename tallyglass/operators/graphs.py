@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyglass.operators import graph_joins, graph_search
 from tallyglass.operators.joins import split_by_group_size
-from tallyglass.sources.scratch import materialize
+from tallyglass.scratch import materialize
 
 MAX_EDGES_IN_TASK = 50_000
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.numbers import or_zero
 from tallyglass.operators.joins import split_by_group_size
-from tallyglass.sources.scratch import materialize
+from tallyglass.scratch import materialize
 
 MAX_NODES_IN_ROW = 512
 

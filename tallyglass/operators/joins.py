@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
 from tallyglass.functions.labels import label_set
-from tallyglass.sources.scratch import materialize
+from tallyglass.scratch import materialize
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyglass.functions.times import instant
 from tallyglass.operators.joins import same_key
 from tallyglass.operators.sorting import Order
 from tallyglass.operators.windows import over_order, running_sum
-from tallyglass.sources.schemas import TABLES
+from tallyglass.schemas import TABLES
 
 _STAMPED_COLUMNS = ("created_at", "updated_at", "last_updated")
 

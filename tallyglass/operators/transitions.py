@@ -15,7 +15,7 @@ from tallyglass.functions.numbers import or_zero, truncated_ratio
 from tallyglass.operators.joins import split_by_group_size
 from tallyglass.operators.sorting import asc
 from tallyglass.operators.windows import over_order, position
-from tallyglass.sources.scratch import materialize
+from tallyglass.scratch import materialize
 
 BLOCK_SIZE = 256
 

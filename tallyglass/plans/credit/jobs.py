@@ -20,22 +20,29 @@ from tallyglass.plans.credit import decisions, model, portfolio, seeds, services
 from tallyglass.plans.credit.services import ANALYSES, CUSTOMERS, INTAKE_LOG, PROPOSALS
 from tallyglass.plans.credit.terms import has_status
 from tallyglass.plans.requests import read_requests
+from tallyglass.schemas import TABLES
 from tallyglass.sources import jdbc
 from tallyglass.sources.exports import read_checked
-from tallyglass.sources.schemas import TABLES
+from tallyglass.sources.metastore import register_table
 from tallyglass.sources.store import Store
 from tallyglass.sources.tables import read_tables, store_over_exports
 
 
-def credit_database_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def credit_database_load(
+    spark: SparkSession, source: str, target: str | None = None, *, database: str | None = None
+) -> DataFrame:
     """Set up the credit tables from their exports, and count the loaded and refused rows.
 
-    As in a database with foreign keys, a row whose parent was not loaded is refused.
+    As in a database with foreign keys, a row whose parent was not loaded is refused. Given a
+    `database` of Spark's catalog, the tables are also registered and analyzed there.
     """
     tables = (CUSTOMERS, PROPOSALS, ANALYSES)
     store = Store(spark, target)
     with store.change() as change:
         services.load(change, *(read_checked(spark, source, name) for name in tables))
+    if database:
+        for name in tables:
+            register_table(store, name, database)
     refused = (
         store.read(name).agg(F.lit(name).alias("metric"), F.count("*").alias("value"))
         for name in ("refused_proposals", "refused_analyses")

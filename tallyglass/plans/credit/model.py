@@ -11,7 +11,7 @@ from tallyglass.operators.sorting import asc
 from tallyglass.operators.windows import over_order, running_sum
 from tallyglass.plans.credit.decisions import UNKNOWN_CUSTOMER_SCORE
 from tallyglass.plans.credit.terms import has_status
-from tallyglass.sources.schemas import PROPOSAL_TYPES
+from tallyglass.schemas import PROPOSAL_TYPES
 
 # The scores at which the effect of one more point may change.
 _SCORE_KNOTS = (400, 500, 600, 700)

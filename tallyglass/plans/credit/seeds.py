@@ -11,7 +11,7 @@ from tallyglass.functions.text import zero_pad
 from tallyglass.functions.times import MINUTE, instant, micros, utc_date
 from tallyglass.operators.mutations import as_table_rows, assign_ids
 from tallyglass.operators.sorting import asc
-from tallyglass.sources.schemas import ANALYSIS_TYPES, PROPOSAL_STATUSES, PROPOSAL_TYPES
+from tallyglass.schemas import ANALYSIS_TYPES, PROPOSAL_STATUSES, PROPOSAL_TYPES
 
 # Of every ten proposals, five take the listed statuses in turn and five more are approved.
 _STATUS_CYCLE = PROPOSAL_STATUSES + ("APPROVED",) * 5

@@ -15,8 +15,8 @@ from tallyglass.operators.mutations import as_table_rows, updated_rows
 from tallyglass.plans.credit import decisions, intake, updates
 from tallyglass.plans.credit.terms import has_status
 from tallyglass.plans.requests import unseen
+from tallyglass.scratch import materialize
 from tallyglass.sources.layouts import LAYOUTS
-from tallyglass.sources.scratch import materialize
 from tallyglass.sources.store import Change
 
 CUSTOMERS = "credit_customers"

@@ -20,8 +20,8 @@ from tallyglass.plans.metrics.dashboard import Dashboard
 from tallyglass.plans.metrics.panels import DASHBOARD, Panel
 from tallyglass.plans.metrics.reports import LAST_HOUR, SAMPLES
 from tallyglass.plans.telemetry.reports import SERVERS, SESSIONS, STATEMENTS, TABLES
+from tallyglass.scratch import materialize
 from tallyglass.sources.layouts import LAYOUTS
-from tallyglass.sources.scratch import materialize
 from tallyglass.sources.store import Store
 from tallyglass.sources.tables import read_tables
 

@@ -12,7 +12,7 @@ from tallyglass.functions.times import DAY, instant, wall_time
 from tallyglass.operators.mutations import absent_from
 from tallyglass.operators.sorting import asc, desc, top_k
 from tallyglass.operators.windows import over_order, position, running_sum
-from tallyglass.sources.scratch import materialize
+from tallyglass.scratch import materialize
 
 _HIGHEST_FIRST = (desc("running_total"), asc("order_id"), asc("product_id"))
 _LINE_ORDER = tuple(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.draws import draw_choice, draw_integer
 from tallyglass.operators.mutations import as_table_rows
-from tallyglass.sources.schemas import ORDER_STATUSES
+from tallyglass.schemas import ORDER_STATUSES
 
 # The shape of the set-up: orders and lines for each product, and every product's first stock.
 ORDERS_PER_PRODUCT = 5

@@ -24,7 +24,7 @@ from tallyglass.plans.telemetry.snapshots import (
     top_per_snapshot,
     with_database_name,
 )
-from tallyglass.sources.scratch import materialize
+from tallyglass.scratch import materialize
 
 _FIGURE = "decimal(22,2)"
 

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyglass.sources.schemas import TABLES
+from tallyglass.schemas import TABLES
 
 
 class SchemaMismatch(ValueError):

@@ -16,6 +16,10 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, from the root."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path(path))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.sources.schemas import PROPOSAL_STATUSES
+from tallyglass.schemas import PROPOSAL_STATUSES
 
 FOLDER = "folder"
 

@@ -27,9 +27,9 @@ from pyspark.sql.types import StructType
 from tallyglass.functions.constants import no_rows_like
 from tallyglass.operators.joins import same_key
 from tallyglass.operators.mutations import absent_from
+from tallyglass.scratch import scratch_folder
 from tallyglass.sources.files import Files
 from tallyglass.sources.layouts import FOLDER, LAYOUTS
-from tallyglass.sources.scratch import scratch_folder
 
 _PART = "part"
 _CONCURRENT_WRITES = 8
@@ -80,6 +80,13 @@ class Store:
             raise KeyError(f"{self.root} has no table {name}")
         return no_rows_like(like)
 
+    def single_folder(self, name: str) -> str:
+        """The full location of a freshly replaced or compacted table, for any Parquet reader."""
+        first, *others = self._manifest["tables"][name]["parts"]
+        if others:
+            raise ValueError(f"{name} has several parts; compact it first")
+        return self._files.qualified(_part_path(self, name, first))
+
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """Run the writes of a `with` block side by side, and publish them if all succeed."""

@@ -5,9 +5,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyglass.schemas import TABLES
 from tallyglass.sources.exports import export_path, read_checked, read_table
 from tallyglass.sources.files import Files
-from tallyglass.sources.schemas import TABLES
 from tallyglass.sources.store import Store
 
 

@@ -14,8 +14,8 @@ from tallyglass.operators.mutations import as_table_rows
 from tallyglass.plans.credit import decisions, intake, portfolio, services, updates
 from tallyglass.plans.credit.services import ANALYSES, AUDIT_LOG, CUSTOMERS, INTAKE_LOG, PROPOSALS
 from tallyglass.plans.requests import of_operation
+from tallyglass.scratch import materialize
 from tallyglass.sources.exports import read_checked
-from tallyglass.sources.scratch import materialize
 from tallyglass.sources.store import Change, Store
 from tallyglass.sources.tables import store_over_exports
 from tallyglass.streaming.runner import Pace, keep_current, run_into

@@ -20,7 +20,7 @@ from tallyglass.operators.series import (
 )
 from tallyglass.plans.metrics.monitoring import counter_points
 from tallyglass.plans.metrics.reports import SAMPLES
-from tallyglass.sources.scratch import materialize
+from tallyglass.scratch import materialize
 from tallyglass.sources.store import Change, Store
 from tallyglass.streaming.runner import Pace, keep_current, run_into
 

@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.functions.times import interval_text
+from tallyglass.scratch import runs_in_one_process
 from tallyglass.sources.exports import stream_table
 from tallyglass.sources.files import Files
-from tallyglass.sources.scratch import runs_in_one_process
 from tallyglass.sources.store import Change, Store
 
 # State can outgrow the heap, so it is kept in RocksDB unless the session has chosen otherwise.

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyglass.clock import EXPORT_TIME
-from tallyglass.sources.schemas import TABLES
+from tallyglass.schemas import TABLES
 
 
 def ago(**span: float) -> datetime:

@@ -12,7 +12,7 @@ from tallyglass.plans.metrics import duckdb_sql as metrics
 from tallyglass.plans.orders import duckdb_sql as orders
 from tallyglass.plans.telemetry import duckdb_sql as telemetry
 from tallyglass.plans.tracing import duckdb_sql as tracing
-from tallyglass.sources.schemas import TABLES
+from tallyglass.schemas import TABLES
 from tallyglass.streaming import duckdb_sql as streams
 
 SQL = {

@@ -99,6 +99,18 @@ def test_the_load_refuses_the_children_of_refused_rows(spark, tmp_path, target):
     assert reports.constraint_violations(spark, target).where("violations > 0").isEmpty()
 
 
+def test_the_load_can_register_analyzed_tables_in_the_catalog(spark, awkward, tmp_path, target):
+    spark.sql(f"CREATE DATABASE lending LOCATION '{tmp_path / 'lending'}'")
+    for _ in range(2):
+        jobs.credit_database_load(spark, awkward, target, database="lending")
+
+    stored = Store(spark, target, version=1).read("credit_proposals").toArrow()
+    assert_same(spark.table("lending.credit_proposals").drop("folder").toArrow(), stored)
+    described = spark.sql("DESCRIBE EXTENDED lending.credit_proposals")
+    details = dict(values(described, "col_name", "data_type"))
+    assert details["Statistics"].endswith(f" {stored.num_rows} rows")
+
+
 def test_registration_inserts_the_earliest_valid_request_for_a_tax_id(spark, tmp_path, target):
     source = export(
         tmp_path,

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallyglass.sources import scratch
+from tallyglass import scratch
 from tallyglass.sources.exports import SchemaMismatch, read_checked, read_table
 from tallyglass.sources.store import Store
 from tallyglass.sources.tables import read_tables

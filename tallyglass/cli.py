@@ -68,11 +68,24 @@ def job_options(job: Callable, settings: Sequence[tuple[str, Any]]) -> dict[str,
             if not dataclasses.is_dataclass(whole):
                 raise TypeError(f"there is no option {name} with fields")
             value = dataclasses.replace(whole, **{field: value})
-        options[name] = value
+        options[name] = _shaped_like(defaults.get(name), value)
     signature.bind_partial(**options)
     return options
 
 
+def _shaped_like(default: Any, value: Any) -> Any:
+    """JSON objects as the dataclasses, such as alert rules, that stand there in the default."""
+    if dataclasses.is_dataclass(default) and isinstance(value, dict):
+        fields = {name: _shaped_like(getattr(default, name, None), value[name]) for name in value}
+        return type(default)(**fields)
+    if default and isinstance(default, tuple) and isinstance(value, list):
+        return tuple(_shaped_like(default[0], each) for each in value)
+    if default and isinstance(default, dict) and isinstance(value, dict):
+        example = next(iter(default.values()))
+        return {name: _shaped_like(example, each) for name, each in value.items()}
+    return value
+
+
 def _deliver(result: DataFrame, given: argparse.Namespace) -> None:
     if given.output:
         result.write.format(given.format).option("header", True).save(given.output)

@@ -16,11 +16,10 @@ def read_tables(
 ) -> list[DataFrame]:
     """The named tables of a source. If `checked`, an export that breaks its schema is an error."""
     store = Store(spark, source)
+    if store.version:
+        return [store.read(name) for name in names]
     read_export = read_checked if checked else read_table
-    return [
-        store.read(name) if name in store.tables else read_export(spark, source, name)
-        for name in names
-    ]
+    return [read_export(spark, source, name) for name in names]
 
 
 def store_over_exports(spark: SparkSession, source: str, target: str | None, *names: str) -> Store:
@@ -37,7 +36,7 @@ def run_sql(
     """Run Spark SQL with a view for each table of the source, binding each `:name` in it."""
     files = Files(spark, source)
     exported = [name for name in TABLES if files.exists(export_path(source, name))]
-    names = sorted({*exported, *Store(spark, source).tables})
+    names = Store(spark, source).tables or exported
     for name, table in zip(names, read_tables(spark, source, *names)):
         table.createOrReplaceTempView(name)
     return spark.sql(statement, dict(parameters or {}))

@@ -8,6 +8,7 @@ from tallyglass import cli
 from tallyglass.catalog import JOBS
 from tallyglass.functions.times import MINUTE
 from tallyglass.operators.series import TimeRange
+from tallyglass.plans.metrics.thresholds import AlertRule, Scale
 from tallyglass.sources.store import Store
 from tallyglass.sources.tables import run_sql
 from tests import comparison
@@ -48,6 +49,17 @@ def test_settings_become_typed_options():
     assert (options["metric"], options["match"]) == ("up", {"a": "1"})
 
 
+def test_rules_and_scales_can_be_given_as_json():
+    rules = cli.parse_setting('rules=[{"rule": "busy", "metric": "load", "threshold": 3}]')
+    assert cli.job_options(JOBS["metric_alerts"], [rules]) == {
+        "rules": (AlertRule("busy", "load", 3),)
+    }
+    gauges = cli.parse_setting('gauges={"load": {"base": "green", "steps": [[3, "red"]]}}')
+    assert cli.job_options(JOBS["dashboard_stat_panels"], [gauges]) == {
+        "gauges": {"load": Scale("green", ((3, "red"),))}
+    }
+
+
 @pytest.mark.parametrize("mistake", [["--set", "weeks=2"], ["--set", "days"], ["--target", "x"]])
 def test_a_mistaken_option_is_a_usage_error(awkward, mistake):
     with pytest.raises(SystemExit, match="2"):

@@ -107,11 +107,17 @@ def _members_of_cycles(edges: DataFrame, group: Group) -> DataFrame:
 
 
 def _trim(edges: DataFrame, group: Group) -> DataFrame:
-    """Drop the edges that nothing leads to or that lead nowhere, since no cycle has them."""
-    entered = edges.select(*group, F.col("target").alias("source")).distinct()
-    left = edges.select(*group, F.col("source").alias("target")).distinct()
-    return edges.join(materialize(entered), [*group, "source"]).join(
-        materialize(left), [*group, "target"]
+    """Drop the chains that lead nowhere, and those that nothing leads to. No cycle has them."""
+    return _turned(_drop_dead_ends(_turned(_drop_dead_ends(edges, group)), group))
+
+
+def _drop_dead_ends(edges: DataFrame, group: Group) -> DataFrame:
+    runs = _runs(_passing_nodes(edges, group), group).withColumnRenamed("node", "target")
+    return materialize(
+        edges.join(runs, [*group, "target"], "left")
+        .withColumn("node", F.coalesce("exit", "target"))
+        .join(edges.withColumnRenamed("source", "node"), [*group, "node"], "semi")
+        .select(*group, "source", "target")
     )
 
 
@@ -181,19 +187,13 @@ def _bridge_runs(
 ) -> tuple[DataFrame, DataFrame]:
     """Take the nodes with a single edge, other than those in `keep`, out of the graph.
 
-    Returns the runs, in which each such `node` has the `exit` where it rejoins the graph and the
-    `hops` to there, and the other nodes' edges, extended over the runs, with their `hops`.
+    Returns their runs, and the other nodes' edges, extended over the runs, with their `hops`.
     """
-    passing = (
-        edges.groupBy(*group, F.col("source").alias("node"))
-        .agg(F.min("target").alias("parent"), F.count("*").alias("value"))
-        .where(F.col("value") == 1)
-    )
+    passing = _passing_nodes(edges, group)
     if keep is not None:
         passing = passing.join(keep, [*group, "node"], "anti")
     passing = materialize(passing)
-    runs = climb_by_joins(passing, group, add)
-    runs = materialize(runs.withColumnsRenamed({"parent": "exit", "value": "hops"}))
+    runs = _runs(passing, group)
     bridges = (
         edges.join(passing.withColumnRenamed("node", "source"), [*group, "source"], "anti")
         .join(runs.withColumnRenamed("node", "target"), [*group, "target"], "left")
@@ -207,6 +207,21 @@ def _bridge_runs(
     return runs, materialize(bridges)
 
 
+def _passing_nodes(edges: DataFrame, group: Group) -> DataFrame:
+    """Each `node` that has a single edge, with the target of that edge as its `parent`."""
+    return (
+        edges.groupBy(*group, F.col("source").alias("node"))
+        .agg(F.min("target").alias("parent"), F.count("*").alias("value"))
+        .where(F.col("value") == 1)
+    )
+
+
+def _runs(passing: DataFrame, group: Group) -> DataFrame:
+    """Each passing `node` with the first other node ahead (`exit`) and the `hops` to there."""
+    climbed = climb_by_joins(passing, group, add)
+    return materialize(climbed.withColumnsRenamed({"parent": "exit", "value": "hops"}))
+
+
 def _minimize(
     start: DataFrame, group: Group, offers: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

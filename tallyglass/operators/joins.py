@@ -38,6 +38,16 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by:
     return left.join(right, [*on, "_spread"], "left").drop("_spread")
 
 
+def named_by(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a large table whose keys occur in some rows, for a left or anti join to them.
+
+    Spark cannot broadcast the left side of such a join, so it would shuffle the whole table. Here
+    the keys are written out first, and Spark broadcasts them if their size allows it.
+    """
+    keys = materialize(rows.select(key).distinct())
+    return table.where(within_range_of(keys, key)).join(keys, key, "semi")
+
+
 def within_range_of(rows: DataFrame, name: str) -> Column:
     """Whether a column lies between its least and greatest value in other rows.
 

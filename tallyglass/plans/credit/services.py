@@ -64,12 +64,17 @@ def register_customers(change: Change, requests: DataFrame) -> DataFrame:
     return intake.registration_outcomes(checked, admitted, customers)
 
 
-def take_in_proposals(change: Change, requests: DataFrame) -> None:
-    """Turn the requests not seen before into proposals and audit rows, and log each outcome."""
+def take_in_proposals(
+    change: Change, requests: DataFrame, customers: DataFrame | None = None
+) -> None:
+    """Turn the requests not seen before into proposals and audit rows, and log each outcome.
+
+    `customers` defaults to the store's whole table.
+    """
     store = change.store
     outcomes = intake.intake_outcomes(
         unseen(requests, store, INTAKE_LOG),
-        store.read(CUSTOMERS),
+        store.read(CUSTOMERS) if customers is None else customers,
         store.read(PROPOSALS),
         spread_like=requests,
     )

@@ -14,7 +14,6 @@ from tallyglass.operators.sorting import asc, desc, top_k
 from tallyglass.operators.windows import over_order, position, running_sum
 from tallyglass.scratch import materialize
 
-_HIGHEST_FIRST = (desc("running_total"), asc("order_id"), asc("product_id"))
 _LINE_ORDER = tuple(
     asc(name, nulls_first=True)
     for name in ("created_at", "order_id", "line_number", "product_id", "value", "item_id")
@@ -46,6 +45,7 @@ def running_value(
     *,
     amount_above: float | None = 50,
     k: int = 100,
+    newest_wins_ties: bool = False,
 ) -> DataFrame:
     """The `k` lines at which a customer's running order value is highest.
 
@@ -57,17 +57,19 @@ def running_value(
     """
     if amount_above is not None:
         orders = orders.where(F.col("amount") > amount_above)
+    by_time = [desc("created_at")] if newest_wins_ties else []
+    order = [desc("running_total"), *by_time, asc("order_id"), asc("product_id")]
     ceilings = materialize(_ceilings(orders, items))
     leaders = top_k(ceilings, [desc("ceiling"), asc("customer")], k)
-    best = materialize(top_k(_running_totals(leaders, orders, items, products), _HIGHEST_FIRST, k))
+    best = materialize(top_k(_running_totals(leaders, orders, items, products), order, k))
 
     last = best.where(F.col("rank") == k).select(F.col("running_total").cast("double")).first()
     bar = -math.inf if last is None or last[0] is None else last[0]
     rivals = absent_from(ceilings.where(F.col("ceiling") >= bar), leaders, ["customer"])
     if not rivals.isEmpty():
         contenders = best.drop("rank").unionByName(_running_totals(rivals, orders, items, products))
-        best = top_k(contenders, _HIGHEST_FIRST, k)
-    return best.select("rank", *best.drop("rank").columns)
+        best = top_k(contenders, order, k)
+    return best.select("rank", *best.drop("rank", "created_at").columns)
 
 
 def scan_totals(
@@ -133,7 +135,9 @@ def _running_totals(
         spread_like=lines,
     )
     total = F.col("running_total").cast("decimal(38,4)")
-    return running.select("order_id", "customer_id", "amount", "product_id", "stock", total)
+    return running.select(
+        "order_id", "customer_id", "amount", "created_at", "product_id", "stock", total
+    )
 
 
 def _order_totals(items: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.operators.joins import within_range_of
+from tallyglass.operators.joins import named_by
 from tallyglass.operators.mutations import absent_from
 from tallyglass.sources.exports import read_checked
 from tallyglass.sources.store import Store
@@ -36,5 +36,5 @@ def unseen(requests: DataFrame, store: Store, log: str) -> DataFrame:
     """Each request once, unless the store's table `log` has it already."""
     if log not in store.tables:
         return requests.distinct()
-    logged = store.read(log).where(within_range_of(requests, "request_id"))
+    logged = named_by(store.read(log), requests, "request_id")
     return absent_from(requests.distinct(), logged, ["request_id"])

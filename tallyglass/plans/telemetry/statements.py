@@ -1,7 +1,5 @@
 """The costliest statements and plans of each snapshot. SQL Server counts time in microseconds."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,11 +59,16 @@ def top_statements(statements: DataFrame, *, k: int = 20, text_length: int = 100
 
 
 def slowest_by_total(
-    statements: DataFrame, *, k: int = 10, recent_k: int = 3, recent: timedelta = HOUR
+    statements: DataFrame, *, k: int = 10, recent_k: int = 3, own_text: bool = False
 ) -> DataFrame:
-    """The SQL Server statements with the most elapsed time: of all, and of those run recently."""
+    """The SQL Server statements with the most elapsed time: of all, and of the last hour's.
+
+    The text shown is the start of the statement's batch or, with `own_text`, of the statement.
+    """
+    if own_text:
+        statements = statements.withColumn("query_text", F.coalesce(_own_text(), "query_text"))
     overall = F.col("scope") == "all"
-    ran_lately = F.col("last_execution_time") > shifted("snapshot_ts", -recent)
+    ran_lately = F.col("last_execution_time") > shifted("snapshot_ts", -HOUR)
     scopes = F.when(ran_lately, F.lit(["all", "last_hour"])).otherwise(F.lit(["all"]))
     candidates = _timed_statements(statements).distinct().withColumn("scope", F.explode(scopes))
     order = [desc("total_elapsed_time"), asc("query_id")]
@@ -114,8 +117,7 @@ def heaviest_io(statements: DataFrame, *, k: int = 10) -> DataFrame:
 
 def statement_metrics(statements: DataFrame, servers: DataFrame, *, k: int = 20) -> DataFrame:
     """The executed SQL Server statements with the worst mean time, each cut out of its batch."""
-    statement = utf16_slice("query_text", "statement_start_offset", "statement_end_offset")
-    one_line = F.translate(preview(F.ltrim(statement), 100), "\r\n", "  ")
+    one_line = F.translate(preview(F.ltrim(_own_text()), 100), "\r\n", "  ")
     executed = (
         sqlserver(statements)
         .where((F.col("execution_count") > 0) & F.isnotnull("query_text"))
@@ -231,6 +233,10 @@ def _mean_and_max_ms() -> list[Column]:
     ]
 
 
+def _own_text() -> Column:
+    return utf16_slice("query_text", "statement_start_offset", "statement_end_offset")
+
+
 def _per_execution(total: str) -> Column:
     return truncated_ratio(total, "execution_count")
 

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, these timestamps have row-group statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # HotSpot never compiles a longer method, so beyond this Spark does better not to fuse a stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A session that runs many jobs would otherwise keep compiling the same code again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.

@@ -9,10 +9,11 @@ from tallyglass.clock import EXPORT_TIME
 from tallyglass.functions.constants import no_rows_like
 from tallyglass.functions.numbers import or_zero
 from tallyglass.functions.times import DAY, HOUR, interval_text
-from tallyglass.operators.joins import union_all
+from tallyglass.operators.joins import named_by, union_all
 from tallyglass.operators.mutations import as_table_rows
 from tallyglass.plans.credit import decisions, intake, portfolio, services, updates
 from tallyglass.plans.credit.services import ANALYSES, AUDIT_LOG, CUSTOMERS, INTAKE_LOG, PROPOSALS
+from tallyglass.plans.credit.terms import has_status
 from tallyglass.plans.requests import of_operation
 from tallyglass.scratch import materialize
 from tallyglass.sources.exports import read_checked
@@ -34,12 +35,17 @@ def stream_intake(
     job can take turns on one store.
     """
     store = store_over_exports(spark, source, target, CUSTOMERS, PROPOSALS)
+
+    def take_in(change: Change, batch: DataFrame) -> None:
+        applicants = named_by(store.read(CUSTOMERS), batch, "customer_id")
+        services.take_in_proposals(change, batch, applicants)
+
     requests = of_operation(pace.read(spark, source, "service_requests"), "proposal.create")
-    run_into(store, "intake", requests, services.take_in_proposals, pace)
+    run_into(store, "intake", requests, take_in, pace)
 
     if INTAKE_LOG not in store.tables:
         with store.change() as change:
-            services.take_in_proposals(change, no_rows_like(requests))
+            take_in(change, no_rows_like(requests))
     audited = (
         store.read(AUDIT_LOG)
         .where(intake.is_creation_entry())
@@ -63,18 +69,21 @@ def stream_decisions(
 ) -> DataFrame:
     """Decide pending proposals by credit score as they arrive, and record an analysis for each."""
     store = store_over_exports(spark, source, target, CUSTOMERS)
-    verdicts = decisions.by_credit_score(
-        pace.read(spark, source, PROPOSALS), store.read(CUSTOMERS), as_of=as_of
-    )
+
+    def decide(batch: DataFrame) -> DataFrame:
+        applicants = named_by(store.read(CUSTOMERS), batch, "customer_id")
+        return decisions.by_credit_score(batch, applicants, as_of=as_of)
 
     def record(change: Change, batch: DataFrame) -> None:
-        decided = change.append(DECISIONS, batch).result()
+        decided = change.append(DECISIONS, decide(batch)).result()
         analyses = store.read(ANALYSES, like=as_table_rows(decided, ANALYSES))
         numbered = decisions.with_analysis_ids(decided, analyses)
         change.append(ANALYSES, decisions.analysis_rows(numbered))
 
-    run_into(store, "decisions", verdicts, record, pace)
-    return store.read(DECISIONS, like=verdicts).select(
+    pending = pace.read(spark, source, PROPOSALS).where(has_status("PENDING"))
+    run_into(store, "decisions", pending, record, pace)
+    decided = store.read(DECISIONS) if DECISIONS in store.tables else decide(no_rows_like(pending))
+    return decided.select(
         "proposal_id", "score", "status", "approved_amount", "risk_level", "recommendation"
     )
 
@@ -94,11 +103,11 @@ def stream_status_board(
     store = Store(spark, target, opening={BOARD: opening})
 
     def recount(change: Change, batch: DataFrame) -> None:
-        new = services.log_updates(change, batch, proposals, BOARD_UPDATES)
+        touched = named_by(proposals, batch, "proposal_id")
+        new = services.log_updates(change, batch, touched, BOARD_UPDATES)
         moves = [store.read(BOARD)]
         if BOARD_UPDATES in store.tables:
-            touched = materialize(new.where(F.isnull("reason")).select("proposal_id").distinct())
-            earlier = materialize(store.read(BOARD_UPDATES).join(touched, "proposal_id", "semi"))
+            earlier = materialize(named_by(store.read(BOARD_UPDATES), new, "proposal_id"))
             moves.append(_status_moves(earlier, -1))
             new = new.unionByName(earlier)
         counts = union_all([*moves, _status_moves(new, 1)]).groupBy("status")

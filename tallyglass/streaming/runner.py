@@ -1,7 +1,7 @@
 """Running a stream into a store, so that each micro-batch takes effect exactly once."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 from threading import Lock
@@ -81,6 +81,7 @@ def run_into(
     pace: Pace,
     *,
     mode: str = "append",
+    stateful: bool = False,
 ) -> None:
     """Turn each micro-batch into one change of the store.
 
@@ -109,7 +110,7 @@ def run_into(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(pace.every))
-    with _STARTING, _state_settings(store.spark):
+    with _STARTING, _state_settings(store.spark) if stateful else nullcontext():
         query = writer.foreachBatch(publish).start()
     query.awaitTermination()
 
@@ -122,7 +123,7 @@ def keep_current(
     def upsert(change: Change, changed: DataFrame) -> None:
         change.upsert(table, changed, key)
 
-    run_into(store, table, aggregates, upsert, pace, mode="update")
+    run_into(store, table, aggregates, upsert, pace, mode="update", stateful=True)
     return store.read(table, like=aggregates)
 
 

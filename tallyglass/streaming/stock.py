@@ -34,5 +34,5 @@ def stream_inventory(
 
     movements = stock.movements(pace.read(spark, source, "service_requests"))
     totals = stock.movement_totals(pace.once_each(movements, ["request_id"], "requested_at"))
-    run_into(store, LEVELS, totals, upsert, pace, mode="update")
+    run_into(store, LEVELS, totals, upsert, pace, mode="update", stateful=True)
     return store.read(LEVELS)

@@ -26,7 +26,7 @@ def stream_trace_correlation(
     def append(change: Change, batch: DataFrame) -> None:
         change.append(MATCHES, batch)
 
-    run_into(store, MATCHES, matches, append, pace)
+    run_into(store, MATCHES, matches, append, pace, stateful=True)
     return store.read(MATCHES, like=matches)
 
 

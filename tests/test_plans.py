@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.catalog import JOBS
 from tallyglass.clock import EXPORT_TIME
+from tallyglass.operators.joins import named_by
 from tallyglass.plans.credit import customers, decisions, listings, seeds
 from tallyglass.plans.credit.jobs import credit_database_load
 from tests.building import values
@@ -64,6 +65,11 @@ def test_top_k_is_taken_before_the_shuffle(spark, awkward, plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(JOBS[name](spark, awkward)))
 
 
+def test_a_large_table_is_narrowed_to_a_batch_without_a_shuffle(spark, plan_of):
+    narrowed = named_by(spark.range(10**10), spark.range(3), "id")
+    assert re.findall(r"\w+Join", plan_of(narrowed)) == ["BroadcastHashJoin"]
+
+
 @pytest.mark.parametrize("report", ["decisions", "queue", "by_status", "lookup"])
 def test_joins_on_a_hot_customer_are_split(spark, configure, plan_of, report):
     configure(

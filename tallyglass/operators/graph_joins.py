@@ -95,7 +95,7 @@ def _members_of_cycles(edges: DataFrame, group: Group) -> DataFrame:
     remains falls into pieces that are searched again.
     """
     members = _ends(edges, group, "source").withColumn("component", F.col("node")).limit(0)
-    while not (edges := materialize(_trim(edges, group))).isEmpty():
+    while not (edges := _trim(edges, group)).isEmpty():
         marks = _least_both_ways(edges, group)
         sources, targets = (marks.withColumnRenamed("node", end) for end in ("source", "target"))
         marked = edges.join(sources, [*group, "source"])

@@ -42,9 +42,7 @@ def unused(tables: DataFrame) -> DataFrame:
         .select(*SNAPSHOT, *TABLE, "table_name", "index_usage", F.inline("index_list"))
         .where(F.upper("type_desc") != "HEAP")
         .withColumn("usage", F.get(own_usage, 0))
-        .select(
-            *_index_columns(), *(f"usage.{name}" for name in _READS), "usage.user_updates"
-        )
+        .select(*_index_columns(), *(f"usage.{name}" for name in _READS), "usage.user_updates")
     )
     for name in _READS:
         indexes = indexes.where(or_zero(name) == 0)

@@ -1,10 +1,9 @@
 """Parquet exports: a folder with one file or subfolder, `<table>.parquet`, for each table."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.schemas import TABLES
+from tallyglass.sources.files import escape_glob
 
 
 class SchemaMismatch(ValueError):
@@ -40,7 +39,6 @@ def read_checked(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, source: str, name: str, *, batch_bytes: int) -> DataFrame:
     """An export as a stream of the files that land in it, about `batch_bytes` at a time."""
-    # The file source takes a single file only when the path is a pattern.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(source))
     reader = spark.readStream.schema(TABLES[name].schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(export_path(folder, f"{{{name}}}"))
+    # The file source takes a single file only when the path is a pattern.
+    return reader.parquet(export_path(escape_glob(source), f"{{{name}}}"))

@@ -1,10 +1,16 @@
 """The few file operations that Spark has no call for, on any file system that Hadoop can reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 class Files:
     """The file system that holds `location`."""
 
@@ -16,6 +22,11 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The name that sorts last among those in a folder that match a glob pattern, if any."""
+        in_name_order = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
+        return in_name_order[-1].getPath().getName() if in_name_order else None
+
     def qualified(self, path: str) -> str:
         """The path with its scheme, from the root."""
         return self._system.makeQualified(self._path(path)).toString()

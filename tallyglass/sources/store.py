@@ -5,14 +5,13 @@ overwritten or removed. A change becomes visible when a small manifest, written
 parts of each table:
 
     <root>/<table>/part=00000000-<random>/*.parquet
-    <root>/_versions/1.json
+    <root>/_versions/000000000001.json
 
 A job that stops earlier leaves the previous version as it was. One job at a time may write to a
 store; any number may read.
 """
 
 import json
-from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -32,6 +31,7 @@ from tallyglass.sources.files import Files
 from tallyglass.sources.layouts import FOLDER, LAYOUTS
 
 _PART = "part"
+_VERSIONS = "_versions"
 _CONCURRENT_WRITES = 8
 _PARTS_PER_MERGE = 16
 
@@ -122,16 +122,11 @@ class Store:
                 self.merge_small_parts(at=at)
 
     def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/_versions/{version}.json"
+        return f"{self.root}/{_VERSIONS}/{version:012d}.json"
 
     def _latest_version(self) -> int:
-        def missing(version: int) -> bool:
-            return not self._files.exists(self._manifest_path(version))
-
-        beyond = 1
-        while not missing(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=missing)
+        latest = self._files.last_name(f"{self.root}/{_VERSIONS}", "*.json")
+        return int(latest.removesuffix(".json")) if latest else 0
 
 
 class Change:

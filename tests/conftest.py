@@ -69,7 +69,7 @@ def stopped(monkeypatch):
         create_text = Files.create_text
 
         def failing(files, path, text):
-            is_due = path.endswith(f"/{version}.json")
+            is_due = int(Path(path).stem) == version
             if published or not is_due:
                 create_text(files, path, text)
             if is_due:

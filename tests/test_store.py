@@ -1,6 +1,7 @@
 """Stored tables, exports and scratch space."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -55,6 +56,15 @@ def test_a_writer_that_was_overtaken_is_refused(spark, target, rows):
     assert contents(Store(spark, target)) == {1: "first"}
 
 
+def test_the_latest_version_is_found_after_older_manifests_have_expired(spark, tmp_path, rows):
+    store = Store(spark, tmp_path / "store")
+    for value in "abc":
+        store.publish("t", rows((1, value)))
+    expired = shutil.ignore_patterns("*1.json", "*2.json")
+    pruned = shutil.copytree(store.root, tmp_path / "pruned", ignore=expired)
+    assert contents(Store(spark, pruned)) == {1: "c"}
+
+
 def test_rows_of_another_shape_are_refused(spark, target, rows):
     store = Store(spark, target)
     store.publish("t", rows((1, "a")))
@@ -71,7 +81,7 @@ def test_merging_parts_never_changes_the_rows(spark, target, rows):
         with store.change() as change:
             change.upsert("t", rows(*changed.items()), ["key"])
         store.merge_small_parts(at=2)
-        assert contents(store) == expected
+        assert contents(Store(spark, target)) == expected
 
     def parts() -> int:
         return len({Path(file).parent for file in store.read("t").inputFiles()})

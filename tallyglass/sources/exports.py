@@ -1,5 +1,6 @@
 """Parquet exports: a folder with one file or subfolder, `<table>.parquet`, for each table."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.schemas import TABLES
@@ -38,7 +39,15 @@ def read_checked(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, source: str, name: str, *, batch_bytes: int) -> DataFrame:
-    """An export as a stream of the files that land in it, about `batch_bytes` at a time."""
+    """An export as a stream of the files that land in it, about `batch_bytes` at a time.
+
+    If a file has landed already, its schema is checked first.
+    """
+    try:
+        read_checked(spark, source, name)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(TABLES[name].schema).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a single file only when the path is a pattern.
     return reader.parquet(export_path(escape_glob(source), f"{{{name}}}"))

@@ -67,7 +67,10 @@ def stream_decisions(
     as_of: datetime = EXPORT_TIME,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Decide pending proposals by credit score as they arrive, and record an analysis for each."""
+    """Decide pending proposals by credit score as they arrive, and record an analysis for each.
+
+    The arriving proposals are not stored or updated, so give this a store of its own.
+    """
     store = store_over_exports(spark, source, target, CUSTOMERS)
 
     def decide(batch: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ import pytest
 
 from tallyglass.catalog import JOBS
 from tallyglass.functions.times import MINUTE, SECOND
+from tallyglass.sources.exports import SchemaMismatch
 from tallyglass.sources.store import Store
 from tallyglass.streaming.metrics import stream_metric_windows
 from tallyglass.streaming.runner import Pace
-from tests.building import ago, by_key, export, values
+from tests.building import ago, arrow_rows, by_key, export, values
 from tests.comparison import SQL, assert_same, run_sql
 
 STREAMED_TABLES = {
@@ -68,6 +69,12 @@ def test_a_stream_can_start_before_its_first_file(spark, awkward_rows, tmp_path,
     assert_same(result, run_sql(SQL[name], source))
 
 
+def test_a_stream_does_not_start_on_an_export_that_lacks_a_column(spark, tmp_path):
+    source = export(tmp_path, metric_samples=arrow_rows("instance string", [("a",)]))
+    with pytest.raises(SchemaMismatch):
+        stream_metric_windows(spark, source)
+
+
 @pytest.mark.parametrize("name", ["stream_inventory", "stream_rolling_report"])
 def test_limited_lateness_changes_nothing_within_one_batch(spark, data_dir, name):
     source = str(data_dir / "sf0.001")

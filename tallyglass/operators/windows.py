@@ -21,13 +21,9 @@ from pyspark.sql import functions as F
 from tallyglass.functions import ColumnOrName
 from tallyglass.functions.constants import constant
 from tallyglass.functions.numbers import or_zero
+from tallyglass.operators import skew
 from tallyglass.operators.sorting import Order, asc, sort_columns
 
-# The sample, and with it the cut points and the broadcast summary, never outgrows this.
-MAX_SAMPLE_ROWS = 20_000
-_SAMPLE_ROWS_PER_TASK = 16
-_SAMPLE_ROWS_PER_SLICE = 3
-
 _GROUP = "_group"
 _PLACE = "_place"
 _SLICE = "_slice"
@@ -107,6 +103,15 @@ def group_sum(value: ColumnOrName) -> Measure:
     )
 
 
+def group_min(value: ColumnOrName) -> Measure:
+    """The least value in the row's whole group."""
+    return Measure(
+        F.min(value),
+        lambda least, slices: F.min(least).over(slices.whole),
+        lambda least, rows: F.coalesce(least, F.min(value).over(rows.whole)),
+    )
+
+
 def previous(value: ColumnOrName) -> Measure:
     """The value in the row before; null in the first."""
 
@@ -164,18 +169,6 @@ def over_order(
     )
 
 
-def planning_sample(rows: DataFrame) -> DataFrame:
-    """A few rows for each shuffle task, drawn evenly in one pass, to plan how work is spread."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size = min(tasks * _SAMPLE_ROWS_PER_TASK, MAX_SAMPLE_ROWS)
-    return (
-        rows.withColumn("_lot", F.rand(0) * size)
-        .groupBy(F.floor("_lot"))
-        .agg(*(F.min_by(name, "_lot").alias(name) for name in rows.columns))
-        .select(*rows.columns)
-    )
-
-
 def _group_hash(per: Sequence[str]) -> Column:
     return F.xxhash64(*per) if per else F.lit(0)
 
@@ -198,15 +191,14 @@ def _choose_cuts(rows: DataFrame, per: Sequence[str], order: Order) -> list[dict
     A slice either holds whole runs of ties or lies inside one run.
     """
     keys = rows.select(_group_hash(per).alias(_GROUP), *(key.name for key in order))
-    places = planning_sample(keys).select(_place(keys, order).alias(_PLACE))
-    as_json = places.orderBy(_PLACE).limit(MAX_SAMPLE_ROWS).select(F.to_json(_PLACE))
+    places = skew.planning_sample(keys).select(_place(keys, order).alias(_PLACE))
+    as_json = places.orderBy(_PLACE).limit(skew.MAX_SAMPLE_ROWS).select(F.to_json(_PLACE))
     drawn = [json.loads(text) for (text,) in as_json.collect()]
 
     hits = Counter(place["run"][_GROUP] for place in drawn)
-    half_a_task = _SAMPLE_ROWS_PER_TASK // 2
-    hot = [place for place in drawn if not per or hits[place["run"][_GROUP]] > half_a_task]
+    hot = [place for place in drawn if not per or skew.is_hot(hits[place["run"][_GROUP]])]
     cuts = []
-    for run, (_, *inside) in groupby(hot[::_SAMPLE_ROWS_PER_SLICE], itemgetter("run")):
+    for run, (_, *inside) in groupby(hot[:: skew.SAMPLE_ROWS_PER_SLICE], itemgetter("run")):
         cuts.append({"run": run, "edge": -1})
         if inside:
             cuts += [*inside, {"run": run, "edge": 1}]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyglass.functions.numbers import ratio
 from tallyglass.functions.sql_text import masked_statement
 from tallyglass.functions.times import HOUR, MINUTE, floor_time
+from tallyglass.operators.skew import planning_sample
 from tallyglass.operators.sorting import asc
-from tallyglass.operators.windows import group_sum, over_order, planning_sample, running_sum
+from tallyglass.operators.windows import group_sum, over_order, running_sum
 
 _SHAPE = ("hour_start", "statement")
 _P95 = 0.95

@@ -6,11 +6,15 @@ so it is left in place, to be expired by the folder's retention policy.
 
 import re
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyglass.session import configured
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -18,24 +22,38 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master")) is not None
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The session's folder for working files. A cluster that names none is an error.
+
+    Jobs that need it only for large input call this first, so that they fail at any size.
+    """
+    shared = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return shared.rstrip("/")
+    if not runs_in_one_process(spark):
+        raise ValueError(f"set {_SHARED_FOLDER} to a folder that all executors share")
+    return _folder_of_this_process()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused location that every executor can reach."""
-    shared = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not runs_in_one_process(spark):
-            raise ValueError(f"set {_SHARED_FOLDER} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyglass-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tallyglass/{purpose}-{uuid4().hex}"
+    return f"{shared_folder(spark)}/tallyglass/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage.
 
     A written table is used, not `checkpoint()`, because readers can prune its columns and the
-    optimizer sees its true size.
+    optimizer sees its true size. Nothing reads the shuffles behind it again, so Spark is told to
+    release them at once and not at some later garbage collection.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    with configured(spark, {_RELEASE_SHUFFLES: "true"}):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="tallyglass-")

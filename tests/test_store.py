@@ -107,7 +107,7 @@ def test_a_checked_export_must_have_the_declared_columns(spark, tmp_path):
 
 def test_scratch_space_lies_in_the_shared_folder(spark, rows):
     written = scratch.materialize(rows((1, "a")))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = scratch.shared_folder(spark)
     assert all(shared.removeprefix("file:") in file for file in written.inputFiles())
     assert values(written) == [(1, "a")]
 

@@ -40,7 +40,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallyglass/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, compression: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage.
 
     A written table is used, not `checkpoint()`, because readers can prune its columns and the
@@ -50,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     with configured(spark, {_RELEASE_SHUFFLES: "true"}):
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

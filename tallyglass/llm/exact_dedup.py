@@ -40,23 +40,20 @@ def exact_groups(
     )
     digests = materialize(texts.drop("content"))
 
-    def with_rows_of(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-        return join_salted(rows, table, on, how, spread_by="doc", spread_like=digests)
+    def join_by_digest(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        return join_salted(rows, table, ["digest"], how, spread_by="doc", spread_like=digests)
 
     groups = materialize(
-        with_rows_of(texts, materialize(_repeated_digests(digests)), ["digest"], "semi")
+        join_by_digest(texts, materialize(_repeated_digests(digests)), "semi")
         .groupBy("digest", "content")
         .agg(_KEPT_ID[keep]("doc.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     )
     collisions = _repeated_digests(groups)
-    if collisions.isEmpty():
-        members = with_rows_of(digests, groups.drop("content"), ["digest"], "left")
-    else:
-        by_digest = digests.join(collisions, "digest", "anti")
-        by_bytes = texts.join(collisions, "digest", "semi")
-        members = with_rows_of(by_digest, groups.drop("content"), ["digest"], "left").unionByName(
-            with_rows_of(by_bytes, groups, ["digest", "content"], "inner").drop("content")
-        )
+    members = join_by_digest(digests, groups.drop("content"), "left")
+    if not collisions.isEmpty():
+        colliding = texts.join(collisions, "digest", "semi").withColumnRenamed("content", "own")
+        by_bytes = join_by_digest(colliding, groups, "inner").where(F.col("own") == F.col("content"))
+        members = members.join(collisions, "digest", "anti").union(by_bytes.select(members.columns))
 
     keep_id = F.coalesce("keep_id", "doc.doc_id")
     return members.select(

@@ -28,7 +28,7 @@ _FINDING = pa.struct(
 
 
 def fit_tagger(
-    examples: DataFrame, *, max_examples: int = 20_000, shards: int = 4, epochs: int = 3
+    examples: DataFrame, *, max_examples: int = 20_000, shards: int = 4, epochs: int = 5
 ) -> SemiCrf:
     """Learn from at most `max_examples` rows of `text` and `spans` (kind, start, end).
 

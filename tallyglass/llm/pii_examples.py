@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.llm.batches import per_row
 from tallyglass.llm.documents import hashed_fraction, whole_text
-from tallyglass.llm.pii_features import TITLES
+from tallyglass.llm.pii_features import STREETS, TITLES
 from tallyglass.llm.pii_patterns import Span, luhn_sum
 
 # In a format, # is a digit, a name in braces is a slot, and < and > enclose the entity.
@@ -93,7 +93,7 @@ _CHOICES = {
     "domain": ("com", "org", "net", "de", "co.uk"),
     "host": ("{word}.{domain}", "{word}.{word}.{domain}", "{word}#.{word}.{domain}"),
     "mailbox": ("{word}", "{word}.{word}", "{word}.##", "{word}##", "{Word}_{word}"),
-    "street": ("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard"),
+    "street": STREETS,
     "title": TITLES,
 }
 _SLOT = re.compile(r"#|\{(\w+)\}")

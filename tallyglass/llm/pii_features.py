@@ -11,7 +11,9 @@ from tallyglass.llm.pii_patterns import luhn_sum
 from tallyglass.llm.semi_crf import FEATURES
 
 LONGEST_ENTITY = 16
+# The words that announce a name, and those that end the name of a street.
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra", "Dear")
+STREETS = ("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard")
 
 # Every entity has one of these in it or just before it. Text far from all of them is outside.
 _SIGN = re.compile(rf"[0-9@\[]|(?:{'|'.join(TITLES)})\.? (?=[^a-z])|name(?: is|:) ")
@@ -58,7 +60,7 @@ def _traits(token: str, before: str) -> tuple[int, ...]:
     digits = token if token.isascii() and token.isdigit() else ""
     return (
         crc32(token.lower().encode()),
-        crc32((_shape(token)).encode()),
+        crc32(_shape(token).encode()),
         crc32(b"w" if token.isalnum() else token.encode()),
         crc32(gap.encode()),
         2 << _MARKS.find(token) + 1 if not token.isalnum() else int(not digits),
@@ -69,6 +71,8 @@ def _traits(token: str, before: str) -> tuple[int, ...]:
 
 
 def _shape(token: str) -> str:
+    if token in TITLES or token in STREETS:
+        return "title" if token in TITLES else "street"
     if token.isdecimal():
         return "9" * min(len(token), 20) + ("+" if len(token) == 3 and token > "255" else "")
     if token.isalpha():
@@ -82,7 +86,7 @@ def _features(traits: np.ndarray) -> np.ndarray:
     windows = sliding_window_view(traits, _CONTEXT + LONGEST_ENTITY + 1, axis=1)
     word, shape, outline, gap, mark, digits, luhn_even, luhn_odd = windows[..., _CONTEXT:-1]
     words_before = [windows[0, :, _CONTEXT - n, None] for n in range(1, _CONTEXT + 1)]
-    shape_before, gap_before = windows[1, :, _CONTEXT - 1, None], gap[:, :1]
+    shapes_before = [windows[1, :, _CONTEXT - n, None] for n in (1, 2)]
     _, shape_after, _, gap_after, *_ = windows[..., _CONTEXT + 1 :]
 
     inner_gap = gap * (np.arange(LONGEST_ENTITY) > 0)
@@ -96,15 +100,17 @@ def _features(traits: np.ndarray) -> np.ndarray:
         np.where(is_odd, luhn_even, luhn_odd).cumsum(axis=1),
         np.where(is_odd, luhn_odd, luhn_even).cumsum(axis=1),
     )
+    is_checked = (digit_count >= 15) & (luhn % 10 == 0) & (has_letters == 0)
     templates = [
-        [],
-        [((shape + inner_gap) * _BY_POSITION).cumsum(axis=1)],
+        [is_checked],
+        [((shape + inner_gap) * _BY_POSITION).cumsum(axis=1), is_checked],
         [((outline + inner_gap) * _BY_POSITION).cumsum(axis=1), has_letters],
         [marks, (inner_gap > 0).cumsum(axis=1, dtype=np.uint64)],
         [marks, digit_count],
-        [digit_count, has_letters, (digit_count >= 13) & (luhn % 10 == 0)],
+        [digit_count, has_letters, is_checked],
         [shape[:, :1], shape],
-        [shape_before, gap_before],
+        [shapes_before[0], gap[:, :1]],
+        shapes_before,
         [shape_after, gap_after],
         [shape, shape_after, gap_after],
         [word[:, :1]],

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.llm.packing_plan import Bins, plan_bins
+from tallyglass.llm.packing_plan import GROUPS, Bins, plan_bins
 from tallyglass.operators.sorting import asc
 from tallyglass.operators.windows import over_order, position
 from tallyglass.scratch import materialize
@@ -19,7 +19,7 @@ from tallyglass.scratch import materialize
 _SEAT_COLUMNS = ("length", "first_turn", "seats", "each", "first_sequence", "first_offset")
 
 
-def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, groups: int = 256) -> DataFrame:
+def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, groups: int = GROUPS) -> DataFrame:
     """Add to each piece its `sequence_id`, from 0 without gaps, and its `offset` there.
 
     `pieces` has `doc_id`, `piece` and a `length` from 1 to `capacity`; other columns are carried

@@ -9,17 +9,19 @@ Equal bins are counted, not listed, so the work and the size of a plan depend on
 not on the number of items.
 """
 
-from bisect import bisect_left, insort
-from collections import Counter, defaultdict
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 
-_TOLERANCE = 1e-9
+GROUPS = 192
+
+_TOLERANCE = 1e-6
 # Configurations are sought until no more than this share of the bins could still be saved.
 _GOOD_ENOUGH = 1e-4
-_PIVOTS_PER_SIZE = 100
+_PRICINGS = 300
 
 
 class Bins(NamedTuple):
@@ -35,73 +37,69 @@ class Bins(NamedTuple):
 
 
 def plan_bins(
-    histogram: Mapping[int, int], capacity: int, *, groups: int = 256, small_share: float = 1 / 16
+    histogram: Mapping[int, int], capacity: int, *, groups: int = GROUPS, small_share: float = 1 / 8
 ) -> list[Bins]:
     """Bins that hold exactly the items of a histogram, whose lengths are from 1 to `capacity`.
 
     Items longer than `small_share` of the capacity are large, and form `groups` groups. Those that
     fill a bin alone need no configuration.
     """
-    large = {n: count for n, count in histogram.items() if small_share * capacity < n < capacity}
-    members = linear_groups(large, groups)
-    sizes = np.array(list(members), int)
-    demand = np.array([lengths.total() for lengths in members.values()], float)
+    waiting, small = Counter(histogram), small_share * capacity
+    large = sorted(length for length in waiting if small < length < capacity)
+    rounded = linear_groups({length: waiting[length] for length in large}, groups)
+    sizes, demand = np.array(list(rounded), int), np.array(list(rounded.values()), float)
 
     planned = []
-    for configuration, count in best_configurations(sizes, demand, capacity):
+    for configuration, count in sorted(best_configurations(sizes, demand, capacity), reverse=True):
         alike = [Bins(capacity, count)]
-        for size in np.repeat(sizes, configuration):
-            alike = [part for bins in alike for part in _substitute(bins, members[size])]
-        planned += [bins for bins in alike if bins.contents]
+        for place in range(len(configuration)):
+            reserved = sum(configuration[place + 1 :])
+            alike = [part for bins in alike for part in _substitute(bins, reserved, large, waiting)]
+        planned += alike
 
-    others = Counter({n: count for n, count in histogram.items() if n not in large})
-    return best_fit(planned, sum(members.values(), others), capacity)
+    # The last configurations find too few items left. Best fit does better with those that they got.
+    for bins in planned:
+        if bins.free > small:
+            for length, each in bins.contents:
+                waiting[length] += each * bins.count
+    return best_fit([bins for bins in planned if bins.free <= small], waiting, capacity)
 
 
-def linear_groups(histogram: Mapping[int, int], groups: int) -> dict[int, Counter]:
-    """For each rounded size, longest first, the actual lengths that were rounded up to it."""
+def linear_groups(histogram: Mapping[int, int], groups: int) -> Counter:
+    """The histogram after each length is rounded up to the longest of its group."""
     cardinality = -(-sum(histogram.values()) // groups)
-    members = defaultdict(Counter)
+    rounded = Counter()
     size = places = 0
     for length, count in sorted(histogram.items(), reverse=True):
         while count:
             if not places:
                 size, places = length, cardinality
             taken = min(count, places)
-            members[size][length] += taken
+            rounded[size] += taken
             count, places = count - taken, places - taken
-    return members
+    return rounded
 
 
 def best_configurations(
     sizes: np.ndarray, demand: np.ndarray, capacity: int
-) -> list[tuple[np.ndarray, int]]:
-    """How many items of each size a bin holds, and how many such bins to use, rounded down.
+) -> list[tuple[list[int], int]]:
+    """The sizes that a bin holds, and how many such bins to use, rounded down.
 
     This is the simplex method on the configuration programme, with columns generated as they are
     needed (Gilmore and Gomory, 1961). Every basis on the way is a valid packing.
     """
     if not len(sizes):
         return []
+    # A little more of each size, never the same, breaks the ties on which the method would stall.
+    demand = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(sizes))
     basis = np.diag(capacity // sizes)
     inverse = np.diag(1 / np.diag(basis))
-    offers = np.zeros((1, len(sizes)))
-    for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
-        prices = inverse.sum(axis=0)
-        if (worth := offers @ prices).max() <= 1 + _GOOD_ENOUGH:
-            offers = _dearest_configurations(sizes, prices, capacity)
-            if (worth := offers @ prices).max() <= 1 + _GOOD_ENOUGH:
-                break
-        entering = offers[worth.argmax()]
-        direction, amounts = inverse @ entering, inverse @ demand
-        limiting = np.flatnonzero(direction > _TOLERANCE)
-        leaving = limiting[((amounts[limiting] + _TOLERANCE) / direction[limiting]).argmin()]
-        pivot_row = inverse[leaving] / direction[leaving]
-        changed = np.flatnonzero(np.abs(direction) > _TOLERANCE)
-        inverse[changed] -= np.outer(direction[changed], pivot_row)
-        inverse[leaving], basis[leaving] = pivot_row, entering
-    counts = np.floor(inverse @ demand + 1e-6).astype(int).tolist()
-    return [(configuration, count) for configuration, count in zip(basis, counts) if count > 0]
+    for _ in range(_PRICINGS):
+        offers = _dearest_configurations(sizes, inverse.sum(axis=0), capacity)
+        if not _pivot_through(offers, basis, inverse, demand):
+            break
+    counts = np.floor(_times(inverse, demand) + 1e-2).astype(int).tolist()
+    return [(np.repeat(sizes, held).tolist(), n) for held, n in zip(basis, counts) if n > 0]
 
 
 def best_fit(opened: list[Bins], histogram: Mapping[int, int], capacity: int) -> list[Bins]:
@@ -121,6 +119,29 @@ def best_fit(opened: list[Bins], histogram: Mapping[int, int], capacity: int) ->
     return by_room
 
 
+def _pivot_through(
+    offers: np.ndarray, basis: np.ndarray, inverse: np.ndarray, demand: np.ndarray
+) -> int:
+    """Bring the offered configurations that save bins into the basis, and count them."""
+    for pivots in range(len(offers)):
+        worth = _times(offers, inverse.sum(axis=0))
+        if worth.max() <= 1 + _GOOD_ENOUGH:
+            return pivots
+        entering = offers[worth.argmax()]
+        direction, amounts = _times(inverse, entering), _times(inverse, demand).clip(_TOLERANCE**2)
+        limiting = np.flatnonzero(direction > _TOLERANCE * direction.max())
+        leaving = limiting[(amounts[limiting] / direction[limiting]).argmin()]
+        pivot_row = inverse[leaving] / direction[leaving]
+        inverse -= np.outer(direction, pivot_row)
+        inverse[leaving], basis[leaving] = pivot_row, entering
+    return len(offers)
+
+
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """A product on one thread. At this size, the threads of `@` only wait for each other."""
+    return np.einsum("ij,j", matrix, vector)
+
+
 def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the dearest configuration that has it, from one unbounded knapsack."""
     best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, int)
@@ -139,13 +160,20 @@ def _dearest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int
     return configurations
 
 
-def _substitute(bins: Bins, lengths: Counter) -> Iterator[Bins]:
-    """Move one item from `lengths` into each of the bins, as long as there are any."""
-    waiting = bins.count
-    for length, available in lengths.items():
-        if taken := min(waiting, available):
-            lengths[length] -= taken
-            waiting -= taken
-            yield bins.holding(length, 1, taken)
-    if waiting:
-        yield bins._replace(count=waiting)
+def _substitute(bins: Bins, reserved: int, large: list[int], waiting: Counter) -> Iterator[Bins]:
+    """Give each of the bins the longest large item that leaves `reserved` room, while any waits.
+
+    That is at least as long as one of the place's own group, so every item still finds a place, and
+    the room that rounding up left over is used.
+    """
+    unserved = bins.count
+    while unserved and (fitting := bisect_right(large, bins.free - reserved)):
+        length = large[fitting - 1]
+        taken = min(unserved, waiting[length])
+        waiting[length] -= taken
+        unserved -= taken
+        if not waiting[length]:
+            del large[fitting - 1]
+        yield bins.holding(length, 1, taken)
+    if unserved:
+        yield bins._replace(count=unserved)

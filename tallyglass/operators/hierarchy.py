@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.numbers import or_zero
 from tallyglass.operators.joins import split_by_group_size
+from tallyglass.operators.skew import join_salted
 from tallyglass.scratch import materialize
 
 MAX_NODES_IN_ROW = 512
@@ -52,7 +53,7 @@ def climb_by_joins(nodes: DataFrame, group: Sequence[str], combine: Combine) ->
         links = climbing.unionByName(finished).select(
             *group, F.col("node").alias("parent"), F.struct(*moved).alias("above")
         )
-        joined = climbing.join(links, [*group, "parent"], "left")
+        joined = join_salted(climbing, links, [*group, "parent"], "left", spread_by="node")
         step = materialize(joined.withColumns(moved).drop("above"))
         # The open node nearest to a top always arrives, so if none does, only loops are left.
         if step.where("arrived").isEmpty():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
 from tallyglass.functions.labels import label_set
-from tallyglass.scratch import materialize
+from tallyglass.scratch import materialize, shared_folder
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -62,8 +62,10 @@ def split_by_group_size(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most `limit` rows, and the others, or None if there are none.
 
-    The group columns must not be null. This runs a job to count the groups.
+    The group columns must not be null. This runs a job to count the groups. Only large ones need
+    the shared folder, but it is asked for always, so that a job does not first fail when one grows.
     """
+    shared_folder(rows.sparkSession)
     oversized = rows.groupBy(*group).count().where(F.col("count") > limit).select(*group)
     if oversized.isEmpty():
         return rows, None

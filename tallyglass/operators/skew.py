@@ -15,8 +15,6 @@ from tallyglass.functions.constants import constant
 MAX_SAMPLE_ROWS = 20_000
 SAMPLE_ROWS_PER_TASK = 16
 SAMPLE_ROWS_PER_SLICE = 3
-# So many rows of a few numbers make a hash table of about 100 MB.
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 def planning_sample(rows: DataFrame) -> DataFrame:
@@ -68,17 +66,3 @@ def join_salted(
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), slices))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a written table of a few fixed-width columns is small enough. This counts its rows."""
-    return table.count() <= MAX_BROADCAST_ROWS
-
-
-def join_narrow(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str
-) -> DataFrame:
-    """A join that leaves `rows` where they are if `table` `fits_broadcast`, and is salted if not."""
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    return join_salted(rows, table, on, how, spread_by=spread_by)

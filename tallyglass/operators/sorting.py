@@ -61,6 +61,15 @@ def sort_columns(order: Order) -> list[Column]:
     return [key.column() for key in order]
 
 
+def sorted_summary(totals: DataFrame, *order: Column | str) -> DataFrame:
+    """Totals by a handful of categories, in order.
+
+    One task adds up the partial totals and sorts them, which spares the sampling job and the
+    shuffle of a distributed sort.
+    """
+    return totals.coalesce(1).sortWithinPartitions(*order)
+
+
 def top_k(rows: DataFrame, order: Order, k: int, *, per: Sequence[str] = ()) -> DataFrame:
     """The first `k` rows, overall or of each group, with their `rank` from 1.
 
@@ -72,3 +81,12 @@ def top_k(rows: DataFrame, order: Order, k: int, *, per: Sequence[str] = ()) ->
         rows = rows.orderBy(*columns).limit(k)
     rank = F.row_number().over(Window.partitionBy(*per).orderBy(*columns))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def top_k_distinct(rows: DataFrame, order: Order, k: int, *, per: Sequence[str]) -> DataFrame:
+    """`top_k` where only copies of a row tie in the order, and count once.
+
+    Copies share a dense rank, so they can be dropped after the limit and need no shuffle before it.
+    """
+    rank = F.dense_rank().over(Window.partitionBy(*per).orderBy(*sort_columns(order)))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k).distinct()

@@ -23,6 +23,7 @@ from tallyglass.functions.constants import constant
 from tallyglass.functions.numbers import or_zero
 from tallyglass.operators import skew
 from tallyglass.operators.sorting import Order, asc, sort_columns
+from tallyglass.scratch import materialize
 
 _GROUP = "_group"
 _PLACE = "_place"
@@ -130,17 +131,21 @@ def over_order(
     *,
     per: Sequence[str] = (),
     spread_like: DataFrame | None = None,
+    compute_once: bool = False,
 ) -> DataFrame:
     """Add a column for each measure, taken in a unique `order` per group or over all rows.
 
     This runs one small job to draw the sample. Where `rows` is costly to compute, pass something
-    cheaper with about the same group and sort columns as `spread_like`.
+    cheaper with about the same group and sort columns as `spread_like`. If a group is hot, `rows`
+    is read twice; `compute_once` then writes it out first.
     """
     cuts = _choose_cuts(rows if spread_like is None else spread_like, per, order)
     if not cuts:
         frames = Frames(per, order)
         return rows.withColumns({n: m.finish(F.lit(None), frames) for n, m in measures.items()})
 
+    if compute_once:
+        rows = materialize(rows)
     hot_groups = sorted({cut["run"][_GROUP] for cut in cuts})
     is_hot = F.expr(f"{_GROUP} IN ({', '.join(map(str, hot_groups))})")
     grouped = rows.withColumn(_GROUP, _group_hash(per))

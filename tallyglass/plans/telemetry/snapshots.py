@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.operators.sorting import Order, top_k
+from tallyglass.operators.sorting import Order, top_k_distinct
 from tallyglass.operators.windows import over_order, position
 
 SNAPSHOT = ("instance", "snapshot_ts")
@@ -27,14 +27,16 @@ def sqlserver(stats: DataFrame) -> DataFrame:
 
 def top_per_snapshot(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first `k` distinct rows of each snapshot, with their `rank`."""
-    return top_k(rows.distinct(), order, k, per=SNAPSHOT)
+    return top_k_distinct(rows, order, k, per=SNAPSHOT)
 
 
 def rank_all(
     rows: DataFrame, key: Sequence[str], order: Order, *, per: Sequence[str] = SNAPSHOT
 ) -> DataFrame:
     """All distinct rows with their `rank` in the snapshot, which comes right after their `key`."""
-    ranked = over_order(rows.distinct(), {"rank": position()}, order, per=per, spread_like=rows)
+    ranked = over_order(
+        rows.distinct(), {"rank": position()}, order, per=per, spread_like=rows, compute_once=True
+    )
     leading = (*SNAPSHOT, *key)
     others = [name for name in rows.columns if name not in leading]
     return ranked.select(*leading, F.col("rank").cast("int"), *others)

@@ -13,7 +13,7 @@ from tallyglass.functions.numbers import (
 )
 from tallyglass.functions.text import contains_any, preview, utf16_slice
 from tallyglass.functions.times import HOUR, MINUTE, micros, micros_between, shifted
-from tallyglass.operators.sorting import asc, desc, top_k
+from tallyglass.operators.sorting import asc, desc, top_k_distinct
 from tallyglass.operators.windows import over_order, position, previous
 from tallyglass.plans.telemetry.snapshots import (
     SNAPSHOT,
@@ -70,9 +70,9 @@ def slowest_by_total(
     overall = F.col("scope") == "all"
     ran_lately = F.col("last_execution_time") > shifted("snapshot_ts", -HOUR)
     scopes = F.when(ran_lately, F.lit(["all", "last_hour"])).otherwise(F.lit(["all"]))
-    candidates = _timed_statements(statements).distinct().withColumn("scope", F.explode(scopes))
+    candidates = _timed_statements(statements).withColumn("scope", F.explode(scopes))
     order = [desc("total_elapsed_time"), asc("query_id")]
-    ranked = top_k(candidates, order, max(k, recent_k), per=[*SNAPSHOT, "scope"])
+    ranked = top_k_distinct(candidates, order, max(k, recent_k), per=[*SNAPSHOT, "scope"])
     text = F.when(overall, F.col("query_text")).otherwise(preview("query_text", 100))
     return ranked.where(F.col("rank") <= F.when(overall, k).otherwise(recent_k)).select(
         *SNAPSHOT,

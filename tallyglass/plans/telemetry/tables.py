@@ -62,6 +62,7 @@ def cache_hit(tables: DataFrame) -> DataFrame:
         [desc("heap_blks_read"), *_BY_TABLE],
         per=SNAPSHOT,
         spread_like=counters,
+        compute_once=True,
     )
     server_blocks = F.col("server_hits") + F.col("server_reads")
     return measured.where(was_read).select(

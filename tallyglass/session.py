@@ -34,12 +34,19 @@ def build_session(
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of a session for the length of a block."""
-    earlier = {name: spark.conf.get(name) for name in settings}
+    """Change settings of a session for the length of a block.
+
+    Only what the block itself changed is put back, so threads may ask for the same at once.
+    """
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    changed = [name for name in settings if earlier[name] != settings[name]]
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in changed:
+            spark.conf.set(name, settings[name])
         yield
     finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
+        for name in changed:
+            if earlier[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, earlier[name])

@@ -13,10 +13,10 @@ from tallyglass.plans.orders.order_book import OrderBook
 from tallyglass.sources.tables import read_tables
 
 
-def customer_orders(spark: SparkSession, source: str) -> DataFrame:
-    """Every customer's orders, newest first, with line counts and values."""
+def customer_orders(spark: SparkSession, source: str, **options) -> DataFrame:
+    """The orders of every customer, or of `customer_ids`, newest first, with their line totals."""
     book = OrderBook(spark, source)
-    return sales.customer_orders(book.orders(), book.items())
+    return sales.customer_orders(book.orders(), book.items(), **options)
 
 
 def customer_running_value(spark: SparkSession, source: str, **options) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reports on orders and their lines. A line's value is its price times its quantity."""
 
-import math
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +9,10 @@ from pyspark.sql.types import TimestampType
 
 from tallyglass.functions.numbers import or_zero
 from tallyglass.functions.times import DAY, instant, wall_time
-from tallyglass.operators.mutations import absent_from
+from tallyglass.operators.joins import named_by
+from tallyglass.operators.skew import planning_sample
 from tallyglass.operators.sorting import asc, desc, top_k
 from tallyglass.operators.windows import over_order, position, running_sum
-from tallyglass.scratch import materialize
 
 _LINE_ORDER = tuple(
     asc(name, nulls_first=True)
@@ -20,8 +20,16 @@ _LINE_ORDER = tuple(
 )
 
 
-def customer_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Every order with its line count and value, ranked newest first within its customer."""
+def customer_orders(
+    orders: DataFrame, items: DataFrame, *, customer_ids: Collection[int] | None = None
+) -> DataFrame:
+    """Every order with its line count and value, ranked newest first within its customer.
+
+    With `customer_ids`, only those customers' orders and lines are read.
+    """
+    if customer_ids is not None:
+        orders = orders.where(F.col("customer_id").isin(*customer_ids))
+        items = named_by(items, orders, "order_id")
     valued = orders.join(_order_totals(items), "order_id", "left")
     newest_first = [desc("created_at"), desc("order_id")]
     return over_order(
@@ -51,25 +59,32 @@ def running_value(
 
     Only orders above the amount, if one is given, and lines of known products count. Prices and
     quantities are rounded to cents first, so the running sums are exact.
-
-    Most customers' lines are never sorted. One aggregation gives each customer a ceiling. The `k`
-    with the highest ceilings set the bar, and of the others only those that could reach it follow.
     """
     if amount_above is not None:
         orders = orders.where(F.col("amount") > amount_above)
+    price, quantity = (F.col(name).try_cast("decimal(18,2)") for name in ("price", "quantity"))
+    lines = (
+        items.withColumn("value", price * quantity)
+        .join(products, "product_id")
+        .join(orders, "order_id")
+        .select("customer_id", "amount", "stock", *(key.name for key in _LINE_ORDER))
+    )
+    # A sample of lines, not of orders, also finds the customer whose lines are all in one order.
+    some_lines = F.broadcast(planning_sample(items)).withColumn("value", price * quantity)
+    running = over_order(
+        lines,
+        {"running_total": running_sum("value")},
+        _LINE_ORDER,
+        per=["customer_id"],
+        spread_like=orders.join(some_lines, "order_id"),
+        compute_once=True,
+    )
     by_time = [desc("created_at")] if newest_wins_ties else []
     order = [desc("running_total"), *by_time, asc("order_id"), asc("product_id")]
-    ceilings = materialize(_ceilings(orders, items))
-    leaders = top_k(ceilings, [desc("ceiling"), asc("customer")], k)
-    best = materialize(top_k(_running_totals(leaders, orders, items, products), order, k))
-
-    last = best.where(F.col("rank") == k).select(F.col("running_total").cast("double")).first()
-    bar = -math.inf if last is None or last[0] is None else last[0]
-    rivals = absent_from(ceilings.where(F.col("ceiling") >= bar), leaders, ["customer"])
-    if not rivals.isEmpty():
-        contenders = best.drop("rank").unionByName(_running_totals(rivals, orders, items, products))
-        best = top_k(contenders, order, k)
-    return best.select("rank", *best.drop("rank", "created_at").columns)
+    total = F.col("running_total").cast("decimal(38,4)")
+    return top_k(running, order, k).select(
+        "rank", "order_id", "customer_id", "amount", "product_id", "stock", total
+    )
 
 
 def scan_totals(
@@ -103,43 +118,6 @@ def revenue_by_status(
     )
 
 
-def _ceilings(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """For each `customer`, a `ceiling` on their running value that allows for all rounding."""
-    most = (F.abs("price").cast("double") + 0.006) * (F.abs("quantity").cast("double") + 0.006)
-    return (
-        items.groupBy("order_id")
-        .agg(F.sum(most).alias("ceiling"))
-        .join(orders, "order_id")
-        .groupBy(F.col("customer_id").alias("customer"))
-        .agg((F.sum("ceiling") * 1.001).alias("ceiling"))
-    )
-
-
-def _running_totals(
-    chosen: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame
-) -> DataFrame:
-    """The lines of the chosen customers, each with the customer's running value.
-
-    Both joins are written out, so that Spark sees how small they are and shuffles no large table.
-    """
-    theirs = orders.join(chosen, F.col("customer_id").eqNullSafe(F.col("customer")), "semi")
-    price, quantity = (F.col(name).try_cast("decimal(18,2)") for name in ("price", "quantity"))
-    lines = materialize(
-        items.join(materialize(theirs), "order_id").withColumn("value", price * quantity)
-    )
-    running = over_order(
-        lines.join(products, "product_id"),
-        {"running_total": running_sum("value")},
-        _LINE_ORDER,
-        per=["customer_id"],
-        spread_like=lines,
-    )
-    total = F.col("running_total").cast("decimal(38,4)")
-    return running.select(
-        "order_id", "customer_id", "amount", "created_at", "product_id", "stock", total
-    )
-
-
 def _order_totals(items: DataFrame) -> DataFrame:
     """Lines rolled up to their order, so that joins to orders are one to one."""
     return items.groupBy("order_id").agg(

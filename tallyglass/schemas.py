@@ -147,6 +147,10 @@ _ORDERS = {
     "part": Table("p_partkey bigint, p_size int"),
 }
 
+_METRIC_POINTS = Table(
+    "instance string, metric string, labels map<string,string>, ts timestamp, value double"
+)
+
 _TELEMETRY = {
     "query_samples": Table(
         """sample_id bigint, instance string, ts timestamp, sql_text string, duration_ms bigint,
@@ -157,9 +161,8 @@ _TELEMETRY = {
         """span_id string, trace_id string, parent_span_id string, service string,
         resource string, start_ts timestamp, duration_ms bigint, tags map<string,string>"""
     ),
-    "metric_samples": Table(
-        "instance string, metric string, labels map<string,string>, ts timestamp, value double"
-    ),
+    "metric_samples": _METRIC_POINTS,
+    "metric_details": _METRIC_POINTS,
     "statement_stats": Table(
         """instance string, snapshot_ts timestamp, query_id bigint, engine string,
         database_id int, query_text string, execution_count bigint, total_exec_time double,

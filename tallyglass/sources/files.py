@@ -27,9 +27,13 @@ class Files:
         in_name_order = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
         return in_name_order[-1].getPath().getName() if in_name_order else None
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def qualified(self, path: str) -> str:
         """The path with its scheme, from the root."""
-        return self._system.makeQualified(self._path(path)).toString()
+        return self._system.makeQualified(self._path(str(path))).toString()
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""

@@ -43,4 +43,5 @@ LAYOUTS = {
         "status", "|".join(PROPOSAL_STATUSES), ("created_at", "proposal_id")
     ),
     "metric_samples": Layout("metric", r"[A-Za-z]\w{0,200}", ("ts", "instance")),
+    "counter_points": Layout("bucket", r"-?\d+", ("instance", "metric", "ts")),
 }

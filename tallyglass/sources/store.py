@@ -19,13 +19,14 @@ from copy import deepcopy
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyglass.functions.constants import no_rows_like
 from tallyglass.operators.joins import same_key
-from tallyglass.operators.mutations import absent_from
+from tallyglass.operators.mutations import absent_from, last_id
+from tallyglass.schemas import TABLES
 from tallyglass.scratch import scratch_folder
 from tallyglass.sources.files import Files
 from tallyglass.sources.layouts import FOLDER, LAYOUTS
@@ -34,13 +35,16 @@ _PART = "part"
 _VERSIONS = "_versions"
 _CONCURRENT_WRITES = 8
 _PARTS_PER_MERGE = 16
+# Up to Spark's default limit for broadcasts, upserts cost readers no shuffle.
+_SMALL_UPSERT_BYTES = 10 * 2**20
 
 
 class Store:
     """The tables under `root`, as of `version` or the latest. No root means a new scratch folder.
 
     `opening` holds the rows that tables start from. They are read in place until the first change
-    to the table copies them in, and are ignored after that.
+    to the table copies them in, and are ignored after that. `origin` names the exports they are
+    from.
     """
 
     def __init__(
@@ -49,6 +53,7 @@ class Store:
         root: str | None = None,
         *,
         opening: Mapping[str, DataFrame] | None = None,
+        origin: str | None = None,
         version: int | None = None,
     ):
         self.spark = spark
@@ -59,6 +64,9 @@ class Store:
         self._manifest = {"tables": {}, "marks": {}}
         if self.version:
             self._manifest = json.loads(self._files.read_text(self._manifest_path(self.version)))
+        self.origin = Files(spark, origin).qualified(origin) if origin else self._manifest.get(
+            "origin"
+        )
 
     @property
     def tables(self) -> list[str]:
@@ -90,7 +98,7 @@ class Store:
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """Run the writes of a `with` block side by side, and publish them if all succeed."""
-        manifest = deepcopy(self._manifest)
+        manifest = deepcopy(self._manifest) | {"origin": self.origin}
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
             change = Change(self, manifest, pool)
             yield change
@@ -109,6 +117,15 @@ class Store:
         with self.change() as change:
             change.merge_parts(name, last)
 
+    def fold_large_upserts(self, *, above: int = _SMALL_UPSERT_BYTES) -> None:
+        """Compact the tables whose upserts take more bytes than readers would broadcast."""
+        for name, table in self._manifest["tables"].items():
+            upserts = (
+                _part_path(self, name, part) for part in table["parts"] if part["supersedes"]
+            )
+            if sum(map(self._files.size, upserts)) > above:
+                self.compact(name)
+
     def merge_small_parts(self, *, at: int = _PARTS_PER_MERGE) -> None:
         """Compact each table's latest parts once `at` of them hold equally many writes.
 
@@ -179,6 +196,24 @@ class Change:
             writes=sum(part["writes"] for part in merged),
         )
 
+    def last_id(self, name: str) -> Column:
+        """The greatest key of a table that this change has not written to yet, or 0.
+
+        What is found is published with the parts, so each part is searched only once.
+        """
+        key = TABLES[name].key
+        if name not in self._manifest["tables"]:
+            return last_id(self.store.opening[name], key) if name in self.store.opening else F.lit(
+                0
+            )
+        table = self._manifest["tables"][name]
+        if unread := [part for part in table["parts"] if "last_id" not in part]:
+            rows = _scan(self.store, name, StructType.fromJson(table["schema"]), unread)
+            (found,) = rows.agg(F.max(key)).first()
+            for part in unread:
+                part["last_id"] = found
+        return F.lit(max({part["last_id"] for part in table["parts"]} - {None}, default=0))
+
     def drop(self, *names: str) -> None:
         """Leave tables out of the new version, if they exist. Their files stay."""
         for name in names:

@@ -14,17 +14,29 @@ from tallyglass.sources.store import Store
 def read_tables(
     spark: SparkSession, source: str, *names: str, checked: bool = False
 ) -> list[DataFrame]:
-    """The named tables of a source. If `checked`, an export that breaks its schema is an error."""
+    """The named tables of a source. If `checked`, an export that breaks its schema is an error.
+
+    A table that a store does not hold is read from the exports that the store was filled from.
+    """
     store = Store(spark, source)
-    if store.version:
-        return [store.read(name) for name in names]
+    exports = store.origin if store.version else source
     read_export = read_checked if checked else read_table
-    return [read_export(spark, source, name) for name in names]
+    return [
+        read_export(spark, exports, name) if exports and name not in store.tables else store.read(
+            name
+        )
+        for name in names
+    ]
+
+
+def is_exported(spark: SparkSession, source: str, name: str) -> bool:
+    """Whether a folder has an export of the table."""
+    return Files(spark, source).exists(export_path(source, name))
 
 
 def store_over_exports(spark: SparkSession, source: str, target: str | None, *names: str) -> Store:
     """The store at `target`, where the named tables that it lacks start from those of `source`."""
-    store = Store(spark, target)
+    store = Store(spark, target, origin=Store(spark, source).origin or source)
     missing = [name for name in names if name not in store.tables]
     store.opening.update(zip(missing, read_tables(spark, source, *missing, checked=True)))
     return store
@@ -34,8 +46,7 @@ def run_sql(
     spark: SparkSession, source: str, statement: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
     """Run Spark SQL with a view for each table of the source, binding each `:name` in it."""
-    files = Files(spark, source)
-    exported = [name for name in TABLES if files.exists(export_path(source, name))]
+    exported = [name for name in TABLES if is_exported(spark, source, name)]
     names = Store(spark, source).tables or exported
     for name, table in zip(names, read_tables(spark, source, *names)):
         table.createOrReplaceTempView(name)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyglass import scratch
+from tallyglass.catalog import JOBS
 from tallyglass.sources.exports import SchemaMismatch, read_checked, read_table
 from tallyglass.sources.store import Store
 from tallyglass.sources.tables import read_tables
@@ -91,6 +92,28 @@ def test_merging_parts_never_changes_the_rows(spark, target, rows):
     assert (parts(), contents(store)) == (1, expected)
 
 
+def test_only_large_upserts_are_folded_in(spark, target, rows):
+    store = Store(spark, target, opening={"t": rows((1, "a"), (2, "b"))})
+    with store.change() as change:
+        change.upsert("t", rows((2, "c")), ["key"])
+    store.fold_large_upserts()
+    assert store.version == 1
+    store.fold_large_upserts(above=10)
+    assert store.single_folder("t") and contents(store) == {1: "a", 2: "c"}
+
+
+def test_a_part_is_searched_for_its_last_id_only_once(spark, target):
+    store, found = Store(spark, target), []
+    for log_id in (-7, 5, 3, 9):
+        with store.change() as change:
+            found += values(spark.range(1).select(change.last_id("audit_log").alias("last")))
+            # The parts so far are corrupted on purpose, so reading them again would fail.
+            for file in Path(target).glob("audit_log/*/*.parquet"):
+                file.write_bytes(b"unreadable")
+            change.append("audit_log", frame(spark, "audit_log", [(log_id,)]))
+    assert found == [(0,), (-7,), (5,), (5,)]
+
+
 def test_a_layout_keeps_values_that_cannot_name_a_folder(spark, awkward, target):
     proposals = read_table(spark, awkward, "credit_proposals")
     Store(spark, target).publish("credit_proposals", proposals)
@@ -112,8 +135,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark, rows):
     assert values(written) == [(1, "a")]
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+@pytest.mark.parametrize(
+    "name", ["blocking_chains", "head_blockers", "deadlock_cycles", "service_call_paths"]
+)
+def test_a_cluster_must_name_its_shared_folder_even_for_small_input(
+    spark, tmp_path, monkeypatch, name
+):
+    source = export(tmp_path, session_stats=[], trace_spans=[])
     monkeypatch.setattr(spark.conf, "get", {"spark.master": "yarn"}.get)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch.scratch_folder(spark, "rows")
+        JOBS[name](spark, source)

@@ -2,10 +2,11 @@
 
 Long chains are the usual reason for many iterations. So runs of nodes with a single edge are first
 bridged by doubling, and only the forks between them are walked one step at a time. Every loop ends
-when nothing changes, and writes its state to shared storage as it goes.
+when nothing changes, and writes to shared storage as it goes; a walk writes only its frontier.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import count
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,14 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.numbers import or_zero
 from tallyglass.operators.hierarchy import climb_by_joins
+from tallyglass.operators.joins import union_all
+from tallyglass.operators.skew import join_salted
 from tallyglass.scratch import materialize
 
 Group = Sequence[str]
 
+_FRONTIERS_PER_MERGE = 8
+
 
 def with_piece(edges: DataFrame, group: Group) -> DataFrame:
     """Each edge with the connected `piece` that it lies in, which is named after one of its nodes.
@@ -28,9 +33,9 @@ def with_piece(edges: DataFrame, group: Group) -> DataFrame:
 
     def offers(state: DataFrame) -> DataFrame:
         jumps = _edges_to_labels(state, group)
+        at_targets = state.withColumnRenamed("node", "target")
         return (
-            both.unionByName(jumps)
-            .join(state.withColumnRenamed("node", "target"), [*group, "target"])
+            join_salted(both.unionByName(jumps), at_targets, [*group, "target"], spread_by="source")
             .join(jumps.withColumnRenamed("target", "label"), [*group, "source"])
             .select(*group, F.explode(F.array("source", "label")).alias("node"), "best")
         )
@@ -43,22 +48,25 @@ def with_piece(edges: DataFrame, group: Group) -> DataFrame:
 def nearest_sinks(edges: DataFrame, group: Group) -> DataFrame:
     """See `graphs.nearest_sinks`. The edges must be distinct."""
     runs, bridges = _bridge_runs(edges, group)
-    sinks = _ends(edges, group, "target").join(
-        _ends(edges, group, "source"), [*group, "node"], "anti"
-    )
 
     def route(distance: Column, sink: Column) -> Column:
         return F.struct(distance.cast("bigint").alias("distance"), sink.alias("sink")).alias("best")
 
-    def offers(state: DataFrame) -> DataFrame:
-        improved = state.where("improved").withColumnRenamed("node", "target")
-        return bridges.join(improved, [*group, "target"]).select(
+    def shortest(routes: DataFrame) -> DataFrame:
+        return routes.groupBy(*group, "node").agg(F.min("best").alias("best"))
+
+    def step(frontier: DataFrame, known: DataFrame) -> DataFrame:
+        offers = _edges_into(frontier, bridges, group).select(
             *group,
             F.col("source").alias("node"),
             route(F.col("best.distance") + F.col("hops"), F.col("best.sink")),
         )
+        same_node = [F.col(f"offer.{name}") == F.col(f"known.{name}") for name in (*group, "node")]
+        no_better = [*same_node, F.col("known.best") <= F.col("offer.best")]
+        return shortest(offers).alias("offer").join(known.alias("known"), no_better, "anti")
 
-    routes = _minimize(sinks.select(*group, "node", route(F.lit(0), F.col("node"))), group, offers)
+    start = _sinks(edges, group).select(*group, "node", route(F.lit(0), F.col("node")))
+    routes = shortest(_walk(start, step))
     return (
         edges.groupBy(*group, F.col("source").alias("node"))
         .agg(F.count("*").alias("degree"))
@@ -75,6 +83,15 @@ def nearest_sinks(edges: DataFrame, group: Group) -> DataFrame:
     )
 
 
+def sinks(edges: DataFrame, group: Group) -> DataFrame:
+    """See `graphs.sinks`. The edges must be distinct."""
+    found = materialize(_sinks(edges, group).withColumn("component", F.col("node")))
+    reaching = _count_upstream(edges, found.drop("degree"), group)
+    return found.join(reaching, [*group, "component"]).select(
+        *group, "node", "degree", (F.col("reaching") - 1).alias("upstream")
+    )
+
+
 def cyclic_components(edges: DataFrame, group: Group) -> DataFrame:
     """See `graphs.cyclic_components`. The edges must be distinct."""
     members = _members_of_cycles(edges, group)
@@ -165,12 +182,12 @@ def _count_upstream(edges: DataFrame, members: DataFrame, group: Group) -> DataF
     components = _ends(members, group, "component")
     runs, bridges = _bridge_runs(merged, group, keep=components)
 
-    reached = frontier = materialize(components.withColumn("component", F.col("node")))
-    while not frontier.isEmpty():
-        behind = bridges.join(frontier.withColumnRenamed("node", "target"), [*group, "target"])
+    def step(frontier: DataFrame, known: DataFrame) -> DataFrame:
+        behind = _edges_into(frontier, bridges, group)
         behind = behind.select(*group, F.col("source").alias("node"), "component").distinct()
-        frontier = materialize(behind.join(reached, behind.columns, "anti"))
-        reached = materialize(reached.unionByName(frontier))
+        return behind.join(known, behind.columns, "anti")
+
+    reached = _walk(components.withColumn("component", F.col("node")), step)
 
     # A reached node also stands for the runs that end in it and for its fellow members.
     fellows = members.where(F.col("node") != F.col("component")).select(*group, "component")
@@ -222,6 +239,23 @@ def _runs(passing: DataFrame, group: Group) -> DataFrame:
     return materialize(climbed.withColumnsRenamed({"parent": "exit", "value": "hops"}))
 
 
+def _walk(start: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """All frontiers from `start` on, where `step` gives the next from the last and all so far.
+
+    Equally old frontiers are merged, so the plan and each row's rewrites stay logarithmic.
+    """
+    frontier, parts = materialize(start), []
+    for steps in count(1):
+        parts.append(frontier)
+        if frontier.isEmpty():
+            return union_all(parts)
+        merged = _FRONTIERS_PER_MERGE
+        while steps % merged == 0:
+            parts[-_FRONTIERS_PER_MERGE:] = [materialize(union_all(parts[-_FRONTIERS_PER_MERGE:]))]
+            merged *= _FRONTIERS_PER_MERGE
+        frontier = materialize(step(frontier, union_all(parts)))
+
+
 def _minimize(
     start: DataFrame, group: Group, offers: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -239,6 +273,15 @@ def _minimize(
     return state.drop("improved")
 
 
+def _sinks(edges: DataFrame, group: Group) -> DataFrame:
+    targets = edges.groupBy(*group, F.col("target").alias("node")).agg(F.count("*").alias("degree"))
+    return targets.join(_ends(edges, group, "source"), [*group, "node"], "anti")
+
+
+def _edges_into(nodes: DataFrame, edges: DataFrame, group: Group) -> DataFrame:
+    return edges.join(nodes.withColumnRenamed("node", "target"), [*group, "target"])
+
+
 def _ends(rows: DataFrame, group: Group, column: str) -> DataFrame:
     return rows.select(*group, F.col(column).alias("node")).distinct()
 

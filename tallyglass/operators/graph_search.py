@@ -1,7 +1,7 @@
 """Searches that a task runs on one directed graph whose size has been checked."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 Edges = Iterable[tuple[int, int]]
 Neighbours = dict[int, list[int]]
@@ -23,18 +23,32 @@ def nearest_sinks(edges: Edges) -> list[tuple[int, int, int | None, int | None]]
 
 
 def cyclic_components(edges: Edges) -> list[tuple[list[int], int]]:
-    """(members, number of other nodes that reach them) for each strongly connected component.
+    """(members, number of other nodes that reach them) for each component of several nodes."""
+    return [(sorted(members), n) for members, n in _condense(*_neighbours(edges)) if members[1:]]
 
-    This is Kosaraju's algorithm. Components of one node are left out.
-    """
+
+def sinks(edges: Edges) -> list[tuple[int, int, int]]:
+    """(node, in-degree, number of nodes that reach it) for each node without edges of its own."""
     ahead, behind = _neighbours(edges)
-    assigned: set[int] = set()
-    found = []
+    components = _condense(ahead, behind)
+    return [(node, len(behind[node]), n) for (node, *_), n in components if node not in ahead]
+
+
+def _condense(ahead: Neighbours, behind: Neighbours) -> Iterator[tuple[list[int], int]]:
+    """Each strongly connected component, and the number of other nodes that reach it.
+
+    Kosaraju's algorithm finds them in topological order, so each passes a bitset of those nodes on.
+    """
+    assigned, arriving = set(), defaultdict(int)
     for node in reversed(_finishing_order(ahead)):
-        members = [] if node in assigned else _reach(behind, node, assigned)
-        if len(members) > 1:
-            found.append((sorted(members), len(_reach(behind, node, set())) - len(members)))
-    return found
+        if node not in assigned:
+            members, reaching = _reach(behind, node, assigned), 0
+            for member in members:
+                reaching |= arriving.pop(member, 0)
+            yield members, reaching.bit_count()
+            reaching |= (2 ** len(members) - 1) << (len(assigned) - len(members))
+            for target in {t for member in members for t in ahead.get(member, ())} - assigned:
+                arriving[target] |= reaching
 
 
 def _neighbours(edges: Edges) -> tuple[Neighbours, Neighbours]:

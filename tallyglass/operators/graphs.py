@@ -23,6 +23,7 @@ MAX_EDGES_IN_TASK = 50_000
 _NEAREST_SINK = pa.struct(
     {"node": pa.int64(), "degree": pa.int64(), "sink": pa.int64(), "distance": pa.int64()}
 )
+_SINK = pa.struct({"node": pa.int64(), "degree": pa.int64(), "upstream": pa.int64()})
 _COMPONENT = pa.struct({"members": pa.list_(pa.int64()), "upstream": pa.int64()})
 
 # The searches travel with the task, so executors do not need this package installed.
@@ -42,6 +43,13 @@ def nearest_sinks(
     return found if large is None else found.unionByName(graph_joins.nearest_sinks(large, group))
 
 
+def sinks(edges: DataFrame, group: Sequence[str], *, in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
+    """Each sink as `node`, with its in-`degree` and the number of nodes `upstream` of it."""
+    small, large = _split_into_pieces(edges, group, in_task)
+    found = _search_in_tasks(small, group, graph_search.sinks, _SINK)
+    return found if large is None else found.unionByName(graph_joins.sinks(large, group))
+
+
 def cyclic_components(
     edges: DataFrame, group: Sequence[str], *, in_task: int = MAX_EDGES_IN_TASK
 ) -> DataFrame:

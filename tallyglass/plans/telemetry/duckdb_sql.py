@@ -222,21 +222,25 @@ FROM waiters LEFT JOIN walks USING ({SNAPSHOT}, session_id)
 QUALIFY row_number() OVER (PARTITION BY {SNAPSHOT}, session_id ORDER BY depth, root) = 1
 """
 
-HEAD_BLOCKERS = f"""
-SELECT heads.*, login_name, program_name, status, query_text
-FROM (SELECT {SNAPSHOT}, root_session_id AS session_id, count(*) AS sessions_blocked,
-             max(depth) AS longest_chain
-      FROM ({BLOCKING_CHAINS}) WHERE root_session_id IS NOT NULL GROUP BY ALL) heads
-LEFT JOIN {_rows("session_stats")} USING ({SNAPSHOT}, session_id)
-"""
-
-DEADLOCK_CYCLES = f"""
+_WITH_REACH = f"""
 WITH RECURSIVE edges AS ({_WAIT_EDGES}),
 reach({SNAPSHOT}, origin, reached) AS (
     FROM edges
     UNION
     SELECT {SNAPSHOT}, origin, blocker FROM reach JOIN edges USING ({SNAPSHOT})
-    WHERE session_id = reached),
+    WHERE session_id = reached)"""
+
+HEAD_BLOCKERS = f"""{_WITH_REACH},
+heads AS (
+    SELECT {SNAPSHOT}, blocker AS session_id, count(*) AS direct_waiters FROM edges GROUP BY ALL),
+held AS (
+    SELECT {SNAPSHOT}, reached AS session_id, count(*) AS sessions_blocked FROM reach GROUP BY ALL)
+SELECT heads.*, sessions_blocked, login_name, program_name, status, query_text
+FROM heads ANTI JOIN edges USING ({SNAPSHOT}, session_id) JOIN held USING ({SNAPSHOT}, session_id)
+LEFT JOIN {_rows("session_stats")} USING ({SNAPSHOT}, session_id)
+"""
+
+DEADLOCK_CYCLES = f"""{_WITH_REACH},
 deadlocks AS (
     SELECT {SNAPSHOT}, origin AS first_session_id, list(reached ORDER BY reached) AS members
     FROM (FROM reach INTERSECT SELECT {SNAPSHOT}, reached, origin FROM reach)
@@ -394,8 +398,8 @@ WHERE s.avg_user_impact > 0 QUALIFY rank <= 10
 """
 
 _LATEST_TABLES = f"""(
-    FROM {_MS_TABLES}
-    QUALIFY snapshot_ts = max(snapshot_ts) OVER (PARTITION BY instance, {_TABLE}))"""
+    FROM {_MS_TABLES} t
+    WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM table_stats WHERE instance = t.instance))"""
 
 INDEX_RECOMMENDATIONS = f"""
 WITH defined AS (
@@ -404,14 +408,14 @@ WITH defined AS (
                                    nullif(inequality_columns, '')), '') || ')'
                || coalesce(' INCLUDE (' || nullif(included_columns, '') || ')', '') AS definition
     FROM {_entries(_LATEST_TABLES, "missing_indexes", _NAMED_TABLE)})
-SELECT schema_name, table_name,
+SELECT {_IN_DATABASE}, coalesce(name, 'unknown') AS db_name, schema_name, table_name,
        'CREATE NONCLUSTERED INDEX [IX_' || quoted || '_' || left(md5(definition), 8) || '] ON ['
            || replace(schema_name, ']', ']]') || '].[' || quoted || '] ' || definition AS statement,
-       count(DISTINCT instance) AS servers,
        sum(avg_total_user_cost * avg_user_impact * (user_seeks::HUGEINT + user_scans))
            AS improvement,
        max(avg_user_impact) AS max_impact_pct
-FROM defined WHERE statement IS NOT NULL GROUP BY ALL
+FROM defined LEFT JOIN {_DATABASES} USING ({_IN_DATABASE})
+WHERE statement IS NOT NULL GROUP BY ALL
 """
 
 POSTGRES_DIAGNOSTICS_RUN = _row_counts(

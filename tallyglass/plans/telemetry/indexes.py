@@ -107,30 +107,27 @@ def missing_index_impact(tables: DataFrame, servers: DataFrame, *, k: int = 10)
     )
 
 
-def recommendations(tables: DataFrame) -> DataFrame:
-    """One CREATE INDEX statement for each index that any server of the fleet still asks for.
+def recommendations(tables: DataFrame, servers: DataFrame) -> DataFrame:
+    """A CREATE INDEX statement for each index still asked for, with where to run it.
 
-    Suggestions are cumulative, so only each table's latest snapshot counts. Servers that share a
-    schema ask for the same index, and their gains add up.
+    Suggestions are cumulative, so only each server's newest snapshot counts. A table that has left
+    it gets no advice. Suggestions for the same index are one row, and their gains add up.
     """
-    table = F.struct("snapshot_ts", "engine", "schema_name", "table_name", "missing_indexes")
-    latest = (
-        sqlserver(tables)
-        .groupBy("instance", *TABLE)
-        .agg(F.max_by(table, "snapshot_ts").alias("latest"))
-        .select("instance", *TABLE, "latest.*")
-    )
-    return (
-        suggestions(latest)
+    newest = tables.groupBy("instance").agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    asked = (
+        suggestions(tables.join(newest, list(SNAPSHOT), "semi"))
+        .distinct()
         .withColumn("statement", _create_index())
         .where(F.isnotnull("statement"))
-        .groupBy("schema_name", "table_name", "statement")
+        .groupBy(*SNAPSHOT, "database_id", "schema_name", "table_name", "statement")
         .agg(
-            F.count_distinct("instance").alias("servers"),
             F.sum(expected_gain()).alias("improvement"),
             F.max("avg_user_impact").alias("max_impact_pct"),
         )
     )
+    database = [*SNAPSHOT, "database_id"]
+    named = with_database_name(asked, servers, default="unknown")
+    return named.select(*database, "db_name", *asked.drop(*database).columns)
 
 
 def suggestions(tables: DataFrame) -> DataFrame:

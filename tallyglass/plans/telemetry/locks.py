@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.text import preview
-from tallyglass.operators.graphs import MAX_EDGES_IN_TASK, cyclic_components, nearest_sinks
+from tallyglass.operators.graphs import MAX_EDGES_IN_TASK, cyclic_components, nearest_sinks, sinks
 from tallyglass.plans.telemetry.sessions import blockers
 from tallyglass.plans.telemetry.snapshots import SNAPSHOT, postgres, sqlserver
+from tallyglass.scratch import materialize
 
 
 def lock_waiters(sessions: DataFrame) -> DataFrame:
@@ -88,20 +89,16 @@ def blocking_chains(sessions: DataFrame, *, in_task: int = MAX_EDGES_IN_TASK) ->
 
 
 def head_blockers(sessions: DataFrame, *, in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
-    """Each session at the head of a chain: who it is, and how many sessions it holds up.
+    """Each blocker that waits on nobody: who it is, and how many sessions it holds up.
 
-    This is the session to look at, or to end, in a blocking incident. A waiter counts for its
-    nearest head only. A head that has no row in the snapshot is listed with nulls.
+    These are the sessions to look at, or to end, in a blocking incident. A waiter counts for every
+    head that it waits on, directly or through others. A head with no row of its own has nulls.
     """
-    held_up = (
-        blocking_chains(sessions, in_task=in_task)
-        .where(F.isnotnull("root_session_id"))
-        .groupBy(*SNAPSHOT, F.col("root_session_id").alias("session_id"))
-        .agg(F.count("*").alias("sessions_blocked"), F.max("depth").alias("longest_chain"))
-    )
     key = [*SNAPSHOT, "session_id"]
+    found = sinks(wait_edges(sessions), SNAPSHOT, in_task=in_task)
+    heads = materialize(found.toDF(*key, "direct_waiters", "sessions_blocked"))
     who = sessions.select(*key, "login_name", "program_name", "status", "query_text")
-    return held_up.join(who.distinct(), key, "left")
+    return heads.join(who.join(heads, key, "semi").distinct(), key, "left")
 
 
 def deadlock_cycles(sessions: DataFrame, *, in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:

@@ -6,7 +6,16 @@ function that builds the report, which documents them.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyglass.plans.telemetry import indexes, locks, servers, sessions, statements, tables, waits
+from tallyglass.plans.telemetry import (
+    diagnosis,
+    indexes,
+    locks,
+    servers,
+    sessions,
+    statements,
+    tables,
+    waits,
+)
 from tallyglass.sources.tables import read_tables
 
 STATEMENTS = "statement_stats"
@@ -181,5 +190,10 @@ def missing_index_impact(spark: SparkSession, source: str, **options) -> DataFra
 
 
 def index_recommendations(spark: SparkSession, source: str) -> DataFrame:
-    """The indexes that the fleet currently asks for, as statements that are ready to run."""
-    return indexes.recommendations(*read_tables(spark, source, TABLES))
+    """The indexes that each server currently asks for, as statements to run in a named database."""
+    return indexes.recommendations(*read_tables(spark, source, TABLES, SERVERS))
+
+
+def slow_query_diagnosis(spark: SparkSession, source: str) -> DataFrame:
+    """Every SQL Server statement, slowest first, with the tables it scans and an index for each."""
+    return diagnosis.diagnose(*read_tables(spark, source, STATEMENTS, SERVERS, TABLES))

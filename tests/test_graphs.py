@@ -1,11 +1,12 @@
 """Graph and hierarchy searches, in tasks and by joins, against brute force."""
 
 import random
+from time import process_time
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyglass.operators import graphs, hierarchy
+from tallyglass.operators import graph_joins, graph_search, graphs, hierarchy
 from tests.building import frame, values
 
 IN_TASKS, BY_JOINS = 10**6, 12
@@ -57,6 +58,31 @@ def test_nearest_sinks(edges, limit):
     assert sorted(values(graphs.nearest_sinks(edges, ["graph"], in_task=limit))) == sorted(expected)
 
 
+@pytest.mark.parametrize("limit", [IN_TASKS, BY_JOINS])
+def test_sinks(edges, limit):
+    expected = []
+    for name, graph in GRAPHS.items():
+        reach = distances(graph)
+        for sink in {target for _, target in graph} - reach.keys():
+            upstream = sum(sink in reached for reached in reach.values())
+            expected.append((name, sink, sum(target == sink for _, target in graph), upstream))
+    assert sorted(values(graphs.sinks(edges, ["graph"], in_task=limit))) == sorted(expected)
+
+
+def test_a_walk_of_many_steps_loses_no_frontier(spark):
+    ladder = [(node, node - step) for node in range(2, 22) for step in (1, 2)]
+    edges = frame(spark, "source bigint, target bigint", ladder)
+    assert sorted(values(graph_joins.sinks(edges, []))) == [(0, 1, 20), (1, 2, 20)]
+
+
+def test_a_long_chain_of_deadlocks_is_not_walked_once_for_each():
+    pairs = range(0, 32_000, 2)
+    edges = [edge for n in pairs for edge in ((n, n + 1), (n + 1, n), (n + 1, n + 2))]
+    began = process_time()
+    assert sorted(graph_search.cyclic_components(edges)) == [([n, n + 1], n) for n in pairs]
+    assert process_time() - began < 10
+
+
 @pytest.mark.parametrize("limit", [IN_TASKS, BY_JOINS])
 def test_cyclic_components(edges, limit):
     expected = []

@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyglass.functions.labels import label_set_without, labels_from_columns, with_labels
 from tallyglass.operators.joins import union_all
-from tallyglass.operators.series import has_value, one_per_time
+from tallyglass.operators.series import SERIES, has_value, one_per_time
 from tallyglass.plans.telemetry.indexes import missing_index_impact
 from tallyglass.plans.telemetry.servers import buffer_pool_usage
 from tallyglass.plans.telemetry.sessions import session_totals, sessions_by_status
@@ -81,22 +81,44 @@ def as_samples(rows: DataFrame) -> DataFrame:
 
 
 def merge(sources: Iterable[DataFrame], static_labels: Mapping[str, str]) -> DataFrame:
-    """Samples from several sources with one value per series and time.
+    """Samples from several sources as points, with only the greatest of a series and time."""
+    points = one_per_time(_usable(union_all(sources), static_labels))
+    return _fully_labelled(points.withColumn("rival", F.lit(0)), static_labels)
 
-    Dots in names become underscores. Every point gains `host_name` and the static labels, which
-    replace labels of the same names.
+
+def all_points(rows: DataFrame, static_labels: Mapping[str, str]) -> DataFrame:
+    """A point for every metric row that has a value.
+
+    Two rows of a snapshot can have the same labels, as two unnamed databases do. `rival` numbers
+    such points from 0, greatest first, so number 0 is the one that `merge` keeps.
+    """
+    greatest_first = Window.partitionBy(*SERIES, "ts").orderBy(F.desc("value"))
+    points = _usable(as_samples(rows), static_labels)
+    numbered = points.withColumn("rival", F.row_number().over(greatest_first) - 1)
+    return _fully_labelled(numbered, static_labels)
+
+
+def _added_labels(static_labels: Mapping[str, str]) -> dict[str, Column]:
+    constants = {name: F.lit(value) for name, value in static_labels.items()}
+    return {"host_name": F.col("instance")} | constants
+
+
+def _usable(samples: DataFrame, static_labels: Mapping[str, str]) -> DataFrame:
+    """The samples with a value, with underscores for dots in names.
+
+    The labels that every point gets tell no series apart, so they stay out of the shuffle.
     """
-    added = {"host_name": F.col("instance")}
-    added |= {name: F.lit(value) for name, value in static_labels.items()}
-    samples = union_all(sources).withColumns(
+    return samples.where(has_value()).withColumns(
         {
             "metric": F.replace("metric", F.lit("."), F.lit("_")),
-            "labels": label_set_without("labels", added),
+            "labels": label_set_without("labels", _added_labels(static_labels)),
         }
     )
-    # The added labels tell no series apart, so they stay out of the shuffle.
-    points = one_per_time(samples.where(has_value()))
-    return points.withColumn("labels", with_labels("labels", added))
+
+
+def _fully_labelled(points: DataFrame, static_labels: Mapping[str, str]) -> DataFrame:
+    """Points with `host_name` and the static labels, in place of any labels of those names."""
+    return points.withColumn("labels", with_labels("labels", _added_labels(static_labels)))
 
 
 def _as_metrics(

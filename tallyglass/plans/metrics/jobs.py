@@ -1,8 +1,9 @@
 """Entry points that fill the metric table and the dashboard in the store at `target`.
 
-Each `collect_` job returns its metric rows and adds them to the table `metric_samples`, as the full
-export does. Collecting a snapshot again adds nothing. The store can then be the `source` of the
-dashboard and of every metric report.
+Each `collect_` job returns its metric rows and adds every one with a value to the table
+`metric_samples`. Points that share a series and time are told apart by `rival`; the full export
+writes and counts only the greatest, number 0. Collecting a snapshot again adds nothing. The store
+can then be the `source` of the dashboard and of every metric report.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.functions.labels import label_set
-from tallyglass.operators.joins import same_key, within_range_of
+from tallyglass.operators.joins import same_key, union_all, within_range_of
 from tallyglass.operators.mutations import absent_from
 from tallyglass.operators.series import SERIES, TimeRange
 from tallyglass.plans.metrics import collectors
@@ -23,9 +24,11 @@ from tallyglass.plans.telemetry.reports import SERVERS, SESSIONS, STATEMENTS, TA
 from tallyglass.scratch import materialize
 from tallyglass.sources.layouts import LAYOUTS
 from tallyglass.sources.store import Store
-from tallyglass.sources.tables import read_tables
+from tallyglass.sources.tables import is_exported, read_tables
 
-_POINT = (*SERIES, "ts")
+DETAILS = "metric_details"
+
+_POINT = (*SERIES, "ts", "rival")
 
 Collector = Callable[..., DataFrame]
 
@@ -92,6 +95,7 @@ def collector_export(
     _store_points(store, collectors.merge([tables[SAMPLES], *collected], labels))
     return (
         store.read(SAMPLES)
+        .where(F.col("rival") == 0)
         .groupBy("instance", "metric")
         .agg(
             F.count_distinct(label_set("labels")).alias("series_count"),
@@ -112,9 +116,13 @@ def dashboard_refresh(
     sections: Mapping[str, Sequence[Panel]] = DASHBOARD,
     per_server: bool = False,
 ) -> DataFrame:
-    """Evaluate every panel, store `panel_points` and `panel_legends`, and return the legends."""
+    """Evaluate every panel, store `panel_points` and `panel_legends`, and return the legends.
+
+    The metrics that are scraped less often, `metric_details`, are drawn too if they are exported.
+    """
     dashboard = Dashboard(sections)
-    (samples,) = read_tables(spark, source, SAMPLES, checked=True)
+    scraped = [SAMPLES, DETAILS] if is_exported(spark, source, DETAILS) else [SAMPLES]
+    samples = union_all(read_tables(spark, source, *scraped, checked=True))
     values = materialize(dashboard.series_values(samples, period))
     with Store(spark, target).change() as change:
         points = change.replace("panel_points", dashboard.points(values, per_server=per_server))
@@ -130,7 +138,7 @@ def _collect(
     labels: Mapping[str, str] = STATIC_LABELS,
 ) -> DataFrame:
     rows = materialize(collect(*read_tables(spark, source, *_INPUTS[collect], checked=True)))
-    _store_points(Store(spark, target), collectors.merge([collectors.as_samples(rows)], labels))
+    _store_points(Store(spark, target), collectors.all_points(rows, labels))
     return rows
 
 
@@ -150,3 +158,4 @@ def _store_points(store: Store, points: DataFrame) -> None:
         change.append(SAMPLES, cluster(absent_from(points, stored, _POINT)))
         if not greater.isEmpty():
             change.upsert(SAMPLES, greater, _POINT)
+    store.fold_large_upserts()

@@ -102,6 +102,21 @@ def test_collecting_again_adds_no_point(spark, awkward, target, stopped):
         assert_same(summary.toArrow(), run_sql(SQL["collector_export"], awkward))
 
 
+@pytest.mark.parametrize("family", ["query", "session", "wait", "buffer", "index"])
+def test_every_collected_value_is_stored_once(spark, awkward, target, family):
+    for _ in range(2):
+        returned = getattr(jobs, f"collect_{family}_metrics")(spark, awkward, target)
+        expected = [float(value) for (value,) in values(returned, "value") if value is not None]
+        stored = values(Store(spark, target).read("metric_samples"), "value")
+        assert sorted(value for (value,) in stored) == sorted(expected)
+
+
+def test_the_dashboard_draws_the_detail_metrics_too(spark, data_dir):
+    legends = jobs.dashboard_refresh(spark, str(data_dir / "sf0.001"))
+    details = spark.read.parquet(str(data_dir / "sf0.001" / "metric_details.parquet"))
+    assert set(values(details, "metric")) <= set(values(legends.where("points > 0"), "metric"))
+
+
 def test_the_collected_table_feeds_the_dashboard(spark, awkward, target):
     jobs.collect_buffer_metrics(spark, awkward, target, labels={"team": "dba"})
     legends = jobs.dashboard_refresh(spark, target).where("points > 0")

@@ -44,19 +44,18 @@ def assign_ids(
     name: str,
     order: Order,
     *,
-    after: DataFrame | None = None,
+    after: Column | int = 0,
     where: Column | bool = True,
     spread_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Number rows without gaps in a unique `order`, continuing from the ids in the table `after`.
+    """Number rows without gaps in a unique `order`, continuing from the id `after`.
 
     Rows that fail `where` stay, with a null id.
     """
     numbered = F.lit(where)
     count = running_sum(F.when(numbered, 1))
     counted = over_order(rows, {name: count}, order, spread_like=spread_like)
-    start = 0 if after is None else last_id(after, name)
-    return counted.withColumn(name, F.when(numbered, F.col(name) + start))
+    return counted.withColumn(name, F.when(numbered, F.col(name) + after))
 
 
 def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:

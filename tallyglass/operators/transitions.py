@@ -3,7 +3,8 @@
 Whether an update applies depends on all those before it. To spread that work, a key's history is
 cut into blocks, and each block is reduced to its *effects*: for each state that the block might be
 entered in, the state it ends in. Effects compose, so neighbouring blocks merge in pairs until one
-is left. Most histories fit one block and take a single aggregation.
+is left, and the way back down gives the state in which each block is entered. Most histories fit
+one block and take a single aggregation.
 """
 
 from collections.abc import Sequence
@@ -33,18 +34,69 @@ def replay(
     short, long = split_by_group_size(updates, [key], block_size)
     effects = _block_effects(short.withColumn("block", F.lit(0)), key, order)
     if long is not None:
-        effects = effects.unionByName(_replay_long(long, key, order, block_size))
+        blocks = _in_blocks(long, key, order, block_size)
+        effects = effects.unionByName(_merged_effects(blocks, key, order)[-1])
     return effects.where(F.col("applied") > 0).select(key, "start", "state", "payload", "applied")
 
 
-def _replay_long(updates: DataFrame, key: str, order: Sequence[str], block_size: int) -> DataFrame:
+def applied_updates(
+    updates: DataFrame, key: str, order: Sequence[str], *, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Each update that applies in `replay`: the key, `start`, the order, `state` and `payload`."""
+    short, long = split_by_group_size(updates, [key], block_size)
+    blocks = _gathered(short.withColumn("block", F.lit(0)), key, order)
+    blocks = blocks.withColumn("entry", F.col("start"))
+    if long is not None:
+        in_blocks = materialize(_in_blocks(long, key, order, block_size))
+        entries = _entry_states(_merged_effects(in_blocks, key, order), key)
+        blocks = blocks.unionByName(_gathered(in_blocks, key, order).join(entries, [key, "block"]))
+
+    def keep_if_applies(applied: Column, update: Column) -> Column:
+        state = F.coalesce(F.try_element_at(applied, F.lit(-1))["state"], "entry")
+        applies = update["guard"].isNull() | (update["guard"] == state)
+        return F.when(applies, F.concat(applied, F.array(update))).otherwise(applied)
+
+    applied = F.aggregate("updates", F.slice("updates", 1, 0), keep_if_applies)
+    return blocks.select(key, "start", F.inline(applied)).drop("guard")
+
+
+def _in_blocks(updates: DataFrame, key: str, order: Sequence[str], block_size: int) -> DataFrame:
     numbered = over_order(updates, {"number": position()}, [*map(asc, order)], per=[key])
-    in_blocks = numbered.withColumn("block", truncated_ratio(F.col("number") - 1, block_size))
-    effects = materialize(_block_effects(in_blocks, key, order))
-    (last_block,) = effects.agg(F.max("block")).first()
+    return numbered.withColumn("block", truncated_ratio(F.col("number") - 1, block_size))
+
+
+def _gathered(updates: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "guard", "state", "payload")))
+    return updates.groupBy(key, "block", "start").agg(in_order.alias("updates"))
+
+
+def _merged_effects(in_blocks: DataFrame, key: str, order: Sequence[str]) -> list[DataFrame]:
+    """The effects of single blocks, of pairs, of pairs of those, up to whole histories."""
+    levels = [materialize(_block_effects(in_blocks, key, order))]
+    (last_block,) = levels[0].agg(F.max("block")).first()
     for _ in range(last_block.bit_length()):
-        effects = materialize(_merge_pairs(effects, key))
-    return effects
+        levels.append(materialize(_merge_pairs(levels[-1], key)))
+    return levels
+
+
+def _entry_states(levels: list[DataFrame], key: str) -> DataFrame:
+    """Each block's `entry`. The second half of a pair is entered as the first half is left."""
+    entries = levels[-1].select(key, "block", F.col("start").alias("entry"))
+    for effects in reversed(levels[:-1]):
+        on_state = effects.select(key, "block", "entry", F.col("state").alias("on_state"))
+        on_any = effects.where(F.isnull("entry")).select(
+            key, "block", F.col("state").alias("on_any")
+        )
+        halves = F.array("entry", F.coalesce("on_state", "on_any", "entry"))
+        entries = materialize(
+            entries.withColumn("block", F.col("block") * 2)
+            .join(on_state, [key, "block", "entry"], "left")
+            .join(on_any, [key, "block"], "left")
+            .join(effects, [key, "block"], "semi")
+            .select(key, "block", F.posexplode(halves).alias("half", "entry"))
+            .select(key, (F.col("block") + F.col("half")).alias("block"), "entry")
+        )
+    return entries
 
 
 def _block_effects(updates: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -65,10 +117,8 @@ def _block_effects(updates: DataFrame, key: str, order: Sequence[str]) -> DataFr
     effects = F.when(F.col("block") == 0, F.array(run(F.col("start"), F.lit(None)))).otherwise(
         F.transform(F.array_distinct(block["guard"]), lambda guard: run(guard, guard))
     )
-    in_order = F.sort_array(F.collect_list(F.struct(*order, "guard", "state", "payload")))
     return (
-        updates.groupBy(key, "block", "start")
-        .agg(in_order.alias("updates"))
+        _gathered(updates, key, order)
         .select(key, "block", "start", F.inline(effects))
         .select(key, "block", "start", "entry", "effect.*")
     )

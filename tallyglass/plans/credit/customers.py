@@ -4,6 +4,8 @@ A broker can file a large share of all proposals, so proposals are rolled up to
 customer before they meet the customer table.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,11 @@ SCORE_BANDS = ("<400", "400-599", "600-699", "700-799", "800+")
 SCORE_BAND_LIMITS = (400, 600, 700, 800)
 
 
-def credit_summary(customers: DataFrame, proposals: DataFrame) -> DataFrame:
-    """Each customer with their number of proposals and approvals, and the credit approved."""
-    return _with_proposal_totals(customers, proposals).select(
+def credit_summary(
+    customers: DataFrame, proposals: DataFrame, *, cpfs: Collection[str] | None = None
+) -> DataFrame:
+    """Each customer, or those with the tax ids `cpfs`: proposals, approvals and approved credit."""
+    return _with_proposal_totals(*_selected(customers, proposals, cpfs)).select(
         "customer_id",
         "full_name",
         "cpf",
@@ -38,15 +42,21 @@ def credit_summary(customers: DataFrame, proposals: DataFrame) -> DataFrame:
 
 
 def credit_lookup(requests: DataFrame, customers: DataFrame, proposals: DataFrame) -> DataFrame:
-    """The credit summary for each lookup request whose tax id is known."""
-    answers = credit_summary(customers, proposals)
-    lookups = of_operation(requests, "customer.lookup").select("request_id", "cpf").distinct()
-    return lookups.join(answers, "cpf").select("request_id", *answers.columns)
+    """The credit summary for each lookup request whose tax id is known.
+
+    Both tables are narrowed to what was asked before anything is summed.
+    """
+    lookups = of_operation(requests, "customer.lookup").select("request_id", "cpf")
+    asked = customers.join(lookups.select("cpf").distinct(), "cpf", "semi")
+    answers = credit_summary(asked, proposals.join(asked, "customer_id", "semi"))
+    return lookups.distinct().join(answers, "cpf").select("request_id", *answers.columns)
 
 
-def history(customers: DataFrame, proposals: DataFrame) -> DataFrame:
-    """Each customer with their number of proposals and approvals, and their latest proposal."""
-    return _with_proposal_totals(customers, proposals).select(
+def history(
+    customers: DataFrame, proposals: DataFrame, *, cpfs: Collection[str] | None = None
+) -> DataFrame:
+    """Each customer, or those with the tax ids `cpfs`: proposals, approvals and latest proposal."""
+    return _with_proposal_totals(*_selected(customers, proposals, cpfs)).select(
         "customer_id",
         "full_name",
         "credit_score",
@@ -110,6 +120,18 @@ def timeline(proposals: DataFrame) -> DataFrame:
     return placed.withColumn("running_total", total).drop("created_at")
 
 
+def _selected(
+    customers: DataFrame, proposals: DataFrame, cpfs: Collection[str] | None
+) -> tuple[DataFrame, DataFrame]:
+    """The customers with some tax ids and their proposals, by filters that reach both scans."""
+    if cpfs is None:
+        return customers, proposals
+    customers = customers.where(F.col("cpf").isin(*cpfs))
+    # Tax ids are unique, so this collects no more ids than were asked for.
+    ids = [row.customer_id for row in customers.select("customer_id").collect()]
+    return customers, proposals.where(F.col("customer_id").isin(ids))
+
+
 def _with_proposal_totals(customers: DataFrame, proposals: DataFrame) -> DataFrame:
     totals = proposals.groupBy("customer_id").agg(
         F.count("*").alias("total_proposals"),

@@ -128,12 +128,10 @@ def by_risk_score(
 
 
 def with_analysis_ids(
-    decisions: DataFrame, analyses: DataFrame, *, spread_like: DataFrame | None = None
+    decisions: DataFrame, last_id: Column, *, spread_like: DataFrame | None = None
 ) -> DataFrame:
     """Decisions with the next ids of the analysis table, in queue order."""
-    return assign_ids(
-        decisions, "analysis_id", QUEUE_ORDER, after=analyses, spread_like=spread_like
-    )
+    return assign_ids(decisions, "analysis_id", QUEUE_ORDER, after=last_id, spread_like=spread_like)
 
 
 def analysis_rows(decisions: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tallyglass.functions.numbers import parse_money
 from tallyglass.operators.constraints import too_long
 from tallyglass.operators.joins import look_up
-from tallyglass.operators.mutations import as_table_rows, assign_ids, last_id
+from tallyglass.operators.mutations import as_table_rows, assign_ids
 from tallyglass.operators.sorting import asc
-from tallyglass.plans.requests import REQUEST_ORDER
+from tallyglass.plans.requests import OPTIONAL_TERMS, REQUEST_ORDER, exists_by_then, with_creation
+
+INTAKE_SERVICE = "proposal-service"
 
 _IN_REQUEST_ORDER = tuple(map(asc, REQUEST_ORDER))
-_OPTIONAL_TERMS = ("interest_rate", "service_id", "risk_score")
 _AUDITED_ENTITY = "PROPOSAL"
 _AUDITED_ACTION = "CREATE"
 
@@ -22,7 +23,7 @@ def check_registrations(requests: DataFrame) -> DataFrame:
     return requests.withColumn("valid", F.isnotnull("cpf") & F.isnotnull("full_name") & ~overlong)
 
 
-def admitted_registrations(checked: DataFrame, customers: DataFrame) -> DataFrame:
+def admitted_registrations(checked: DataFrame, customers: DataFrame, last_id: Column) -> DataFrame:
     """The first valid request for each tax id that is not stored, with a new `customer_id`."""
     first = F.min(F.struct(*REQUEST_ORDER, "full_name", "email"))
     admitted = (
@@ -35,7 +36,7 @@ def admitted_registrations(checked: DataFrame, customers: DataFrame) -> DataFram
         .drop("stored")
     )
     return assign_ids(
-        admitted, "customer_id", _IN_REQUEST_ORDER, after=customers, spread_like=checked
+        admitted, "customer_id", _IN_REQUEST_ORDER, after=last_id, spread_like=checked
     )
 
 
@@ -73,7 +74,7 @@ def registration_outcomes(
 def intake_outcomes(
     requests: DataFrame,
     customers: DataFrame,
-    proposals: DataFrame,
+    last_id: Column,
     *,
     spread_like: DataFrame | None = None,
 ) -> DataFrame:
@@ -81,11 +82,11 @@ def intake_outcomes(
 
     If the requests have an interest rate, a catalog product or a risk score, those are kept.
     """
-    known = customers.select("customer_id", F.lit(True).alias("known"))
+    known = with_creation(customers).select("customer_id", "created_in", F.lit(True).alias("known"))
     outcome = (
         F.when(F.isnull("requested_amount"), "bad_amount")
         .when(too_long("credit_proposals", ["proposal_type"]), "bad_type")
-        .when(F.isnull("known"), "unknown_customer")
+        .when(F.isnull("known") | ~exists_by_then(), "unknown_customer")
         .otherwise("created")
     )
     checked = (
@@ -98,7 +99,7 @@ def intake_outcomes(
         checked,
         "proposal_id",
         _IN_REQUEST_ORDER,
-        after=proposals,
+        after=last_id,
         where=created,
         spread_like=spread_like,
     ).select(
@@ -112,7 +113,7 @@ def intake_outcomes(
         F.when(created, "PENDING").alias("status"),
         F.col("requested_at").alias("created_at"),
         F.col("amount").alias("amount_as_typed"),
-        *(name for name in _OPTIONAL_TERMS if name in requests.columns),
+        *(name for name in OPTIONAL_TERMS if name in requests.columns),
     )
 
 
@@ -121,16 +122,16 @@ def proposal_rows(created: DataFrame) -> DataFrame:
     return as_table_rows(created.withColumn("updated_at", F.col("created_at")), "credit_proposals")
 
 
-def audit_rows(created: DataFrame, audit_log: DataFrame) -> DataFrame:
+def audit_rows(created: DataFrame, last_id: Column, service: str) -> DataFrame:
     """One audit row for each created request. The proposals' ids have no gaps, so nor do these."""
     first_proposal = created.agg(F.min("proposal_id")).scalar()
-    log_id = F.col("proposal_id") - first_proposal + last_id(audit_log, "log_id") + 1
+    log_id = F.col("proposal_id") - first_proposal + last_id + 1
     entries = created.select(
         log_id.alias("log_id"),
         F.lit(_AUDITED_ENTITY).alias("entity_type"),
         F.col("proposal_id").alias("entity_id"),
         F.lit(_AUDITED_ACTION).alias("action"),
-        F.lit("proposal-service").alias("user_service"),
+        F.lit(service).alias("user_service"),
         "created_at",
     )
     return as_table_rows(entries, "audit_log")

@@ -16,7 +16,7 @@ from tallyglass.clock import EXPORT_TIME
 from tallyglass.functions.times import DAY, instant
 from tallyglass.operators.joins import union_all
 from tallyglass.operators.mutations import absent_from
-from tallyglass.plans.credit import decisions, model, portfolio, seeds, services
+from tallyglass.plans.credit import day_replay, decisions, intake, model, portfolio, seeds, services
 from tallyglass.plans.credit.services import ANALYSES, CUSTOMERS, INTAKE_LOG, PROPOSALS
 from tallyglass.plans.credit.terms import has_status
 from tallyglass.plans.requests import read_requests
@@ -37,7 +37,7 @@ def credit_database_load(
     `database` of Spark's catalog, the tables are also registered and analyzed there.
     """
     tables = (CUSTOMERS, PROPOSALS, ANALYSES)
-    store = Store(spark, target)
+    store = Store(spark, target, origin=source)
     with store.change() as change:
         services.load(change, *(read_checked(spark, source, name) for name in tables))
     if database:
@@ -103,15 +103,25 @@ def seed_analyses(
 def customer_registration(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Insert new customers, skipping tax ids that are stored or repeated, and tell each outcome."""
     store = store_over_exports(spark, source, target, CUSTOMERS)
+    before = store.read(CUSTOMERS)
+    checked = intake.check_registrations(read_requests(spark, source, "customer.create"))
     with store.change() as change:
-        return services.register_customers(change, read_requests(spark, source, "customer.create"))
+        admitted = services.register_customers(change, checked)
+    return intake.registration_outcomes(checked, admitted, before)
 
 
-def proposal_intake(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def proposal_intake(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    service: str = intake.INTAKE_SERVICE,
+) -> DataFrame:
     """Turn credit requests into pending proposals with audit rows, and tell each outcome."""
     store = store_over_exports(spark, source, target, CUSTOMERS, PROPOSALS)
+    requests = read_requests(spark, source, "proposal.create")
     with store.change() as change:
-        services.take_in_proposals(change, read_requests(spark, source, "proposal.create"))
+        services.take_in_proposals(change, requests, service=service)
     return store.read(INTAKE_LOG).drop("amount_as_typed")
 
 
@@ -127,6 +137,7 @@ def proposal_decisions(
     store = store_over_exports(spark, source, target, CUSTOMERS, PROPOSALS, ANALYSES)
     with store.change() as change:
         decided = services.decide_queue(change, as_of=as_of, policy=policy)
+    store.fold_large_upserts()
     return decided.select(
         "proposal_id",
         "score",
@@ -157,6 +168,7 @@ def proposal_scoring(
     )
     with store.change() as change:
         decided = services.record_decisions(change, verdicts, ("status", "analyzed_at"))
+    store.fold_large_upserts()
     return decided.drop("created_at", "analysis_id")
 
 
@@ -173,6 +185,7 @@ def risk_score_decisions(
     new_rows = decisions.by_risk_score(store.read(PROPOSALS), as_of=as_of, policy=policy)
     with store.change() as change:
         written = change.upsert(PROPOSALS, new_rows, ["proposal_id"])
+    store.fold_large_upserts()
     decided = written.result().select("proposal_id", F.lit(True).alias("decided"))
     return (
         store.read(PROPOSALS)
@@ -183,14 +196,19 @@ def risk_score_decisions(
 
 
 def proposal_update_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Apply guarded updates in order, and return all proposals with this run's applied count."""
+    """Apply guarded updates in order, and return all proposals with the number applied so far.
+
+    However the feed is split over runs, late requests included, the result is that of one run.
+    """
     store = store_over_exports(spark, source, target, PROPOSALS)
     with store.change() as change:
-        net = services.merge_updates(change, read_requests(spark, source, "proposal.update"))
+        services.merge_updates(change, read_requests(spark, source, "proposal.update"))
+    store.fold_large_upserts()
+    applied = store.read(services.UPDATE_HISTORIES).select("proposal_id", "applied")
     return (
         store.read(PROPOSALS)
         .select("proposal_id", "status", "approved_amount", "updated_at")
-        .join(net.select("proposal_id", "applied"), "proposal_id", "left")
+        .join(applied, "proposal_id", "left")
         .fillna({"applied": 0})
     )
 
@@ -207,10 +225,24 @@ def credit_service_cycle(
         services.take_in_proposals(change, read_requests(spark, source, "proposal.create"))
     with store.change() as change:
         services.decide_queue(change, as_of=as_of)
+    store.fold_large_upserts()
     report = portfolio.risk_distribution(store.read(PROPOSALS), store.read(ANALYSES), as_of=as_of)
     return store.publish("risk_distribution", report)
 
 
+def service_day_replay(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Replay a day's requests in order, and answer each lookup from the tables of its moment.
+
+    The closing tables are published in one change. To ask them about tax ids of your own, run
+    `customer_credit_summary` on the target with `cpfs`.
+    """
+    store = store_over_exports(spark, source, target, CUSTOMERS, PROPOSALS)
+    with store.change() as change:
+        day_replay.replay(change, read_checked(spark, source, "service_requests"))
+    store.fold_large_upserts()
+    return store.read(services.LOOKUP_LOG).where(F.isnotnull("customer_id"))
+
+
 def database_round_trip(
     spark: SparkSession,
     source: str,

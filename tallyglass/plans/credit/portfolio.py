@@ -21,6 +21,7 @@ from tallyglass.functions.numbers import (
     truncated_ratio,
 )
 from tallyglass.functions.times import DAY, utc_date, utc_hour, within_last
+from tallyglass.operators.sorting import sorted_summary
 from tallyglass.plans.credit.terms import WORKING_STATUSES, count_status, has_status
 
 # 2^14 registers give a standard error of about 0.8%.
@@ -63,7 +64,7 @@ def risk_distribution(
             _weighted_mean_amount("requested_amount").alias("avg_amount"),
             or_zero(granted).cast(MONEY_TOTAL).alias("total_approved"),
         )
-        .orderBy(F.asc_nulls_last("proposal_type"), "status")
+        .transform(sorted_summary, F.asc_nulls_last("proposal_type"), "status")
     )
 
 
@@ -84,7 +85,7 @@ def product_performance(proposals: DataFrame, analyses: DataFrame) -> DataFrame:
             _weighted_mean_amount("approved_amount").alias("avg_approved"),
             _analysis_mean("processing_time_ms").alias("avg_processing_ms"),
         )
-        .orderBy(F.desc("approval_rate"), F.asc_nulls_last("proposal_type"))
+        .transform(sorted_summary, F.desc("approval_rate"), F.asc_nulls_last("proposal_type"))
     )
 
 

@@ -91,20 +91,23 @@ def distinct_applicants_estimate(spark: SparkSession, source: str, **options) ->
     return portfolio.distinct_applicants(*read_tables(spark, source, PROPOSALS), **options)
 
 
-def customer_credit_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Every customer's proposal counts and approved credit."""
-    return customers.credit_summary(*read_tables(spark, source, CUSTOMERS, PROPOSALS))
+def customer_credit_summary(spark: SparkSession, source: str, **options) -> DataFrame:
+    """The proposal counts and approved credit of every customer, or of the tax ids `cpfs`."""
+    return customers.credit_summary(*read_tables(spark, source, CUSTOMERS, PROPOSALS), **options)
 
 
 def customer_credit_lookup(spark: SparkSession, source: str) -> DataFrame:
-    """The answer to each lookup by tax id: the customer's proposal counts and approved credit."""
+    """The answer to each lookup by tax id: the customer's proposal counts and approved credit.
+
+    A store answers from its current tables, with the requests of the exports it was filled from.
+    """
     tables = read_tables(spark, source, "service_requests", CUSTOMERS, PROPOSALS)
     return customers.credit_lookup(*tables)
 
 
-def customer_history(spark: SparkSession, source: str) -> DataFrame:
-    """Every customer's proposal counts and latest proposal."""
-    return customers.history(*read_tables(spark, source, CUSTOMERS, PROPOSALS))
+def customer_history(spark: SparkSession, source: str, **options) -> DataFrame:
+    """The proposal counts and latest proposal of every customer, or of the tax ids `cpfs`."""
+    return customers.history(*read_tables(spark, source, CUSTOMERS, PROPOSALS), **options)
 
 
 def customer_proposal_stats(spark: SparkSession, source: str, **options) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.operators.constraints import column_statistics
 from tallyglass.operators.joins import union_all
-from tallyglass.operators.mutations import as_table_rows, updated_rows
+from tallyglass.operators.mutations import updated_rows
 from tallyglass.plans.credit import decisions, intake, updates
 from tallyglass.plans.credit.terms import has_status
 from tallyglass.plans.requests import unseen
@@ -25,12 +25,22 @@ ANALYSES = "credit_analysis"
 AUDIT_LOG = "audit_log"
 INTAKE_LOG = "proposal_requests"
 UPDATE_LOG = "proposal_updates"
+UPDATE_HISTORIES = "proposal_update_histories"
+LOOKUP_LOG = "customer_lookups"
 REFUSED_REQUESTS = "refused_proposal_requests"
 REFUSED_UPDATES = "refused_proposal_updates"
 STATISTICS = "table_statistics"
 
 # What the services have done to the proposals. It is void once those are replaced.
-PROPOSAL_HISTORY = (AUDIT_LOG, INTAKE_LOG, UPDATE_LOG, REFUSED_REQUESTS, REFUSED_UPDATES)
+PROPOSAL_HISTORY = (
+    AUDIT_LOG,
+    INTAKE_LOG,
+    UPDATE_LOG,
+    UPDATE_HISTORIES,
+    LOOKUP_LOG,
+    REFUSED_REQUESTS,
+    REFUSED_UPDATES,
+)
 
 
 def load(change: Change, customers: DataFrame, proposals: DataFrame, analyses: DataFrame) -> None:
@@ -38,11 +48,11 @@ def load(change: Change, customers: DataFrame, proposals: DataFrame, analyses: D
     change.drop(*PROPOSAL_HISTORY)
     loaded = {CUSTOMERS: change.replace(CUSTOMERS, customers)}
 
-    accepted, refused = _split_by_parent(proposals, customers, "customer_id")
+    accepted, refused = split_by_parent(proposals, customers, "customer_id")
     change.replace("refused_proposals", refused)
     loaded[PROPOSALS] = change.replace(PROPOSALS, LAYOUTS[PROPOSALS].cluster(accepted))
 
-    accepted, refused = _split_by_parent(analyses, loaded[PROPOSALS].result(), "proposal_id")
+    accepted, refused = split_by_parent(analyses, loaded[PROPOSALS].result(), "proposal_id")
     change.replace("refused_analyses", refused)
     loaded[ANALYSES] = change.replace(ANALYSES, accepted)
 
@@ -53,38 +63,41 @@ def load(change: Change, customers: DataFrame, proposals: DataFrame, analyses: D
     change.replace(STATISTICS, union_all(profiles))
 
 
-def register_customers(change: Change, requests: DataFrame) -> DataFrame:
-    """Insert the customers whose tax id is new, and return the outcome of each request."""
-    customers = change.store.read(CUSTOMERS)
-    checked = intake.check_registrations(requests)
+def register_customers(change: Change, checked: DataFrame) -> DataFrame:
+    """Insert the customers whose tax id is new, and return the checked requests that did so."""
     invalid = checked.where(~F.col("valid")).drop("valid").withColumn("reason", F.lit("invalid"))
     change.append_new("refused_customer_requests", invalid.distinct(), ["request_id"])
-    admitted = materialize(intake.admitted_registrations(checked, customers))
+    stored, last_id = change.store.read(CUSTOMERS), change.last_id(CUSTOMERS)
+    admitted = materialize(intake.admitted_registrations(checked, stored, last_id))
     change.append(CUSTOMERS, intake.customer_rows(admitted))
-    return intake.registration_outcomes(checked, admitted, customers)
+    return admitted
 
 
 def take_in_proposals(
-    change: Change, requests: DataFrame, customers: DataFrame | None = None
-) -> None:
-    """Turn the requests not seen before into proposals and audit rows, and log each outcome.
-
-    `customers` defaults to the store's whole table.
+    change: Change,
+    requests: DataFrame,
+    customers: DataFrame | None = None,
+    *,
+    service: str = intake.INTAKE_SERVICE,
+) -> DataFrame:
+    """Turn the requests not seen before into proposals, log each outcome, and return the created.
+
+    `customers` defaults to the store's whole table. Each proposal is audited under `service`.
     """
     store = change.store
     outcomes = intake.intake_outcomes(
         unseen(requests, store, INTAKE_LOG),
         store.read(CUSTOMERS) if customers is None else customers,
-        store.read(PROPOSALS),
+        change.last_id(PROPOSALS),
         spread_like=requests,
     )
     outcomes = change.append(INTAKE_LOG, outcomes).result()
 
     created = outcomes.where(F.col("outcome") == "created")
-    audit_log = store.read(AUDIT_LOG, like=as_table_rows(created, AUDIT_LOG))
     change.append(PROPOSALS, intake.proposal_rows(created))
-    change.append(AUDIT_LOG, intake.audit_rows(created, audit_log))
+    change.append(AUDIT_LOG, intake.audit_rows(created, change.last_id(AUDIT_LOG), service))
     change.append(REFUSED_REQUESTS, outcomes.where(F.col("outcome") != "created"))
+    return created
 
 
 def decide_queue(change: Change, *, as_of: datetime, **options) -> DataFrame:
@@ -103,7 +116,7 @@ def record_decisions(change: Change, verdicts: DataFrame, changed: tuple[str, ..
     pending = has_status("PENDING")
     decided = materialize(
         decisions.with_analysis_ids(
-            verdicts, change.store.read(ANALYSES), spread_like=proposals.where(pending)
+            verdicts, change.last_id(ANALYSES), spread_like=proposals.where(pending)
         )
     )
     new_values = decided.select("proposal_id", *changed)
@@ -114,23 +127,43 @@ def record_decisions(change: Change, verdicts: DataFrame, changed: tuple[str, ..
 
 
 def log_updates(change: Change, requests: DataFrame, proposals: DataFrame, log: str) -> DataFrame:
-    """Check the update requests that `log` has not seen, add them to it, and return them."""
+    """Check the update requests that `log` has not seen, log them with this `run`, return them."""
     checked = updates.check_updates(unseen(requests, change.store, log), proposals)
-    return change.append(log, checked).result()
+    return change.append(log, checked.withColumn("run", F.lit(change.store.version + 1))).result()
 
 
-def merge_updates(change: Change, requests: DataFrame) -> DataFrame:
-    """Apply the update requests not seen before, and return the net change of each proposal."""
-    proposals = change.store.read(PROPOSALS)
-    checked = log_updates(change, requests, proposals, UPDATE_LOG)
-    change.append(REFUSED_UPDATES, checked.where(F.isnotnull("reason")))
-    net = materialize(updates.net_changes(checked).drop("stored_status"))
-    new_rows = updated_rows(proposals, net.drop("applied"), "proposal_id")
-    change.upsert(PROPOSALS, new_rows, ["proposal_id"])
-    return net
+def merge_updates(change: Change, requests: DataFrame) -> None:
+    """Apply the update requests not seen before, each in its place among those of earlier runs."""
+    store = change.store
+    proposals = store.read(PROPOSALS)
+    logged, histories = take_in_updates(change, requests, proposals)
+    if UPDATE_LOG in store.tables:
+        logged = materialize(updates.in_histories(logged.union(store.read(UPDATE_LOG)), histories))
+    record_updates(change, proposals, histories, materialize(updates.net_changes(logged)))
+
+
+def take_in_updates(
+    change: Change, requests: DataFrame, proposals: DataFrame, *, resume: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Log or refuse the new update requests. Returns them and the histories that they touch."""
+    store = change.store
+    new = log_updates(change, requests, proposals, UPDATE_LOG)
+    change.append(REFUSED_UPDATES, new.where(F.isnotnull("reason")))
+    stored = store.read(UPDATE_HISTORIES) if UPDATE_HISTORIES in store.tables else None
+    return new, materialize(updates.open_histories(new, stored, resume=resume))
+
+
+def record_updates(
+    change: Change, proposals: DataFrame, histories: DataFrame, net: DataFrame
+) -> None:
+    """Write the net change of each updated proposal, and how its history ends."""
+    new_values = net.select("proposal_id", "status", "approved_amount", "updated_at")
+    change.upsert(PROPOSALS, updated_rows(proposals, new_values, "proposal_id"), ["proposal_id"])
+    change.upsert(UPDATE_HISTORIES, updates.closed_histories(histories, net), ["proposal_id"])
 
 
-def _split_by_parent(rows: DataFrame, parents: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_by_parent(rows: DataFrame, parents: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose parent exists, and the others with the reason to refuse them."""
     accepted = rows.join(parents, key, "semi").select(rows.columns)
     refused = rows.join(parents, key, "anti").select(rows.columns)
     return accepted, refused.withColumn("reason", F.lit(f"unknown {key}"))

@@ -10,22 +10,27 @@ from tallyglass.functions.json_text import (
     members,
     string_value,
 )
-from tallyglass.functions.numbers import parse_money
+from tallyglass.functions.numbers import or_zero, parse_money
 from tallyglass.operators.joins import look_up
-from tallyglass.operators.transitions import replay
-from tallyglass.plans.requests import REQUEST_ORDER
+from tallyglass.operators.transitions import applied_updates, replay
+from tallyglass.plans.requests import REQUEST_ORDER, exists_by_then, with_creation
 
 
 def check_updates(requests: DataFrame, proposals: DataFrame) -> DataFrame:
     """Each `proposal.update` request with the `stored_status`, and any `reason` to skip it."""
-    stored = proposals.select("proposal_id", F.col("status").alias("stored_status"))
+    stored = with_creation(proposals).select(
+        "proposal_id", "created_in", F.col("status").alias("stored_status")
+    )
     reason = (
         F.when(F.isnotnull("amount") & parse_money("amount").isNull(), "bad_amount")
         .when(F.isnull("new_status"), "no_new_status")
         .when(F.isnull("stored_status"), "unknown_proposal")
     )
-    return look_up(requests, stored, ["proposal_id"], spread_by="request_id").withColumn(
-        "reason", reason
+    return (
+        look_up(requests, stored, ["proposal_id"], spread_by="request_id")
+        .withColumn("stored_status", F.when(exists_by_then(), F.col("stored_status")))
+        .withColumn("reason", reason)
+        .drop("created_in")
     )
 
 
@@ -35,23 +40,53 @@ def net_changes(checked: DataFrame) -> DataFrame:
     Distinct requests take effect in the order in which they were made. One with an expected status
     applies only if the proposal has that status at that moment.
     """
-    new_values = F.struct(
-        parse_money("amount").alias("approved_amount"), F.col("requested_at").alias("updated_at")
-    )
-    updates = checked.where(F.isnull("reason")).select(
+    return _as_changes(replay(_as_transitions(checked), "proposal_id", REQUEST_ORDER), "applied")
+
+
+def each_change(checked: DataFrame) -> DataFrame:
+    """Every request that applies by the rules of `net_changes`, with the values that it sets."""
+    applied = applied_updates(_as_transitions(checked), "proposal_id", REQUEST_ORDER)
+    return _as_changes(applied, *REQUEST_ORDER)
+
+
+def open_histories(new: DataFrame, stored: DataFrame | None, *, resume: bool = True) -> DataFrame:
+    """For each proposal that newly logged requests touch, where to replay its requests from.
+
+    That is the `first_run` whose requests count, the `opening_status` before them, and the number
+    `applied_before`. A stored history is resumed, so that a late request finds its place in it,
+    unless another service has changed the status since. Then a new one starts from that status.
+    """
+    touched = new.where(F.isnull("reason")).select("proposal_id", "run", "stored_status").distinct()
+    if stored is None:
+        fresh = touched.withColumn("applied_before", F.lit(0).cast("bigint"))
+        return fresh.toDF("proposal_id", "first_run", "opening_status", "applied_before")
+    resumed = (F.col("closing_status") == F.col("stored_status")) & F.lit(resume)
+    anew = {
+        "first_run": F.col("run"),
+        "opening_status": F.col("stored_status"),
+        "applied_before": or_zero("applied"),
+    }
+    return touched.join(stored, "proposal_id", "left").select(
         "proposal_id",
-        *REQUEST_ORDER,
-        F.col("stored_status").alias("start"),
-        F.col("expected_status").alias("guard"),
-        F.col("new_status").alias("state"),
-        new_values.alias("payload"),
+        *(
+            F.when(resumed, F.col(name)).otherwise(value).alias(name)
+            for name, value in anew.items()
+        ),
     )
-    return replay(updates, "proposal_id", REQUEST_ORDER).select(
-        "proposal_id",
-        F.col("start").alias("stored_status"),
-        F.col("state").alias("status"),
-        "payload.*",
-        "applied",
+
+
+def in_histories(logged: DataFrame, histories: DataFrame) -> DataFrame:
+    """The logged requests that belong to open histories, each to be replayed from its opening."""
+    within = logged.join(histories, "proposal_id").where(F.col("run") >= F.col("first_run"))
+    return within.withColumn("stored_status", F.col("opening_status"))
+
+
+def closed_histories(histories: DataFrame, net: DataFrame) -> DataFrame:
+    """Histories with their `closing_status`, and the number of requests `applied` in all."""
+    return histories.join(net, "proposal_id", "left").select(
+        *histories.columns,
+        F.coalesce("status", "opening_status").alias("closing_status"),
+        (F.col("applied_before") + or_zero("applied")).alias("applied"),
     )
 
 
@@ -79,3 +114,22 @@ def change_documents(requests: DataFrame) -> DataFrame:
         )
         .distinct()
     )
+
+
+def _as_transitions(checked: DataFrame) -> DataFrame:
+    new_values = F.struct(
+        parse_money("amount").alias("approved_amount"), F.col("requested_at").alias("updated_at")
+    )
+    return checked.where(F.isnull("reason")).select(
+        "proposal_id",
+        *REQUEST_ORDER,
+        F.col("stored_status").alias("start"),
+        F.col("expected_status").alias("guard"),
+        F.col("new_status").alias("state"),
+        new_values.alias("payload"),
+    )
+
+
+def _as_changes(transitions: DataFrame, *others: str) -> DataFrame:
+    statuses = F.col("start").alias("stored_status"), F.col("state").alias("status")
+    return transitions.select("proposal_id", *statuses, "payload.*", *others)

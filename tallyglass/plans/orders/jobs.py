@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.clock import EXPORT_TIME
 from tallyglass.plans.orders import seeds, stock
-from tallyglass.plans.requests import unseen
+from tallyglass.plans.orders.stock import INVENTORY, MOVED_STOCK, MOVEMENT_LOG
 from tallyglass.sources.exports import read_checked, read_table
 from tallyglass.sources.store import Store
 from tallyglass.sources.tables import store_over_exports
 
-INVENTORY = "inventory"
-MOVEMENT_LOG = "stock_movements"
-
 
 def seed_order_tables(
     spark: SparkSession,
@@ -31,7 +28,7 @@ def seed_order_tables(
     if products is None:
         products = read_table(spark, source, INVENTORY).count()
     with Store(spark, target).change() as change:
-        change.drop(MOVEMENT_LOG)
+        change.drop(MOVED_STOCK, MOVEMENT_LOG)
         items = change.replace("order_items", seeds.items(spark, products, seed=seed))
         orders = change.replace(
             "sales_orders", seeds.orders(spark, products, seed=seed, as_of=as_of)
@@ -50,12 +47,6 @@ def inventory_adjustment(spark: SparkSession, source: str, target: str | None =
     store = store_over_exports(spark, source, target, INVENTORY)
     movements = stock.movements(read_checked(spark, source, "service_requests"))
     with store.change() as change:
-        levels = store.read(INVENTORY)
-        # The first adjustment widens the stock and adds the count of movements.
-        if "movements" not in levels.columns:
-            levels = stock.opening_levels(levels)
-            change.replace(INVENTORY, levels)
-        new = change.append(MOVEMENT_LOG, unseen(movements, store, MOVEMENT_LOG)).result()
-        moved = stock.moved_levels(levels, stock.movement_totals(new))
-        change.upsert(INVENTORY, moved, ["product_id"])
-    return store.read(INVENTORY)
+        stock.apply_movements(change, movements)
+    store.fold_large_upserts()
+    return stock.levels(store)

@@ -3,8 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.plans.requests import of_operation
+from tallyglass.functions.numbers import or_zero
+from tallyglass.operators.joins import named_by
+from tallyglass.operators.mutations import as_table_rows
+from tallyglass.plans.requests import of_operation, unseen
+from tallyglass.sources.store import Change, Store
 
+INVENTORY = "inventory"
+MOVED_STOCK = "moved_stock"
+MOVEMENT_LOG = "stock_movements"
 LOW_STOCK_LEVEL = 100
 
 
@@ -19,12 +26,17 @@ def low_stock(inventory: DataFrame, *, level: int = LOW_STOCK_LEVEL) -> DataFram
     return low.orderBy("stock", "product_id")
 
 
-def opening_levels(inventory: DataFrame) -> DataFrame:
-    """Each product's level before any movement."""
-    return inventory.select(
+def levels(store: Store, of: DataFrame | None = None) -> DataFrame:
+    """The exact `stock` and count of `movements` of every product, or of those in some rows."""
+    inventory = store.read(INVENTORY)
+    moved = store.read(MOVED_STOCK, like=inventory.withColumn("movements", F.lit(0)))
+    if of is not None:
+        inventory, moved = (named_by(table, of, "product_id") for table in (inventory, moved))
+    moved = moved.select("product_id", F.col("stock").alias("exact_stock"), "movements")
+    return inventory.join(moved, "product_id", "left").select(
         "product_id",
-        F.col("stock").cast("bigint"),
-        F.lit(0).cast("bigint").alias("movements"),
+        F.coalesce("exact_stock", "stock").cast("bigint").alias("stock"),
+        or_zero("movements").cast("bigint").alias("movements"),
         "last_updated",
     )
 
@@ -35,19 +47,29 @@ def movements(requests: DataFrame) -> DataFrame:
     return asked.where(F.isnotnull("product_id") & F.isnotnull("quantity"))
 
 
-def movement_totals(distinct_movements: DataFrame) -> DataFrame:
-    """Per product, in a table or a stream: the quantity `taken`, in how many moves, and when."""
-    return distinct_movements.groupBy("product_id").agg(
+def apply_movements(change: Change, requested: DataFrame) -> None:
+    """Log the movements not seen before, and write the new levels of the products that they move.
+
+    The inventory keeps its declared 32-bit stock, which stops at the ends of that range. The exact
+    level of every product that has moved is in a table beside it.
+    """
+    new = change.append(MOVEMENT_LOG, unseen(requested, change.store, MOVEMENT_LOG)).result()
+    totals = new.groupBy("product_id").agg(
         F.sum("quantity").alias("taken"),
         F.count("*").alias("moves"),
         F.max("requested_at").alias("moved_at"),
     )
+    moved = _moved_levels(levels(change.store, of=new), totals)
+    moved = change.upsert(MOVED_STOCK, moved, ["product_id"]).result()
+    in_range = F.least(F.greatest("stock", F.lit(-(2**31))), F.lit(2**31 - 1))
+    rows = as_table_rows(moved.withColumn("stock", in_range), INVENTORY)
+    change.upsert(INVENTORY, rows, ["product_id"])
 
 
-def moved_levels(levels: DataFrame, totals: DataFrame) -> DataFrame:
+def _moved_levels(before: DataFrame, totals: DataFrame) -> DataFrame:
     """The new levels of the known products that moved. Stock may go below zero."""
     earlier_move = F.when(F.col("movements") > 0, F.col("last_updated"))
-    return levels.join(totals, "product_id").select(
+    return before.join(totals, "product_id").select(
         "product_id",
         (F.col("stock") - F.col("taken")).alias("stock"),
         (F.col("movements") + F.col("moves")).alias("movements"),

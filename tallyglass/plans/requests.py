@@ -1,6 +1,6 @@
 """The feed of service requests, which the credit and stock services share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.operators.joins import named_by
@@ -17,6 +17,9 @@ OPERATION_COLUMNS = {
     "inventory.update": ("product_id", "quantity"),
 }
 
+# Terms of a new proposal that only some feeds have.
+OPTIONAL_TERMS = ("interest_rate", "service_id", "risk_score")
+
 # Requests take effect in this order, whatever the order in which they arrive.
 REQUEST_ORDER = ("requested_at", "request_id")
 
@@ -24,7 +27,27 @@ REQUEST_ORDER = ("requested_at", "request_id")
 def of_operation(requests: DataFrame, operation: str) -> DataFrame:
     """The requests for one operation with its own columns. A request may still come twice."""
     chosen = requests.where(F.col("operation") == operation)
-    return chosen.select("request_id", "requested_at", *OPERATION_COLUMNS[operation])
+    offered = OPTIONAL_TERMS if operation == "proposal.create" else ()
+    terms = [name for name in offered if name in requests.columns]
+    return chosen.select("request_id", "requested_at", *OPERATION_COLUMNS[operation], *terms)
+
+
+def turn(time: str = "requested_at") -> Column:
+    """A request's place in the order of requests, as one value."""
+    return F.struct(F.col(time).alias("requested_at"), "request_id")
+
+
+def with_creation(table: DataFrame) -> DataFrame:
+    """A table with `created_in`: the turn that made a row, or null if it was there before all."""
+    if "created_in" in table.columns:
+        return table
+    no_turn = F.lit(None).cast("struct<requested_at timestamp, request_id bigint>")
+    return table.withColumn("created_in", no_turn)
+
+
+def exists_by_then() -> Column:
+    """Whether the row that a request is joined with had been created when its turn came."""
+    return F.isnull("created_in") | (F.col("created_in") < turn())
 
 
 def read_requests(spark: SparkSession, source: str, operation: str) -> DataFrame:

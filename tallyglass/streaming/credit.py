@@ -10,7 +10,6 @@ from tallyglass.functions.constants import no_rows_like
 from tallyglass.functions.numbers import or_zero
 from tallyglass.functions.times import DAY, HOUR, interval_text
 from tallyglass.operators.joins import named_by, union_all
-from tallyglass.operators.mutations import as_table_rows
 from tallyglass.plans.credit import decisions, intake, portfolio, services, updates
 from tallyglass.plans.credit.services import ANALYSES, AUDIT_LOG, CUSTOMERS, INTAKE_LOG, PROPOSALS
 from tallyglass.plans.credit.terms import has_status
@@ -18,7 +17,7 @@ from tallyglass.plans.requests import of_operation
 from tallyglass.scratch import materialize
 from tallyglass.sources.exports import read_checked
 from tallyglass.sources.store import Change, Store
-from tallyglass.sources.tables import store_over_exports
+from tallyglass.sources.tables import is_exported, store_over_exports
 from tallyglass.streaming.runner import Pace, keep_current, run_into
 
 DECISIONS = "proposal_decisions"
@@ -69,9 +68,11 @@ def stream_decisions(
 ) -> DataFrame:
     """Decide pending proposals by credit score as they arrive, and record an analysis for each.
 
-    The arriving proposals are not stored or updated, so give this a store of its own.
+    The analyses join the exported ones, if there are any. The arriving proposals themselves are
+    not stored or updated.
     """
-    store = store_over_exports(spark, source, target, CUSTOMERS)
+    standing = [CUSTOMERS, ANALYSES] if is_exported(spark, source, ANALYSES) else [CUSTOMERS]
+    store = store_over_exports(spark, source, target, *standing)
 
     def decide(batch: DataFrame) -> DataFrame:
         applicants = named_by(store.read(CUSTOMERS), batch, "customer_id")
@@ -79,8 +80,7 @@ def stream_decisions(
 
     def record(change: Change, batch: DataFrame) -> None:
         decided = change.append(DECISIONS, decide(batch)).result()
-        analyses = store.read(ANALYSES, like=as_table_rows(decided, ANALYSES))
-        numbered = decisions.with_analysis_ids(decided, analyses)
+        numbered = decisions.with_analysis_ids(decided, change.last_id(ANALYSES))
         change.append(ANALYSES, decisions.analysis_rows(numbered))
 
     pending = pace.read(spark, source, PROPOSALS).where(has_status("PENDING"))
@@ -134,8 +134,7 @@ def stream_rolling_report(
     proposals = pace.read(spark, source, PROPOSALS).where(F.isnotnull("created_at"))
     day = F.window("created_at", interval_text(DAY), interval_text(slide))
     report = (
-        pace.watermarked(proposals, "created_at")
-        .groupBy(day, "proposal_type", "status")
+        proposals.groupBy(day, "proposal_type", "status")
         .agg(*portfolio.volume_measures())
         .select(
             F.col("window.start").alias("window_start"),

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.functions.constants import no_rows_like
-from tallyglass.functions.times import MINUTE, interval_text, shifted
-from tallyglass.operators.joins import within_range_of
+from tallyglass.functions.numbers import truncated_ratio
+from tallyglass.functions.times import MINUTE, floor_time, interval_text, micros, shifted
 from tallyglass.operators.series import (
     RATE_WINDOW,
     SERIES,
@@ -27,6 +27,9 @@ from tallyglass.streaming.runner import Pace, keep_current, run_into
 COUNTER_POINTS = "counter_points"
 COUNTER_RATES = "counter_rates"
 
+# The stored points have one folder for each such span of time.
+_BUCKET = 15 * MINUTE
+
 
 def stream_metric_windows(
     spark: SparkSession,
@@ -37,7 +40,7 @@ def stream_metric_windows(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the last, least and greatest value of each series in each interval current."""
-    points = pace.watermarked(select_series(pace.read(spark, source, SAMPLES)), "ts")
+    points = select_series(pace.read(spark, source, SAMPLES))
     rolled_up = (
         points.groupBy(*SERIES, F.window("ts", interval_text(interval)))
         .agg(
@@ -70,12 +73,13 @@ def stream_counter_rate(
     """Keep the per-second rate of every counter current, correcting it for late samples.
 
     A late sample changes the rises on both of its sides, so the points are kept in a table. Each
-    batch recomputes only the steps that it touches, from the stored points around them.
+    batch recomputes only the steps that it touches, and reads only the time buckets around them.
     """
     store = Store(spark, target)
 
     def correct(change: Change, batch: DataFrame) -> None:
-        new = change.append(COUNTER_POINTS, batch).result()
+        in_buckets = batch.withColumn("bucket", _bucket(F.col("ts")).cast("string"))
+        new = change.append(COUNTER_POINTS, in_buckets).result()
         if COUNTER_POINTS in store.tables:
             corrected = _rates_around(new, store.read(COUNTER_POINTS), window, step)
         else:
@@ -92,22 +96,31 @@ def stream_counter_rate(
 def _rates_around(
     new: DataFrame, stored: DataFrame, window: timedelta, step: timedelta
 ) -> DataFrame:
-    """Each series' rates from the first to the last step that its new points take part in."""
+    """The rates from the first to the last step that a series' new points in a bucket touch."""
     first_step, last_step = rate_steps(window, step)
+    needed_from = shifted("first", -window)
     touched = materialize(
-        new.groupBy(*SERIES).agg(F.min(first_step).alias("first"), F.max(last_step).alias("last"))
+        new.groupBy(*SERIES, "bucket")
+        .agg(F.min(first_step).alias("first"), F.max(last_step).alias("last"))
+        .withColumn("bucket", F.explode(F.sequence(_bucket(needed_from), _bucket(F.col("last")))))
+        .withColumn("bucket", F.col("bucket").cast("string"))
     )
-    needed_from = shifted("first", -window)
-    reach = touched.select(F.explode(F.array(needed_from, "last")).alias("ts"))
+    # Their number depends on the times in the batch, not on its rows: 96 for a whole day.
+    buckets = [row.bucket for row in touched.select("bucket").distinct().collect()]
     neighbours = (
-        stored.where(within_range_of(reach, "ts"))
-        .join(touched, list(SERIES))
+        stored.where(F.col("bucket").isin(buckets))
+        .join(touched, [*SERIES, "bucket"])
         .where(F.col("ts").between(needed_from, F.col("last")))
         .drop("first", "last")
     )
-    return (
-        rates(new.unionByName(neighbours), window, step)
-        .join(touched, list(SERIES))
-        .where(F.col("step_ts").between(F.col("first"), F.col("last")))
-        .drop("first", "last")
-    )
+    is_touched = [
+        *(F.col(f"rates.{name}") == F.col(f"touched.{name}") for name in SERIES),
+        _bucket(F.col("step_ts")).cast("string") == F.col("bucket"),
+        F.col("step_ts").between(F.col("first"), F.col("last")),
+    ]
+    recomputed = rates(new.unionByName(neighbours), window, step).alias("rates")
+    return recomputed.join(touched.alias("touched"), is_touched, "semi")
+
+
+def _bucket(time: Column) -> Column:
+    return truncated_ratio(F.unix_micros(floor_time(time, _BUCKET)), micros(_BUCKET))

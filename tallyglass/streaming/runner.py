@@ -1,16 +1,15 @@
 """Running a stream into a store, so that each micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from threading import Lock
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.functions.times import interval_text
 from tallyglass.scratch import runs_in_one_process
+from tallyglass.session import configured
 from tallyglass.sources.exports import stream_table
 from tallyglass.sources.files import Files
 from tallyglass.sources.store import Change, Store
@@ -31,47 +30,16 @@ class Pace:
     """How a stream takes its input.
 
     With `every`, it looks for new files at that interval until it is stopped. `batch_bytes` bounds
-    a micro-batch, and with it what any one task can be sent. Without `lateness`, rows count however
-    late they are, and state is kept for ever. With it, older state is let go, and rows that are
-    later than that may be dropped or counted twice.
+    a micro-batch, and with it what any one task can be sent. Rows count however late they are.
     """
 
     every: timedelta | None = None
     batch_bytes: int = 16 * 1024**3
-    lateness: timedelta | None = None
 
     def read(self, spark: SparkSession, source: str, table: str) -> DataFrame:
         """An export as a stream."""
         return stream_table(spark, source, table, batch_bytes=self.batch_bytes)
 
-    def watermarked(self, stream: DataFrame, time: str) -> DataFrame:
-        """The stream with a watermark on its event time, if lateness is limited."""
-        if self.lateness is None:
-            return stream
-        return stream.withWatermark(time, interval_text(self.lateness))
-
-    def once_each(self, stream: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-        """The stream without rows that were sent again."""
-        stream = thin_out_copies(stream)
-        if self.lateness is None:
-            return stream.dropDuplicates(list(key))
-        return self.watermarked(stream, time).dropDuplicatesWithinWatermark(list(key))
-
-
-def thin_out_copies(stream: DataFrame) -> DataFrame:
-    """Drop the copies of a row that are read close together.
-
-    A stream's `dropDuplicates` does not combine before it shuffles, so without this all copies of
-    a row would travel to one task.
-    """
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct_rows, stream.schema)
-
 
 def run_into(
     store: Store,
@@ -110,7 +78,7 @@ def run_into(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(pace.every))
-    with _STARTING, _state_settings(store.spark) if stateful else nullcontext():
+    with _STARTING, configured(store.spark, _state_settings(store.spark) if stateful else {}):
         query = writer.foreachBatch(publish).start()
     query.awaitTermination()
 
@@ -127,22 +95,11 @@ def keep_current(
     return store.read(table, like=aggregates)
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the settings that a stream copies when it starts."""
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that a stream with state should copy from the session when it starts."""
     settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
     if runs_in_one_process(spark):
         # Spark never merges state partitions, and on one machine more than one a core is waste.
         cores = spark.sparkContext.defaultParallelism
-        settings[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), cores)
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), cores))
+    return settings

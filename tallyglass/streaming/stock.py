@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.plans.orders import stock
-from tallyglass.sources.exports import read_checked
-from tallyglass.sources.store import Change, Store
+from tallyglass.sources.tables import store_over_exports
 from tallyglass.streaming.runner import Pace, run_into
 
-LEVELS = "stock_levels"
-
 
 def stream_inventory(
     spark: SparkSession,
@@ -20,19 +17,10 @@ def stream_inventory(
 ) -> DataFrame:
     """Keep each product's stock current as movements arrive, and flag it when it runs low.
 
-    The stream's state holds each product's total since the exported inventory was taken.
+    A batch joins and writes only the products that it moves. Repeats are recognised in the store's
+    log, not in stream state, so this and the batch job can take turns on one store.
     """
-
-    def flagged(levels: DataFrame) -> DataFrame:
-        return levels.withColumn("is_low", stock.is_low(level))
-
-    opening = stock.opening_levels(read_checked(spark, source, "inventory"))
-    store = Store(spark, target, opening={LEVELS: flagged(opening)})
-
-    def upsert(change: Change, totals: DataFrame) -> None:
-        change.upsert(LEVELS, flagged(stock.moved_levels(opening, totals)), ["product_id"])
-
+    store = store_over_exports(spark, source, target, stock.INVENTORY)
     movements = stock.movements(pace.read(spark, source, "service_requests"))
-    totals = stock.movement_totals(pace.once_each(movements, ["request_id"], "requested_at"))
-    run_into(store, LEVELS, totals, upsert, pace, mode="update", stateful=True)
-    return store.read(LEVELS)
+    run_into(store, stock.INVENTORY, movements, stock.apply_movements, pace)
+    return stock.levels(store).withColumn("is_low", stock.is_low(level))

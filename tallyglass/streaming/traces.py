@@ -1,63 +1,72 @@
-"""Linking executions to their spans while both arrive as streams."""
+"""Linking executions to their spans while both arrive as streams.
+
+Either may come first by any length of time, so a join of streams could never release its state.
+The spans, and the executions that came before theirs, are kept in stored tables instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.functions.constants import no_rows_like
+from tallyglass.operators.joins import named_by
+from tallyglass.operators.mutations import absent_from
+from tallyglass.operators.skew import join_salted
 from tallyglass.plans.tracing.reports import SAMPLES, SPANS
 from tallyglass.plans.tracing.traces import SPAN, with_tags
+from tallyglass.scratch import materialize
 from tallyglass.sources.store import Change, Store
-from tallyglass.streaming.runner import Pace, run_into, thin_out_copies
+from tallyglass.streaming.runner import Pace, run_into
 
 MATCHES = "trace_matches"
-
-# The executions that name one span are spread over up to this many state keys.
-_LANES = 1024
+SEEN_SPANS = "seen_spans"
+EARLY_EXECUTIONS = "early_executions"
 
 
 def stream_trace_correlation(
     spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Append each execution to a table once its span is there too, whichever comes first."""
-    if pace.lateness is not None:
-        raise ValueError("times play no part in matching, so lateness cannot be limited")
-    matches = match_spans(pace.read(spark, source, SAMPLES), pace.read(spark, source, SPANS))
+    executions = with_tags(pace.read(spark, source, SAMPLES)).select(
+        "sample_id", *SPAN, "instance", "wait_type", F.col("duration_ms").alias("db_ms")
+    )
+    spans = pace.read(spark, source, SPANS).select(*SPAN, F.col("duration_ms").alias("span_ms"))
+    arrivals = executions.unionByName(spans, allowMissingColumns=True)
+
     store = Store(spark, target)
+    run_into(store, MATCHES, arrivals, _match, pace)
+    if MATCHES not in store.tables:
+        return _with_client_time(no_rows_like(arrivals))
+    return store.read(MATCHES)
 
-    def append(change: Change, batch: DataFrame) -> None:
-        change.append(MATCHES, batch)
 
-    run_into(store, MATCHES, matches, append, pace, stateful=True)
-    return store.read(MATCHES, like=matches)
+def _match(change: Change, arrivals: DataFrame) -> None:
+    """Match a batch's new executions with all spans, and its new spans with early executions."""
+    store = change.store
 
+    def stored(table: str, named_in: DataFrame, key: str, like: DataFrame) -> DataFrame:
+        rows = store.read(table, like=like)
+        return named_by(rows, named_in, key) if table in store.tables else rows
 
-def match_spans(samples: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each execution with its span, and the time that the span spent outside the database.
+    arrivals = materialize(arrivals.distinct()).dropna(subset=list(SPAN))
+    executions = arrivals.where(F.isnotnull("sample_id")).drop("span_ms")
+    for table in (MATCHES, EARLY_EXECUTIONS):
+        seen = stored(table, arrivals, "sample_id", like=executions)
+        executions = absent_from(executions, seen, ["sample_id"])
+    executions = materialize(executions)
 
-    A prepared statement can repeat one span's ids in any number of executions, and Spark does not
-    split hot keys in a join of streams. So executions are dealt into lanes, and a span is copied
-    only to the lanes that ask for it, which for nearly all spans is one.
-    """
-    lane = [*SPAN, "lane"]
-    executions = (
-        with_tags(samples)
-        .select("sample_id", *SPAN, "instance", "wait_type", F.col("duration_ms").alias("db_ms"))
-        .transform(thin_out_copies)
-        .dropna(subset=list(SPAN))
-        .dropDuplicates(["sample_id"])
-        .withColumn("lane", F.pmod(F.xxhash64("sample_id"), _LANES))
-    )
-    timed = (
-        spans.select(*SPAN, F.col("duration_ms").alias("span_ms"))
-        .transform(thin_out_copies)
-        .dropDuplicates(list(SPAN))
-    )
-    in_lanes = executions.select(lane).dropDuplicates().join(timed, list(SPAN))
-    return executions.join(in_lanes, lane).select(
-        "sample_id",
-        *SPAN,
-        "instance",
-        "wait_type",
-        "db_ms",
-        "span_ms",
-        (F.col("span_ms") - F.col("db_ms")).alias("client_ms"),
-    )
+    spans = arrivals.where(F.isnull("sample_id")).select(*SPAN, "span_ms")
+    earlier_spans = materialize(stored(SEEN_SPANS, arrivals, "span_id", like=spans))
+    new_spans = change.append(SEEN_SPANS, absent_from(spans, earlier_spans, SPAN)).result()
+    # A span is new only once, so none of the early executions that name it is matched yet.
+    early = stored(EARLY_EXECUTIONS, new_spans, "span_id", like=executions)
+    due = executions.unionByName(early.join(new_spans, list(SPAN), "semi"))
+
+    known = new_spans.unionByName(earlier_spans).withColumn("found", F.lit(True))
+    joined = materialize(join_salted(due, known, SPAN, "left", spread_by="sample_id"))
+    change.append(MATCHES, _with_client_time(joined.where("found").select(arrivals.columns)))
+    change.append(EARLY_EXECUTIONS, joined.where(F.isnull("found")).select(executions.columns))
+
+
+def _with_client_time(matches: DataFrame) -> DataFrame:
+    """Add the time that the span spent outside the database."""
+    return matches.withColumn("client_ms", F.col("span_ms") - F.col("db_ms"))

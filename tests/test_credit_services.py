@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyglass.clock import EXPORT_TIME
 from tallyglass.plans.credit import jobs, reports, services
+from tallyglass.plans.requests import of_operation
 from tallyglass.sources.store import Store
 from tallyglass.sources.tables import store_over_exports
 from tests.building import ago, by_key, export, frame, values
-from tests.comparison import assert_same
+from tests.comparison import SQL, assert_same, run_sql
 
 
 def customer(number: int, score: int | None = 650) -> dict:
@@ -30,6 +31,11 @@ def request(number: int, operation: str, minutes_ago: int = 0, **others) -> dict
     return {"request_id": number, "operation": operation, "requested_at": when} | others
 
 
+def update(number: int, minutes_ago: int, guard: str | None, status: str | None, **others) -> dict:
+    fields = {"proposal_id": 1, "expected_status": guard, "new_status": status} | others
+    return request(number, "proposal.update", minutes_ago, **fields)
+
+
 def stored_tables(spark, root: str) -> dict:
     store = Store(spark, root)
     return {name: store.read(name).toArrow() for name in store.tables}
@@ -52,6 +58,7 @@ def assert_same_tables(actual: dict, expected: dict) -> None:
         jobs.proposal_scoring,
         jobs.risk_score_decisions,
         jobs.proposal_update_merge,
+        jobs.service_day_replay,
     ],
 )
 def test_a_stopped_run_publishes_nothing_and_a_second_run_changes_nothing(
@@ -161,10 +168,16 @@ def test_intake_continues_its_ids_and_audit_trail_with_later_requests(spark, tmp
 
 def test_intake_keeps_the_further_terms_of_a_richer_feed(spark, tmp_path, target):
     source = export(tmp_path, credit_customers=[customer(1)], credit_proposals=[])
-    asked = frame(spark, "service_requests", [request(1, "", customer_id=1, amount="5")])
+    asked = frame(
+        spark, "service_requests", [request(1, "proposal.create", customer_id=1, amount="5")]
+    )
+    richer = asked.withColumn("interest_rate", F.lit(2.5))
     store = store_over_exports(spark, source, target, "credit_customers", "credit_proposals")
     with store.change() as change:
-        services.take_in_proposals(change, asked.withColumn("interest_rate", F.lit(2.5)))
+        services.take_in_proposals(
+            change, of_operation(richer, "proposal.create"), service="branch"
+        )
+    assert values(store.read("audit_log"), "user_service") == [("branch",)]
     assert values(store.read("credit_proposals"), "proposal_id", "interest_rate") == [(1, 2.5)]
 
 
@@ -236,10 +249,6 @@ def test_scoring_takes_the_callers_own_score(spark, tmp_path, target):
 
 
 def test_updates_apply_in_time_order_and_only_if_their_guard_holds(spark, tmp_path, target):
-    def update(number: int, minutes_ago: int, guard: str | None, status: str | None, **others):
-        fields = {"proposal_id": 1, "expected_status": guard, "new_status": status} | others
-        return request(number, "proposal.update", minutes_ago, **fields)
-
     source = export(
         tmp_path,
         credit_proposals=[proposal(1, approved_amount=Decimal(1), risk_score=5), proposal(2)],
@@ -264,3 +273,51 @@ def test_updates_apply_in_time_order_and_only_if_their_guard_holds(spark, tmp_pa
         5: "no_new_status",
         6: "unknown_proposal",
     }
+
+
+def test_a_late_update_takes_its_place_before_those_of_an_earlier_run(spark, tmp_path, target):
+    export(tmp_path, credit_proposals=[proposal(1)])
+    for arrival in (update(1, 10, None, "APPROVED"), update(2, 30, None, "ANALYZING")):
+        merged = jobs.proposal_update_merge(
+            spark, export(tmp_path, service_requests=[arrival]), target
+        )
+    assert values(merged) == [(1, "APPROVED", None, ago(minutes=10), 2)]
+
+
+def test_any_split_of_the_updates_ends_like_one_run(spark, awkward_rows, tmp_path, target):
+    source = export(tmp_path, credit_proposals=awkward_rows["credit_proposals"])
+    for third in range(3):
+        export(tmp_path, service_requests=awkward_rows["service_requests"][third::3])
+        merged = jobs.proposal_update_merge(spark, source, target)
+    assert_same(merged.toArrow(), run_sql(SQL["proposal_update_merge"], source))
+
+
+def test_updates_after_a_decision_start_from_the_decided_status(spark, tmp_path, target):
+    source = export(
+        tmp_path,
+        credit_proposals=[proposal(1, risk_score=900)],
+        service_requests=[update(1, 9, "APPROVED", "REJECTED"), update(2, 8, None, "PENDING")],
+    )
+    jobs.proposal_update_merge(spark, source, target)
+    jobs.risk_score_decisions(spark, source, target)
+    export(tmp_path, service_requests=[update(3, 1, "APPROVED", "DISBURSED")])
+    merged = jobs.proposal_update_merge(spark, source, target)
+    assert values(merged, "status", "applied") == [("DISBURSED", 2)]
+
+
+def test_a_lookup_on_the_store_sees_what_the_services_did(spark, tmp_path, target):
+    source = export(
+        tmp_path,
+        credit_customers=[customer(1), customer(2)],
+        credit_proposals=[],
+        credit_analysis=[],
+        service_requests=[
+            request(1, "proposal.create", customer_id=1, amount="70"),
+            request(2, "customer.lookup", cpf="1"),
+        ],
+    )
+    totals = ("request_id", "total_proposals", "approved_count", "total_credit")
+    jobs.credit_database_load(spark, source, target)
+    assert values(reports.customer_credit_lookup(spark, target), *totals) == [(2, 0, 0, 0)]
+    jobs.credit_service_cycle(spark, source, target)
+    assert values(reports.customer_credit_lookup(spark, target), *totals) == [(2, 1, 1, 70)]

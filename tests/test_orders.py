@@ -25,6 +25,7 @@ def test_each_movement_applies_once_over_several_runs(spark, tmp_path, target, s
     with stopped(version=2):
         jobs.inventory_adjustment(spark, source, target)
     assert values(reports.low_stock(spark, target)) == [(1, -1, ago(minutes=5))]
+    assert reports.low_stock(spark, target).dtypes == reports.low_stock(spark, source).dtypes
 
     levels = jobs.inventory_adjustment(spark, source, target)
     assert by_key(levels, "product_id", "stock", "movements", "last_updated") == {
@@ -60,3 +61,25 @@ def test_running_values_are_right_when_the_largest_orders_are_refunds_or_unknown
     )
     highest = reports.customer_running_value(spark, source, k=2)
     assert by_key(highest, "rank", "customer_id", "running_total") == {1: (3, 7), 2: (None, 6)}
+
+
+def running_values(spark, tmp_path, lines: list[tuple]):
+    """The report on one-line orders, numbered from 1 and given as (customer, product, price)."""
+    source = export(
+        tmp_path,
+        orders=[(number, customer, "O", 60.0) for number, (customer, *_) in enumerate(lines, 1)],
+        lineitem=[(n, product, 1, 1.0, price) for n, (_, product, price) in enumerate(lines, 1)],
+        part=[(1, 10)],
+    )
+    return by_key(reports.customer_running_value(spark, source), "rank", "order_id")
+
+
+def test_lines_without_a_value_rank_by_their_order(spark, tmp_path):
+    lines = [(151 - order, 1, None) for order in range(1, 151)]
+    assert running_values(spark, tmp_path, lines) == {order: order for order in range(1, 101)}
+
+
+def test_lines_without_a_value_fill_the_places_that_are_left(spark, tmp_path):
+    kinds = [(1, 5.0)] * 5 + [(99, 900.0)] * 95 + [(1, None)] * 10
+    found = running_values(spark, tmp_path, [(n, *kind) for n, kind in enumerate(kinds)])
+    assert found == dict(enumerate([*range(1, 6), *range(101, 111)], 1))

@@ -9,12 +9,30 @@ from pyspark.sql import functions as F
 from tallyglass.catalog import JOBS
 from tallyglass.clock import EXPORT_TIME
 from tallyglass.operators.joins import named_by
-from tallyglass.plans.credit import customers, decisions, listings, seeds
+from tallyglass.operators.skew import join_salted
+from tallyglass.plans.credit import (
+    customers,
+    decisions,
+    intake,
+    listings,
+    model,
+    seeds,
+    services,
+    updates,
+)
 from tallyglass.plans.credit.jobs import credit_database_load
-from tests.building import values
+from tallyglass.plans.telemetry import locks
+from tallyglass.plans.tracing import traces
+from tests.building import ago, frame, values
 
 REPORTS = [name for name, job in JOBS.items() if job.__module__.endswith(".reports")]
-GRAPH_SEARCHES = {"blocking_chains", "head_blockers", "deadlock_cycles"}
+GRAPH_SEARCHES = {"blocking_chains", "deadlock_cycles"}
+SPLIT_EVEN_SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+}
 
 
 @pytest.fixture
@@ -65,22 +83,74 @@ def test_top_k_is_taken_before_the_shuffle(spark, awkward, plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(JOBS[name](spark, awkward)))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "top_statements",
+        "slowest_by_total",
+        "slowest_by_mean",
+        "heaviest_io",
+        "statement_metrics",
+        "missing_index_impact",
+    ],
+)
+def test_nothing_is_shuffled_between_the_scan_and_the_first_limit(spark, awkward, plan_of, name):
+    below_limit = re.search(
+        r"(?s)WindowGroupLimit [^\n]*Partial(.*?)FileScan", plan_of(JOBS[name](spark, awkward))
+    )
+    assert "Exchange" not in below_limit[1]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("workload_profile", "query_samples"), ("user_sessions", "session_stats")]
+)
+def test_the_input_of_a_sliced_window_is_not_computed_again(spark, awkward, plan_of, name, table):
+    plan = plan_of(JOBS[name](spark, awkward))
+    assert "_slice" in plan and f"{table}.parquet" not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "keys", "pushed"),
+    [
+        ("customer_credit_summary", "cpfs", ["In(cpf,", "In(customer_id,"]),
+        ("customer_history", "cpfs", ["In(cpf,", "In(customer_id,"]),
+        ("customer_orders", "customer_ids", ["In(o_custkey,"]),
+    ],
+)
+def test_chosen_keys_reach_the_scans(spark, awkward, awkward_rows, plan_of, name, keys, pushed):
+    chosen = [
+        row for row in awkward_rows["credit_customers"].to_pylist() if row["customer_id"] in (1, 2)
+    ]
+    asked = [row[keys.removesuffix("s")] for row in chosen]
+    report = JOBS[name](spark, awkward, **{keys: asked})
+    assert all(condition in plan_of(report) for condition in pushed)
+    whole = JOBS[name](spark, awkward).where("customer_id IN (1, 2)")
+    assert set(values(report)) == set(values(whole)) != set()
+    assert JOBS[name](spark, awkward, **{keys: []}).isEmpty()
+
+
 def test_a_large_table_is_narrowed_to_a_batch_without_a_shuffle(spark, plan_of):
     narrowed = named_by(spark.range(10**10), spark.range(3), "id")
     assert re.findall(r"\w+Join", plan_of(narrowed)) == ["BroadcastHashJoin"]
 
 
-@pytest.mark.parametrize("report", ["decisions", "queue", "by_status", "lookup"])
-def test_joins_on_a_hot_customer_are_split(spark, configure, plan_of, report):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-        }
-    )
+@pytest.mark.parametrize(
+    "report",
+    [
+        "decisions",
+        "scoring",
+        "model",
+        "load",
+        "queue",
+        "by_status",
+        "lookup",
+        "intake",
+        "registration",
+        "updates",
+    ],
+)
+def test_joins_on_a_hot_customer_or_proposal_are_split(spark, configure, plan_of, report):
+    configure(SPLIT_EVEN_SMALL_SKEW | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
     known = seeds.customers(spark, 1000, as_of=EXPORT_TIME)
     hot = F.when(F.col("proposal_id") % 7 > 0, 1).otherwise(F.col("customer_id"))
     proposals = seeds.proposals(spark, 100_000, 1000, as_of=EXPORT_TIME)
@@ -91,7 +161,20 @@ def test_joins_on_a_hot_customer_are_split(spark, configure, plan_of, report):
         F.lit("customer.lookup").alias("operation"),
         F.lpad("customer_id", 11, "0").alias("cpf"),
     )
+    requests = lookups.withColumns(
+        dict.fromkeys(
+            ("customer_id", "proposal_id", "installment_count"), F.col("cpf").cast("bigint")
+        )
+        | dict.fromkeys(("amount", "proposal_type", "new_status"), F.lit("1"))
+        | {"valid": F.lit(True)}
+    )
     result = {
+        "scoring": lambda: decisions.by_analysis_score(proposals, known, as_of=EXPORT_TIME),
+        "model": lambda: model.cases(proposals, known),
+        "load": lambda: services.split_by_parent(proposals, known, "customer_id")[0],
+        "intake": lambda: intake.intake_outcomes(requests, known, F.lit(0)),
+        "registration": lambda: intake.registration_outcomes(requests, requests.limit(0), known),
+        "updates": lambda: updates.check_updates(requests, proposals),
         "decisions": lambda: decisions.by_credit_score(proposals, known, as_of=EXPORT_TIME),
         "queue": lambda: listings.pending_queue(proposals, known),
         "by_status": lambda: listings.by_status(proposals, known),
@@ -101,6 +184,38 @@ def test_joins_on_a_hot_customer_are_split(spark, configure, plan_of, report):
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("report", ["correlation", "blocked_sessions"])
+def test_joins_on_a_hot_span_or_lock_address_are_split(spark, configure, plan_of, report):
+    def many(table: str, key: str, row: dict) -> DataFrame:
+        ids = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(50_000)))
+        return frame(spark, table, [row | {"instance": "a"}]).withColumn(key, ids)
+
+    configure(SPLIT_EVEN_SMALL_SKEW)
+    if report == "correlation":
+        samples = many("query_samples", "sample_id", {"sql_text": "/*ddtid='1',ddsid='2'*/"})
+        result = traces.correlation(samples, frame(spark, "trace_spans", [("2", "1")]))
+    else:
+        session = {
+            "snapshot_ts": ago(),
+            "engine": "sqlserver",
+            "lock_requests": [{"lock_owner_address": "x"}],
+        }
+        waiter = session | {"instance": "a", "session_id": 0, "waiting_tasks": [("x", 1, None)]}
+        sessions = many("session_stats", "session_id", session)
+        result = locks.blocked_sessions(sessions.union(frame(spark, "session_stats", [waiter])))
+    assert result.toArrow().num_rows >= 50_000
+    assert "skew=true" in plan_of(result)
+
+
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(0, 40_000, 1, 1).withColumn("key", F.expr("if(id % 4 > 0, 1, id)"))
+    table = spark.range(1000).selectExpr("id AS key", "-id AS value")
+    joined = join_salted(rows, table, ["key"], "left", spread_by="id")
+    assert sorted(values(joined)) == sorted(values(rows.join(table, "key", "left")))
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < (12_000,)
+
+
 @pytest.mark.parametrize(
     ("name", "order"),
     [

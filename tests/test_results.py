@@ -35,6 +35,8 @@ def test_jobs_without_sql_are_those_with_tests_of_their_own():
         "dashboard_refresh",
         "distinct_applicants_estimate",
         "latency_percentile_estimate",
+        "service_day_replay",
+        "slow_query_diagnosis",
     }
 
 

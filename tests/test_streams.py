@@ -2,17 +2,18 @@
 
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from time import monotonic, sleep
 
 import pytest
 
 from tallyglass.catalog import JOBS
-from tallyglass.functions.times import MINUTE, SECOND
+from tallyglass.functions.times import SECOND
 from tallyglass.sources.exports import SchemaMismatch
 from tallyglass.sources.store import Store
-from tallyglass.streaming.metrics import stream_metric_windows
+from tallyglass.streaming.metrics import stream_counter_rate, stream_metric_windows
 from tallyglass.streaming.runner import Pace
-from tests.building import ago, arrow_rows, by_key, export, values
+from tests.building import ago, arrow_rows, export, values
 from tests.comparison import SQL, assert_same, run_sql
 
 STREAMED_TABLES = {
@@ -54,8 +55,10 @@ def test_late_rows_repeats_and_stops_do_not_change_the_result(
         assert result["proposal_id"].sort() == expected["proposal_id"].sort()
         result, expected = result.drop(["proposal_id"]), expected.drop(["proposal_id"])
     if name == "stream_decisions":
-        ids = by_key(Store(spark, target).read("credit_analysis"), "proposal_id", "analysis_id")
-        assert sorted(ids.values()) == list(range(1, expected.num_rows + 1))
+        ids = values(Store(spark, target).read("credit_analysis"), "analysis_id")
+        exported = sorted(awkward_rows["credit_analysis"]["analysis_id"].to_pylist())
+        added = range(exported[-1] + 1, exported[-1] + 1 + expected.num_rows)
+        assert sorted(ids) == list(zip([*exported, *added]))
     assert_same(result, expected)
 
 
@@ -75,18 +78,23 @@ def test_a_stream_does_not_start_on_an_export_that_lacks_a_column(spark, tmp_pat
         stream_metric_windows(spark, source)
 
 
-@pytest.mark.parametrize("name", ["stream_inventory", "stream_rolling_report"])
-def test_limited_lateness_changes_nothing_within_one_batch(spark, data_dir, name):
-    source = str(data_dir / "sf0.001")
-    result = JOBS[name](spark, source, pace=Pace(lateness=MINUTE))
-    assert_same(result.toArrow(), run_sql(SQL[name], source))
+def test_a_late_counter_point_reads_only_its_own_time_bucket(spark, tmp_path, target):
+    def point(hours: int, seconds: int, value: float) -> tuple:
+        return ("a", "m_total", [], ago(hours=hours, minutes=5, seconds=seconds), value)
 
+    export(tmp_path, metric_samples=[point(hours, 20, 0.0) for hours in (0, 1, 2)])
+    stream_counter_rate(spark, str(tmp_path), target)
+    # The middle hour's file is corrupted on purpose, so reading it would fail.
+    sorted(Path(target).glob("counter_points/*/*/*.parquet"))[1].write_bytes(b"unreadable")
+    export(tmp_path, metric_samples=[point(0, 10, 30.0), point(2, 10, 50.0)])
+    rates = stream_counter_rate(spark, str(tmp_path), target)
+    assert sorted(values(rates, "rate")) == [(3.0,), (3.0,), (5.0,), (5.0,)]
 
-def test_limited_lateness_closes_old_windows(spark, tmp_path, target):
-    for minutes_ago, value in [(30, 1.0), (1, 1.0), (1, 2.0), (30, 2.0)]:
-        source = export(tmp_path, metric_samples=[("a", "m", [], ago(minutes=minutes_ago), value)])
-        windows = stream_metric_windows(spark, source, target, pace=Pace(lateness=5 * MINUTE))
-    assert by_key(windows, "window_start", "max_value") == {ago(minutes=30): 1, ago(minutes=1): 2}
+
+@pytest.mark.parametrize("name", ["stream_inventory", "stream_trace_correlation"])
+def test_history_is_kept_in_tables_and_not_in_stream_state(spark, awkward, target, name):
+    JOBS[name](spark, awkward, target)
+    assert not list(Path(target).glob("_checkpoints/*/state"))
 
 
 def test_a_stream_without_end_publishes_as_files_land(spark, tmp_path, target):

@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from tallyglass.operators.transitions import replay
-from tests.building import by_key, frame
+from tallyglass.operators.transitions import applied_updates, replay
+from tests.building import by_key, frame, values
 
 SCHEMA = "key int, turn int, start string, guard string, state string, payload int"
 
@@ -24,9 +24,8 @@ def replayed(spark, updates: list[tuple], block_size: int) -> dict:
     return by_key(result, "key", "state", "payload", "applied")
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 1000])
-def test_random_histories(spark, block_size):
-    rng = random.Random(block_size)
+def random_histories(seed: int) -> list[tuple]:
+    rng = random.Random(seed)
     updates = []
     for key in range(60):
         states = "ABCDEFGH"[: rng.randint(2, 8)]
@@ -35,9 +34,27 @@ def test_random_histories(spark, block_size):
             guard = None if rng.random() < unguarded else rng.choice(states)
             updates.append((key, turn, "A", guard, rng.choice(states), turn))
     rng.shuffle(updates)
+    return updates
+
+
+@pytest.mark.parametrize("block_size", [1, 7, 1000])
+def test_random_histories(spark, block_size):
+    updates = random_histories(block_size)
     assert replayed(spark, updates, block_size) == one_at_a_time(updates)
 
 
+@pytest.mark.parametrize("block_size", [7, 1000])
+def test_each_update_that_applies_is_found(spark, block_size):
+    updates = random_histories(block_size)
+    current, expected = {}, []
+    for key, turn, start, guard, state, payload in sorted(updates, key=lambda update: update[:2]):
+        if guard in (None, current.get(key, start)):
+            current[key] = state
+            expected.append((key, start, turn, state, payload))
+    applied = applied_updates(frame(spark, SCHEMA, updates), "key", ["turn"], block_size=block_size)
+    assert sorted(values(applied)) == expected
+
+
 def test_a_long_history_in_which_no_state_repeats(spark):
     updates = [(1, turn, "0", str(turn), str(turn + 1), turn) for turn in range(3000)]
     assert replayed(spark, updates, 256) == {1: ("3000", 2999, 3000)}

@@ -60,6 +60,49 @@ SELECT call_path, rooted, count(*) AS span_count, count(DISTINCT trace_id) AS tr
 FROM paths GROUP BY ALL
 """
 
+ENDPOINT_DATABASE_TIME = f"""
+WITH RECURSIVE spans AS {_SPANS},
+under(trace_id, span_id, service, resource) AS (
+    SELECT trace_id, span_id, service, resource FROM spans WHERE parent_span_id IS NULL
+    UNION ALL
+    SELECT s.trace_id, s.span_id, u.service, u.resource
+    FROM under u JOIN spans s ON s.trace_id = u.trace_id AND s.parent_span_id = u.span_id),
+parts AS (
+    SELECT service, resource, 1 AS request, duration_ms AS app_ms
+    FROM spans WHERE parent_span_id IS NULL
+    UNION ALL BY NAME
+    SELECT under.service, under.resource, sample_id, duration_ms AS db_ms, wait_ms
+    FROM {_SAMPLES} JOIN ({QUERY_TAGS}) USING (sample_id) LEFT JOIN under USING (trace_id, span_id))
+SELECT service, resource, count(request) AS requests, sum(app_ms)::BIGINT AS app_ms,
+       count(sample_id) AS db_calls, sum(db_ms)::BIGINT AS db_ms, sum(wait_ms)::BIGINT AS wait_ms,
+       1e2 * sum(db_ms) / nullif(sum(app_ms), 0) AS db_pct
+FROM parts GROUP BY ALL
+"""
+
+SERVER_STATEMENT_PROFILE = f"""
+WITH waits AS (
+    SELECT instance, statement, sum(waited) AS all_waiting,
+           list(wait_type ORDER BY waited DESC, wait_type) AS kinds,
+           list(waited ORDER BY waited DESC) AS times
+    FROM (SELECT instance, statement, wait_type, sum(wait_ms) AS waited
+          FROM {_MASKED} WHERE wait_type IS NOT NULL AND wait_ms > 0 GROUP BY ALL)
+    GROUP BY ALL),
+totals AS (
+    SELECT instance, statement,
+           (row_number() OVER (PARTITION BY instance
+                               ORDER BY sum(duration_ms) DESC NULLS LAST, statement))::INT AS rank,
+           count(*) AS calls, sum(duration_ms)::BIGINT AS total_ms, avg(duration_ms) AS avg_ms,
+           sum(cpu_ms)::BIGINT AS cpu_ms, sum(logical_reads)::BIGINT AS logical_reads,
+           sum(physical_reads)::BIGINT AS physical_reads,
+           sum(rows_examined)::BIGINT AS rows_examined, sum(rows_returned)::BIGINT AS rows_returned,
+           first(sample_id ORDER BY duration_ms DESC, sample_id) FILTER (duration_ms IS NOT NULL)
+               AS slowest_sample_id
+    FROM {_MASKED} GROUP BY instance, statement)
+SELECT totals.*, kinds[1] AS top_wait, 1e2 * times[1] / all_waiting AS top_wait_pct,
+       kinds[2] AS second_wait, 1e2 * times[2] / all_waiting AS second_wait_pct
+FROM totals LEFT JOIN waits USING (instance, statement)
+"""
+
 WORKLOAD_PROFILE = f"""
 SELECT hour_start, statement, count(*) AS calls, count(*) / 60 AS calls_per_minute,
        sum(duration_ms)::BIGINT AS total_ms, avg(duration_ms) AS avg_ms,

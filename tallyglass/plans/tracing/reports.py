@@ -23,6 +23,11 @@ def trace_correlation(spark: SparkSession, source: str) -> DataFrame:
     return traces.correlation(*read_tables(spark, source, SAMPLES, SPANS))
 
 
+def endpoint_database_time(spark: SparkSession, source: str, **options) -> DataFrame:
+    """How much of each endpoint's time is spent in the database, and waiting there."""
+    return traces.endpoint_times(*read_tables(spark, source, SAMPLES, SPANS), **options)
+
+
 def service_call_paths(spark: SparkSession, source: str, **options) -> DataFrame:
     """The service map: every chain of services that calls run through."""
     return traces.call_paths(*read_tables(spark, source, SPANS), **options)
@@ -33,6 +38,11 @@ def workload_profile(spark: SparkSession, source: str, **options) -> DataFrame:
     return workload.workload_profile(*read_tables(spark, source, SAMPLES), **options)
 
 
+def server_statement_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Each server's masked statements by total time, with CPU, reads, rows and main waits."""
+    return workload.server_statement_profile(*read_tables(spark, source, SAMPLES))
+
+
 def wait_profile(spark: SparkSession, source: str, **options) -> DataFrame:
     """What each masked statement spends its waiting on, hour by hour."""
     return workload.wait_profile(*read_tables(spark, source, SAMPLES), **options)

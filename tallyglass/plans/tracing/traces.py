@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyglass.functions.numbers import or_zero, ratio
 from tallyglass.functions.sql_text import bare_statement, comment_tags, tag_value
 from tallyglass.operators.hierarchy import MAX_NODES_IN_ROW, climb
 from tallyglass.operators.joins import look_up
@@ -79,6 +80,58 @@ def correlation(samples: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
+def endpoint_times(
+    samples: DataFrame, spans: DataFrame, *, in_row: int = MAX_NODES_IN_ROW
+) -> DataFrame:
+    """The application, database and wait time of each endpoint.
+
+    A request is a span without a parent, and its endpoint is its service and resource. An execution
+    counts for the request above its span, at any depth. Those that lead to none share a row of
+    nulls.
+    """
+    endpoint = ("service", "resource")
+    nodes = spans.select(
+        "trace_id",
+        F.col("span_id").alias("node"),
+        F.col("parent_span_id").alias("parent"),
+        F.struct(*endpoint).alias("value"),
+    )
+    under_requests = (
+        climb(nodes, ["trace_id"], lambda upper, _: upper, in_row=in_row)
+        .where(F.isnull("parent"))
+        .select("trace_id", F.col("node").alias("span_id"), "value.*")
+    )
+    in_database = (
+        with_tags(samples)
+        .select("sample_id", *SPAN, "duration_ms", "wait_ms")
+        .distinct()
+        .groupBy(*SPAN)
+        .agg(
+            F.count("*").alias("db_calls"),
+            F.sum("duration_ms").alias("db_ms"),
+            F.sum("wait_ms").alias("wait_ms"),
+        )
+        .join(under_requests, list(SPAN), "left")
+    )
+    requests = (
+        spans.where(F.isnull("parent_span_id"))
+        .select(*SPAN, *endpoint, F.col("duration_ms").alias("app_ms"))
+        .distinct()
+    )
+    return (
+        requests.unionByName(in_database, allowMissingColumns=True)
+        .groupBy(*endpoint)
+        .agg(
+            F.count_if(F.isnull("db_calls")).alias("requests"),
+            F.sum("app_ms").alias("app_ms"),
+            or_zero(F.sum("db_calls")).alias("db_calls"),
+            F.sum("db_ms").alias("db_ms"),
+            F.sum("wait_ms").alias("wait_ms"),
+        )
+        .withColumn("db_pct", ratio(F.col("db_ms").cast("double") * 100, "app_ms"))
+    )
+
+
 def call_paths(spans: DataFrame, *, in_row: int = MAX_NODES_IN_ROW) -> DataFrame:
     """Every chain of services from the top of a trace down to a span, with its traffic and time.
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyglass.functions.numbers import ratio
 from tallyglass.functions.sql_text import masked_statement
 from tallyglass.functions.times import HOUR, MINUTE, floor_time
-from tallyglass.operators.skew import planning_sample
-from tallyglass.operators.sorting import asc
-from tallyglass.operators.windows import group_sum, over_order, running_sum
+from tallyglass.operators.sorting import asc, desc
+from tallyglass.operators.windows import group_sum, over_order, position, running_sum
+from tallyglass.scratch import materialize
 
 _SHAPE = ("hour_start", "statement")
 _P95 = 0.95
@@ -26,7 +26,7 @@ def workload_profile(samples: DataFrame, *, period: timedelta = HOUR) -> DataFra
     durations of a frequent statement.
     """
     figures = ("duration_ms", "rows_examined", "rows_returned")
-    by_duration = (
+    by_duration = materialize(
         _masked(samples, period, *figures)
         .distinct()
         .groupBy(*_SHAPE, "duration_ms")
@@ -42,7 +42,6 @@ def workload_profile(samples: DataFrame, *, period: timedelta = HOUR) -> DataFra
         {"timed_so_far": running_sum("timed"), "timed_in_all": group_sum("timed")},
         [asc("duration_ms")],
         per=_SHAPE,
-        spread_like=_masked(planning_sample(samples), period, *figures),
     )
     total_ms = F.sum(F.col("duration_ms") * F.col("timed"))
     return cumulative.groupBy(*_SHAPE).agg(
@@ -56,6 +55,59 @@ def workload_profile(samples: DataFrame, *, period: timedelta = HOUR) -> DataFra
     )
 
 
+def server_statement_profile(samples: DataFrame) -> DataFrame:
+    """Each server's masked statements ranked by total time, with their costs and two main waits.
+
+    Executions are first summed by statement and kind of wait, so a frequent statement is a few rows
+    by the time that its waits are compared.
+    """
+    costs = ("cpu_ms", "logical_reads", "physical_reads", "rows_examined", "rows_returned")
+    statement = ("instance", "statement")
+    duration = F.col("duration_ms")
+    slowness = F.struct(duration, F.bitwise_not("sample_id").alias("earliness"))
+    by_wait = (
+        _masked(samples, HOUR, "instance", "duration_ms", "wait_type", "wait_ms", *costs)
+        .drop("hour_start")
+        .distinct()
+        .groupBy(*statement, F.when(has_waited(), F.col("wait_type")).alias("wait_type"))
+        .agg(
+            F.count("*").alias("calls"),
+            F.count(duration).alias("timed"),
+            F.sum(duration).alias("total_ms"),
+            F.sum(F.when(has_waited(), F.col("wait_ms"))).alias("waited"),
+            F.max(F.when(duration.isNotNull(), slowness)).alias("slowest"),
+            *(F.sum(name).alias(name) for name in costs),
+        )
+    )
+
+    def main_wait(place: int, name: str) -> tuple[Column, Column]:
+        kind, waited = (
+            F.max(F.when(F.col("place") == place, F.col(column))) for column in (
+                "wait_type",
+                "waited",
+            )
+        )
+        return kind.alias(name), (100 * ratio(waited, F.sum("waited"))).alias(f"{name}_pct")
+
+    by_waiting = Window.partitionBy(*statement).orderBy(F.desc_nulls_last("waited"), "wait_type")
+    profile = materialize(
+        by_wait.withColumn("place", F.row_number().over(by_waiting))
+        .groupBy(*statement)
+        .agg(
+            F.sum("calls").alias("calls"),
+            F.sum("total_ms").alias("total_ms"),
+            ratio(F.sum("total_ms"), F.sum("timed")).alias("avg_ms"),
+            *(F.sum(name).alias(name) for name in costs),
+            F.bitwise_not(F.max("slowest")["earliness"]).alias("slowest_sample_id"),
+            *main_wait(1, "top_wait"),
+            *main_wait(2, "second_wait"),
+        )
+    )
+    order = [desc("total_ms"), asc("statement")]
+    ranked = over_order(profile, {"rank": position()}, order, per=["instance"])
+    return ranked.select(*statement, F.col("rank").cast("int"), *profile.drop(*statement).columns)
+
+
 def wait_profile(samples: DataFrame, *, period: timedelta = HOUR) -> DataFrame:
     """How the waiting of each masked statement in each period divides over wait types."""
     waiting = _masked(samples.where(has_waited()), period, "wait_type", "wait_ms").distinct()

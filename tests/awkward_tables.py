@@ -347,6 +347,8 @@ class _Maker(random.Random):
             "sql_text": self.maybe(comment + self.choice(STATEMENTS)),
             "wait_type": self.maybe(*WAITS),
             **{name: self.maybe(0, 99, 100, 200, -1, self.randint(0, 10**6)) for name in figures},
+            "cpu_ms": number % 7 or None,
+            "logical_reads": number,
         }
 
     def span(self, trace: int, number: int) -> dict:

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable, Mapping
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +20,23 @@ from tallyglass.streaming import metrics as metric_streams
 from tallyglass.streaming import stock as stock_streams
 from tallyglass.streaming import traces as trace_streams
 
-_MODULES = (
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions of a session and a source that some modules define."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
+    }
+
+
+JOBS = jobs_in(
     credit_jobs,
     credit_reports,
     order_jobs,
@@ -34,13 +51,3 @@ _MODULES = (
     metric_streams,
     trace_streams,
 )
-
-JOBS: Mapping[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member)
-    and member.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
-}

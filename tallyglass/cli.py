@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tallyglass.catalog import JOBS
+from tallyglass.catalog import JOBS, Jobs
 from tallyglass.functions.times import DAY, HOUR, MINUTE, SECOND
 from tallyglass.session import build_session
 from tallyglass.sources.store import Store
@@ -21,19 +21,19 @@ from tallyglass.sources.tables import run_sql
 _UNITS = {"s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the command given by the arguments, by default those of the process."""
-    parser = _parser()
+    parser = _parser(jobs)
     given = parser.parse_args(arguments)
     if given.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
     elif given.command == "run":
         try:
-            options = job_options(JOBS[given.job], given.settings)
+            options = job_options(jobs[given.job], given.settings)
         except TypeError as error:
             parser.error(f"{given.job}: {error}")
-        _deliver(JOBS[given.job](build_session(), given.source, **options), given)
+        _deliver(jobs[given.job](build_session(), given.source, **options), given)
     elif given.command == "sql":
         parameters = dict(given.settings)
         _deliver(run_sql(build_session(), given.source, given.statement, parameters), given)
@@ -93,13 +93,13 @@ def _deliver(result: DataFrame, given: argparse.Namespace) -> None:
         result.show(given.show, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyglass", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
     run = commands.add_parser("run", help="run a job")
-    run.add_argument("job", choices=JOBS, metavar="job")
+    run.add_argument("job", choices=jobs, metavar="job")
     sql = commands.add_parser("sql", help="run Spark SQL over the tables")
     for command in (run, sql):
         command.add_argument("source", help="a folder of exports, or a store")

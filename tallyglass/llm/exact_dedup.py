@@ -52,7 +52,9 @@ def exact_groups(
     members = join_by_digest(digests, groups.drop("content"), "left")
     if not collisions.isEmpty():
         colliding = texts.join(collisions, "digest", "semi").withColumnRenamed("content", "own")
-        by_bytes = join_by_digest(colliding, groups, "inner").where(F.col("own") == F.col("content"))
+        by_bytes = join_by_digest(colliding, groups, "inner").where(
+            F.col("own") == F.col("content")
+        )
         members = members.join(collisions, "digest", "anti").union(by_bytes.select(members.columns))
 
     keep_id = F.coalesce("keep_id", "doc.doc_id")

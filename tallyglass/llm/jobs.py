@@ -23,7 +23,7 @@ def similar_line_removal(spark: SparkSession, source: str) -> DataFrame:
 
 
 def exact_copy_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's group of texts that are equal but for the case of A-Z. The newest id stays."""
+    """Each document's group of texts, equal but for the case of A-Z. The largest id stays."""
     return exact_dedup.exact_groups(
         read_documents(spark, source),
         content=lower_ascii(F.col("text")),
@@ -58,8 +58,8 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
 def personal_data_audit(spark: SparkSession, source: str) -> DataFrame:
     """Where each document holds personal data, without repeating the data itself.
 
-    The counts and `base_sha256` cover what patterns find, so they stay comparable when the tagger is
-    trained anew. `spans` lists everything as kind:start:end.
+    The counts and `base_sha256` cover what patterns find, so they stay comparable when the tagger
+    is trained anew. `spans` lists everything as kind:start:end.
     """
     docs = read_documents(spark, source)
     found = pii.find_personal_data(docs, pii.fit_tagger(planted_examples(docs)))

@@ -91,7 +91,9 @@ def fit_languages(docs: DataFrame, *, clusters: int = 4, sample_size: int = 1000
         return pa.table({"lang": sample["lang"][: len(numbers)], "n": numbers, "vector": centroids})
 
     # Thinning by lot first spares ranking the whole corpus to find the lowest lots.
-    share = (2 * sample_size + 20) / F.element_at(constant(sizes, "map<string,bigint>"), F.col("lang"))
+    share = (2 * sample_size + 20) / F.element_at(
+        constant(sizes, "map<string,bigint>"), F.col("lang")
+    )
     fitted = (
         top_k(labelled.where(F.col("lot") < share), [asc("lot")], sample_size, per=["lang"])
         .select("lang", "lot", per_row(ngram_counts, _COUNTS)("text").alias("grams"))
@@ -174,7 +176,7 @@ def _unit(vector: np.ndarray) -> np.ndarray:
 
 
 def _spherical_kmeans(vectors: list[Sparse], clusters: int) -> np.ndarray:
-    """Unit centroids as rows. A cluster of a few outliers is dissolved, so junk gets no centroid."""
+    """Unit centroids as rows. Clusters of a few outliers are dissolved, so junk gets none."""
     seeds = sorted(vectors[: 2 * clusters], key=lambda vector: -len(vector[0]))[:clusters]
     centroids = _centroids(seeds, np.arange(len(seeds)))
     for _ in range(_KMEANS_STEPS):

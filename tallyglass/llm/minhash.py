@@ -3,7 +3,8 @@
 Every shingle is hashed once. The hash picks a bin, and each bin keeps its least hash. An empty bin
 borrows from the first filled one in a random order of its own (Shrivastava, "Optimal Densification
 for Fast and Accurate Minwise Hashing", 2017). Only the low bits of each bin are stored, and the
-estimate discounts the matches that they make by chance (Li and König, "b-Bit Minwise Hashing", 2010).
+estimate discounts the matches that they make by chance (Li and König, "b-Bit Minwise Hashing",
+2010).
 """
 
 from dataclasses import dataclass
@@ -49,7 +50,9 @@ class MinHash:
             shifted = [F.shiftrightunsigned(left.bitwiseXOR(right), n) for n in range(self.bits)]
             return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), shifted).bitwiseAND(lowest_bits))
 
-        differing = F.aggregate(F.zip_with(one, other, differing_bins), F.lit(0), lambda a, b: a + b)
+        differing = F.aggregate(
+            F.zip_with(one, other, differing_bins), F.lit(0), lambda a, b: a + b
+        )
         differing_if_disjoint = self.bins * (1 - 2.0**-self.bits)
         return F.greatest(1 - differing / differing_if_disjoint, F.lit(0.0))
 

@@ -31,7 +31,8 @@ def source_rates(
     Sizes are in characters unless `size` measures a document otherwise. The mixture is expected to
     be `epochs` times as large as the corpus. Without `weights`, a source weighs its size to the
     power `exponent`: 1 keeps the shares and 0 makes them equal. With them, an unnamed source weighs
-    nothing. Null is a source like any other. One of size 0 gets rate 0, and the rest share its weight.
+    nothing. Null is a source like any other. One of size 0 gets rate 0, and the rest share its
+    weight.
     """
     if min([epochs, *(weights or {}).values()]) < 0:
         raise ValueError("weights and epochs must not be negative")

@@ -22,19 +22,20 @@ _SEAT_COLUMNS = ("length", "first_turn", "seats", "each", "first_sequence", "fir
 def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, groups: int = GROUPS) -> DataFrame:
     """Add to each piece its `sequence_id`, from 0 without gaps, and its `offset` there.
 
-    `pieces` has `doc_id`, `piece` and a `length` from 1 to `capacity`; other columns are carried
-    along, and those with the two new names are replaced. The pieces of a sequence follow each other
-    from offset 0. Repeated pieces each get a seat.
+    `pieces` has a `length` from 1 to `capacity`. Other columns are carried along, and those with
+    the two new names are replaced. The pieces of a sequence follow each other from offset 0.
+    Repeated pieces each get a seat.
     """
-    rows = materialize(
-        pieces.drop("sequence_id", "offset").select(
-            "length", F.xxhash64("doc_id", "piece").alias("lot"), F.struct("*").alias("row")
-        )
-    )
+    pieces = pieces.drop("sequence_id", "offset")
+    # Only equal pieces tie, so a task that is run again seats them in the same way.
+    lot = F.xxhash64(*(F.col("row")[name] for name, kind in pieces.dtypes if "map<" not in kind))
+    rows = materialize(pieces.select("length", F.struct("*").alias("row")).withColumn("lot", lot))
     histogram = dict(rows.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length in range(1, capacity + 1) for length in histogram):
         raise ValueError(f"every length must be from 1 to {capacity}")
-    seats = pieces.sparkSession.createDataFrame(_seats(plan_bins(histogram, capacity, groups=groups)))
+    seats = pieces.sparkSession.createDataFrame(
+        _seats(plan_bins(histogram, capacity, groups=groups))
+    )
 
     # By lot, so that neighbours in a sequence are not neighbours in the corpus.
     queued = over_order(rows, {"turn": position()}, [asc("lot")], per=["length"])
@@ -51,7 +52,7 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, groups: int = GROUPS
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """For each `sequence_id` of pieces that have `ids`: all `ids`, `doc_ids` and `lengths` in order."""
+    """Each `sequence_id` with the `ids`, `doc_ids` and `lengths` of its pieces, in order."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     return (

@@ -57,7 +57,7 @@ def plan_bins(
             alike = [part for bins in alike for part in _substitute(bins, reserved, large, waiting)]
         planned += alike
 
-    # The last configurations find too few items left. Best fit does better with those that they got.
+    # The last configurations find too few items left. Best fit does better with those.
     for bins in planned:
         if bins.free > small:
             for length, each in bins.contents:

@@ -54,8 +54,8 @@ def fit_tagger(
 def find_personal_data(docs: DataFrame, tagger: SemiCrf) -> DataFrame:
     """For each row: `doc_id`, `text` and its `spans`, by kind in the order of `KINDS`, then start.
 
-    A span has `kind`, `start`, `end` and `by_pattern`. The tagger's spans overlap neither each other
-    nor a pattern's. An empty text has an empty list.
+    A span has `kind`, `start`, `end` and `by_pattern`. The tagger's spans overlap neither each
+    other nor a pattern's. An empty text has an empty list.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(tagger))
     find = per_row(lambda text: findings(text, SemiCrf(*shared.value)), pa.list_(_FINDING))

@@ -1,4 +1,4 @@
-"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) with entities of bounded length.
+"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) with bounded entities.
 
 A segmentation is a set of entities that do not overlap; every other token is outside and scores 0.
 An entity scores the weights that its features have for its kind, plus a transition weight if it
@@ -99,7 +99,7 @@ def train(examples: Sequence[Example], kinds: int, epochs: int) -> SemiCrf:
 
 
 def gradient(model: SemiCrf, examples: Sequence[Example]) -> tuple[np.ndarray, ...]:
-    """The features that matter, and the log-likelihood's slopes for them and for the transitions."""
+    """The features that matter, and the log-likelihood's slopes for them and the transitions."""
     lengths = np.array([len(features) for features, _ in examples])
     features = np.zeros((len(examples), lengths.max(), *examples[0][0].shape[1:]), np.int32)
     for row, (own, _) in zip(features, examples):
@@ -122,7 +122,7 @@ def gradient(model: SemiCrf, examples: Sequence[Example]) -> tuple[np.ndarray, .
 
 
 def _marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The chance of each segment and the expected number of each transition, by forward-backward."""
+    """Each segment's chance and each transition's expected number, by forward-backward."""
     batch, tokens, longest, kinds = scores.shape
     scores = scores.astype(float)
     # The last state is the outside, from which every kind is entered at no cost.

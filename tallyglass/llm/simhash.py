@@ -1,4 +1,4 @@
-"""Near duplicates by SimHash: documents whose fingerprints are a few bits apart, and their chains."""
+"""Near duplicates by SimHash: chains of documents whose fingerprints are a few bits apart."""
 
 from functools import partial
 

@@ -30,7 +30,9 @@ def prose(seed: int, words: int, language: str = "ka") -> str:
     draw, sentences = Random(f"{seed}{language}"), []
     while words:
         length = min(words, draw.randint(4, 9))
-        drawn = ("".join(draw.choices(SYLLABLES[language], k=draw.randint(2, 5))) for _ in range(length))
+        drawn = (
+            "".join(draw.choices(SYLLABLES[language], k=draw.randint(2, 5))) for _ in range(length)
+        )
         first, *others = drawn
         sentences.append(" ".join([first.title(), *others]) + ".")
         words -= length
@@ -38,7 +40,7 @@ def prose(seed: int, words: int, language: str = "ka") -> str:
 
 
 def odd_rows(long_words: int = 150_000) -> list[tuple]:
-    """Nulls in every column, blank and very long texts, repeated rows and ids, and awkward marks."""
+    """Nulls in every column, blank and very long texts, repeated rows and ids, odd marks."""
     repeated = (903, prose(903, 60), "ka", "a", 7)
     return [
         (None, None, None, None, None),

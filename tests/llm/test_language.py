@@ -5,7 +5,12 @@ import pytest
 
 from tallyglass.llm import jobs
 from tallyglass.llm.documents import read_documents
-from tallyglass.llm.language import drop_unidentified, fit_languages, identify_languages, ngram_counts
+from tallyglass.llm.language import (
+    drop_unidentified,
+    fit_languages,
+    identify_languages,
+    ngram_counts,
+)
 from tests.building import by_key, values
 from tests.llm.corpus import documents, odd_rows, prose, unordered
 
@@ -15,7 +20,9 @@ LABELS = {"ka": "ka", "ol": "ol", "ви": "ol"}
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 80, script), label) for script, label in LABELS.items() for n in range(150)]
+    rows = [
+        (n, prose(n, 80, script), label) for script, label in LABELS.items() for n in range(150)
+    ]
     return fit_languages(documents(spark, rows + odd_rows(100)), sample_size=60)
 
 

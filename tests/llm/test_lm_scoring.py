@@ -87,7 +87,10 @@ def test_the_yardstick_equals_brute_force_and_held_out_prose_is_cheaper_than_noi
     rows += [(familiar, prose(-1, 80)), (foreign, prose(-1, 80, "qw"))]
     rows += [(huge, (prose(-1, 80) + " ") * 7000)]
     counts = Counter(
-        token for n, text, *_ in rows if not held_out(n) for token in [*words_of(lower_ascii(text)), None]
+        token for n, text, *_ in rows if not held_out(n) for token in [
+            *words_of(lower_ascii(text)),
+            None,
+        ]
     )
 
     def yardstick(doc_id: int | None, text: str | None, *_) -> tuple:
@@ -106,5 +109,7 @@ def test_the_yardstick_equals_brute_force_and_held_out_prose_is_cheaper_than_noi
 
 def test_with_nothing_to_learn_from_every_byte_costs_eight_bits(spark):
     scored = score_documents(documents(spark, [(1, "ab c")]), train=F.lit(False), depth=1)
-    assert values(scored, "bits_per_byte", "n_known", "train_tokens", "base_score") == [(8, 0, 0, 0)]
+    assert values(scored, "bits_per_byte", "n_known", "train_tokens", "base_score") == [
+        (8, 0, 0, 0)
+    ]
     assert score_documents(documents(spark, []), depth=1).isEmpty()

@@ -11,7 +11,9 @@ from tests.llm.corpus import odd_rows, prose, shingles_of
 
 def likenesses(spark, scheme: MinHash, pairs: list[tuple]) -> list[float]:
     prints = (scheme.fingerprint(F.col(name)) for name in ("one", "other"))
-    compared = frame(spark, "one string, other string", pairs).select(scheme.likeness(*prints).alias("x"))
+    compared = frame(spark, "one string, other string", pairs).select(
+        scheme.likeness(*prints).alias("x")
+    )
     return [likeness for (likeness,) in values(compared)]
 
 
@@ -38,7 +40,11 @@ def test_very_short_texts_do_not_look_alike_by_chance(spark):
 
 
 def test_equal_texts_are_fully_alike_and_null_is_empty(spark):
-    pairs = [(text, text) for _, text, *_ in odd_rows()] + [(None, ""), ("", " \n"), ("A  b", "a b")]
+    pairs = [(text, text) for _, text, *_ in odd_rows()] + [
+        (None, ""),
+        ("", " \n"),
+        ("A  b", "a b"),
+    ]
     assert likenesses(spark, MinHash(), pairs) == [1.0] * len(pairs)
     assert likenesses(spark, MinHash(), []) == []
 

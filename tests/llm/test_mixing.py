@@ -25,7 +25,9 @@ def test_the_quantile_inverts_the_distribution_for_small_and_large_means(spark):
         terms = (math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in count())
         return next(k for k, total in enumerate(accumulate(terms)) if total > fraction)
 
-    cases = [(r, f) for r in (1e-9, 0.3, 1.0, 7.5, 5000.0) for f in (1e-12, 0.2, 0.5, 0.9, 1 - 1e-7)]
+    cases = [
+        (r, f) for r in (1e-9, 0.3, 1.0, 7.5, 5000.0) for f in (1e-12, 0.2, 0.5, 0.9, 1 - 1e-7)
+    ]
     table = frame(spark, "rate double, fraction double", [*cases, (0.0, 0.99)])
     drawn = table.select(poisson_quantile(F.col("rate"), F.col("fraction")).alias("n"))
     assert [n for (n,) in values(drawn)] == [*(plain(*case) for case in cases), 0]
@@ -49,9 +51,14 @@ def test_copies_are_poisson_and_come_in_one_shuffled_order(docs, written_plans):
     assert {row[1:] for row in rows} == {(n, copy) for n in copies for copy in range(copies[n])}
     for source, rate in {"hot": 0.5, "rare": 20, None: 2.5, "unwanted": 0}.items():
         drawn = [copies[n] for n, own in enumerate(SOURCES) if own == source]
-        assert (mean(drawn), variance(drawn)) == (pytest.approx(rate, 0.06), pytest.approx(rate, 0.25))
+        assert (mean(drawn), variance(drawn)) == (
+            pytest.approx(rate, 0.06),
+            pytest.approx(rate, 0.25),
+        )
     assert rows == sorted(rows)
-    assert mean(SOURCES[doc_id] == "rare" for _, doc_id, _ in rows[:1000]) == pytest.approx(0.5, abs=0.06)
+    assert mean(SOURCES[doc_id] == "rare" for _, doc_id, _ in rows[:1000]) == pytest.approx(
+        0.5, abs=0.06
+    )
     assert not re.search("Python|InArrow|Pandas|NestedLoop", written_plans(mixed))
 
 

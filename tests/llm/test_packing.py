@@ -45,11 +45,16 @@ def test_remembered_words_give_the_tokenizers_own_ids(encoders, marks):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 64), st.integers(1, 5) | st.integers(1, 10**11)), st.integers(1, 30))
+@given(
+    st.dictionaries(st.integers(1, 64), st.integers(1, 5) | st.integers(1, 10**11)),
+    st.integers(1, 30),
+)
 def test_a_plan_holds_every_item_once_and_overfills_no_bin(histogram, groups):
     held = Counter()
     for bins in plan_bins(histogram, 64, groups=groups):
-        assert bins.count > 0 and 0 < sum(n * each for n, each in bins.contents) == 64 - bins.free <= 64
+        assert bins.count > 0 and 0 < sum(
+            n * each for n, each in bins.contents
+        ) == 64 - bins.free <= 64
         for length, each in bins.contents:
             held[length] += each * bins.count
     assert held == Counter(histogram)
@@ -70,13 +75,17 @@ def test_a_plan_for_billions_of_pieces_is_small_and_wastes_little():
     histogram = {length: count * 10**4 for length, count in Counter(drawn.tolist()).items()}
     plan = plan_bins(histogram, 2048)
     assert len(plan) < 10_000
-    assert bin_count(plan) * 2048 < 1.005 * sum(length * count for length, count in histogram.items())
+    assert bin_count(plan) * 2048 < 1.005 * sum(
+        length * count for length, count in histogram.items()
+    )
 
 
 def test_the_layout_has_every_piece_and_gapless_sequences(spark, tokenizer):
     draw = Random(0)
     rows = [(seed, prose(seed, draw.randint(1, 600))) for seed in range(200)] + odd_rows(40_000)
-    rows += [(300 + n, " a" * n) for n in (2047, 2048, 4095)] + [(n, "copy") for n in range(400, 700)]
+    rows += [(300 + n, " a" * n) for n in (2047, 2048, 4095)] + [
+        (n, "copy") for n in range(400, 700)
+    ]
     expected = []
     for doc_id, text, *_ in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")

@@ -43,14 +43,20 @@ def test_lines_equal_brute_force_when_one_is_in_most_documents(spark):
     units = Units(min_words=3, sentence_runs=False)
     cleaned = remove_repeated_passages(documents(spark, list(enumerate(texts))), units)
     found = by_key(cleaned, "doc_id", "text", "removed")
-    assert {n: [line for line in row[0].split("\n") if line] for n, row in found.items()} == expected
+    assert {
+        n: [line for line in row[0].split("\n") if line] for n, row in found.items()
+    } == expected
     for doc_id, (text, spans) in found.items():
         cut = {place for span in spans for place in range(span["start"], span["end"])}
         assert text == "".join(c for place, c in enumerate(texts[doc_id]) if place not in cut)
 
 
 def test_rank_decides_which_paragraph_stays(spark):
-    rows = [(1, "a b\nc\n\nx", None, None, None), (2, "a b c", None, None, 9), (3, "y\n \nA\nB C", None, None, 4)]
+    rows = [
+        (1, "a b\nc\n\nx", None, None, None),
+        (2, "a b c", None, None, 9),
+        (3, "y\n \nA\nB C", None, None, 4),
+    ]
     units = Units("paragraph", min_words=3, sentence_runs=False)
     cleaned = remove_repeated_passages(documents(spark, rows), units, rank=F.col("n_chars"))
     assert by_key(cleaned, "doc_id", "text") == {1: "\n\nx", 2: "", 3: "y\n \nA\nB C"}
@@ -63,5 +69,7 @@ def test_a_text_that_repeats_itself_keeps_its_first_unit_whole(spark):
 
 def test_odd_rows_are_left_alone_and_an_empty_table_stays_empty(spark):
     cleaned = remove_repeated_passages(documents(spark, odd_rows()))
-    assert unordered(values(cleaned)) == unordered((n, text or "", 0, []) for n, text, *_ in odd_rows())
+    assert unordered(values(cleaned)) == unordered(
+        (n, text or "", 0, []) for n, text, *_ in odd_rows()
+    )
     assert remove_repeated_passages(documents(spark, [])).isEmpty()

@@ -56,7 +56,11 @@ def path_scores(model: SemiCrf, features: np.ndarray, paths: list) -> np.ndarray
     return np.array(
         [
             sum(scores[start, end - start - 1, kind] for start, end, kind in path)
-            + sum(model.transitions[a.kind, b.kind] for a, b in zip(path, path[1:]) if a.end == b.start)
+            + sum(
+                model.transitions[a.kind, b.kind]
+                for a, b in zip(path, path[1:])
+                if a.end == b.start
+            )
             for path in paths
         ]
     )
@@ -79,7 +83,9 @@ def tagger(background):
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.sampled_from([*"a_@.+- (0é٣", "a@b.c", "1.2", "255.", "256", "00", "1234", CARD])))
+@given(
+    st.lists(st.sampled_from([*"a_@.+- (0é٣", "a@b.c", "1.2", "255.", "256", "00", "1234", CARD]))
+)
 def test_the_patterns_match_like_their_plain_forms(parts):
     assert pattern_spans("".join(parts)) == plain_patterns("".join(parts))
 

@@ -8,7 +8,9 @@ from tests.llm.corpus import documents, odd_rows, prose
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
-    clean = [(n, prose(n, 150, lang), lang, "ab"[n % 5 == 0]) for n, lang in enumerate(["ka", "ol"] * 40)]
+    clean = [
+        (n, prose(n, 150, lang), lang, "ab"[n % 5 == 0]) for n, lang in enumerate(["ka", "ol"] * 40)
+    ]
     long_text = prose(-1, 20_000)
     planted = [
         (100, prose(0, 150, "qw"), None, "a"),

@@ -53,14 +53,21 @@ def test_fingerprints_and_components_equal_brute_force(spark, tmp_path):
         ids = [row[0] for row, other in zip(rows, prints) if other in part_of[own]]
         return min((doc_id for doc_id in ids if doc_id is not None), default=None)
 
-    found = jobs.near_duplicate_components(spark, export(tmp_path, documents=arrow_rows(SCHEMA, rows)))
+    found = jobs.near_duplicate_components(
+        spark, export(tmp_path, documents=arrow_rows(SCHEMA, rows))
+    )
     assert unordered(values(found, "doc_id", "fingerprint", "component_id")) == unordered(
         (row[0], f"{own:016x}", smallest_id(own)) for row, own in zip(rows, prints)
     )
 
 
 @pytest.mark.parametrize(
-    ("radius", "tiling"), [(3, Tiling()), (3, Tiling(tile=70)), (3, Tiling(9, 40)), (5, Tiling(50, 1))]
+    ("radius", "tiling"), [
+        (3, Tiling()),
+        (3, Tiling(tile=70)),
+        (3, Tiling(9, 40)),
+        (5, Tiling(50, 1)),
+    ]
 )
 def test_no_tiling_loses_or_invents_a_link(spark, radius, tiling):
     draw = Random(1)
@@ -75,7 +82,9 @@ def test_no_tiling_loses_or_invents_a_link(spark, radius, tiling):
 
 def test_a_dense_crowd_gives_a_tree_and_not_its_pairs(spark):
     crowd = [sum(1 << bit for bit in bits) for bits in combinations(range(40), 2)]
-    assert spanning_links(frame(spark, "fingerprint bigint", zip(crowd)), 3).count() == len(crowd) - 1
+    assert spanning_links(frame(spark, "fingerprint bigint", zip(crowd)), 3).count() == len(
+        crowd
+    ) - 1
 
 
 def test_tiles_whose_population_counts_are_too_far_apart_are_skipped(spark):

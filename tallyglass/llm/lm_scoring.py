@@ -64,23 +64,21 @@ def score_documents(
         raise ValueError(f"depth must be from 0 to {MAX_DEPTH}")
     trained_on = F.lit(True) if train is None else train.eqNullSafe(True)
     rows = docs.select(F.col("doc_id").cast("bigint"), trained_on.alias("trained_on"), whole_text())
-    blocks = materialize(rows.mapInArrow(partial(_pack, depth=depth, limit=block_bytes), _BLOCK))
+    packed = rows.mapInArrow(partial(_pack, depth=depth, limit=block_bytes), _BLOCK)
+    blocks = materialize(packed, compression="zstd")
 
     grams = _listed(blocks, "gram")
     costs = code_lengths(_totals(grams, "gram"), depth).select(
         "gram", F.round(F.col("bits") * _UNITS_PER_BIT).cast("bigint").alias("value")
     )
-    gram_entries = materialize(grams.join(costs, "gram").select("block", "slot", "value"))
+    gram_entries = _entries(grams.join(costs, "gram"))
 
     words = _listed(blocks, "word")
     vocabulary = _totals(words.where(F.col("count") > 0), "word").toDF("word", "value")
     known_words, train_tokens = vocabulary.agg(F.count("*"), F.sum("value")).first()
     train_tokens = train_tokens or 0
-    word_entries = materialize(words.join(vocabulary, "word").select("block", "slot", "value"))
-
-    entries = gram_entries.withColumn("is_word", F.lit(False)).union(
-        word_entries.withColumn("is_word", F.lit(True))
-    )
+    # The slots of words count down from -1, so that both kinds of entry fit one narrow table.
+    word_entries = _entries(words.join(vocabulary, "word").withColumn("slot", F.bitwise_not("slot")))
 
     def score_block(block: pa.Table, its_entries: pa.Table) -> pa.Table:
         return _scores(block, its_entries, depth, train_tokens + known_words + 1)
@@ -88,7 +86,7 @@ def score_documents(
     return (
         blocks.select("block", "documents", "grams")
         .groupBy("block")
-        .cogroup(entries.groupBy("block"))
+        .cogroup(gram_entries.union(word_entries).groupBy("block"))
         .applyInArrow(score_block, _SCORES)
         .withColumn("train_tokens", F.lit(train_tokens).cast("bigint"))
     )
@@ -109,6 +107,10 @@ def _totals(listed: DataFrame, kind: str) -> DataFrame:
     return materialize(listed.groupBy(kind).agg(F.sum("count").alias("count")))
 
 
+def _entries(answered: DataFrame) -> DataFrame:
+    return materialize(answered.select("block", "slot", "value"), compression="zstd")
+
+
 def _pack(batches: Iterable[pa.RecordBatch], depth: int, limit: int) -> Iterator[pa.RecordBatch]:
     for number, rows in enumerate(_in_blocks(batches, limit)):
         texts = pc.ascii_lower(rows["text"])
@@ -187,24 +189,20 @@ def _count_grams(texts: pa.Array, trained_on: np.ndarray, depth: int) -> tuple[n
 def _scores(block: pa.Table, entries: pa.Table, depth: int, smoothed_tokens: int) -> pa.Table:
     rows = pa.ipc.open_stream(block["documents"][0].as_buffer()).read_next_batch()
     texts = rows["text"]
-
-    def values(is_word: bool, slots: int) -> np.ndarray:
-        own = entries.filter(pc.equal(entries["is_word"], is_word))
-        table = np.zeros(slots, np.int64)
-        table[own["slot"].to_numpy()] = own["value"].to_numpy()
-        return table
-
     listed = block["grams"][0].values.to_numpy()
-    costs, spent = values(False, len(listed)), np.zeros(len(rows), np.int64)
+    words, word_slots, owners = _words(texts)
+    values = np.zeros(len(listed) + len(words), np.int64)
+    values[entries["slot"].to_numpy()] = entries["value"].to_numpy()
+    costs, counts = values[: len(listed)], values[len(listed) :][::-1]
+
+    spent = np.zeros(len(rows), np.int64)
     for grams, slots, bounds in _grams(texts, depth):
         cost = costs.take(np.searchsorted(listed, grams), mode="clip") * (grams & 255 != _PADDING)
         present = np.flatnonzero(np.diff(bounds))
         spent[present] += np.add.reduceat(cost[slots], bounds[present])
     bits = spent / _UNITS_PER_BIT
     n_bytes = pc.binary_length(texts).to_numpy().astype(np.int64)
-
-    words, slots, owners = _words(texts)
-    counts = values(True, len(words))
+    log_chances = np.log10((counts + 1) / smoothed_tokens)
     return pa.table(
         {
             "doc_id": rows["doc_id"],
@@ -213,7 +211,7 @@ def _scores(block: pa.Table, entries: pa.Table, depth: int, smoothed_tokens: int
             "score": -bits * math.log10(2),
             "bits_per_byte": bits / (n_bytes + 1),
             "n_tokens": np.bincount(owners),
-            "n_known": np.bincount(owners[counts[slots] > 0], minlength=len(rows)),
-            "base_score": np.bincount(owners, np.log10((counts + 1) / smoothed_tokens)[slots]),
+            "n_known": np.bincount(owners[counts[word_slots] > 0], minlength=len(rows)),
+            "base_score": np.bincount(owners, log_chances[word_slots]),
         }
     )

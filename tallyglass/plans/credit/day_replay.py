@@ -37,11 +37,13 @@ def replay(change: Change, feed: DataFrame) -> None:
     store = change.store
     registrations = intake.check_registrations(of_operation(feed, "customer.create"))
     admitted = services.register_customers(change, registrations).withColumn("created_in", turn())
-    customers = _with_new(store.read(CUSTOMERS), intake.customer_rows(admitted), admitted)
+    new_customers = _with_turn(intake.customer_rows(admitted), admitted, "customer_id")
+    customers = with_creation(store.read(CUSTOMERS)).unionByName(new_customers)
 
     created = services.take_in_proposals(change, of_operation(feed, "proposal.create"), customers)
     created = created.withColumn("created_in", turn("created_at"))
-    proposals = _with_new(store.read(PROPOSALS), intake.proposal_rows(created), created)
+    new_proposals = _with_turn(intake.proposal_rows(created), created, "proposal_id")
+    proposals = with_creation(store.read(PROPOSALS)).unionByName(new_proposals)
 
     requested = of_operation(feed, "proposal.update")
     logged, histories = services.take_in_updates(change, requested, proposals, resume=False)
@@ -56,10 +58,9 @@ def replay(change: Change, feed: DataFrame) -> None:
     change.append(LOOKUP_LOG, _answers(lookups, customers, proposals, changes))
 
 
-def _with_new(stored: DataFrame, new_rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """A table and its new rows, each with the turn that it was `created_in`."""
-    key = stored.columns[0]
-    return with_creation(stored).unionByName(new_rows.join(requests.select(key, "created_in"), key))
+def _with_turn(new_rows: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    """New rows, each with the turn that it was `created_in`."""
+    return new_rows.join(requests.select(key, "created_in"), key)
 
 
 def _answers(

@@ -1,4 +1,7 @@
-"""Every snapshot report on one tiny fleet, against values worked out by hand."""
+"""Every snapshot report on one tiny fleet, against values worked out by hand.
+
+The fleet, including its cut-off plan, is made up for the tests.
+"""
 
 from decimal import Decimal
 
@@ -222,9 +225,8 @@ def test_the_report_gives_the_worked_values(spark, fleet, name):
 
 
 def test_a_recommendation_is_a_whole_statement(spark, fleet):
-    (statement,) = values(
-        JOBS["index_recommendations"](spark, fleet).where("improvement = 800"), "statement"
-    )[0]
+    advice = JOBS["index_recommendations"](spark, fleet)
+    ((statement,),) = values(advice.where("improvement = 800"), "statement")
     assert statement.startswith("CREATE NONCLUSTERED INDEX [IX_loans_")
     assert statement.endswith("] ON [s].[loans] ([c]) INCLUDE ([d])")
 

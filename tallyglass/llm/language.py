@@ -6,8 +6,7 @@ centroid with the greatest cosine. It is rejected if even that one is too far aw
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +36,15 @@ _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected
 Sparse = tuple[np.ndarray, np.ndarray]
 
 
-@dataclass(frozen=True, eq=False)
-class LanguageModel:
-    """The weight of each feature, and centroids as columns with the language of each."""
+class LanguageModel(NamedTuple):
+    """The weight of each feature, and centroids as columns with the language of each.
+
+    n grams drawn at a centroid's own rates have a cosine to it of about 1 / √(1 + `scatter` / n).
+    """
 
     idf: np.ndarray
     centroids: np.ndarray
+    scatter: np.ndarray
     languages: list[str]
 
     def classify(self, text: str, closeness: float) -> tuple[str, float, bool]:
@@ -53,14 +55,9 @@ class LanguageModel:
         cosines = _unit(counts * self.idf[features]) @ self.centroids.take(features, axis=0)
         nearest = cosines.argmax()
         cosine = min(float(cosines[nearest]), 1.0)
-        expected = (1 + self._scatter[nearest] / counts.sum()) ** -0.5
+        expected = (1 + self.scatter[nearest] / counts.sum()) ** -0.5
         return self.languages[nearest], cosine, bool(cosine < closeness * expected)
 
-    @cached_property
-    def _scatter(self) -> np.ndarray:
-        """n grams drawn at a centroid's own rates have a cosine to it of 1 / √(1 + scatter / n)."""
-        return (self.idf @ self.centroids) * ((1 / self.idf) @ self.centroids)
-
 
 def fit_languages(docs: DataFrame, *, clusters: int = 4, sample_size: int = 1000) -> LanguageModel:
     """Learn from the `text` and `lang` of the rows that have a language and a letter.
@@ -91,11 +88,10 @@ def fit_languages(docs: DataFrame, *, clusters: int = 4, sample_size: int = 1000
         return pa.table({"lang": sample["lang"][: len(numbers)], "n": numbers, "vector": centroids})
 
     # Thinning by lot first spares ranking the whole corpus to find the lowest lots.
-    share = (2 * sample_size + 20) / F.element_at(
-        constant(sizes, "map<string,bigint>"), F.col("lang")
-    )
+    own_size = F.element_at(constant(sizes, "map<string,bigint>"), F.col("lang"))
+    likely = labelled.where(F.col("lot") * own_size < 2 * sample_size + 20)
     fitted = (
-        top_k(labelled.where(F.col("lot") < share), [asc("lot")], sample_size, per=["lang"])
+        top_k(likely, [asc("lot")], sample_size, per=["lang"])
         .select("lang", "lot", per_row(ngram_counts, _COUNTS)("text").alias("grams"))
         .groupBy("lang")
         .applyInArrow(cluster, "lang string, n bigint, vector array<float>")
@@ -103,7 +99,8 @@ def fit_languages(docs: DataFrame, *, clusters: int = 4, sample_size: int = 1000
         .sort_by([("lang", "ascending"), ("n", "ascending")])
     )
     centroids = fitted["vector"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
-    return LanguageModel(idf, np.ascontiguousarray(centroids.T), fitted["lang"].to_pylist())
+    scatter = (centroids * idf).sum(axis=1) * (centroids / idf).sum(axis=1)
+    return LanguageModel(idf, centroids.T.copy(), scatter, fitted["lang"].to_pylist())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, closeness: float = 0.5) -> DataFrame:
@@ -147,22 +144,15 @@ def ngram_counts(text: str) -> Sparse:
 
 
 def _verdict(docs: DataFrame, model: LanguageModel, closeness: float) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(_as_fields(model))
-    loaded: list[LanguageModel] = []
+    # Broadcasts carry classes by name only, so the model travels as a plain tuple.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def classify(text: str) -> tuple[str, float, bool]:
-        if not loaded:
-            loaded.append(LanguageModel(*shared.value))
-        return loaded[0].classify(text, closeness)
+        return LanguageModel(*shared.value).classify(text, closeness)
 
     return per_row(classify, _VERDICT)(whole_text())
 
 
-def _as_fields(model: LanguageModel) -> tuple:
-    """Broadcasts carry classes by name only, so the model travels as plain values."""
-    return model.idf, model.centroids, model.languages
-
-
 def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     holders = np.zeros(FEATURES, np.int64)
     for batch in batches:

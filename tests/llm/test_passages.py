@@ -43,10 +43,9 @@ def test_lines_equal_brute_force_when_one_is_in_most_documents(spark):
     units = Units(min_words=3, sentence_runs=False)
     cleaned = remove_repeated_passages(documents(spark, list(enumerate(texts))), units)
     found = by_key(cleaned, "doc_id", "text", "removed")
-    assert {
-        n: [line for line in row[0].split("\n") if line] for n, row in found.items()
-    } == expected
+    assert found.keys() == expected.keys()
     for doc_id, (text, spans) in found.items():
+        assert [line for line in text.split("\n") if line] == expected[doc_id]
         cut = {place for span in spans for place in range(span["start"], span["end"])}
         assert text == "".join(c for place, c in enumerate(texts[doc_id]) if place not in cut)
 

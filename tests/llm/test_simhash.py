@@ -82,9 +82,8 @@ def test_no_tiling_loses_or_invents_a_link(spark, radius, tiling):
 
 def test_a_dense_crowd_gives_a_tree_and_not_its_pairs(spark):
     crowd = [sum(1 << bit for bit in bits) for bits in combinations(range(40), 2)]
-    assert spanning_links(frame(spark, "fingerprint bigint", zip(crowd)), 3).count() == len(
-        crowd
-    ) - 1
+    links = spanning_links(frame(spark, "fingerprint bigint", zip(crowd)), 3)
+    assert links.count() == len(crowd) - 1
 
 
 def test_tiles_whose_population_counts_are_too_far_apart_are_skipped(spark):

@@ -1,14 +1,17 @@
 """Running a Python function over the texts of Arrow batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 _ROWS_AS_OBJECTS = 256
+_BYTES_FOR_A_ROW = 64
 
 
 def per_row(function: Callable[..., Any], result: pa.DataType) -> Callable[..., Column]:
@@ -24,6 +27,29 @@ def per_row(function: Callable[..., Any], result: pa.DataType) -> Callable[...,
         for start in range(0, len(columns[0]), _ROWS_AS_OBJECTS):
             rows = zip(*(column.slice(start, _ROWS_AS_OBJECTS) for column in columns))
             parts.append(pa.array([function(*(v.as_py() for v in row)) for row in rows], result))
+        _return_free_memory()
         return pa.concat_arrays(parts)
 
     return on_batch
+
+
+def in_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Regroup rows so that each batch ends with the first `text` that takes it to `limit` bytes."""
+    held, room = [], limit
+    for batch in batches:
+        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _BYTES_FOR_A_ROW)
+        while (last := np.searchsorted(filled, room)) < len(batch):
+            yield pa.concat_batches([*held, batch[: last + 1]])
+            held, room = [], limit
+            batch, filled = batch[last + 1 :], filled[last + 1 :] - filled[last]
+        if len(batch):
+            held, room = [*held, batch], room - filled[-1]
+        _return_free_memory()
+    if held:
+        yield pa.concat_batches(held)
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """Arrow's allocator holds on to freed memory, and Spark keeps idle workers alive."""
+    pa.default_memory_pool().release_unused()

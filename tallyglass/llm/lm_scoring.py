@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyglass.llm.batches import in_blocks
 from tallyglass.llm.context_tree import MAX_DEPTH, code_lengths
 from tallyglass.llm.documents import whole_text
 from tallyglass.scratch import materialize
@@ -25,7 +26,6 @@ BLOCK_BYTES = 8 * 2**20
 
 # Two bytes that UTF-8 never uses: the context before a text, and the mark that ends it.
 _PADDING, _END = 0xFE, 0xFF
-_BYTES_FOR_A_ROW = 64
 _GRAMS_AT_ONCE = 2**21
 # Costs are summed as whole numbers, so that a score does not depend on how texts fall into blocks.
 _UNITS_PER_BIT = 2**28
@@ -78,7 +78,9 @@ def score_documents(
     known_words, train_tokens = vocabulary.agg(F.count("*"), F.sum("value")).first()
     train_tokens = train_tokens or 0
     # The slots of words count down from -1, so that both kinds of entry fit one narrow table.
-    word_entries = _entries(words.join(vocabulary, "word").withColumn("slot", F.bitwise_not("slot")))
+    word_entries = _entries(
+        words.join(vocabulary, "word").withColumn("slot", F.bitwise_not("slot"))
+    )
 
     def score_block(block: pa.Table, its_entries: pa.Table) -> pa.Table:
         return _scores(block, its_entries, depth, train_tokens + known_words + 1)
@@ -112,7 +114,7 @@ def _entries(answered: DataFrame) -> DataFrame:
 
 
 def _pack(batches: Iterable[pa.RecordBatch], depth: int, limit: int) -> Iterator[pa.RecordBatch]:
-    for number, rows in enumerate(_in_blocks(batches, limit)):
+    for number, rows in enumerate(in_blocks(batches, limit)):
         texts = pc.ascii_lower(rows["text"])
         trained_on = rows["trained_on"].to_numpy(zero_copy_only=False)
         words, word_slots, word_owners = _words(texts)
@@ -128,21 +130,6 @@ def _pack(batches: Iterable[pa.RecordBatch], depth: int, limit: int) -> Iterator
         )
 
 
-def _in_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Regroup rows so that each batch ends with the first row that takes it to `limit` bytes."""
-    held, room = [], limit
-    for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _BYTES_FOR_A_ROW)
-        while (last := np.searchsorted(filled, room)) < len(batch):
-            yield pa.concat_batches([*held, batch[: last + 1]])
-            held, room = [], limit
-            batch, filled = batch[last + 1 :], filled[last + 1 :] - filled[last]
-        if len(batch):
-            held, room = [*held, batch], room - filled[-1]
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _compressed(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -162,7 +149,8 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def _grams(texts: pa.Array, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """A stretch of the texts at a time: its distinct grams, and each position's slot among them.
 
-    The third part says at which position each text starts. Padding has grams too, which cost nothing.
+    The third part says at which position each text starts. Padding has grams too, which cost
+    nothing.
     """
     before, after = bytes([_PADDING] * depth), bytes([_END])
     framed = pc.binary_join_element_wise(before, texts.cast("binary"), after, b"")
@@ -179,7 +167,9 @@ def _grams(texts: pa.Array, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray
 def _count_grams(texts: pa.Array, trained_on: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
     grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
     for more, slots, bounds in _grams(texts, depth):
-        more_counts = np.bincount(slots[np.repeat(trained_on, np.diff(bounds))], minlength=len(more))
+        more_counts = np.bincount(
+            slots[np.repeat(trained_on, np.diff(bounds))], minlength=len(more)
+        )
         grams, merged = np.unique(np.r_[grams, more], return_inverse=True)
         counts = np.bincount(merged, np.r_[counts, more_counts]).astype(np.int64)
     is_text = grams & 255 != _PADDING

@@ -3,28 +3,26 @@
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
-from itertools import filterfalse, pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
+from tallyglass.llm.batches import in_blocks
 from tallyglass.llm.documents import whole_text
 
 TOKEN_ID = np.dtype("<u4")
+REMEMBERED_BYTES = 32 * 2**20
 
-# Unicode's White_Space characters.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-_MANY_WORDS = re.compile(f"(?s).{{1,50000}}[{_SPACE}]*[^{_SPACE}]*")
-_REMEMBERED_BYTES = 80 * 2**20
-_BYTES_FOR_AN_ENTRY = 150
-_ROWS_AT_ONCE = 256
+_BLOCK_BYTES = 2 * 2**20
+_WORDS_AT_ONCE = 256
 
 _PIECE = pa.schema(
     {
@@ -52,22 +50,24 @@ def token_pieces(
     empty text is one piece of length 1, and repeated rows give repeated pieces. The tokenizer's
     file is read where this is called; executors do not need it.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     ending = np.array([end_id], TOKEN_ID).tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = None
-        for batch in batches:
-            encoder = encoder or Encoder(definition.value)
-            for first in range(0, len(batch), _ROWS_AT_ONCE):
-                pieces = [
-                    (row["doc_id"], *piece)
-                    for row in batch.slice(first, _ROWS_AT_ONCE).to_pylist()
-                    for piece in _pieces(encoder.encode(row["text"]) + ending, capacity)
-                ]
-                yield pa.record_batch(list(zip(*pieces)), _PIECE)
+        # A worker keeps a broadcast from task to task, and so the words that its encoder knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
+        for block in in_blocks(batches, _BLOCK_BYTES):
+            pieces = [
+                (doc_id, *piece)
+                for doc_id, ids in zip(block["doc_id"].to_pylist(), encoder.encode(block["text"]))
+                for piece in _pieces(ids.tobytes() + ending, capacity)
+            ]
+            yield pa.record_batch(list(zip(*pieces)), _PIECE)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
     return texts.mapInArrow(cut, from_arrow_schema(_PIECE))
@@ -88,32 +88,58 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._words = pa.array([], pa.string())
+        self._word_ids = pa.array([], pa.list_(pa.uint32()))
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, with no special tokens added."""
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text, with no special tokens added."""
         if not self._works_by_word:
-            return self._ids(text).tobytes()
-        return b"".join(map(self._encode_words, _MANY_WORDS.findall(text)))
-
-    def _encode_words(self, text: str) -> bytes:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = _SPACED_WORD.findall(text)
-        # In the text's own order, any trailing white space stays last, so the words can be joined.
-        if new := list(dict.fromkeys(filterfalse(self._known.__contains__, words))):
-            ids = self._ids("".join(new))
-            word_ends = np.cumsum([len(word.encode()) for word in new])
-            ends = np.searchsorted(self._token_bytes[ids].cumsum(), word_ends, "right")
-            packed, cuts = ids.tobytes(), pairwise([0, *(ends * TOKEN_ID.itemsize).tolist()])
-            self._known.update(zip(new, [packed[start:end] for start, end in cuts]))
-            self._known_bytes += len(new) * _BYTES_FOR_AN_ENTRY + len(packed) + word_ends[-1]
-        return b"".join(map(self._known.__getitem__, words))
-
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN_ID)
+            return [np.array(self._ids([text]), TOKEN_ID) for text in texts.to_pylist()]
+        words, first_words = _spaced_words(texts)
+        distinct = words.dictionary_encode()
+        entries = self._entries(distinct.dictionary)
+        ids = self._word_ids.take(entries[distinct.indices.to_numpy()])
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words[1:]])
+
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """The places of some distinct words among the known ones, which the new ones join."""
+        if self._words.nbytes + self._word_ids.nbytes > REMEMBERED_BYTES:
+            # Words are known in the order of their first use, so the frequent ones stay.
+            half = len(self._words) // 2
+            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
+        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+
+        new = words.filter(entries < 0)
+        entries[entries < 0] = np.arange(len(new)) + len(self._words)
+        encoded = map(self._ids, batched(new.to_pylist(), _WORDS_AT_ONCE))
+        ids = np.fromiter(chain.from_iterable(encoded), TOKEN_ID)
+        word_ends = pc.binary_length(new).to_numpy().cumsum()
+        ends = np.searchsorted(self._token_bytes[ids].cumsum(), word_ends, "right")
+        new_ids = pa.ListArray.from_arrays(np.r_[0, ends], ids)
+        self._words = pa.concat_arrays([self._words, new])
+        self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        return entries
+
+    def _ids(self, parts: Sequence[str]) -> list[int]:
+        """The ids of some strings in a row, each encoded on its own."""
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        return self._tokenizer.encode_batch_fast([list(parts)], **options)[0].ids
+
+
+def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut at each space or line feed that follows a word, and each text's first part."""
+    sizes = pc.binary_length(texts).to_numpy()
+    data = np.frombuffer(b"".join(text.as_buffer() for text in texts), np.uint8)
+    gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    last, second_last, third_last = (data.take(gaps - back, mode="clip") for back in (1, 2, 3))
+    # Beyond ASCII, white space is two bytes that start with C2 or three that start with E1 to E3.
+    ends_a_word = (last > ord(" ")) & (second_last != 0xC2) & (third_last - 0xE1 > 2)
+    starts = sizes.cumsum() - sizes
+    cuts = np.sort(np.r_[starts, gaps[ends_a_word], len(data)].astype(np.int32))
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, starts)
 
 
 def _works_by_word(definition: dict) -> bool:

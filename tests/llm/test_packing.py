@@ -4,13 +4,14 @@ from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyglass.llm import jobs
+from tallyglass.llm import jobs, tokens
 from tallyglass.llm.packing import assemble_sequences, pack_pieces
 from tallyglass.llm.packing_plan import best_fit, linear_groups, plan_bins
 from tallyglass.llm.tokens import Encoder, default_tokenizer, token_pieces
@@ -18,7 +19,7 @@ from tests.building import frame, values
 from tests.llm.corpus import documents, odd_rows, prose, unordered
 
 MARKS = [*"ab1!'sé🙂\x00\x1c", *" " * 4, *"\n\t\r\x85\xa0", "'ll", "<|endoftext|>", "word"]
-MARKS += map(chr, (0x180E, 0x2003, 0x200B, 0x2028, 0x3000))
+MARKS += map(chr, (0x1680, 0x180E, 0x2003, 0x200B, 0x2028, 0x3000))
 
 
 @pytest.fixture(scope="module")
@@ -37,11 +38,18 @@ def bin_count(plan) -> int:
 
 
 @settings(max_examples=1000, deadline=None)
-@given(marks=st.lists(st.sampled_from(MARKS)))
-def test_remembered_words_give_the_tokenizers_own_ids(encoders, marks):
+@given(texts=st.lists(st.lists(st.sampled_from(MARKS)).map("".join), min_size=1, max_size=4))
+def test_remembered_words_give_the_tokenizers_own_ids(encoders, texts):
     remembering, plain = encoders
-    expected = plain.encode("".join(marks), add_special_tokens=False).ids
-    assert np.frombuffer(remembering.encode("".join(marks)), "<u4").tolist() == expected
+    expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in remembering.encode(pa.array(texts))] == expected
+
+
+def test_forgetting_words_changes_no_id(monkeypatch, tokenizer):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 2000)
+    encoder = Encoder(Path(default_tokenizer()).read_text("utf-8"))
+    for text in (prose(seed % 3, 100) for seed in range(9)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
 
 
 @settings(deadline=None)
@@ -52,9 +60,8 @@ def test_remembered_words_give_the_tokenizers_own_ids(encoders, marks):
 def test_a_plan_holds_every_item_once_and_overfills_no_bin(histogram, groups):
     held = Counter()
     for bins in plan_bins(histogram, 64, groups=groups):
-        assert bins.count > 0 and 0 < sum(
-            n * each for n, each in bins.contents
-        ) == 64 - bins.free <= 64
+        used = sum(length * each for length, each in bins.contents)
+        assert bins.count > 0 and 0 < used == 64 - bins.free <= 64
         for length, each in bins.contents:
             held[length] += each * bins.count
     assert held == Counter(histogram)

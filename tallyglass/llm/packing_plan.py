@@ -49,20 +49,21 @@ def plan_bins(
     rounded = linear_groups({length: waiting[length] for length in large}, groups)
     sizes, demand = np.array(list(rounded), int), np.array(list(rounded.values()), float)
 
-    planned = []
+    planned, underfilled = [], []
     for configuration, count in sorted(best_configurations(sizes, demand, capacity), reverse=True):
         alike = [Bins(capacity, count)]
         for place in range(len(configuration)):
             reserved = sum(configuration[place + 1 :])
             alike = [part for bins in alike for part in _substitute(bins, reserved, large, waiting)]
-        planned += alike
+        for bins in alike:
+            is_short = len(bins.contents) < len(configuration) and bins.free > small
+            (underfilled if is_short else planned).append(bins)
 
     # The last configurations find too few items left. Best fit does better with those.
-    for bins in planned:
-        if bins.free > small:
-            for length, each in bins.contents:
-                waiting[length] += each * bins.count
-    return best_fit([bins for bins in planned if bins.free <= small], waiting, capacity)
+    for bins in underfilled:
+        for length, each in bins.contents:
+            waiting[length] += each * bins.count
+    return best_fit(planned, waiting, capacity)
 
 
 def linear_groups(histogram: Mapping[int, int], groups: int) -> Counter:

@@ -1,36 +1,47 @@
 """Removing lines that resemble an earlier line, by an exact set-similarity join.
 
-A line is the set of its tokens, which lie between ASCII white space and are compared as written.
-With all sets ordered rarest token first, two similar sets share a token in their short prefixes.
-So only lines that do are compared, and only if their lengths, the positions of that token and a
-bitmap of their tokens leave enough room for overlap (Xiao et al., "Efficient Similarity Joins for
-Near Duplicate Detection", 2008; Sandes et al., "Bitmap Filter", 2017). None of this loses a match.
+A line is the set of its tokens, which lie between ASCII white space and are known by the 64-bit
+hash of their bytes. With all sets ordered rarest token first, two similar sets share a token in
+their short prefixes. So only lines that do are compared, and only if their lengths, the positions
+of that token and a bitmap of their tokens leave enough room for overlap (Xiao et al., "Efficient
+Similarity Joins for Near Duplicate Detection", 2008; Sandes et al., "Bitmap Filter", 2017). None of
+these filters loses a match.
 
 One match is enough to remove a line, so a crowd of similar lines is never expanded into pairs:
 
-1. Identical lines are folded into their first occurrence.
-2. A semi join of the prefixes finds the suspects, the lines that pass the filters with any other.
-   Only their tokens are read again.
-3. Each suspect is verified against its predecessor under each prefix token, which settles nearly
-   every member of a crowd.
-4. The suspects that are left are verified against all their earlier candidates.
+1. A semi join of the prefixes finds the suspects, the lines that pass the filters with any other.
+   Only they are read again, and identical ones are folded into their first occurrence.
+2. Each suspect is verified against the likeliest of its predecessors under its prefix tokens, which
+   settles nearly every member of a crowd.
+3. The suspects that are left are verified against their earlier candidates. In a very large crowd
+   that takes passes with a growing share of the partners, of which the last has them all.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import ge, lt, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyglass.llm.documents import document_key, whole_text
+from tallyglass.functions.constants import constant
+from tallyglass.functions.numbers import or_zero
+from tallyglass.llm.documents import document_key, hashed_fraction, whole_text
 from tallyglass.operators.skew import join_salted, slices_of_key
 from tallyglass.scratch import materialize
 
-# Tokens are counted in this many hash buckets, so the table of rarities is one megabyte at most.
-RARITY_BUCKETS = 2**20
+# Tokens are counted by so many bits of their hash, which fixes the size of the table of rarities.
+RARITY_BITS = 18
+# Hot tokens are looked for in this share of the documents. That spreads work and changes no result.
+SCOUTED_SHARE = 0.01
+# The most lines under one token that the first pass of verification takes as partners.
+FIRST_PARTNERS = 2048
 
-_HASH_BITS = 40
-_BITMAPS = ("even_bits", "odd_bits")
+_GROWTH_BY_PASS = 32
+_OTHER_GAPS = "\t\x0b\x0c\r"
+# A token flips one bit in one of two words, by the sign of its hash.
+_BITMAP = {"low_bits": lt, "high_bits": ge}
 
 
 @dataclass(frozen=True)
@@ -42,29 +53,25 @@ class _Jaccard:
 
     def is_met(self, overlap: Column, sizes: Column) -> Column:
         """Whether two sets whose sizes add up to `sizes` are similar if they share `overlap`."""
-        return overlap.cast("bigint") * (self.above + self.below) >= sizes.cast("bigint") * self.above
+        overlap, sizes = overlap.cast("bigint"), sizes.cast("bigint")
+        return overlap * (self.above + self.below) >= sizes * self.above
 
     def prefix_length(self, size: Column) -> Column:
         """One more than the number of its tokens that a set can have over a similar one."""
         return F.floor(size.cast("bigint") * (self.below - self.above) / self.below).cast("int") + 1
 
-    def may_be_met(self, one: str, other: str) -> Column:
-        """The length, positional and bitmap filters on two postings of one token."""
-
-        def both(name: str) -> tuple[Column, Column]:
-            return F.col(f"{one}.{name}"), F.col(f"{other}.{name}")
-
-        sizes = sum(both("size"))
-        unshared = sum(F.bit_count(a.bitwiseXOR(b)) for a, b in map(both, _BITMAPS))
+    def may_be_met(self) -> Column:
+        """The bitmap, positional and length filters on `one` and the `other` posting of a token."""
+        sizes = sum(_both("size"))
         return (
-            self.is_met(F.least(*both("size")), sizes)
-            & self.is_met(F.least(*both("remaining")), sizes)
-            & self.is_met(F.shiftright(sizes - unshared, 1), sizes)
+            self.is_met(F.shiftright(sizes - _differing_bits(), 1), sizes)
+            & self.is_met(F.least(*_both("remaining")), sizes)
+            & self.is_met(F.least(*_both("size")), sizes)
         )
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """For each row: `doc_id`, the `text` that is left, `n_lines`, `n_removed` and `removed_lines`.
+    """For each row: `doc_id`, the `text` that is left, `n_removed` and the `removed_lines`.
 
     A line goes if its Jaccard similarity to any earlier line, removed or not, is `threshold` or
     more. Lines end at a line feed and are numbered from 0. They are ordered by id (null is first),
@@ -75,156 +82,181 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         raise ValueError("threshold must be above 0 and at most 1")
     jaccard = _Jaccard(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
     texts = docs.select(document_key(), whole_text())
+    rarities = _rarities(texts)
 
-    distinct = materialize(_distinct_lines(_lines(texts), _rarities(texts), jaccard))
-    suspects = materialize(distinct.join(_suspects(distinct, jaccard), "line_hash", "semi"))
-    matched = _with_earlier_match(suspects, texts, jaccard).withColumn("matched", F.lit(True))
-
-    occurrences = materialize(_lines(texts).select("place", "line_hash", "line_check"))
-    doomed = (
-        distinct.join(matched, "place", "left")
-        .where(F.col("matched") | (F.col("copies") > 1))
-        .select("line_hash", "line_check", F.col("place").alias("first"), "matched")
+    suspected = _suspected(docs, rarities, jaccard)
+    occurrences = materialize(
+        _lines(texts)
+        .join(suspected, "place_hash", "semi")
+        .select("place", "line", F.unhex(F.md5("line")).alias("digest"))
     )
-    removed = materialize(
-        join_salted(occurrences, doomed, ["line_hash", "line_check"], spread_by="place")
-        .where(F.col("matched") | (F.col("place") != F.col("first")))
+    folded = occurrences.groupBy("digest").agg(
+        F.min("place").alias("place"), F.any_value("line").alias("line")
+    )
+    suspects = materialize(_as_sets(folded, rarities, jaccard))
+
+    # The first occurrence of a line is spared, unless it has a match.
+    spared = suspects.join(_with_earlier_match(suspects, jaccard), "place", "anti")
+    removed = (
+        occurrences.join(spared, "place", "anti")
         .groupBy("place.doc")
-        .agg(F.sort_array(F.collect_set("place.number")).alias("removed_lines"))
+        .agg(F.sort_array(F.collect_set("place.number")).alias("gone"))
     )
     return _without_lines(texts.join(removed, "doc", "left"))
 
 
-def _tokens(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+def _tokens(line: Column) -> Column:
+    """The tokens, and an empty one wherever two gaps meet. A pattern would be twice as slow."""
+    has_other_gaps = reduce(or_, map(line.contains, _OTHER_GAPS))
+    spaced = F.translate(line, _OTHER_GAPS, " " * len(_OTHER_GAPS))
+    return F.split(F.when(has_other_gaps, spaced).otherwise(line), " ")
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """Each `line` that has tokens, with its `place` and the two halves of a 128-bit digest."""
+    """Each `line` that has tokens, with its `place` and a hash of that."""
     return (
         texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(F.col("line").rlike(r"\S"))
-        .select(
-            F.struct("doc", "number").alias("place"),
-            F.xxhash64("line").alias("line_hash"),
-            F.xxhash64(F.lit("check"), "line").alias("line_check"),
-            "line",
-        )
+        .where((F.col("line") >= "!") | F.col("line").rlike(r"\S"))
+        .select(F.struct("doc", "number").alias("place"), "line")
+        .withColumn("place_hash", F.xxhash64("place"))
     )
 
 
-def _rarities(texts: DataFrame) -> bytes:
-    """For each bucket, the number of its tokens in the corpus, on a logarithmic scale below 128."""
-    bucket = F.pmod(F.xxhash64("token"), F.lit(RARITY_BUCKETS)).alias("bucket")
-    counts = texts.select(F.explode(_tokens("text")).alias("token")).groupBy(bucket).count()
-    entry = F.col("bucket") * 128 + F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    levels = bytearray(RARITY_BUCKETS)
-    for _, page in counts.groupBy(F.col("bucket") % 64).agg(F.collect_list(entry)).collect():
+def _bucket(token: Column) -> Column:
+    return F.shiftrightunsigned(token, 64 - RARITY_BITS)
+
+
+def _rarities(texts: DataFrame) -> Column:
+    """For each bucket, the number of its tokens in the corpus, on a logarithmic scale."""
+    unbroken = texts.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("line"))
+    tokens = unbroken.select(F.explode(_tokens(F.col("line"))).alias("token"))
+    counts = tokens.groupBy(_bucket(F.xxhash64("token")).alias("bucket")).count()
+    entry = F.col("bucket") * 128 + F.floor(2 * F.log2("count"))
+    levels = [0] * 2**RARITY_BITS
+    for _, page in counts.groupBy(F.shiftright("bucket", 14)).agg(F.collect_list(entry)).collect():
         for packed in page:
             levels[packed // 128] = packed % 128
-    return bytes(levels)
+    return constant(levels, "array<bigint>")
 
 
-def _distinct_lines(lines: DataFrame, rarities: bytes, jaccard: _Jaccard) -> DataFrame:
-    """Each different line's first `place`, `copies`, `size`, `prefix` and bitmaps."""
+def _as_sets(lines: DataFrame, rarities: Column, jaccard: _Jaccard) -> DataFrame:
+    """Replace each `line` by its `set` of tokens, with that set's `size`, `prefix` and bitmap."""
 
-    def by_rarity(token_hash: Column) -> Column:
-        bucket = F.pmod(token_hash, F.lit(RARITY_BUCKETS)).cast("int")
-        level = F.ascii(F.substring(F.lit(rarities), bucket + 1, 1).cast("string")).cast("bigint")
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(token_hash.bitwiseAND(2**_HASH_BITS - 1))
+    def by_rarity(token: Column) -> Column:
+        return F.shiftleft(rarities[_bucket(token)], 40).bitwiseOR(token.bitwiseAND(2**40 - 1))
 
-    def bitmap(half: int) -> Column:
-        def flip(bits: Column, key: Column) -> Column:
-            in_half = F.shiftright(key, 6).bitwiseAND(1).bitwiseXOR(half)
-            position = key.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", in_half, position))
+    def bitmap_word(name: str) -> Column:
+        def flip(word: Column, token: Column) -> Column:
+            bit = F.call_function("shiftleft", F.expr("1L"), token.bitwiseAND(63).cast("int"))
+            return F.call_function("if", _BITMAP[name](token, 0), word.bitwiseXOR(bit), word)
 
-        return F.aggregate("keys", F.lit(0).cast("bigint"), flip)
+        return F.aggregate("set", F.expr("0L"), flip)
 
-    hashes = F.transform(F.array_distinct(_tokens("line")), lambda token: F.xxhash64(token))
-    keys = F.transform(hashes, lambda token_hash: F.coalesce(by_rarity(token_hash), token_hash))
-    summary = {
-        "size": F.size("keys"),
-        "prefix": F.slice(F.sort_array("keys"), 1, jaccard.prefix_length(F.size("keys"))),
-        **{name: bitmap(half) for half, name in enumerate(_BITMAPS)},
-    }
-    return (
-        lines.withColumn("keys", keys)
-        .withColumns(summary)
-        .groupBy("line_hash", "line_check")
-        .agg(
-            F.min("place").alias("place"),
-            F.count("*").alias("copies"),
-            *(F.any_value(name).alias(name) for name in summary),
-        )
-    )
+    hashes = F.transform(_tokens(F.col("line")), lambda token: F.xxhash64(token))
+    own_set = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    rarest_first = F.sort_array(F.transform("set", by_rarity))
+    prefix = F.slice(rarest_first, 1, jaccard.prefix_length(F.size("set")))
+    figures = {"size": F.size("set"), **{name: bitmap_word(name) for name in _BITMAP}}
+    # If these could be null, a join on them would compute them again just to test for that.
+    figures = {name: or_zero(figure) for name, figure in figures.items()}
+    return lines.withColumn("set", own_set).withColumns({"prefix": prefix, **figures}).drop("line")
 
 
-def _postings(lines: DataFrame, identity: str) -> DataFrame:
+def _postings(sets: DataFrame, identity: str) -> DataFrame:
     """A row for each prefix `token`, with the number of tokens `remaining` from it on."""
-    return lines.select("*", F.posexplode("prefix").alias("position", "token")).select(
-        "token", identity, "size", (F.col("size") - F.col("position")).alias("remaining"), *_BITMAPS
-    )
+    remaining = (F.col("size") - F.col("position")).alias("remaining")
+    spread = sets.select("*", F.posexplode_outer("prefix").alias("position", "token"))
+    return spread.select("token", identity, "size", remaining, *_BITMAP)
 
 
-def _suspects(lines: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The `line_hash` of each line with a candidate, or with a token too hot to search here."""
-    postings = _postings(lines, "line_hash")
-    is_hot = slices_of_key(postings, ["token"]) > 1
-    one, other = (postings.where(~is_hot).alias(name) for name in ("one", "other"))
+def _postings_as(side: str, sets: DataFrame) -> DataFrame:
+    """Each `token` with its posting as a struct, which also has the `token_before` it."""
+    shifted = F.array_prepend(F.slice("prefix", 1, F.size("prefix") - 1), F.lit(None))
+    paired = sets.withColumn("prefix", F.arrays_zip("prefix", shifted.alias("token_before")))
+    postings = _postings(paired, "place")
+    posting = F.struct(*postings.drop("token").columns, "token.token_before")
+    return postings.select(F.col("token.prefix").alias("token"), posting.alias(side))
+
+
+def _both(name: str) -> tuple[Column, Column]:
+    return F.col(f"one.{name}"), F.col(f"other.{name}")
+
+
+def _differing_bits() -> Column:
+    """At least so many tokens are in only one of two sets."""
+    return sum(F.bit_count(one.bitwiseXOR(other)) for one, other in map(_both, _BITMAP))
+
+
+def _suspected(docs: DataFrame, rarities: Column, jaccard: _Jaccard) -> DataFrame:
+    """The `place_hash` of each line with a candidate, or with a token too hot to search here."""
+
+    def postings_of(rows: DataFrame) -> DataFrame:
+        lines = _lines(rows.select(document_key(), whole_text()))
+        return _postings(_as_sets(lines, rarities, jaccard), "place_hash")
+
+    # A hot token's posting gets a key of its own, under which it counts as its own candidate.
+    is_hot = slices_of_key(postings_of(docs.sample(SCOUTED_SHARE, seed=0)), ["token"]) > 1
+    key = F.when(is_hot, F.col("place_hash")).otherwise(F.col("token"))
+    postings = postings_of(docs).withColumn("token", key)
+    is_another = F.col("one.place_hash") != F.col("other.place_hash")
     is_candidate = (
         (F.col("one.token") == F.col("other.token"))
-        & jaccard.may_be_met("one", "other")
-        & (F.col("one.line_hash") != F.col("other.line_hash"))
+        & jaccard.may_be_met()
+        & (is_another | (F.col("one.token") == F.col("other.place_hash")))
     )
-    found = one.join(other, is_candidate, "semi").union(postings.where(is_hot))
-    return materialize(found.select("line_hash").distinct())
+    found = postings.alias("one").join(postings.alias("other").hint("merge"), is_candidate, "semi")
+    return materialize(found.select("place_hash").distinct())
 
 
-def _with_earlier_match(suspects: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
+def _with_earlier_match(suspects: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The `place` of each suspect that is similar to an earlier one."""
-    their_texts = texts.join(suspects.select("place.doc"), "doc", "semi")
-    sets = materialize(
-        _lines(their_texts)
-        .join(suspects, "place", "semi")
-        .select("place", F.array_distinct(_tokens("line")).alias("tokens"))
-    )
+    is_candidate = (F.col("other.place") < F.col("one.place")) & jaccard.may_be_met()
+    sets = suspects.select("place", "set")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        candidates = materialize(
-            pairs.where(F.col("earlier.place") < F.col("later.place"))
-            .where(jaccard.may_be_met("earlier", "later"))
-            .select("earlier.place", F.col("later.place").alias("later"))
-            .distinct()
-        )
-        compared = join_salted(candidates, sets, ["place"], spread_by="later").join(
-            sets.toDF("later", "later_tokens"), "later"
-        )
-        overlap = F.size(F.array_intersect("tokens", "later_tokens"))
-        similar = compared.where(jaccard.is_met(overlap, F.size("tokens") + F.size("later_tokens")))
-        return materialize(similar.select(F.col("later").alias("place")).distinct())
+        pairs = materialize(pairs.toDF("place", "earlier"))
+        both = join_salted(pairs, sets.toDF("earlier", "its_set"), ["earlier"], spread_by="place")
+        both = join_salted(both, sets, ["place"], spread_by="earlier", spread_like=pairs)
+        overlap = F.size(F.array_intersect("set", "its_set"))
+        similar = both.where(jaccard.is_met(overlap, F.size("set") + F.size("its_set")))
+        return materialize(similar.select("place").distinct())
+
+    postings = _postings_as("one", suspects)
+    salt = F.pmod(F.hash("one.place"), slices_of_key(postings, ["token"]))
+    predecessor = F.lag("one").over(Window.partitionBy("token", salt).orderBy("one.place"))
+    settled = verified(
+        postings.withColumn("other", predecessor)
+        .where(is_candidate)
+        .groupBy("one.place")
+        .agg(F.min_by("other.place", _differing_bits()))
+    )
 
-    def postings_as(side: str, lines: DataFrame) -> DataFrame:
-        return _postings(lines, "place").select("token", F.struct("*").alias(side))
+    # A pair is needed only at its first shared token, and before that one the two lines differ.
+    met_before = (F.col("one.token_before") == F.col("other.token_before")).eqNullSafe(True)
+    (largest_crowd,) = postings.groupBy("token").count().agg(F.max("count")).first()
+    for share in _growing_shares(largest_crowd or 0):
+        partners = _postings_as("other", suspects.where(hashed_fraction("place") < share))
+        unsettled = _postings_as("one", suspects.join(settled, "place", "anti"))
+        pairs = join_salted(partners, unsettled, ["token"], spread_by="other")
+        candidates = pairs.where(is_candidate & ~met_before).select(*_both("place"))
+        settled = settled.union(verified(candidates.distinct()))
+    return settled
 
-    postings = postings_as("later", suspects)
-    salt = F.pmod(F.hash("later.place"), slices_of_key(postings, ["token"]))
-    in_order = Window.partitionBy("token", salt).orderBy("later.place")
-    settled = verified(postings.withColumn("earlier", F.lag("later").over(in_order)))
 
-    unsettled = postings_as("later", suspects.join(settled, "place", "anti"))
-    pairs = join_salted(postings_as("earlier", suspects), unsettled, ["token"], spread_by="earlier")
-    return settled.union(verified(pairs))
+def _growing_shares(crowd: int) -> list[float]:
+    shares = [1.0]
+    while crowd * shares[0] > FIRST_PARTNERS:
+        shares.insert(0, shares[0] / _GROWTH_BY_PASS)
+    return shares
 
 
 def _without_lines(texts: DataFrame) -> DataFrame:
-    removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
-    split = texts.select("doc.doc_id", F.split("text", "\n").alias("lines"), removed.alias("gone"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
-    return split.select(
-        "doc_id",
-        F.array_join(F.transform(staying, lambda n: F.get("lines", n)), "\n").alias("text"),
-        F.size("lines").cast("bigint").alias("n_lines"),
-        F.size("gone").cast("bigint").alias("n_removed"),
-        F.col("gone").alias("removed_lines"),
+    staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "gone")
+    left = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
+    gone = F.coalesce("gone", F.array())
+    return texts.withColumn("lines", F.when(F.isnotnull("gone"), F.split("text", "\n"))).select(
+        "doc.doc_id",
+        F.coalesce(left, "text").alias("text"),
+        F.size(gone).cast("bigint").alias("n_removed"),
+        gone.alias("removed_lines"),
     )

@@ -9,7 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.numbers import MONEY_TOTAL, or_zero, ratio
+from tallyglass.functions.numbers import MONEY_TOTAL, ratio
 from tallyglass.operators.sorting import asc
 from tallyglass.operators.windows import (
     over_order,
@@ -29,16 +29,7 @@ def credit_summary(
     customers: DataFrame, proposals: DataFrame, *, cpfs: Collection[str] | None = None
 ) -> DataFrame:
     """Each customer, or those with the tax ids `cpfs`: proposals, approvals and approved credit."""
-    return _with_proposal_totals(*_selected(customers, proposals, cpfs)).select(
-        "customer_id",
-        "full_name",
-        "cpf",
-        "email",
-        "credit_score",
-        "total_proposals",
-        "approved_count",
-        or_zero("total_credit").cast(MONEY_TOTAL).alias("total_credit"),
-    )
+    return _summarized(*_selected(customers, proposals, cpfs))
 
 
 def credit_lookup(requests: DataFrame, customers: DataFrame, proposals: DataFrame) -> DataFrame:
@@ -48,8 +39,8 @@ def credit_lookup(requests: DataFrame, customers: DataFrame, proposals: DataFram
     """
     lookups = of_operation(requests, "customer.lookup").select("request_id", "cpf")
     asked = customers.join(lookups.select("cpf").distinct(), "cpf", "semi")
-    answers = credit_summary(asked, proposals.join(asked, "customer_id", "semi"))
-    return lookups.distinct().join(answers, "cpf").select("request_id", *answers.columns)
+    theirs = proposals.join(asked, "customer_id", "semi")
+    return _summarized(lookups.distinct().join(customers, "cpf"), theirs, "request_id")
 
 
 def history(
@@ -132,6 +123,20 @@ def _selected(
     return customers, proposals.where(F.col("customer_id").isin(ids))
 
 
+def _summarized(customers: DataFrame, proposals: DataFrame, *leading: str) -> DataFrame:
+    return _with_proposal_totals(customers, proposals).selectExpr(
+        *leading,
+        "customer_id",
+        "full_name",
+        "cpf",
+        "email",
+        "credit_score",
+        "total_proposals",
+        "approved_count",
+        f"CAST(coalesce(total_credit, 0) AS {MONEY_TOTAL}) AS total_credit",
+    )
+
+
 def _with_proposal_totals(customers: DataFrame, proposals: DataFrame) -> DataFrame:
     totals = proposals.groupBy("customer_id").agg(
         F.count("*").alias("total_proposals"),

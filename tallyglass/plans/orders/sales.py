@@ -63,20 +63,21 @@ def running_value(
     if amount_above is not None:
         orders = orders.where(F.col("amount") > amount_above)
     price, quantity = (F.col(name).try_cast("decimal(18,2)") for name in ("price", "quantity"))
+    # Rounding is costly, so it comes after the shuffle, where even a few files give many tasks.
     lines = (
-        items.withColumn("value", price * quantity)
+        items.join(orders.hint("merge"), "order_id")
         .join(products, "product_id")
-        .join(orders, "order_id")
+        .withColumn("value", price * quantity)
         .select("customer_id", "amount", "stock", *(key.name for key in _LINE_ORDER))
     )
     # A sample of lines, not of orders, also finds the customer whose lines are all in one order.
-    some_lines = F.broadcast(planning_sample(items)).withColumn("value", price * quantity)
+    some_lines = F.broadcast(planning_sample(items.sample(0.05, seed=0)))
     running = over_order(
         lines,
         {"running_total": running_sum("value")},
         _LINE_ORDER,
         per=["customer_id"],
-        spread_like=orders.join(some_lines, "order_id"),
+        spread_like=orders.join(some_lines, "order_id").withColumn("value", price * quantity),
         compute_once=True,
     )
     by_time = [desc("created_at")] if newest_wins_ties else []

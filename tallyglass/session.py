@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # HotSpot never compiles a longer method, so beyond this Spark does better not to fuse a stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Every aggregation and sort starts by clearing a page of memory, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     # A session that runs many jobs would otherwise keep compiling the same code again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.

@@ -7,6 +7,10 @@ of that token and a bitmap of their tokens leave enough room for overlap (Xiao e
 Similarity Joins for Near Duplicate Detection", 2008; Sandes et al., "Bitmap Filter", 2017). None of
 these filters loses a match.
 
+The smaller of two similar sets has that token in an even shorter *leading* prefix. The joins run in
+two lanes, so that postings beyond it never meet each other. Otherwise the lines that fill in one
+template, which are alike but not similar, would all be compared in pairs.
+
 One match is enough to remove a line, so a crowd of similar lines is never expanded into pairs:
 
 1. A semi join of the prefixes finds the suspects, the lines that pass the filters with any other.
@@ -30,6 +34,7 @@ from tallyglass.functions.numbers import or_zero
 from tallyglass.llm.documents import document_key, hashed_fraction, whole_text
 from tallyglass.operators.skew import join_salted, slices_of_key
 from tallyglass.scratch import materialize
+from tallyglass.session import configured
 
 # Tokens are counted by so many bits of their hash, which fixes the size of the table of rarities.
 RARITY_BITS = 18
@@ -42,6 +47,8 @@ _GROWTH_BY_PASS = 32
 _OTHER_GAPS = "\t\x0b\x0c\r"
 # A token flips one bit in one of two words, by the sign of its hash.
 _BITMAP = {"low_bits": lt, "high_bits": ge}
+# Lets a join on token and lane use rows that are already partitioned by token.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 @dataclass(frozen=True)
@@ -60,6 +67,10 @@ class _Jaccard:
         """One more than the number of its tokens that a set can have over a similar one."""
         return F.floor(size.cast("bigint") * (self.below - self.above) / self.below).cast("int") + 1
 
+    def leads(self, remaining: Column, size: Column) -> Column:
+        """Whether a posting leaves enough tokens to match a set that is no smaller than its own."""
+        return self.is_met(remaining, size * 2)
+
     def may_be_met(self) -> Column:
         """The bitmap, positional and length filters on `one` and the `other` posting of a token."""
         sizes = sum(_both("size"))
@@ -178,6 +189,17 @@ def _postings_as(side: str, sets: DataFrame) -> DataFrame:
     return postings.select(F.col("token.prefix").alias("token"), posting.alias(side))
 
 
+def _in_own_lane(postings: DataFrame, leads: Column) -> DataFrame:
+    """Add the `lane` in which a posting is found: 0 if it leads, and 1 if not."""
+    return postings.withColumn("lane", F.when(leads, 0).otherwise(1))
+
+
+def _in_searched_lanes(postings: DataFrame, leads: Column) -> DataFrame:
+    """A row for each `lane` that a posting has to search: both if it leads, and 0 if not."""
+    lanes = F.when(leads, F.lit([0, 1])).otherwise(F.lit([0]))
+    return postings.withColumn("lane", F.explode_outer(lanes))
+
+
 def _both(name: str) -> tuple[Column, Column]:
     return F.col(f"one.{name}"), F.col(f"other.{name}")
 
@@ -197,15 +219,20 @@ def _suspected(docs: DataFrame, rarities: Column, jaccard: _Jaccard) -> DataFram
     # A hot token's posting gets a key of its own, under which it counts as its own candidate.
     is_hot = slices_of_key(postings_of(docs.sample(SCOUTED_SHARE, seed=0)), ["token"]) > 1
     key = F.when(is_hot, F.col("place_hash")).otherwise(F.col("token"))
-    postings = postings_of(docs).withColumn("token", key)
+    postings = postings_of(docs).withColumn("token", key).repartition("token")
+    has_own_key = F.col("token") == F.col("place_hash")
+    leads = jaccard.leads(F.col("remaining"), F.col("size")) | has_own_key
     is_another = F.col("one.place_hash") != F.col("other.place_hash")
     is_candidate = (
         (F.col("one.token") == F.col("other.token"))
+        & (F.col("one.lane") == F.col("other.lane"))
         & jaccard.may_be_met()
         & (is_another | (F.col("one.token") == F.col("other.place_hash")))
     )
-    found = postings.alias("one").join(postings.alias("other").hint("merge"), is_candidate, "semi")
-    return materialize(found.select("place_hash").distinct())
+    others = _in_own_lane(postings, leads).alias("other").hint("merge")
+    found = _in_searched_lanes(postings, leads).alias("one").join(others, is_candidate, "semi")
+    with configured(docs.sparkSession, _JOIN_IN_PLACE):
+        return materialize(found.select("place_hash").distinct())
 
 
 def _with_earlier_match(suspects: DataFrame, jaccard: _Jaccard) -> DataFrame:
@@ -233,11 +260,17 @@ def _with_earlier_match(suspects: DataFrame, jaccard: _Jaccard) -> DataFrame:
 
     # A pair is needed only at its first shared token, and before that one the two lines differ.
     met_before = (F.col("one.token_before") == F.col("other.token_before")).eqNullSafe(True)
+    one_leads, other_leads = map(jaccard.leads, _both("remaining"), _both("size"))
     (largest_crowd,) = postings.groupBy("token").count().agg(F.max("count")).first()
     for share in _growing_shares(largest_crowd or 0):
         partners = _postings_as("other", suspects.where(hashed_fraction("place") < share))
         unsettled = _postings_as("one", suspects.join(settled, "place", "anti"))
-        pairs = join_salted(partners, unsettled, ["token"], spread_by="other")
+        pairs = join_salted(
+            _in_own_lane(partners, other_leads),
+            _in_searched_lanes(unsettled, one_leads),
+            ["token", "lane"],
+            spread_by="other",
+        )
         candidates = pairs.where(is_candidate & ~met_before).select(*_both("place"))
         settled = settled.union(verified(candidates.distinct()))
     return settled

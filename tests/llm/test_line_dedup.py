@@ -54,6 +54,18 @@ def test_removals_equal_comparing_every_pair(
     assert not re.search("Python|InArrow|Pandas|NestedLoop|Cartesian", written_plans(cleaned))
 
 
+def test_a_line_matches_its_largest_superset_at_every_length(spark):
+    texts = []
+    for size in range(1, 140):
+        for excess in (0, 1):
+            tokens = [f"t{size}-{excess}-{number}" for number in range(size * 5 // 4 + excess)]
+            pair = [" ".join(tokens[:size]), " ".join(tokens)]
+            texts.append("\n".join(pair if size % 2 else pair[::-1]))
+    cleaned = remove_similar_lines(documents(spark, list(enumerate(texts))))
+    expected = [(doc_id, 1 - doc_id % 2) for doc_id in range(len(texts))]
+    assert sorted(values(cleaned, "doc_id", "n_removed")) == expected
+
+
 def test_ties_chains_long_texts_and_odd_rows(spark):
     rows = [
         (1, "a b c d e\n\na b c"),

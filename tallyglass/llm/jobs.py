@@ -13,7 +13,7 @@ from tallyglass.llm.pii_patterns import PATTERN_KINDS
 
 
 def repeated_passage_removal(spark: SparkSession, source: str) -> DataFrame:
-    """Every document without the passages of 30 words or more that came earlier in the corpus."""
+    """Every document without its repeats of passages of 30 words or more, and of common lines."""
     return remove_repeated_passages(read_documents(spark, source))
 
 

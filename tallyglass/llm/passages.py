@@ -3,43 +3,54 @@
 Each unit of text is normalised and hashed, the digests are grouped over the whole corpus, and every
 occurrence but the earliest is cut out. Only digests and offsets are grouped, never text.
 
-A passage that was pasted into the middle of a line, or wrapped anew, shares no line with its
-origin. So the shortest runs of whole sentences that are long enough count as units as well.
+A passage that was pasted into the middle of a line, edited or wrapped anew, shares no line with its
+origin. So every run of enough words counts as a unit as well, wherever it starts. To spare a row
+for each word, neighbouring runs are first compared in *bundles*. A run's *anchor* is the phrase in
+it with the least hash, and a bundle is the runs around one anchor. Equal runs have equal anchors,
+so runs are compared one by one only where bundles have the same anchor but not the same words.
 """
 
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import Literal
 from unicodedata import normalize
 
+import numpy as np
 import pyarrow as pa
-import regex
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_intdigest
 
 from tallyglass.llm.batches import per_row
 from tallyglass.llm.documents import document_key, whole_text
+from tallyglass.operators.skew import join_salted
 from tallyglass.operators.sorting import asc
 from tallyglass.operators.windows import group_min, over_order
 from tallyglass.scratch import materialize
 
 _BLOCK_BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n[^\S\n]*\n")}
-# A sentence ends with a line or a stop, or before a word that starts with a capital.
-_SENTENCE_BREAK = regex.compile(r"\s(?:(?<=\n|[.!?…。]\s)|(?=\p{Lu}))")
+# By code point. U+3000 is the last space, so the final entry stands for all that follow it.
+_IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 # A digest has 96 bits, in two numbers because those are shuffled more compactly than bytes.
-_UNIT = pa.struct({"high": pa.int64(), "low": pa.int32(), "start": pa.int32(), "end": pa.int32()})
-_CUT = pa.struct({"start": pa.int32(), "end": pa.int32(), "first_doc_id": pa.int64()})
+_DIGEST = ["high", "low"]
+_SPAN = {"start": pa.int32(), "end": pa.int32()}
+_UNIT = pa.struct({"high": pa.int64(), "low": pa.int32(), **_SPAN, "is_short": pa.bool_()})
+_BUNDLE = pa.struct({"anchor": pa.int64(), "words": pa.int64(), **_SPAN})
+_HASHED = pa.struct({"blocks": pa.list_(_UNIT), "bundles": pa.list_(_BUNDLE)})
+_CUT = pa.struct({**_SPAN, "first_doc_id": pa.int64()})
 _CLEANED = pa.struct({"text": pa.string(), "removed_chars": pa.int64(), "removed": pa.list_(_CUT)})
 
 
 @dataclass(frozen=True)
 class Units:
-    """What is compared: each `block` of `min_words` or more, and runs of sentences of that length.
+    """What is compared: every `block`, and with `sentence_runs` every run of `min_words` words.
+
+    A run may start and end anywhere in a sentence. A block of fewer words can recur by chance, so
+    outside a repeated run it is only cut if `min_documents` or more hold it.
 
     Units are equal if they are after NFKC normalisation, case folding and collapsing white space.
     """
@@ -47,25 +58,48 @@ class Units:
     block: Literal["line", "paragraph"] = "line"
     min_words: int = 30
     sentence_runs: bool = True
+    min_documents: int = 20
 
     def __post_init__(self):
         if self.min_words < 1:
             raise ValueError("min_words must be positive")
-
-    def spans(self, text: str) -> Iterator[tuple[int, int, str]]:
-        """The start, end and normal form of each unit of a text. A unit may come twice."""
-        for start, end, form in _between(_BLOCK_BREAKS[self.block], text):
-            if form.count(" ") + 1 >= self.min_words:
-                yield start, end, form
-        if self.sentence_runs and (sentences := list(_between(_SENTENCE_BREAK, text))):
-            starts, ends, forms = zip(*sentences)
-            for first, stop in _shortest_runs([f.count(" ") + 1 for f in forms], self.min_words):
-                yield starts[first], ends[stop - 1], " ".join(forms[first:stop])
-
-    def digests(self, text: str) -> list[tuple[int, int, int, int]]:
-        """The two parts of the digest, the start and the end of each unit of a text."""
-        hashed = {(start, end): xxh3_128_intdigest(form) for start, end, form in self.spans(text)}
-        return [((h >> 64) - 2**63, h % 2**32 - 2**31, *span) for span, h in hashed.items()]
+        if self.min_documents < 2:
+            raise ValueError("min_documents must be at least 2")
+
+    def blocks(self, text: str) -> list[tuple]:
+        """The digest, start and end of each block of a text, and whether it is short."""
+        return [
+            (*_digest(form), start, end, form.count(" ") + 1 < self.min_words)
+            for start, end, form in _between(_BLOCK_BREAKS[self.block], text)
+        ]
+
+    def bundles(self, text: str) -> list[tuple]:
+        """The hashes of the anchor and of all words, the start and the end of each bundle."""
+        if not self.sentence_runs:
+            return []
+        starts, ends, words = _hashed_words(text)
+        if len(words) < self.min_words:
+            return []
+        width = (self.min_words + 2) // 3
+        phrases = sliding_window_view(words, width) @ np.cumprod(np.full(width, _MIX))
+        anchors = sliding_window_view(phrases, self.min_words - width + 1).argmin(axis=1)
+        anchors, firsts = np.unique(anchors + np.arange(len(anchors)), return_index=True)
+        stops = np.append(firsts[1:] + self.min_words - 1, len(words))
+        hashes = (xxh3_64_intdigest(words[a:b]) - 2**63 for a, b in zip(firsts, stops))
+        spans = starts[firsts].tolist(), ends[stops - 1].tolist()
+        return list(zip(phrases[anchors].view(np.int64).tolist(), hashes, *spans))
+
+    def runs(self, text: str, bundles: list[dict]) -> list[tuple]:
+        """Each run in some bundles of a text, in the form of `blocks`."""
+        starts, ends, words = _hashed_words(text)
+        firsts = starts.searchsorted([bundle["start"] for bundle in bundles])
+        stops = ends.searchsorted([bundle["end"] for bundle in bundles]) + 1
+        starts, ends, size = starts.tolist(), ends.tolist(), self.min_words
+        return [
+            (*_digest(words[n : n + size]), starts[n], ends[n + size - 1], False)
+            for first, stop in zip(firsts, stops)
+            for n in range(first, stop - size + 1)
+        ]
 
 
 def remove_repeated_passages(
@@ -81,32 +115,98 @@ def remove_repeated_passages(
     and text are one document, and remove nothing from each other.
     """
     rank = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("inf")))
-    digests = per_row(units.digests, pa.list_(_UNIT))(whole_text())
+    digests = per_row(lambda text: (units.blocks(text), units.bundles(text)), _HASHED)(whole_text())
     hashed = docs.select(rank.alias("rank"), document_key(), digests.alias("units"))
-    occurrences = materialize(hashed).select("rank", "doc.*", F.inline("units"))
+    hashed = materialize(hashed.select("rank", "doc.*", "units.*"))
+    blocks, bundles = (
+        hashed.select("rank", "doc_id", "text_hash", F.inline(name)) for name in _HASHED.names
+    )
+    texts = docs.select(document_key(), whole_text())
+
+    alike = _later_occurrences(bundles, ["anchor"], "words")
+    is_copy = (F.col("words") == F.col("first.words")) & (F.col("cut_from") == F.col("start"))
+    runs = _runs_in(alike.where(~is_copy), texts, units)
+    repeats = _later_occurrences(blocks.unionByName(runs), _DIGEST)
+
+    cut = [_doc(), F.struct(F.col("cut_from").alias("start"), "end", "first.doc_id").alias("cut")]
+    cuts = materialize(
+        alike.where(is_copy)
+        .select(*cut)
+        .union(repeats.where(~F.col("is_short")).select(*cut))
+        .union(_widespread(repeats.where("is_short"), units.min_documents).select(*cut))
+        .groupBy("doc")
+        .agg(F.sort_array(F.collect_set("cut")).alias("cuts"))
+    )
+    return (
+        texts.join(cuts, "doc", "left")
+        .select("doc.doc_id", per_row(_cut_out, _CLEANED)("text", "cuts").alias("cleaned"))
+        .select("doc_id", "cleaned.*")
+    )
 
+
+def _doc(prefix: str = "") -> Column:
+    return F.struct(f"{prefix}doc_id", f"{prefix}text_hash").alias("doc")
+
+
+def _later_occurrences(occurrences: DataFrame, key: list[str], *carried: str) -> DataFrame:
+    """All occurrences of each key but the `first`, with the offset that they can be `cut_from`."""
     place = ["rank", "doc_id", "text_hash", "start", "end"]
     with_first = over_order(
         occurrences,
-        {"first": group_min(F.struct(*place))},
+        {"first": group_min(F.struct(*place, *carried))},
         [asc("doc_id"), asc("start")],
-        per=["high", "low"],
+        per=key,
     )
-    doc = F.struct("doc_id", "text_hash")
     # A repeat that overlaps the earliest occurrence must not cut into it.
-    first_end = F.when(F.struct("first.doc_id", "first.text_hash") == doc, F.col("first.end"))
-    start = F.greatest("start", first_end).alias("start")
-    cuts = materialize(
-        with_first.where(start < F.col("end"))
-        .groupBy(doc.alias("doc"))
-        .agg(F.sort_array(F.collect_set(F.struct(start, "end", "first.doc_id"))).alias("cuts"))
+    cut_from = F.greatest("start", F.when(_doc("first.") == _doc(), F.col("first.end")))
+    return materialize(with_first.withColumn("cut_from", cut_from).where(cut_from < F.col("end")))
+
+
+def _runs_in(bundles: DataFrame, texts: DataFrame, units: Units) -> DataFrame:
+    """The runs of some later bundles, and of the first bundles with the same anchors."""
+    sides = (
+        F.struct(f"{side}rank", _doc(side), F.struct(f"{side}start", f"{side}end").alias("span"))
+        for side in ("", "first.")
     )
-    return (
-        docs.select(document_key(), whole_text())
-        .join(cuts, "doc", "left")
-        .select("doc.doc_id", per_row(_cut_out, _CLEANED)("text", "cuts").alias("cleaned"))
-        .select("doc_id", "cleaned.*")
+    wanted = (
+        bundles.select(F.inline(F.array(*sides)))
+        .groupBy("doc")
+        .agg(F.min("rank").alias("rank"), F.collect_set("span").alias("spans"))
+    )
+    runs = per_row(units.runs, pa.list_(_UNIT))("text", "spans").alias("runs")
+    hashed = materialize(texts.join(wanted, "doc").select("rank", "doc", runs))
+    return hashed.select("rank", "doc.*", F.inline("runs"))
+
+
+def _widespread(repeats: DataFrame, min_documents: int) -> DataFrame:
+    """The repeats of the units that so many documents hold, the first one included."""
+    common = (
+        repeats.where(_doc() != _doc("first."))
+        .groupBy(*_DIGEST)
+        .agg(F.count_distinct(_doc()).alias("others"))
+        .where(F.col("others") + 1 >= min_documents)
     )
+    return join_salted(repeats, common, _DIGEST, "semi", spread_by="doc_id")
+
+
+def _normal_words(text: str) -> list[str]:
+    return normalize("NFKC", text).casefold().split()
+
+
+def _digest(content: str | np.ndarray) -> tuple[int, int]:
+    hashed = xxh3_128_intdigest(content)
+    return (hashed >> 64) - 2**63, hashed % 2**32 - 2**31
+
+
+def _hashed_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends of the words of a text, and the hashes of their normal forms."""
+    points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+    edges = np.flatnonzero(np.diff(_IS_SPACE.take(points, mode="clip")))
+    forms = _normal_words(text)
+    # A few characters have a space in their normal form.
+    if 2 * len(forms) != len(edges):
+        forms = [" ".join(_normal_words(word)) for word in text.split()]
+    return edges[::2], edges[1::2], np.fromiter(map(xxh3_64_intdigest, forms), np.uint64)
 
 
 def _between(breaks: re.Pattern, text: str) -> Iterator[tuple[int, int, str]]:
@@ -114,22 +214,11 @@ def _between(breaks: re.Pattern, text: str) -> Iterator[tuple[int, int, str]]:
     start = 0
     for end, following in [*(found.span() for found in breaks.finditer(text)), (len(text), 0)]:
         stretch = text[start:end].lstrip()
-        if form := " ".join(normalize("NFKC", stretch).casefold().split()):
+        if form := " ".join(_normal_words(stretch)):
             yield end - len(stretch), end - len(stretch) + len(stretch.rstrip()), form
         start = following
 
 
-def _shortest_runs(sizes: list[int], least: int) -> set[tuple[int, int]]:
-    """The shortest run of at least `least` words from each sentence on, and up to each sentence.
-
-    Between them, those that lie inside any long enough stretch of sentences cover all of it.
-    """
-    before = [0, *accumulate(sizes)]
-    onward = ((first, bisect_left(before, n + least)) for first, n in enumerate(before))
-    backward = ((bisect_right(before, n - least) - 1, stop) for stop, n in enumerate(before))
-    return {(a, b) for runs in (onward, backward) for a, b in runs if a >= 0 and b < len(before)}
-
-
 def _cut_out(text: str, cuts: list[dict] | None) -> tuple[str, int, list[tuple]]:
     merged: list[tuple] = []
     for cut in cuts or ():

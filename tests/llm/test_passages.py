@@ -17,11 +17,12 @@ def test_a_passage_goes_wherever_and_however_it_comes_again(spark):
         3: before + PASSAGE + after,
         4: PASSAGE.replace(" ", "\n"),
         5: prose(4, 200),
+        6: f"{prose(5, 40)}\nA short footer.",
     }
     cleaned = remove_repeated_passages(documents(spark, list(texts.items())))
     found = by_key(cleaned, "doc_id", "text", "removed_chars", "removed")
     assert {doc_id: row[0] for doc_id, row in found.items()} == texts | {
-        2: "Title\n  \r\nA short footer.",
+        2: "Title\n  ",
         3: before + after,
         4: "",
     }
@@ -50,6 +51,41 @@ def test_lines_equal_brute_force_when_one_is_in_most_documents(spark):
         assert text == "".join(c for place, c in enumerate(texts[doc_id]) if place not in cut)
 
 
+def test_a_passage_goes_when_both_its_edges_lie_inside_sentences(spark):
+    passage = PASSAGE.lower().replace(".", "")
+    rows = [(1, f"One {passage} here."), (2, f"A\u00a8b {passage} there.")]
+    cleaned = remove_repeated_passages(documents(spark, rows))
+    assert by_key(cleaned, "doc_id", "text") == {1: rows[0][1], 2: "A\u00a8b  there."}
+
+
+def test_edited_copies_lose_exactly_the_words_of_repeated_runs(spark):
+    draw, texts = Random(0), [prose(seed, 200) for seed in range(3)]
+    for number in range(120):
+        words = draw.choice(texts).split()
+        for _ in range(draw.randint(0, 4)):
+            words[draw.randrange(len(words))] = f"edit{number}"
+        texts.append(" ".join(words[draw.randint(0, 5) :]))
+    draw.shuffle(texts)
+    seen, expected = set(), {}
+    for doc_id, words in enumerate(map(str.split, texts)):
+        cut = set()
+        for first in range(len(words) - 29):
+            run = tuple(words[first : first + 30])
+            cut.update(range(first, first + 30) if run in seen else ())
+            seen.add(run)
+        expected[doc_id] = [word for place, word in enumerate(words) if place not in cut]
+
+    cleaned = remove_repeated_passages(documents(spark, list(enumerate(texts))))
+    assert {n: text.split() for n, text in values(cleaned, "doc_id", "text")} == expected
+
+
+def test_a_short_line_goes_once_enough_documents_share_it(spark):
+    rows = [(n, f"{prose(n, 8)}\nShare this page" + "\nThanks" * 2 * (n > 0)) for n in range(20)]
+    cleaned = remove_repeated_passages(documents(spark, [*rows, rows[-1]]))
+    kept = [rows[0], *((n, text.replace("Share this page", "")) for n, text in rows[1:])]
+    assert unordered(values(cleaned, "doc_id", "text")) == unordered([*kept, kept[-1]])
+
+
 def test_rank_decides_which_paragraph_stays(spark):
     rows = [
         (1, "a b\nc\n\nx", None, None, None),

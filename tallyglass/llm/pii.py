@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.llm.batches import per_row
 from tallyglass.llm.documents import whole_text
-from tallyglass.llm.pii_features import LONGEST_ENTITY, Tokens, candidate_stretches
+from tallyglass.llm.pii_features import LONGEST_ENTITY, Tokens, inner_ceilings
 from tallyglass.llm.pii_patterns import KINDS, Span, pattern_spans
 from tallyglass.llm.semi_crf import FEATURES, Example, Segment, SemiCrf, train
 
@@ -57,8 +57,13 @@ def find_personal_data(docs: DataFrame, tagger: SemiCrf) -> DataFrame:
     A span has `kind`, `start`, `end` and `by_pattern`. The tagger's spans overlap neither each
     other nor a pattern's. An empty text has an empty list.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(tagger))
-    find = per_row(lambda text: findings(text, SemiCrf(*shared.value)), pa.list_(_FINDING))
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(tagger), inner_ceilings(tagger)))
+
+    def spans_of(text: str) -> list[tuple]:
+        model, ceilings = shared.value
+        return findings(text, SemiCrf(*model), ceilings)
+
+    find = per_row(spans_of, pa.list_(_FINDING))
     return docs.select("doc_id", whole_text()).withColumn("spans", find("text"))
 
 
@@ -67,27 +72,29 @@ def masked(text: Column, spans: Column) -> Column:
     return per_row(_mask, pa.string())(text, spans)
 
 
-def findings(text: str, tagger: SemiCrf) -> list[tuple[str, int, int, bool]]:
-    """The spans of one text, as `find_personal_data` lists them."""
-    stretches = list(candidate_stretches(text))
-    if not stretches:
-        return []
+def findings(
+    text: str, tagger: SemiCrf, ceilings: np.ndarray | None = None
+) -> list[tuple[str, int, int, bool]]:
+    """The spans of one text, as `find_personal_data` lists them.
+
+    With the tagger's `inner_ceilings` the result is the same, but comes sooner.
+    """
     certain = sorted(pattern_spans(text), key=lambda span: span.start)
     covered_until = list(accumulate((span.end for span in certain), max))
     found = [(*span, True) for span in certain]
-    for stretch in stretches:
-        for span in tagged_spans(Tokens(text, *stretch), tagger):
-            rival = bisect_right(covered_until, span.start)
-            if rival == len(certain) or certain[rival].start >= span.end:
-                found.append((*span, False))
+    for span in tagged_spans(Tokens(text), tagger, ceilings):
+        rival = bisect_right(covered_until, span.start)
+        if rival == len(certain) or certain[rival].start >= span.end:
+            found.append((*span, False))
     return sorted(found, key=lambda finding: (KINDS.index(finding[0]), finding[1]))
 
 
-def tagged_spans(tokens: Tokens, tagger: SemiCrf) -> list[Span]:
+def tagged_spans(tokens: Tokens, tagger: SemiCrf, ceilings: np.ndarray | None = None) -> list[Span]:
     """The entities of the best segmentation of some tokens."""
+    firsts = None if ceilings is None else tokens.viable_firsts(tagger, ceilings)
     return [
-        Span(KINDS[kind], tokens.spans[start][0], tokens.spans[end - 1][1])
-        for start, end, kind in tagger.decode(tokens.feature_blocks(), len(tokens.spans))
+        Span(KINDS[kind], int(tokens.starts[start]), int(tokens.ends[end - 1]))
+        for start, end, kind in tagger.decode(tokens.feature_blocks(firsts), len(tokens), firsts)
     ]
 
 
@@ -100,10 +107,9 @@ def _train_shard(batches: Iterable[pa.RecordBatch], epochs: int) -> Iterator[pa.
 
 
 def _labelled(row: dict) -> Iterator[Example]:
-    for stretch in candidate_stretches(row["text"]):
-        tokens = Tokens(row["text"], *stretch)
-        starting = {start: number for number, (start, _) in enumerate(tokens.spans)}
-        ending = {end: number + 1 for number, (_, end) in enumerate(tokens.spans)}
+    if tokens := Tokens(row["text"]):
+        starting = {start: number for number, start in enumerate(tokens.starts.tolist())}
+        ending = {end: number + 1 for number, end in enumerate(tokens.ends.tolist())}
         segments = (
             Segment(starting[span["start"]], ending[span["end"]], KINDS.index(span["kind"]))
             for span in filter(None, row["spans"] or ())

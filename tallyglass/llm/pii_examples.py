@@ -46,10 +46,12 @@ _FORMATS = {
     ),
     "id": ("<###-##-####>", "SSN <###-##-####>", "<###.###.###-##>", "CPF <###########>"),
     "secret": (
-        '{credential} = "<{key}>"',
-        "{credential}: <{key}>",
-        "{credential}=<{key}>",
+        '{credential} = "<{any_key}>"',
+        "{credential}: <{any_key}>",
+        "{credential}=<{any_key}>",
         "Bearer <{key}>",
+        "Bearer <{letter_key}>",
+        "password: <{word}{word}{word}>",
     ),
     "name": (
         "{title} <{Word} {Word}>",
@@ -57,6 +59,7 @@ _FORMATS = {
         "{title}. <{Word}>",
         "name is <{Word} {Word}>",
         "name: <{Word} {Word}>",
+        "Name: <{Word} {Word}>",
     ),
     "address": ("<{number} {Word} {street}>", "<{number} {Word} {Word} {street}>"),
 }
@@ -87,8 +90,13 @@ _LOOK_ALIKES = (
     "{hex40}",
     '{word} = "{word}"',
     "@{word}",
+    "{word}{word}{word}{word}",
+    "{Word}: {word}{word}",
+    "{Word}: {Word} {Word}",
+    "{credential} {word}",
 )
 _CHOICES = {
+    "any_key": ("{key}", "{letter_key}"),
     "credential": ("token", "TOKEN", "password", "secret", "key", "api_key"),
     "domain": ("com", "org", "net", "de", "co.uk"),
     "host": ("{word}.{domain}", "{word}.{word}.{domain}", "{word}#.{word}.{domain}"),
@@ -151,9 +159,9 @@ def _filled(form: str, draw: Random) -> str:
                 return str(draw.randrange(draw.choice((10, 100, 256, 256))))
             case "hex4" | "hex40":
                 return characters(digits + "abcdef", int(name[3:]))
-            case "key":
-                letters = draw.choice(("abcdef", ascii_uppercase, ascii_letters))
-                return characters(digits + letters, draw.randint(19, 63)) + draw.choice(digits)
+            case "key" | "letter_key":
+                letters = draw.choice(("abcdef", ascii_lowercase, ascii_uppercase, ascii_letters))
+                return characters(digits * (name == "key") + letters, draw.randint(20, 64))
             case "card" | "not_a_card":
                 body = characters(digits, draw.choice((14, 15, 15, 15, 18)))
                 error = 0 if name == "card" else draw.randint(1, 9)

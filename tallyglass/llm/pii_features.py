@@ -1,72 +1,139 @@
 """The candidate segments of a text, and the features of each as a whole."""
 
 import re
+import struct
 from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyglass.llm.pii_patterns import luhn_sum
-from tallyglass.llm.semi_crf import FEATURES
+from tallyglass.llm.semi_crf import FEATURES, SemiCrf
 
 LONGEST_ENTITY = 16
 # The words that announce a name, and those that end the name of a street.
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra", "Dear")
 STREETS = ("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard")
 
-# Every entity has one of these in it or just before it. Text far from all of them is outside.
-_SIGN = re.compile(rf"[0-9@\[]|(?:{'|'.join(TITLES)})\.? (?=[^a-z])|name(?: is|:) ")
-_REACH = 64
-_TOKEN = re.compile(r"[^\W_]+|\S")
+# A token with the white space before it.
+_PIECE = re.compile(r"\s*+(?:[^\W_]+|\S)")
 _MARKS = "@.-:(),+/_["
 _CONTEXT = 4
 _STARTS_AT_ONCE = 2048
+_REMEMBERED_PIECES = 2**18
+_LONGEST_REMEMBERED = 32
+# In segments without a number, each template of shapes has a range of features to itself. Its
+# values are too many to list, but the greatest weight in its range bounds them all.
+_RANGE = 2**14
+_SHARED = FEATURES - 3 * _RANGE
+_OWN_RANGES = np.arange(_SHARED, FEATURES, _RANGE, np.int32).reshape(-1, 1, 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BY_POSITION = np.cumprod(np.full(LONGEST_ENTITY, _MIX))
 
 
-def candidate_stretches(text: str) -> Iterator[tuple[int, int]]:
-    """The start and end of each stretch of a text that could hold an entity."""
-    start = end = 0
-    for sign in _SIGN.finditer(text):
-        if sign.start() - _REACH > end:
-            if end:
-                yield start, end
-            start = sign.start() - _REACH
-        end = min(sign.end() + _REACH, len(text))
-    if end:
-        yield start, end
-
-
 class Tokens:
-    """The runs of letters and digits in a stretch of text, and its other marks one by one."""
-
-    def __init__(self, text: str, start: int, end: int):
-        self.spans = [found.span() for found in _TOKEN.finditer(text, start, end)]
-        edge = [_traits("", "\n")]
-        traits = [_traits(text[a:b], text[a - 1] if a else "\n") for a, b in self.spans]
-        self._traits = np.array(edge * _CONTEXT + traits + edge * LONGEST_ENTITY, np.uint64).T
-
-    def feature_blocks(self) -> Iterator[np.ndarray]:
-        """The features of every segment, a bounded number of starts at a time."""
-        margin = _CONTEXT + LONGEST_ENTITY
-        for first in range(0, len(self.spans), _STARTS_AT_ONCE):
-            yield _features(self._traits[:, first : first + _STARTS_AT_ONCE + margin])
-
-
-def _traits(token: str, before: str) -> tuple[int, ...]:
-    gap = "\n" if before == "\n" else " " if before.isspace() else ""
+    """The runs of letters and digits in a text, and its other marks one by one."""
+
+    def __init__(self, text: str):
+        pieces = _PIECE.findall(f"\n{text}".rstrip())
+        padded = ["\n"] * _CONTEXT + pieces + ["\n"] * LONGEST_ENTITY
+        packed = np.frombuffer(b"".join(map(_TRAITS.__getitem__, padded)), np.uint32)
+        columns = packed.reshape(len(padded), -1).T.astype(np.uint64, order="C")
+        lengths, strides = columns[-2:, _CONTEXT:-LONGEST_ENTITY]
+        self.ends = strides.cumsum() - 1
+        self.starts = self.ends - lengths
+        self._traits = columns[:-2, _CONTEXT:]
+        self._opening, self._closing = _edge_features(columns)
+
+    def __len__(self) -> int:
+        return len(self.ends)
+
+    def feature_blocks(self, firsts: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """The features of the segments from `firsts` or all tokens, a bounded number at a time."""
+        firsts = np.arange(len(self)) if firsts is None else firsts
+        for done in range(0, len(firsts), _STARTS_AT_ONCE):
+            first = firsts[done : done + _STARTS_AT_ONCE, None]
+            last = first + np.arange(LONGEST_ENTITY)
+            inner = _inner_features(self._traits.take(last, axis=1))
+            opening = self._opening.take(first, axis=1).repeat(LONGEST_ENTITY, axis=2)
+            closing = self._closing.take(last, axis=1)
+            yield np.concatenate([inner, opening, closing]).transpose(1, 2, 0)
+
+    def viable_firsts(self, model: SemiCrf, ceilings: np.ndarray) -> np.ndarray:
+        """All tokens but those at which the model cannot start an entity in its best segmentation.
+
+        The edges of segments are scored exactly, and their insides by `inner_ceilings`. Those do
+        not hold for numbers, so a token with a number within reach is always viable.
+        """
+        viable = np.empty(len(self), bool)
+        for first in range(0, len(self), _STARTS_AT_ONCE):
+            block = slice(first, min(first + _STARTS_AT_ONCE, len(self)))
+            reach = slice(first, block.stop + LONGEST_ENTITY - 1)
+            marks, digits = (_within_reach(np.bitwise_or, row) for row in self._traits[4:6, reach])
+            opening = model.weights.take(self._opening[:, block], axis=0).sum(axis=0)
+            closing = model.weights.take(self._closing[:, reach], axis=0).sum(axis=0)
+            best = opening + ceilings.take(marks, axis=0) + _within_reach(np.maximum, closing)
+            viable[block] = (digits > 0) | model.could_be_chosen(best).any(axis=1)
+        return np.flatnonzero(viable)
+
+
+def inner_ceilings(model: SemiCrf) -> np.ndarray:
+    """By set of marks and kind, the most that the inside of a segment without a number can weigh.
+
+    The segment may have any of those marks, but no others.
+    """
+    bits = len(_MARKS) + 2
+    marks = np.arange(2**bits, dtype=np.uint64)[:, None]
+    gaps = np.arange(LONGEST_ENTITY, dtype=np.uint64)
+    zero = np.zeros_like(marks)
+    tallied = _hashed(_tally_templates(marks, gaps, zero, zero), 0, (len(marks), len(gaps)))
+    ceilings = sum(model.weights[features] for features in tallied).max(axis=1)
+    for bit in range(bits):
+        pairs = ceilings.reshape(-1, 2, 2**bit, ceilings.shape[-1])
+        pairs[:, 1] = pairs.max(axis=1)
+    shapes = model.weights[_SHARED:].reshape(len(_OWN_RANGES), _RANGE, -1)
+    return ceilings + shapes.max(axis=1).sum(axis=0)
+
+
+def _within_reach(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """The maximum or union of every `LONGEST_ENTITY` consecutive rows."""
+    covered = 1
+    while step := min(covered, LONGEST_ENTITY - covered):
+        values = combine(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+class _RememberedTraits(dict):
+    """The traits of pieces, of which a bounded number are kept."""
+
+    def __missing__(self, piece: str) -> bytes:
+        traits = _traits(piece)
+        if len(self) >= _REMEMBERED_PIECES:
+            self.clear()
+        if len(piece) <= _LONGEST_REMEMBERED:
+            self[piece] = traits
+        return traits
+
+
+_TRAITS = _RememberedTraits()
+
+
+def _traits(piece: str) -> bytes:
+    token = piece.lstrip()
+    space = piece.removesuffix(token)
+    gap = "\n" if space.endswith("\n") else " " if space else ""
     digits = token if token.isascii() and token.isdigit() else ""
-    return (
+    return struct.pack(
+        "10I",
         crc32(token.lower().encode()),
         crc32(_shape(token).encode()),
         crc32(b"w" if token.isalnum() else token.encode()),
         crc32(gap.encode()),
         2 << _MARKS.find(token) + 1 if not token.isalnum() else int(not digits),
-        len(digits),
-        luhn_sum(digits),
-        luhn_sum(digits + "0"),
+        *((len(digits), luhn_sum(digits), luhn_sum(digits + "0")) if digits else (0, 0, 0)),
+        len(token),
+        len(piece),
     )
 
 
@@ -76,19 +143,35 @@ def _shape(token: str) -> str:
     if token.isdecimal():
         return "9" * min(len(token), 20) + ("+" if len(token) == 3 and token > "255" else "")
     if token.isalpha():
-        return "a" if token.islower() else "A" if token.isupper() else "Aa"
+        case = "a" if token.islower() else "A" if token.isupper() else "Aa"
+        return case + "+" * (len(token) >= 16)
     if token.isalnum():
         return "x" * (1 + (len(token) > 4) + (len(token) >= 16))
     return token
 
 
-def _features(traits: np.ndarray) -> np.ndarray:
-    windows = sliding_window_view(traits, _CONTEXT + LONGEST_ENTITY + 1, axis=1)
-    word, shape, outline, gap, mark, digits, luhn_even, luhn_odd = windows[..., _CONTEXT:-1]
-    words_before = [windows[0, :, _CONTEXT - n, None] for n in range(1, _CONTEXT + 1)]
-    shapes_before = [windows[1, :, _CONTEXT - n, None] for n in (1, 2)]
-    _, shape_after, _, gap_after, *_ = windows[..., _CONTEXT + 1 :]
+def _edge_features(traits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By template and token, the features of a segment that starts there, and of one that ends."""
+    word, shape, _, gap = traits[:4, _CONTEXT:-1]
+    words_before = [traits[0, _CONTEXT - n : -1 - n] for n in range(1, _CONTEXT + 1)]
+    shapes_before = [traits[1, _CONTEXT - n : -1 - n] for n in (1, 2)]
+    _, shape_after, _, gap_after = traits[:4, _CONTEXT + 1 :]
+    opening = [
+        [shapes_before[0], gap],
+        shapes_before,
+        [shapes_before[0], shape],
+        [words_before[0], shape],
+        [word],
+        words_before[:2],
+        *([earlier] for earlier in words_before),
+    ]
+    closing = [[shape_after, gap_after], [shape, shape_after, gap_after], [word]]
+    return _hashed(opening, 1, word.shape), _hashed(closing, 2, word.shape)
+
 
+def _inner_features(traits: np.ndarray) -> np.ndarray:
+    """By template, first token and length less one, the features of a segment's tokens together."""
+    _, shape, outline, gap, mark, digits, luhn_even, luhn_odd = traits
     inner_gap = gap * (np.arange(LONGEST_ENTITY) > 0)
     marks = np.bitwise_or.accumulate(mark, axis=1)
     has_letters = marks & 1
@@ -101,27 +184,32 @@ def _features(traits: np.ndarray) -> np.ndarray:
         np.where(is_odd, luhn_odd, luhn_even).cumsum(axis=1),
     )
     is_checked = (digit_count >= 15) & (luhn % 10 == 0) & (has_letters == 0)
+    gaps = (inner_gap > 0).cumsum(axis=1, dtype=np.uint64)
     templates = [
-        [is_checked],
+        *_tally_templates(marks, gaps, digit_count, is_checked),
         [((shape + inner_gap) * _BY_POSITION).cumsum(axis=1), is_checked],
         [((outline + inner_gap) * _BY_POSITION).cumsum(axis=1), has_letters],
-        [marks, (inner_gap > 0).cumsum(axis=1, dtype=np.uint64)],
-        [marks, digit_count],
-        [digit_count, has_letters, is_checked],
         [shape[:, :1], shape],
-        [shapes_before[0], gap[:, :1]],
-        shapes_before,
-        [shape_after, gap_after],
-        [shape, shape_after, gap_after],
-        [word[:, :1]],
-        [word],
-        words_before[:2],
-        *([earlier] for earlier in words_before),
     ]
-    features = np.empty((*word.shape, len(templates)), np.int32)
-    for number, parts in enumerate(templates):
-        mixed = np.full((1, 1), number + 1, np.uint64) * _MIX
-        for part in parts:
-            mixed = (mixed ^ mixed >> 29 ^ part) * _MIX
-        features[..., number] = (mixed >> 40) % FEATURES
+    features = _hashed(templates, 0, shape.shape)
+    of_shapes = features[-len(_OWN_RANGES) :]
+    np.copyto(of_shapes, _OWN_RANGES + of_shapes % _RANGE, where=digit_count == 0)
     return features
+
+
+def _tally_templates(
+    marks: np.ndarray, gaps: np.ndarray, digit_count: np.ndarray, is_checked: np.ndarray
+) -> list[list[np.ndarray]]:
+    return [[is_checked], [marks, gaps], [marks, digit_count], [digit_count, marks & 1, is_checked]]
+
+
+def _hashed(templates: list[list[np.ndarray]], family: int, size: tuple[int, ...]) -> np.ndarray:
+    """The feature numbers of each template of a family."""
+    hashes = np.empty((len(templates), *size), np.uint64)
+    seeds = (np.arange(1, len(templates) + 1, dtype=np.uint64) + 256 * family) * _MIX
+    for row, seed, (first, *others) in zip(hashes, seeds, templates):
+        mixed = (first ^ seed) * _MIX
+        for part in others:
+            mixed = (mixed ^ mixed >> 29 ^ part) * _MIX
+        row[...] = mixed
+    return ((hashes >> 32) * _SHARED >> 32).astype(np.int32)

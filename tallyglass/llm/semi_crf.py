@@ -20,6 +20,8 @@ _STEP = 0.4
 # Entities start out improbable, so one with features that training never met is not reported.
 _PRIOR = -8.0
 _NEGLIGIBLE = 1e-5
+# More than sums of the same weights can differ by their order.
+_ROUNDING = 1e-3
 
 
 class Segment(NamedTuple):
@@ -41,23 +43,32 @@ class SemiCrf(NamedTuple):
 
     def scores(self, features: np.ndarray, tokens_left: np.ndarray) -> np.ndarray:
         """Scores by start, length less one, and kind. Segments that overrun have minus infinity."""
-        scores = self.weights.take(features, axis=0).sum(axis=-2) + _PRIOR
+        scores = self.weights.take(np.moveaxis(features, -1, 0), axis=0).sum(axis=0) + _PRIOR
         scores[np.arange(features.shape[-2]) >= tokens_left[..., None]] = -np.inf
         return scores
 
-    def decode(self, feature_blocks: Iterable[np.ndarray], tokens: int) -> list[Segment]:
-        """The best segmentation, given the features of consecutive blocks of starts."""
-        # A segment that loses to the outside even with the best of neighbours is in no best path.
-        hopeless = -2 * max(self.transitions.max(), 0)
-        candidates, first = [], 0
+    def could_be_chosen(self, weight: np.ndarray) -> np.ndarray:
+        """Whether a segment whose features weigh at most so much can be in the best path."""
+        return weight > self._hopeless() - _PRIOR - _ROUNDING
+
+    def decode(
+        self, feature_blocks: Iterable[np.ndarray], tokens: int, starts: np.ndarray | None = None
+    ) -> list[Segment]:
+        """The best segmentation, given the features of `starts`, or of all, block by block."""
+        candidates, left = [], np.arange(tokens) if starts is None else starts
         for features in feature_blocks:
-            scores = self.scores(features, tokens - first - np.arange(len(features)))
-            for start, extra, kind in np.argwhere(scores > hopeless).tolist():
-                segment = Segment(first + start, first + start + extra + 1, kind)
-                candidates.append((segment, float(scores[start, extra, kind])))
-            first += len(features)
+            own, left = left[: len(features)], left[len(features) :]
+            scores = self.scores(features, tokens - own)
+            for row, extra, kind in np.argwhere(scores > self._hopeless()).tolist():
+                start = int(own[row])
+                segment = Segment(start, start + extra + 1, kind)
+                candidates.append((segment, float(scores[row, extra, kind])))
         return self._best_path(candidates)
 
+    def _hopeless(self) -> float:
+        """A segment that loses to the outside even with the best neighbours is in no best path."""
+        return -2 * max(self.transitions.max(), 0)
+
     def _best_path(self, candidates: list[tuple[Segment, float]]) -> list[Segment]:
         """Viterbi's recursion. A path is its score, its last segment and the path before that."""
         ends, best_until = [-1], [(0.0, None, None)]

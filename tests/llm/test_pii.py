@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyglass.llm import jobs, pii
 from tallyglass.llm.documents import SCHEMA
 from tallyglass.llm.pii_examples import planted_examples
+from tallyglass.llm.pii_features import Tokens, inner_ceilings
 from tallyglass.llm.pii_patterns import pattern_spans
 from tallyglass.llm.semi_crf import Segment, SemiCrf, gradient
 from tests.building import arrow_rows, export, values
@@ -147,6 +148,30 @@ def test_the_tagger_finds_what_patterns_miss_and_leaves_look_alikes(spark, tagge
     assert dict(values(result)) == dict(zip(texts, texts)) | masked
 
 
+@pytest.mark.parametrize(
+    "lead, kind, entity",
+    [
+        ("Name:", "name", "John Smith"),
+        ("password:", "secret", "correcthorsebatterystaple"),
+        ("Bearer", "secret", "madeUpKeyWithLettersOnlyXyz"),
+    ],
+)
+def test_an_entity_is_found_far_from_any_digit(tagger, lead, kind, entity):
+    # The name and the credentials are made up for the test.
+    text = f"{prose(-3, 2500)} {lead} {entity} and {prose(-4, 100)}"
+    start = text.index(entity)
+    assert pii.findings(text, tagger) == [(kind, start, start + len(entity), False)]
+
+
+def test_the_score_bound_spares_work_and_changes_no_finding(background, tagger):
+    ceilings = inner_ceilings(tagger)
+    texts = [text for text, _ in values(planted_examples(background, count=4500))[4000:]]
+    for text in [*texts, " ".join(texts), "", " \n"]:
+        assert pii.findings(text, tagger, ceilings) == pii.findings(text, tagger)
+    plain = Tokens(prose(-5, 3000))
+    assert len(plain.viable_firsts(tagger, ceilings)) < len(plain) / 2
+
+
 def test_a_long_list_is_tagged_to_its_end(tagger):
     found = pii.findings("call (415) 555-0134, " * 1500, tagger)
     assert found == [("phone", 21 * n + 5, 21 * n + 19, False) for n in range(1500)]

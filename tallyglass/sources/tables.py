@@ -1,6 +1,7 @@
 """How jobs find their tables. A source is a folder of exports or the root of a store."""
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyglass.schemas import TABLES
 from tallyglass.sources.exports import export_path, read_checked, read_table
 from tallyglass.sources.files import Files
+from tallyglass.sources.samples import SAMPLE_TABLES, in_bounded_tasks
 from tallyglass.sources.store import Store
 
 
@@ -21,10 +23,14 @@ def read_tables(
     store = Store(spark, source)
     exports = store.origin if store.version else source
     read_export = read_checked if checked else read_table
+
+    def read(name: str, session: SparkSession = spark) -> DataFrame:
+        if exports and name not in store.tables:
+            return read_export(session, exports, name)
+        return Store(session, source, version=store.version).read(name)
+
     return [
-        read_export(spark, exports, name) if exports and name not in store.tables else store.read(
-            name
-        )
+        in_bounded_tasks(spark, partial(read, name)) if name in SAMPLE_TABLES else read(name)
         for name in names
     ]
 

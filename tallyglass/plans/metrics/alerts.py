@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.constants import constant_table
 from tallyglass.operators.series import SERIES, one_per_time, select_series, with_label_text
 from tallyglass.operators.sorting import asc
-from tallyglass.operators.windows import over_order, running_sum
+from tallyglass.operators.windows import over_order, previous, running_sum
 from tallyglass.plans.metrics.thresholds import ALERT_RULES, AlertRule
 
 
@@ -27,15 +27,17 @@ def episodes(samples: DataFrame, *, rules: Sequence[AlertRule] = ALERT_RULES) ->
     broken, healthy = F.col("broken"), (~F.col("broken")).cast("int")
     counted = over_order(
         _check(one_per_time(points), rules),
-        {"healthy_so_far": running_sum(healthy)},
+        {"healthy_so_far": running_sum(healthy), "follows_breach": previous(broken)},
         [asc("ts")],
         per=[*SERIES, "rule"],
         spread_like=_check(points, rules),
     )
+    # Every other healthy point would be a group of its own, and most points are healthy.
+    involved = counted.where(broken | F.col("follows_breach"))
     # A run and the point that ends it have the same number of healthy points before them.
     run = (F.col("healthy_so_far") - healthy).alias("run")
     worst = F.when(F.col("low_is_bad"), F.min("value")).otherwise(F.max("value"))
-    incidents = counted.groupBy(*SERIES, "rule", "low_is_bad", run).agg(
+    incidents = involved.groupBy(*SERIES, "rule", "low_is_bad", run).agg(
         F.min("ts").alias("started_at"),
         F.max(F.when(~broken, F.col("ts"))).alias("resolved_at"),
         F.count_if(broken).alias("breaches"),

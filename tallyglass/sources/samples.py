@@ -5,28 +5,40 @@ repeat, and about 300 in a sort or an aggregation, so a split of the usual size
 """
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.functions.labels import label_set
+from tallyglass.functions.times import MINUTE, floor_time
+
 SAMPLE_TABLES = ("metric_samples", "metric_details")
 MAX_ROWS_PER_TASK = 1_500_000
 SPLIT_BYTES = 4 * 2**20
 
 _FILES_PER_SPLIT = 32
+# Samples of a series stay together for so long, and can still be folded before the next shuffle.
+_STRETCH = 10 * MINUTE
 
 
 def in_bounded_tasks(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
     """All rows that `read` gives, cut into smaller tasks if one would get too many.
 
-    This runs one job that counts rows.
+    Smaller splits are tried first, since they move no rows. A Parquet row group cannot be split,
+    so where those are too large the rows are shuffled. This runs one or two jobs that count rows.
     """
     samples = read(spark)
-    most, _ = _task_rows(samples)
+    most, total = _task_rows(samples)
     if most <= MAX_ROWS_PER_TASK:
         return samples
     # The union keeps the result in the caller's session, and the optimizer drops its empty side.
-    return samples.limit(0).union(read(_with_small_splits(spark)))
+    samples = samples.limit(0).union(read(_with_small_splits(spark)))
+    most, _ = _task_rows(samples)
+    if most <= MAX_ROWS_PER_TASK:
+        return samples
+    stretch = ("instance", "metric", label_set("labels"), floor_time("ts", _STRETCH))
+    return samples.repartition(ceil(2 * total / MAX_ROWS_PER_TASK), *stretch)
 
 
 def _task_rows(rows: DataFrame) -> tuple[int, int]:

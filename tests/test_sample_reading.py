@@ -48,3 +48,15 @@ def test_a_dense_file_is_split_without_a_shuffle(spark, dense_export, capsys):
     assert samples.sparkSession is spark and spark.conf.get(SPLIT_SIZE) == "128m"
     legend = values(reports.series_legend(spark, source), "last_value", "max_value")
     assert legend == [(0, ROWS / SERVERS - 1)] * SERVERS
+
+
+def test_a_row_group_too_large_for_one_task_is_spread(spark, dense_export, configure, capsys):
+    source = dense_export(row_group_bytes=2**27)
+    tasks = rows_by_task(*read_tables(spark, source, "metric_samples"))
+    assert sum(tasks) == ROWS and max(tasks) < ROWS / 2
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    aligned = reports.aligned_series(spark, source)
+    aligned.explain()
+    assert "LessThanOrEqual(ts," in capsys.readouterr().out
+    steps = [(ago(seconds=age / 10), age) for age in range(0, ROWS // SERVERS, 300)]
+    assert sorted(values(aligned, "step_ts", "value")) == sorted(steps * SERVERS)

@@ -111,5 +111,29 @@ def test_a_match_is_found_by_a_hot_token_at_the_end_of_the_prefix(spark, monkeyp
     assert by_key(cleaned, *cleaned.columns) == brute_force(lines, Fraction("0.8"))
 
 
+def test_lines_that_have_only_exact_copies_are_not_verified(spark, monkeypatch):
+    with_earlier_match, verified = line_dedup._with_earlier_match, []
+
+    def counted(suspects, jaccard):
+        verified.append(suspects.count())
+        return with_earlier_match(suspects, jaccard)
+
+    monkeypatch.setattr(line_dedup, "_with_earlier_match", counted)
+    copied = [" ".join(f"t{line}-{number}" for number in range(30)) for line in range(100)]
+    lines = copied * 2 + ["a b c d e", "a b c d", "a b c d e", "d c b a"]
+    cleaned = remove_similar_lines(documents(spark, list(enumerate(lines))))
+    assert by_key(cleaned, *cleaned.columns) == brute_force(lines, Fraction("0.8"))
+    assert verified == [3]
+
+
+def test_no_match_is_lost_under_tokens_that_the_search_hands_on(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SEARCHED_POSTINGS", 2)
+    monkeypatch.setattr(line_dedup, "SEARCHED_SHARE", 0.0)
+    lines = tangled_lines(Random(1))
+    lines += lines[::3]
+    cleaned = remove_similar_lines(documents(spark, list(enumerate(lines))))
+    assert by_key(cleaned, *cleaned.columns) == brute_force(lines, Fraction("0.8"))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_similar_lines(documents(spark, [])).isEmpty()

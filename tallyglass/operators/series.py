collector_export: shuffle and sort the samples once

Symptom: collector_export wrote 391 MB of shuffle and read 593 MB for 0.04 GB of input.
Evidence: every sample was shuffled by hash to fold repeats (201 MB, read twice because range bounds are sampled from it) and again by range for the table's layout (172 MB).
Fix: cluster by metric and time first and fold repeats in the sort that the write needs anyway; only points sent often enough to overload a task are folded beforehand.
Effect: at 1 GB of input CPU 1186 -> 952 s, shuffle 4.36 -> 1.29 GB, spill 0.00 -> 0.18 GB, read 0.75 -> 1.15 GB, longest task 18 -> 30 s, peak JVM execution memory of a task 772 -> 872 MB; at 6 GB of input CPU 5718 -> 4143 s, shuffle 26.66 -> 8.20 GB, spill 0.81 -> 0.23 GB, read 4.58 -> 6.97 GB, longest task 43 -> 38 s, peak JVM execution memory of a task 1195 -> 906 MB; with hot keys, at 1 GB of input CPU 1068 -> 976 s, shuffle 4.35 -> 1.29 GB, spill 0.00 -> 0.18 GB, read 0.75 -> 1.15 GB, longest task 16 -> 29 s, peak JVM execution memory of a task 772 -> 872 MB.

@@ -4,7 +4,7 @@ A series is an instance, a metric and a label set. Null and NaN values are ignor
 series' values at one time only the greatest counts.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -69,9 +69,17 @@ def select_series(
     return samples.where(chosen).withColumn("labels", label_set("labels"))
 
 
-def one_per_time(points: DataFrame) -> DataFrame:
-    """Each series' greatest value at each of its times."""
-    return points.groupBy(*SERIES, "ts").agg(F.max("value").alias("value"))
+def one_per_time(points: DataFrame, *, sorted_by: Sequence[str] = ()) -> DataFrame:
+    """Each series' greatest value at each of its times.
+
+    If each task's rows are wanted in the order of some columns, which series and time must
+    determine, name them in `sorted_by`. One sort then serves both ends, with no hash table.
+    """
+    if not sorted_by:
+        return points.groupBy(*SERIES, "ts").agg(F.max("value").alias("value"))
+    same_point = Window.partitionBy(*dict.fromkeys([*sorted_by, *SERIES, "ts"]))
+    place = F.row_number().over(same_point.orderBy(F.desc("value")))
+    return points.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def latest_point() -> Column:

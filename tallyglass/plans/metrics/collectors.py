@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tallyglass.functions.labels import label_set_without, labels_from_columns, with_labels
 from tallyglass.operators.joins import union_all
 from tallyglass.operators.series import SERIES, has_value, one_per_time
+from tallyglass.operators.skew import slices_of_key
 from tallyglass.plans.telemetry.indexes import missing_index_impact
 from tallyglass.plans.telemetry.servers import buffer_pool_usage
 from tallyglass.plans.telemetry.sessions import session_totals, sessions_by_status
 from tallyglass.plans.telemetry.snapshots import SNAPSHOT
 from tallyglass.plans.telemetry.statements import statement_metrics
 from tallyglass.plans.telemetry.waits import wait_metrics
+from tallyglass.sources.layouts import FOLDER, Layout
 
 # The columns of metric rows that become labels, and the labels that every point gets.
 ATTRIBUTES = ("db_name", "query_text", "status", "wait_type", "table_name")
@@ -80,9 +82,21 @@ def as_samples(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge(sources: Iterable[DataFrame], static_labels: Mapping[str, str]) -> DataFrame:
-    """Samples from several sources as points, with only the greatest of a series and time."""
-    points = one_per_time(_usable(union_all(sources), static_labels))
+def merge(
+    scraped: DataFrame,
+    collected: Iterable[DataFrame],
+    static_labels: Mapping[str, str],
+    layout: Layout,
+) -> DataFrame:
+    """Samples from several sources as points, with only the greatest of a series and time.
+
+    The points come ready to be written in `layout`. Its shuffle and its sort bring a series'
+    values at one time together, so folding them needs neither of its own. This runs one job.
+    """
+    sources = [_hot_points_folded(_usable(scraped, static_labels))]
+    sources += [_usable(samples, static_labels) for samples in collected]
+    clustered = layout.with_folder(layout.cluster(union_all(sources)))
+    points = one_per_time(clustered, sorted_by=(FOLDER, *layout.order))
     return _fully_labelled(points.withColumn("rival", F.lit(0)), static_labels)
 
 
@@ -116,6 +130,12 @@ def _usable(samples: DataFrame, static_labels: Mapping[str, str]) -> DataFrame:
     )
 
 
+def _hot_points_folded(points: DataFrame) -> DataFrame:
+    """Fold those points ahead of the rest that were sent often enough to overload one task."""
+    is_hot = slices_of_key(points, ["instance", "metric", "ts"]) > 1
+    return points.where(~is_hot).unionByName(one_per_time(points.where(is_hot)))
+
+
 def _fully_labelled(points: DataFrame, static_labels: Mapping[str, str]) -> DataFrame:
     """Points with `host_name` and the static labels, in place of any labels of those names."""
     return points.withColumn("labels", with_labels("labels", _added_labels(static_labels)))

@@ -22,7 +22,7 @@ from tallyglass.plans.metrics.panels import DASHBOARD, Panel
 from tallyglass.plans.metrics.reports import LAST_HOUR, SAMPLES
 from tallyglass.plans.telemetry.reports import SERVERS, SESSIONS, STATEMENTS, TABLES
 from tallyglass.scratch import materialize
-from tallyglass.sources.layouts import LAYOUTS
+from tallyglass.sources.layouts import FOLDER, LAYOUTS
 from tallyglass.sources.store import Store
 from tallyglass.sources.tables import is_exported, read_tables
 
@@ -92,7 +92,8 @@ def collector_export(
         for collect, inputs in _INPUTS.items()
     )
     store = Store(spark, target)
-    _store_points(store, collectors.merge([tables[SAMPLES], *collected], labels))
+    points = collectors.merge(tables[SAMPLES], collected, labels, LAYOUTS[SAMPLES])
+    _store_points(store, points, clustered=True)
     return (
         store.read(SAMPLES)
         .where(F.col("rival") == 0)
@@ -142,13 +143,13 @@ def _collect(
     return rows
 
 
-def _store_points(store: Store, points: DataFrame) -> None:
+def _store_points(store: Store, points: DataFrame, *, clustered: bool = False) -> None:
     """Add the points that are new, and those that beat the value stored for their time."""
     cluster = LAYOUTS[SAMPLES].cluster
     if SAMPLES not in store.tables:
-        store.publish(SAMPLES, cluster(points))
+        store.publish(SAMPLES, points if clustered else cluster(points))
         return
-    points = materialize(points)
+    points = materialize(points.drop(FOLDER))
     stored = store.read(SAMPLES).where(within_range_of(points, "ts"))
     beats = same_key("new", "stored", _POINT, points.schema) & (
         F.col("new.value") > F.col("stored.value")

@@ -26,10 +26,17 @@ class Layout:
         """Give each task a narrow range of the layout, so that each file covers little of it."""
         return rows.repartitionByRange(self.column, *self.order)
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write rows to a new folder in this layout."""
+    def with_folder(self, rows: DataFrame) -> DataFrame:
+        """The rows with the name of their folder, which is null for the shared one."""
         value = F.col(self.column)
-        foldered = rows.withColumn(FOLDER, F.when(value.rlike(rf"\A({self.pattern})\z"), value))
+        return rows.withColumn(FOLDER, F.when(value.rlike(rf"\A({self.pattern})\z"), value))
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write rows to a new folder in this layout.
+
+        Rows that come `with_folder`, and sorted by it and `order`, are not sorted again.
+        """
+        foldered = rows if FOLDER in rows.columns else self.with_folder(rows)
         foldered.sortWithinPartitions(FOLDER, *self.order).write.partitionBy(FOLDER).parquet(path)
 
     def prunable(self, rows: DataFrame) -> DataFrame:

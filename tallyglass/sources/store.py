@@ -161,7 +161,7 @@ class Change:
 
     def replace(self, name: str, rows: DataFrame) -> Future[DataFrame]:
         """Make these rows the whole table."""
-        schema = rows.schema.toNullable().jsonValue()
+        schema = _own_columns(name, rows).schema.toNullable().jsonValue()
         self._manifest["tables"][name] = {"schema": schema, "key": None, "parts": []}
         return self._write(name, rows)
 
@@ -239,8 +239,9 @@ class Change:
     ) -> Future[DataFrame]:
         table = self._manifest["tables"][name]
         schema = StructType.fromJson(table["schema"])
-        if sorted(rows.dtypes) != sorted((f.name, f.dataType.simpleString()) for f in schema):
-            raise TypeError(f"{name} is {schema.simpleString()}, not {rows.schema.simpleString()}")
+        own = _own_columns(name, rows)
+        if sorted(own.dtypes) != sorted((f.name, f.dataType.simpleString()) for f in schema):
+            raise TypeError(f"{name} is {schema.simpleString()}, not {own.schema.simpleString()}")
         folder = f"{len(table['parts']):08d}-{uuid4().hex}"
         part = {"folder": folder, "supersedes": supersedes, "writes": writes}
         table["parts"].append(part)
@@ -257,6 +258,11 @@ class Change:
         return self._writes[-1]
 
 
+def _own_columns(name: str, rows: DataFrame) -> DataFrame:
+    """Rows for a table, without the folder that its layout may have given them already."""
+    return rows.drop(FOLDER) if name in LAYOUTS else rows
+
+
 def _part_path(store: Store, name: str, part: dict) -> str:
     return f"{store.root}/{name}/{_PART}={part['folder']}"
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyglass.clock import EXPORT_TIME
 from tallyglass.functions.times import MINUTE, SECOND
@@ -134,6 +135,57 @@ def test_a_greater_rival_that_comes_later_replaces_the_stored_point(spark, tmp_p
     assert (dict(labels), value) == ({"env": "lab", "host_name": "a"}, 3.0)
 
 
+@pytest.fixture
+def export_plan(spark, tmp_path, target, monkeypatch, capsys):
+    """Export scraped samples alone, and give the plan that wrote them, down to their scan."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    def plan(samples: list[tuple]) -> str:
+        export(tmp_path, statement_stats=[], session_stats=[], server_stats=[], table_stats=[])
+        jobs.collector_export(spark, export(tmp_path, metric_samples=samples), target)
+        return capsys.readouterr().out.rpartition("labels:map")[0]
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plan
+
+
+def test_scraped_samples_are_shuffled_once_and_sorted_once(export_plan):
+    plan = export_plan([("a", "m", [], ago(seconds=n), 1.0) for n in range(500)])
+    assert [plan.count(step) for step in ("Exchange", "Sort [", "Aggregate")] == [1, 1, 0]
+
+
+def test_a_point_that_was_sent_very_often_is_folded_before_the_ranges(spark, target, export_plan):
+    others = [("a", "m", [], ago(seconds=n + 1), 1.0) for n in range(400)]
+    plan = export_plan(others + [("a", "m", [], ago(), float(n)) for n in range(200)])
+    assert "partial_max" in plan.partition("rangepartitioning")[2]
+    stored = values(Store(spark, target).read("metric_samples"), "value")
+    assert sorted(stored) == [(1.0,)] * 400 + [(199.0,)]
+
+
+def test_odd_samples_are_folded_like_any_others(spark, target, export_plan):
+    series = [
+        (None, "m", [], ago()),
+        ("a", None, [], ago()),
+        ("a", "m", None, ago()),
+        ("a", "m", [], None),
+        ("a", "m", [], ago()),
+        ("a", "m", [("disk", None)], ago()),
+        ("a", "no folder", [], ago()),
+        ("a", "nor/this", [], ago()),
+    ]
+    samples = [(*key, value) for key in series for value in (1.0, 2.0, 2.0, None, math.nan)]
+    samples += [("a", "x.y", [("p", "1"), ("q", "2")], ago(), 1.0)]
+    samples += [("a", "x_y", [("q", "2"), ("env", "old"), ("p", "1")], ago(), 2.0)]
+    export_plan(samples)
+    stored = Store(spark, target).read("metric_samples")
+    assert stored.columns == ["instance", "metric", "labels", "ts", "value", "rival"]
+    assert values(stored, "value", "rival") == [(2.0, 0)] * (len(series) + 1)
+
+
 @pytest.mark.parametrize(("window", "step"), [(300, 10), (45, 30), (20, 60)])
 def test_rates_over_other_windows(spark, awkward, awkward_rows, window, step):
     expected = defaultdict(list)

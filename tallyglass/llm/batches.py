personal_data_audit: tokenize and tag texts in blocks

Symptom: the personal data audit (op9) took 615 CPU seconds a GB, 577 of them in Python.
Evidence: the tagging stage took 294 of 315 task seconds on 0.51 GB; a profile showed a regex match and a cached Python call for every token, and many small NumPy calls for every text.
Fix: find tokens and their features for a block of texts at once, and work out a shape once for each sort of token; every token is still read, and each text is decoded on its own by the same model.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 730 -> 379 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 52 -> 22 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4987 -> 2084 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 111 -> 48 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 427 -> 226 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,6 +1,6 @@
 """Running a Python function over the texts of Arrow batches."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 _ROWS_AS_OBJECTS = 256
 _BYTES_FOR_A_ROW = 64
+_BYTES_AT_ONCE = 2**17
 
 
 def per_row(function: Callable[..., Any], result: pa.DataType) -> Callable[..., Column]:
@@ -33,6 +34,36 @@ def per_row(function: Callable[..., Any], result: pa.DataType) -> Callable[...,
     return on_batch
 
 
+def per_block(function: Callable[..., Any], result: pa.DataType) -> Callable[..., Column]:
+    """A function of several rows as a function of columns, of which the first holds texts.
+
+    It gets a list of texts, none null, and the other columns as Arrow arrays, and gives a value for
+    each row. A block is long enough to spread the fixed cost of NumPy's calls over many texts, and
+    short enough to keep its arrays small.
+    """
+
+    @F.arrow_udf(from_arrow_type(result))
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch(list(columns), ["text", *map(str, range(1, len(columns)))])
+        parts = [pa.array([], result)]
+        for block in in_blocks([batch], _BYTES_AT_ONCE):
+            texts, *others = block.columns
+            parts.append(pa.array(function(texts.to_pylist(), *others), result))
+        return pa.concat_arrays(parts)
+
+    return on_batch
+
+
+def end_to_end(texts: Sequence[str]) -> tuple[str, np.ndarray, np.ndarray]:
+    """Texts as one, with line breaks around each; its code points; and where each text starts.
+
+    The last offset is the length of the whole.
+    """
+    joined = "\n".join(["", *texts, ""])
+    origins = np.cumsum([1, *(len(text) + 1 for text in texts)])
+    return joined, np.frombuffer(joined.encode("utf-32-le"), "<u4"), origins
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows so that each batch ends with the first `text` that takes it to `limit` bytes."""
     held, room = [], limit

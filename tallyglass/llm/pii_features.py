@@ -1,12 +1,14 @@
 """The candidate segments of a text, and the features of each as a whole."""
 
-import re
-import struct
 from collections.abc import Iterator
+from functools import cache
+from sys import maxunicode
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 
+from tallyglass.llm.batches import end_to_end
 from tallyglass.llm.pii_patterns import luhn_sum
 from tallyglass.llm.semi_crf import FEATURES, SemiCrf
 
@@ -15,13 +17,13 @@ LONGEST_ENTITY = 16
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra", "Dear")
 STREETS = ("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard")
 
-# A token with the white space before it.
-_PIECE = re.compile(r"\s*+(?:[^\W_]+|\S)")
+_ANNOUNCERS = [crc32(word.lower().encode()) for word in (*TITLES, *STREETS)]
+# The classes of characters. A numeral is any alphanumeric character that is no letter.
+_SPACE, _MARK, _NUMERAL, _LOWER, _UPPER, _TITLE_CASE, _CASELESS = 0, 1, 2, 4, 8, 16, 32
+_LONG_WORD = 16
 _MARKS = "@.-:(),+/_["
 _CONTEXT = 4
 _STARTS_AT_ONCE = 2048
-_REMEMBERED_PIECES = 2**18
-_LONGEST_REMEMBERED = 32
 # In segments without a number, each template of shapes has a range of features to itself. Its
 # values are too many to list, but the greatest weight in its range bounds them all.
 _RANGE = 2**14
@@ -32,17 +34,31 @@ _BY_POSITION = np.cumprod(np.full(LONGEST_ENTITY, _MIX))
 
 
 class Tokens:
-    """The runs of letters and digits in a text, and its other marks one by one."""
-
-    def __init__(self, text: str):
-        pieces = _PIECE.findall(f"\n{text}".rstrip())
-        padded = ["\n"] * _CONTEXT + pieces + ["\n"] * LONGEST_ENTITY
-        packed = np.frombuffer(b"".join(map(_TRAITS.__getitem__, padded)), np.uint32)
-        columns = packed.reshape(len(padded), -1).T.astype(np.uint64, order="C")
-        lengths, strides = columns[-2:, _CONTEXT:-LONGEST_ENTITY]
-        self.ends = strides.cumsum() - 1
-        self.starts = self.ends - lengths
-        self._traits = columns[:-2, _CONTEXT:]
+    """The runs of letters and digits in some texts, and their other marks one by one.
+
+    Tokens are numbered through all the texts, with blank ones in between so that no text is the
+    context of another. For each token, `owners` has the number of its text, `starts` and `ends` its
+    offsets there, and `stops` the number after that text's last token.
+    """
+
+    def __init__(self, *texts: str):
+        self.texts = texts
+        joined, points, origins = end_to_end(texts)
+        starts, ends, traits = _tokenized(joined, points)
+        counts = np.diff(starts.searchsorted(origins))
+        self.owners = np.arange(len(texts)).repeat(counts + _CONTEXT)[:-_CONTEXT]
+        self.stops = (np.cumsum(counts + _CONTEXT) - _CONTEXT)[self.owners]
+        is_real = np.arange(len(self.stops)) < self.stops
+        self.starts, self.ends = np.zeros((2, len(is_real)), int)
+        origins = origins[:-1].repeat(counts)
+        self.starts[is_real], self.ends[is_real] = starts - origins, ends - origins
+
+        columns = np.zeros((len(traits), _CONTEXT + len(self) + LONGEST_ENTITY), np.uint64)
+        # A blank token has no trait but its gap.
+        columns[3] = crc32(b"\n")
+        for column, trait in zip(columns[:, _CONTEXT:-LONGEST_ENTITY], traits):
+            column[is_real] = trait
+        self._traits = columns[:, _CONTEXT:]
         self._opening, self._closing = _edge_features(columns)
 
     def __len__(self) -> int:
@@ -104,36 +120,58 @@ def _within_reach(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
     return values
 
 
-class _RememberedTraits(dict):
-    """The traits of pieces, of which a bounded number are kept."""
-
-    def __missing__(self, piece: str) -> bytes:
-        traits = _traits(piece)
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            self[piece] = traits
-        return traits
-
-
-_TRAITS = _RememberedTraits()
-
-
-def _traits(piece: str) -> bytes:
-    token = piece.lstrip()
-    space = piece.removesuffix(token)
-    gap = "\n" if space.endswith("\n") else " " if space else ""
+@cache
+def _character_classes() -> np.ndarray:
+    """The class of each code point."""
+    characters = np.arange(maxunicode + 1, dtype=np.uint32).view("U1")
+    tests = {
+        _SPACE: np.strings.isspace(characters),
+        _MARK: ~np.strings.isalnum(characters),
+        _NUMERAL: ~np.strings.isalpha(characters),
+        _LOWER: np.strings.islower(characters),
+        _UPPER: np.strings.isupper(characters),
+        _TITLE_CASE: np.strings.istitle(characters),
+    }
+    return np.select(list(tests.values()), list(tests), _CASELESS).astype(np.uint8)
+
+
+def _tokenized(text: str, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The starts, ends and traits of the tokens of a text that has white space around it."""
+    classes = _character_classes().take(points)
+    is_space, is_alphanumeric = classes == _SPACE, classes > _MARK
+    goes_on = is_alphanumeric[:-1] & is_alphanumeric[1:]
+    starts = np.flatnonzero(~(is_space[1:] | goes_on)) + 1
+    ends = np.flatnonzero(~(is_space[:-1] | goes_on)) + 1
+
+    is_apart = is_space[starts - 1]
+    gap = np.select([points[starts - 1] == ord("\n"), is_apart], [crc32(b"\n"), crc32(b" ")])
+    spaced = np.insert(np.where(is_space, ord(" "), points), starts[~is_apart], ord(" "))
+    lowered = spaced.tobytes().decode("utf-32-le").lower().encode().split()
+    word = np.fromiter(map(crc32, lowered), np.uint32, len(starts))
+
+    # Tokens of one sort share their other traits. Equal marks are of a sort, and so are ordinary
+    # words that agree in their classes of letters and in being long. Any other token is its own.
+    found = np.bitwise_or.reduceat(classes, starts)
+    is_ordinary = (found & (_MARK | _NUMERAL) == 0) & ~np.isin(word, _ANNOUNCERS)
+    word_key = -2 * found.astype(int) - (ends - starts >= _LONG_WORD)
+    keys = np.select([found == _MARK, is_ordinary], [points[starts], word_key], maxunicode + starts)
+    sorts, distinct = pd.factorize(keys)
+    chosen = np.empty(len(distinct), int)
+    chosen[sorts] = np.arange(len(sorts))
+    tokens = (text[start:end] for start, end in zip(starts[chosen].tolist(), ends[chosen].tolist()))
+    by_sort = np.array(list(map(cache(_traits), tokens)), np.uint32).reshape(-1, 6)
+    shape, outline, *tallies = by_sort.T.take(sorts, axis=1)
+    return starts, ends, [word, shape, outline, gap, *tallies]
+
+
+def _traits(token: str) -> tuple[int, ...]:
+    """A token's shape, outline, mark, number of digits and two Luhn sums."""
     digits = token if token.isascii() and token.isdigit() else ""
-    return struct.pack(
-        "10I",
-        crc32(token.lower().encode()),
+    return (
         crc32(_shape(token).encode()),
         crc32(b"w" if token.isalnum() else token.encode()),
-        crc32(gap.encode()),
         2 << _MARKS.find(token) + 1 if not token.isalnum() else int(not digits),
         *((len(digits), luhn_sum(digits), luhn_sum(digits + "0")) if digits else (0, 0, 0)),
-        len(token),
-        len(piece),
     )
 
 
@@ -144,9 +182,9 @@ def _shape(token: str) -> str:
         return "9" * min(len(token), 20) + ("+" if len(token) == 3 and token > "255" else "")
     if token.isalpha():
         case = "a" if token.islower() else "A" if token.isupper() else "Aa"
-        return case + "+" * (len(token) >= 16)
+        return case + "+" * (len(token) >= _LONG_WORD)
     if token.isalnum():
-        return "x" * (1 + (len(token) > 4) + (len(token) >= 16))
+        return "x" * (1 + (len(token) > 4) + (len(token) >= _LONG_WORD))
     return token
 
 

@@ -52,18 +52,26 @@ class SemiCrf(NamedTuple):
         return weight > self._hopeless() - _PRIOR - _ROUNDING
 
     def decode(
-        self, feature_blocks: Iterable[np.ndarray], tokens: int, starts: np.ndarray | None = None
+        self,
+        feature_blocks: Iterable[np.ndarray],
+        tokens: int,
+        starts: np.ndarray | None = None,
+        stops: np.ndarray | None = None,
     ) -> list[Segment]:
-        """The best segmentation, given the features of `starts`, or of all, block by block."""
-        candidates, left = [], np.arange(tokens) if starts is None else starts
+        """The best segmentation, given the features of `starts`, or of all, block by block.
+
+        If the tokens are those of several texts, `stops` says for each where its text ends.
+        """
+        candidates, left = defaultdict(list), np.arange(tokens) if starts is None else starts
+        stops = np.full(tokens, tokens) if stops is None else stops
         for features in feature_blocks:
             own, left = left[: len(features)], left[len(features) :]
-            scores = self.scores(features, tokens - own)
+            scores = self.scores(features, stops[own] - own)
             for row, extra, kind in np.argwhere(scores > self._hopeless()).tolist():
                 start = int(own[row])
                 segment = Segment(start, start + extra + 1, kind)
-                candidates.append((segment, float(scores[row, extra, kind])))
-        return self._best_path(candidates)
+                candidates[stops[start]].append((segment, float(scores[row, extra, kind])))
+        return [segment for of_text in candidates.values() for segment in self._best_path(of_text)]
 
     def _hopeless(self) -> float:
         """A segment that loses to the outside even with the best neighbours is in no best path."""

@@ -2,6 +2,8 @@
 
 import re
 from hashlib import sha256
+from itertools import permutations
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyglass.llm import jobs, pii
+from tallyglass.llm import jobs, pii, pii_features
 from tallyglass.llm.documents import SCHEMA
 from tallyglass.llm.pii_examples import planted_examples
 from tallyglass.llm.pii_features import Tokens, inner_ceilings
@@ -172,6 +174,33 @@ def test_the_score_bound_spares_work_and_changes_no_finding(background, tagger):
     assert len(plain.viable_firsts(tagger, ceilings)) < len(plain) / 2
 
 
+def test_texts_tagged_together_get_what_each_gets_alone(background, tagger):
+    texts = [text for text, _ in values(planted_examples(background, count=4300))[4000:]]
+    texts += ["", "ask Dr.", "Ana Exemplo", " \n", "call (415)", "555-0134", "\0", "", "🙂", CARD]
+    together = pii.findings_by_text(texts, tagger, inner_ceilings(tagger))
+    assert together == [pii.findings(text, tagger) for text in texts]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([*"aZ_@. \n\t\0\x1c\xa00é٣ǅΣİ²ⓐ中🙂", "Mr", "mr", "256", "a" * 8])))
+def test_tokens_and_their_traits_match_their_plain_forms(parts):
+    text = "".join(parts)
+    tokens, plain = Tokens(text), list(re.finditer(r"[^\W_]+|\S", text))
+    assert list(zip(tokens.starts, tokens.ends)) == [found.span() for found in plain]
+    for found, (word, shape, outline, gap, *tallies) in zip(plain, tokens._traits.T.tolist()):
+        before = f"\n{text}"[found.start()]
+        assert gap == crc32(b"\n" if before == "\n" else b" " * before.isspace())
+        assert word == crc32(found[0].lower().encode())
+        assert (shape, outline, *tallies) == pii_features._traits(found[0])
+
+
+def test_shapes_are_not_worked_out_word_by_word(monkeypatch):
+    shaped = []
+    monkeypatch.setattr(pii_features, "_shape", lambda token: shaped.append(token) or "a")
+    assert len(Tokens(" ".join(map("".join, permutations("qwxyz"))))) == 120
+    assert len(shaped) == 1
+
+
 def test_a_long_list_is_tagged_to_its_end(tagger):
     found = pii.findings("call (415) 555-0134, " * 1500, tagger)
     assert found == [("phone", 21 * n + 5, 21 * n + 19, False) for n in range(1500)]

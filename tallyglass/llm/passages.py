repeated_passage_removal: hash and cut texts in blocks

Symptom: passage removal (op1) took 814 CPU seconds a GB, 450 of them in Python.
Evidence: on 0.51 GB the three Python stages took 139, 65 and 73 of 431 task seconds; they made a Python call or object for every word, bundle, run and cut.
Fix: work on a block of texts as arrays: hash each distinct word once, take the hashes of bundles and runs from running sums, and merge overlapping cuts before they become Python objects.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 993 -> 733 s, shuffle 3.15 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.07 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6311 -> 4566 s, shuffle 31.84 -> 31.82 GB, spill 0.00 -> 0.04 GB, read 42.19 -> 42.12 GB, longest task 56 -> 34 s, peak JVM execution memory of a task 235 -> 268 MB; with hot keys, at 0.6 GB of input CPU 930 -> 730 s, shuffle 1.34 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.47 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -11,19 +11,20 @@ so runs are compared one by one only where bundles have the same anchor but not
 """
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Literal
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_intdigest
 
-from tallyglass.llm.batches import per_row
+from tallyglass.llm.batches import end_to_end, per_block
 from tallyglass.llm.documents import document_key, whole_text
 from tallyglass.operators.skew import join_salted
 from tallyglass.operators.sorting import asc
@@ -33,7 +34,7 @@ from tallyglass.scratch import materialize
 _BLOCK_BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n[^\S\n]*\n")}
 # By code point. U+3000 is the last space, so the final entry stands for all that follow it.
 _IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_MIX, _OTHER_MIX = 0x9E3779B97F4A7C15, 0x94D049BB133111EB
 
 # A digest has 96 bits, in two numbers because those are shuffled more compactly than bytes.
 _DIGEST = ["high", "low"]
@@ -45,6 +46,51 @@ _CUT = pa.struct({**_SPAN, "first_doc_id": pa.int64()})
 _CLEANED = pa.struct({"text": pa.string(), "removed_chars": pa.int64(), "removed": pa.list_(_CUT)})
 
 
+class _Words:
+    """The words of several texts that lie end to end in `text`, numbered through all of them.
+
+    The texts start at the offsets in `origins`, and with the words in `bounds`.
+    """
+
+    def __init__(self, texts: list[str]):
+        self.text, points, self.origins = end_to_end(texts)
+        is_space = _IS_SPACE.take(points, mode="clip")
+        self.starts = np.flatnonzero(is_space[:-1] & ~is_space[1:]) + 1
+        self.ends = np.flatnonzero(~is_space[:-1] & is_space[1:]) + 1
+        self.bounds = self.starts.searchsorted(self.origins)
+        spaced = np.where(is_space, ord(" "), points).tobytes().decode("utf-32-le")
+        self.hashes, falls_apart = _hashed_words(spaced)
+        self._fallen_apart_before = np.cumulative_sum(falls_apart, include_initial=True)
+
+    def normal_hashes(self, first: int, stop: int) -> np.ndarray:
+        """The hashes of the words in the normal form of a stretch, which may have more of them."""
+        if self._fallen_apart_before[first] == self._fallen_apart_before[stop]:
+            return self.hashes[first:stop]
+        return _hashes(_normal_words(self.text[self.starts[first] : self.ends[stop - 1]]))
+
+    def rolling_hashes(self, firsts: np.ndarray, stops: np.ndarray, base: int = _MIX) -> np.ndarray:
+        """For each stretch of words, the sum of its nth word's hash times `base` to the nth.
+
+        The sums wrap around at 64 bits. They come from running sums, whatever their length.
+        """
+        powers, inverses = (
+            np.cumulative_prod(np.full_like(self.hashes, factor), include_initial=True)
+            for factor in (base, pow(base, -1, 2**64))
+        )
+        sums = np.cumulative_sum(self.hashes * powers[1:], include_initial=True)
+        return (sums[stops] - sums[firsts]) * inverses[firsts]
+
+    def by_text(
+        self, kind: pa.StructType, firsts: np.ndarray, stops: np.ndarray, **fields: np.ndarray
+    ) -> pa.ListArray:
+        """Ascending stretches of words as a list for each text, with their offsets in that text."""
+        offsets = firsts.searchsorted(self.bounds)
+        origins = self.origins[:-1].repeat(np.diff(offsets))
+        fields |= {"start": self.starts[firsts] - origins, "end": self.ends[stops - 1] - origins}
+        columns = [pa.array(fields[field.name], field.type) for field in kind]
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, kind.names))
+
+
 @dataclass(frozen=True)
 class Units:
     """What is compared: every `block`, and with `sentence_runs` every run of `min_words` words.
@@ -66,40 +112,48 @@ class Units:
         if self.min_documents < 2:
             raise ValueError("min_documents must be at least 2")
 
-    def blocks(self, text: str) -> list[tuple]:
-        """The digest, start and end of each block of a text, and whether it is short."""
-        return [
-            (*_digest(form), start, end, form.count(" ") + 1 < self.min_words)
-            for start, end, form in _between(_BLOCK_BREAKS[self.block], text)
-        ]
-
-    def bundles(self, text: str) -> list[tuple]:
-        """The hashes of the anchor and of all words, the start and the end of each bundle."""
-        if not self.sentence_runs:
-            return []
-        starts, ends, words = _hashed_words(text)
-        if len(words) < self.min_words:
-            return []
+    def hashed(self, texts: list[str]) -> pa.StructArray:
+        """The `blocks` and the `bundles` of each text."""
+        words = _Words(texts)
+        return pa.StructArray.from_arrays([self.blocks(words), self.bundles(words)], _HASHED.names)
+
+    def blocks(self, words: _Words) -> pa.ListArray:
+        """By text, the digest, start and end of each block, and whether it is short."""
+        firsts, stops = _between(_BLOCK_BREAKS[self.block], words)
+        forms = list(map(words.normal_hashes, firsts.tolist(), stops.tolist()))
+        high, low = np.array(list(map(_digest, forms)), np.int64).reshape(-1, 2).T
+        is_short = np.fromiter(map(len, forms), int) < self.min_words
+        return words.by_text(_UNIT, firsts, stops, high=high, low=low, is_short=is_short)
+
+    def bundles(self, words: _Words) -> pa.ListArray:
+        """By text, the hashes of the anchor and of all words, the start and end of each bundle."""
+        text_stops = words.bounds[1:].repeat(np.diff(words.bounds))
+        runs = np.flatnonzero(text_stops - np.arange(len(text_stops)) >= self.min_words)
+        if not self.sentence_runs or not len(runs):
+            return pa.array([[]] * (len(words.bounds) - 1), pa.list_(_BUNDLE))
         width = (self.min_words + 2) // 3
-        phrases = sliding_window_view(words, width) @ np.cumprod(np.full(width, _MIX))
-        anchors = sliding_window_view(phrases, self.min_words - width + 1).argmin(axis=1)
-        anchors, firsts = np.unique(anchors + np.arange(len(anchors)), return_index=True)
-        stops = np.append(firsts[1:] + self.min_words - 1, len(words))
-        hashes = (xxh3_64_intdigest(words[a:b]) - 2**63 for a, b in zip(firsts, stops))
-        spans = starts[firsts].tolist(), ends[stops - 1].tolist()
-        return list(zip(phrases[anchors].view(np.int64).tolist(), hashes, *spans))
-
-    def runs(self, text: str, bundles: list[dict]) -> list[tuple]:
-        """Each run in some bundles of a text, in the form of `blocks`."""
-        starts, ends, words = _hashed_words(text)
-        firsts = starts.searchsorted([bundle["start"] for bundle in bundles])
-        stops = ends.searchsorted([bundle["end"] for bundle in bundles]) + 1
-        starts, ends, size = starts.tolist(), ends.tolist(), self.min_words
-        return [
-            (*_digest(words[n : n + size]), starts[n], ends[n + size - 1], False)
-            for first, stop in zip(firsts, stops)
-            for n in range(first, stop - size + 1)
-        ]
+        powers = np.cumprod(np.full(width, _MIX, np.uint64))
+        phrases = sliding_window_view(words.hashes, width) @ powers
+        least = sliding_window_view(phrases, self.min_words - width + 1).argmin(axis=1)
+        anchors = runs + least[runs]
+        opens, closes = np.diff(anchors, prepend=-1) != 0, np.diff(anchors, append=-1) != 0
+        firsts, stops = runs[opens], runs[closes] + self.min_words
+        anchor = phrases[anchors[opens]].view(np.int64)
+        hashes = words.rolling_hashes(firsts, stops).view(np.int64)
+        return words.by_text(_BUNDLE, firsts, stops, anchor=anchor, words=hashes)
+
+    def runs(self, texts: list[str], bundles: pa.ListArray) -> pa.ListArray:
+        """By text, each run in some of its bundles, in the form of `blocks`."""
+        words = _Words(texts)
+        starts, ends = map(np.sort, _joint_offsets(bundles, words.origins))
+        openers = words.starts.searchsorted(starts)
+        counts = words.starts.searchsorted(ends) - openers - self.min_words + 1
+        firsts = np.arange(counts.sum()) + (openers - (counts.cumsum() - counts)).repeat(counts)
+        stops = firsts + self.min_words
+        high = words.rolling_hashes(firsts, stops).view(np.int64)
+        low = words.rolling_hashes(firsts, stops, _OTHER_MIX).view(np.int64) >> 32
+        is_short = np.zeros(len(firsts), bool)
+        return words.by_text(_UNIT, firsts, stops, high=high, low=low, is_short=is_short)
 
 
 def remove_repeated_passages(
@@ -115,7 +169,7 @@ def remove_repeated_passages(
     and text are one document, and remove nothing from each other.
     """
     rank = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("inf")))
-    digests = per_row(lambda text: (units.blocks(text), units.bundles(text)), _HASHED)(whole_text())
+    digests = per_block(units.hashed, _HASHED)(whole_text())
     hashed = docs.select(rank.alias("rank"), document_key(), digests.alias("units"))
     hashed = materialize(hashed.select("rank", "doc.*", "units.*"))
     blocks, bundles = (
@@ -139,7 +193,7 @@ def remove_repeated_passages(
     )
     return (
         texts.join(cuts, "doc", "left")
-        .select("doc.doc_id", per_row(_cut_out, _CLEANED)("text", "cuts").alias("cleaned"))
+        .select("doc.doc_id", per_block(_cleaned, _CLEANED)("text", "cuts").alias("cleaned"))
         .select("doc_id", "cleaned.*")
     )
 
@@ -173,7 +227,7 @@ def _runs_in(bundles: DataFrame, texts: DataFrame, units: Units) -> DataFrame:
         .groupBy("doc")
         .agg(F.min("rank").alias("rank"), F.collect_set("span").alias("spans"))
     )
-    runs = per_row(units.runs, pa.list_(_UNIT))("text", "spans").alias("runs")
+    runs = per_block(units.runs, pa.list_(_UNIT))("text", "spans").alias("runs")
     hashed = materialize(texts.join(wanted, "doc").select("rank", "doc", runs))
     return hashed.select("rank", "doc.*", F.inline("runs"))
 
@@ -193,40 +247,66 @@ def _normal_words(text: str) -> list[str]:
     return normalize("NFKC", text).casefold().split()
 
 
-def _digest(content: str | np.ndarray) -> tuple[int, int]:
+def _digest(content: np.ndarray) -> tuple[int, int]:
     hashed = xxh3_128_intdigest(content)
     return (hashed >> 64) - 2**63, hashed % 2**32 - 2**31
 
 
-def _hashed_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The starts and ends of the words of a text, and the hashes of their normal forms."""
-    points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
-    edges = np.flatnonzero(np.diff(_IS_SPACE.take(points, mode="clip")))
-    forms = _normal_words(text)
+def _hashes(forms: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, forms), np.uint64, len(forms))
+
+
+def _hashed_words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """For each word of a text, the hash of its normal form and whether that holds a space.
+
+    The text has no white space but spaces. Each distinct word is normalised and hashed once.
+    """
+    words = pc.ascii_split_whitespace(pa.array([text])).flatten()
+    words = words.filter(pc.not_equal(words, "")).dictionary_encode()
+    distinct = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary)
+    vocabulary = pc.binary_join(distinct, " ")[0].as_py()
+    forms = _normal_words(vocabulary)
+    falls_apart = np.zeros(len(words.dictionary), bool)
     # A few characters have a space in their normal form.
-    if 2 * len(forms) != len(edges):
-        forms = [" ".join(_normal_words(word)) for word in text.split()]
-    return edges[::2], edges[1::2], np.fromiter(map(xxh3_64_intdigest, forms), np.uint64)
+    if len(forms) != len(words.dictionary):
+        forms = [" ".join(_normal_words(word)) for word in vocabulary.split()]
+        falls_apart = np.array([" " in form for form in forms])
+    numbers = words.indices.to_numpy()
+    return _hashes(forms)[numbers], falls_apart[numbers]
+
+
+def _between(breaks: re.Pattern, words: _Words) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each stretch of a text between breaks, and the word after its last."""
+    followers = words.starts.searchsorted([found.end() for found in breaks.finditer(words.text)])
+    edges = np.union1d(words.bounds, followers)
+    return edges[:-1], edges[1:]
+
+
+def _joint_offsets(spans: pa.ListArray, origins: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The starts and the ends of each text's spans, in texts that lie end to end."""
+    shifts = origins[:-1].repeat(spans.value_lengths().fill_null(0))
+    return tuple(spans.flatten().field(edge).to_numpy() + shifts for edge in _SPAN)
 
 
-def _between(breaks: re.Pattern, text: str) -> Iterator[tuple[int, int, str]]:
-    """The start, end and normal form of each stretch between breaks, less its outer white space."""
-    start = 0
-    for end, following in [*(found.span() for found in breaks.finditer(text)), (len(text), 0)]:
-        stretch = text[start:end].lstrip()
-        if form := " ".join(_normal_words(stretch)):
-            yield end - len(stretch), end - len(stretch) + len(stretch.rstrip()), form
-        start = following
+def _cleaned(texts: list[str], cuts: pa.ListArray) -> list[tuple[str, int, list[tuple]]]:
+    """Each text without its sorted cuts. Most cuts overlap the one before; those merge first."""
+    origins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    starts, ends = _joint_offsets(cuts, origins)
+    apart = np.flatnonzero(starts > np.maximum.accumulate(np.r_[-1, ends])[:-1])
+    start, end, doc_id = cuts.flatten().flatten()
+    end = np.maximum.reduceat(end.to_numpy(), apart).tolist()
+    merged = list(zip(start.take(apart).to_pylist(), end, doc_id.take(apart).to_pylist()))
+    bounds = pairwise(starts[apart].searchsorted(origins))
+    return [_cut_out(text, merged[first:stop]) for text, (first, stop) in zip(texts, bounds)]
 
 
-def _cut_out(text: str, cuts: list[dict] | None) -> tuple[str, int, list[tuple]]:
+def _cut_out(text: str, cuts: list[tuple]) -> tuple[str, int, list[tuple]]:
     merged: list[tuple] = []
-    for cut in cuts or ():
-        if merged and not text[merged[-1][1] : cut["start"]].strip():
-            start, end, first_doc_id = merged[-1]
-            merged[-1] = (start, max(end, cut["end"]), first_doc_id)
-        else:
-            merged.append((cut["start"], cut["end"], cut["doc_id"]))
+    for start, end, doc_id in cuts:
+        if merged and not text[merged[-1][1] : start].strip():
+            start, reached, doc_id = merged.pop()
+            end = max(end, reached)
+        merged.append((start, end, doc_id))
     edges = [0, *(edge for start, end, _ in merged for edge in (start, end)), len(text)]
     left = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
     return left, len(text) - len(left), merged

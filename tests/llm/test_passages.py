@@ -2,6 +2,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from tallyglass.llm import passages
 from tallyglass.llm.passages import Units, remove_repeated_passages
 from tests.building import by_key, values
 from tests.llm.corpus import documents, odd_rows, prose, unordered
@@ -102,6 +103,30 @@ def test_a_text_that_repeats_itself_keeps_its_first_unit_whole(spark):
     assert values(cleaned, "text") == [("Buy it now. " * 10,)]
 
 
+def test_texts_hashed_together_get_what_each_gets_alone():
+    words = PASSAGE.split()
+    halves = [" ".join(words[:25]), " ".join(words[25:])]
+    texts = [*halves, "A\u00a8b\u3000", PASSAGE, *(text or "" for _, text, *_ in odd_rows(500))]
+    for units in (Units(), Units("paragraph", min_words=1)):
+        alone = [units.hashed([text])[0].as_py() for text in texts]
+        assert units.hashed(texts).to_pylist() == alone
+
+
+def test_each_distinct_word_of_a_block_is_hashed_once(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(passages, "xxh3_64_intdigest", lambda word: hashed.append(word) or 1)
+    Units().hashed(["one two three " * 40] * 5)
+    assert hashed == ["one", "two", "three"]
+
+
+def test_a_line_equals_its_normal_form_with_more_words_and_a_null_id_is_first(spark):
+    rows = [(None, "A\u00a8b c"), (1, None), (2, "x\na \u0308b c"), (2, "x\na \u0308b c"), (3, "")]
+    cleaned = remove_repeated_passages(documents(spark, rows), Units(min_words=3))
+    cut = (2, "x\n", 6, [{"start": 2, "end": 8, "first_doc_id": None}])
+    expected = [(None, "A\u00a8b c", 0, []), (1, "", 0, []), cut, cut, (3, "", 0, [])]
+    assert unordered(values(cleaned)) == unordered(expected)
+
+
 def test_odd_rows_are_left_alone_and_an_empty_table_stays_empty(spark):
     cleaned = remove_repeated_passages(documents(spark, odd_rows()))
     assert unordered(values(cleaned)) == unordered(
